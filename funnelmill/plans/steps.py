@@ -233,6 +233,7 @@ def run_batch(spark: SparkSession, data_dir: str, work_dir: str | None = None) -
     """Load the raw files into a declared fact table in one run, and total each batch by the table's name."""
     root = work_folder(spark, work_dir)
     table = new_fact_table(spark, root, in_catalog=True)
+    table.declare()
     loading.run_batch(_restored_raw_zone(spark, data_dir, root), table)
     return _batch_totals(table.read_by_name())
 

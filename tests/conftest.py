@@ -2,7 +2,9 @@ import os
 
 import pytest
 
+from funnelmill.plans.targets import new_fact_table
 from funnelmill.session import build_session
+from tests.odd_tables import odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -17,3 +19,23 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root():
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["sample", "odd"])
+def data_dir(request, data_root, odd_dir):
+    return odd_dir if request.param == "odd" else f"{data_root}/sf0.01"
+
+
+@pytest.fixture
+def table(spark, tmp_path):
+    return new_fact_table(spark, str(tmp_path), in_catalog=True)

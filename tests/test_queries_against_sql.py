@@ -5,10 +5,12 @@ import pytest
 from funnelmill.plans.catalog import QUERIES
 from tests.support import assert_matches_sql, database, statement_of
 
-EXACT = [name for name in QUERIES if statement_of(name)]
 
-
-@pytest.mark.parametrize("name", EXACT)
-def test_on_sample_tables(spark, data_root, name):
-    data_dir = f"{data_root}/sf0.01"
+@pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
+def test_equals_its_sql(spark, data_dir, name):
     assert_matches_sql(QUERIES[name](spark, data_dir), database(data_dir), statement_of(name))
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables_give_no_rows(spark, empty_dir, name):
+    assert QUERIES[name](spark, empty_dir).collect() == []
