@@ -4,11 +4,12 @@ Spark's parser stops after the first value, so it accepts ``{"a": 1} junk``, and
 ``"12"`` as the same text. Two small rewrites of the input close both gaps:
 
 * The text is parsed as the first element of an array whose second element is an end mark. Finding
-  exactly those two proves that the text was one well-formed value.
+  exactly those two shows that the text was one well-formed value.
 * Where types matter, a space is put after every quote. JSON ignores it outside strings, and it makes
   strings the only values that start with a space.
 """
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -21,23 +22,18 @@ _END = "__end_of_text__"
 
 def parse_object(text: Column, schema: StructType) -> Column:
     """``text`` as a struct, or null unless it is one well-formed object. Ill-typed fields are null."""
-    marked_schema = StructType([*schema, StructField(_END, StringType())])
-    record = _parse_whole(text, marked_schema, f'{{"{_END}":"{_END}"}}', lambda end: end[_END])
-    return record.dropFields(_END)
+    with_end = StructType([*schema, StructField(_END, StringType())])
+    return _parse(text, with_end, {_END: _END}, lambda record: record.dropFields(_END))
 
 
 def json_type(text: Column) -> Column:
     """``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``; null if ``text`` is malformed."""
-    values = _parse_with_end(_mark_strings(text), StringType(), f'"{_END}"')
-    return _once(values, lambda pair: F.when(_is_whole(pair, lambda end: end), _type_of(pair[0])))
+    return _parse(_mark_strings(text), StringType(), _END, _type_of)
 
 
 def element_types(text: Column) -> Column:
     """The JSON type of each element, or null unless ``text`` is one well-formed array."""
-    elements = _parse_whole(
-        _mark_strings(text), ArrayType(StringType()), f'["{_END}"]', lambda end: F.get(end, 0)
-    )
-    return F.transform(elements, _type_of)
+    return F.transform(_parse(_mark_strings(text), ArrayType(StringType()), [_END]), _type_of)
 
 
 def element_texts(text: Column) -> Column:
@@ -56,28 +52,24 @@ def field_types(text: Column) -> Column:
 
     A name that is given twice appears twice, just as it does in ``json_object_keys``.
     """
-    fields = _parse_whole(
-        _mark_strings(text), MapType(StringType(), StringType()), f'{{"{_END}":"{_END}"}}', lambda end: end[_END]
-    )
-    return F.transform(F.map_values(fields), _type_of)
-
-
-def _parse_whole(text: Column, data_type: DataType, end: str, read_end: Callable[[Column], Column]) -> Column:
-    values = _parse_with_end(text, data_type, end)
-    return _once(values, lambda pair: F.when(_is_whole(pair, read_end), pair[0]))
-
-
-def _parse_with_end(text: Column, data_type: DataType, end: str) -> Column:
-    return F.from_json(F.concat(F.lit("["), text, F.lit(f",{end}]")), ArrayType(data_type), _STANDARD_JSON)
+    values = _parse(_mark_strings(text), MapType(StringType(), StringType()), {_END: _END}, F.map_values)
+    return F.transform(values, _type_of)
 
 
-def _is_whole(values: Column, read_end: Callable[[Column], Column]) -> Column:
-    return (F.size(values) == 2) & (read_end(F.get(values, 1)) == _END)
+def _parse(
+    text: Column, data_type: DataType, end: str | list | dict, use: Callable[[Column], Column] = lambda value: value
+) -> Column:
+    """``use`` of the one value in ``text``, or null. ``end`` is the end mark as a value of ``data_type``."""
 
+    def if_whole(values: Column) -> Column:
+        mark = F.get(values, 1)
+        if not isinstance(end, str):
+            mark = F.get(mark, 0) if isinstance(end, list) else mark[_END]
+        return F.when((F.size(values) == 2) & (mark == _END), use(values[0]))
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, evaluating ``value`` once however often ``use`` mentions it."""
-    return F.transform(F.array(value), use)[0]
+    enclosed = F.concat(F.lit("["), text, F.lit(f",{json.dumps(end)}]"))
+    # As the argument of a lambda, the parse runs once however often its result is mentioned.
+    return F.transform(F.array(F.from_json(enclosed, ArrayType(data_type), _STANDARD_JSON)), if_whole)[0]
 
 
 def _mark_strings(text: Column) -> Column:

@@ -8,7 +8,7 @@ and shuffles by group and bin, so a group with a third of all rows costs a task
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from funnelmill.functions.numbers import magnitude_bin
@@ -70,12 +70,16 @@ def order_statistics(
 
 def _count_bins(values: DataFrame, keys: Sequence[str], bin_number: Column) -> DataFrame:
     return values.groupBy(*keys, bin_number.alias("_bin")).agg(
-        F.count("_value").alias("_held"), F.min("_value").alias("_low"), F.max("_value").alias("_high")
+        F.xxhash64(*keys).alias("_hash"),
+        F.count("_value").alias("_held"),
+        F.min("_value").alias("_low"),
+        F.max("_value").alias("_high"),
     )
 
 
-def _by_bin(keys: Sequence[str]):
-    return Window.partitionBy(*keys).orderBy("_bin")
+def _by_bin(keys: Sequence[str]) -> WindowSpec:
+    # The hash changes no group. It lets the sort tell groups apart without comparing their texts.
+    return Window.partitionBy("_hash", *keys).orderBy("_bin")
 
 
 def _held_before(keys: Sequence[str]) -> Column:
