@@ -1,12 +1,11 @@
 """Tests and parsers for the text that the feed sends. Unreadable text gives null, never an error."""
 
-import functools
 import math
-import operator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from funnelmill.functions.conditions import all_of
 from funnelmill.schema import PLACEHOLDERS
 
 BLANKS = " \t\r\n"
@@ -19,11 +18,6 @@ _BROKEN_ESCAPE = r"%(?!\p{XDigit}{2})"
 _REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 
 
-def all_of(conditions: list[Column]) -> Column:
-    """True where every condition holds, and so everywhere if there is none."""
-    return functools.reduce(operator.and_, conditions, F.lit(True))
-
-
 def is_blank(text: Column | str) -> Column:
     """Whether ``text`` is empty or holds only spaces, tabs and line ends."""
     return F.btrim(text, F.lit(BLANKS)) == ""

@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from funnelmill.functions.conditions import all_of
 from funnelmill.functions.rates import RATES
-from funnelmill.functions.text import all_of
 from funnelmill.operators.ranking import top_k
 from funnelmill.reports.performance import totals
 from funnelmill.reports.trends import dated

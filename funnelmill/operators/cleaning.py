@@ -7,7 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelmill.functions.text import all_of, parse_date, parse_number
+from funnelmill.functions.conditions import all_of
+from funnelmill.functions.text import parse_date, parse_number
 from funnelmill.functions.times import arrival_day
 from funnelmill.schema import COUNTERS, PLACEHOLDERS
 

@@ -1,8 +1,7 @@
 """Filling missing values from the median of the most specific group that has observed ones.
 
 Rows with an observed value are *donors*. A *level* names the columns that a donor must share with the
-row to fill, and the *scope* names columns that must match at every level. A *lookup* has one row per
-level and group: ``level``, the scope, the level columns (null where unused) and figures about the group.
+row to fill, and the *scope* names columns that must match at every level.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,9 +9,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelmill.operators.order_statistics import lower_middle, order_statistics
+from funnelmill.operators.order_statistics import (
+    MAX_GROUP_ROWS,
+    Position,
+    all_keys,
+    lower_middle,
+    order_statistics,
+    with_order_statistics,
+)
 from funnelmill.schema import BATCH
-from funnelmill.workspace import stage
 
 Levels = Mapping[str, Sequence[str]]
 
@@ -42,83 +47,73 @@ def group_median(rows: DataFrame, value: str, keys: Sequence[str], exact: bool =
     pass, and may be a few positions off in groups of more than ten thousand.
     """
     if exact:
-        medians = order_statistics(rows, keys, value, {"median": lower_middle})
-        return medians.withColumnRenamed("size", "donors")
+        return order_statistics(rows, keys, value, {"median": lower_middle}).withColumnRenamed("size", "donors")
     median = F.percentile_approx(value, 0.5, SKETCH_ACCURACY)
     return rows.groupBy(*keys).agg(F.count(value).alias("donors"), median.alias("median")).filter("donors > 0")
 
 
-def lookup_keys(levels: Levels, scope: Sequence[str]) -> list[str]:
-    """The columns that identify a row of a lookup."""
-    return ["level", *scope, *_level_columns(levels)]
-
-
-def at_every_level(rows: DataFrame, value: str, levels: Levels, scope: Sequence[str]) -> DataFrame:
-    """Each ``value`` once per level under its :func:`lookup_keys`, so that one pass serves all levels."""
-    columns = _level_columns(levels)
-    groups = [
-        F.struct(
-            F.lit(level).alias("level"),
-            *(F.when(F.lit(name in keys), F.col(name)).alias(name) for name in columns),
-        )
-        for level, keys in levels.items()
-    ]
-    return rows.select(*scope, value, F.inline(F.array(*groups)))
-
-
 def attach_median(rows: DataFrame, medians: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give each row the figures of its group, or nulls. ``medians`` must be unique on ``keys``."""
     figures = [name for name in medians.columns if name not in keys]
     return rows.join(medians, list(keys), "left").select(*rows.columns, *figures)
 
 
-def attach_first_level(rows: DataFrame, lookup: DataFrame, levels: Levels, scope: Sequence[str]) -> DataFrame:
-    """Add ``level`` and the figures of the most specific group that ``lookup`` has for each row, or nulls.
+def with_first_level(
+    rows: DataFrame,
+    value: str,
+    positions: Mapping[str, Position],
+    levels: Levels = SPEND_LEVELS,
+    scope: Sequence[str] = BATCH,
+    min_donors: int = 1,
+    max_group_rows: int = MAX_GROUP_ROWS,
+) -> DataFrame:
+    """Add the first ``level`` at which a row's group has ``min_donors``, or nulls if there is none.
 
-    ``lookup`` should be staged: Spark then broadcasts it if it is small and splits hot keys if it is not.
+    With it come that group's number of ``donors`` and its values at the named ``positions``.
     """
-    figures = ["level", *(name for name in lookup.columns if name not in lookup_keys(levels, scope))]
-    matched = rows
-    for level, keys in levels.items():
-        groups = lookup.filter(F.col("level") == level)
-        groups = groups.select(*scope, *keys, F.struct(*figures).alias(f"_at_{level}"))
-        matched = attach_median(matched, groups, [*scope, *keys])
-    first = F.coalesce(*(f"_at_{level}" for level in levels))
-    return matched.select(*rows.columns, *(first[name].alias(name) for name in figures))
-
-
-def fillable_groups(
-    rows: DataFrame, value: str = "spend", levels: Levels = SPEND_LEVELS, scope: Sequence[str] = BATCH
-) -> DataFrame:
-    """A lookup of the groups with both a donor and a missing value: where fills come from, without medians."""
-    keys = lookup_keys(levels, scope)
-    mixed = F.bool_or(F.isnull(value)) & F.bool_or(F.isnotnull(value))
-    groups = at_every_level(rows, value, levels, scope).groupBy(*keys).agg(mixed.alias("mixed"))
-    return stage(groups.filter("mixed").select(*keys), "fillable-groups")
+    groupings = {f"_at_{level}": [*scope, *keys] for level, keys in levels.items()}
+    candidates = [
+        F.when(F.col(name)["size"] >= min_donors, F.col(name).withField("level", F.lit(level)))
+        for level, name in zip(levels, groupings, strict=True)
+    ]
+    matched = with_order_statistics(rows, groupings, value, positions, max_group_rows)
+    first = matched.withColumn("_first", F.coalesce(*candidates))
+    figures = [f"_first.{name}" for name in positions]
+    return first.select(*rows.columns, "_first.level", F.col("_first.size").alias("donors"), *figures)
 
 
 def estimate_missing(
-    rows: DataFrame, value: str = "spend", levels: Levels = SPEND_LEVELS, scope: Sequence[str] = BATCH
+    rows: DataFrame,
+    value: str = "spend",
+    levels: Levels = SPEND_LEVELS,
+    scope: Sequence[str] = BATCH,
+    max_group_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
-    """Fill null values with exact lower medians, keeping every row and saying how each was filled.
+    """The rows whose ``value`` is null, with the exact lower median of their first level that has donors.
 
-    Adds ``<value>_source``, which is ``observed`` or the level used, and ``donors``, the number of values
-    behind a fill. A row without any donor keeps its null and has a null source. Fills never donate.
-
-    ``rows`` is read three times; only the rows with a missing value go through the joins.
+    Adds ``<value>_source``, the level used, and ``donors``, the number of values behind the median.
+    All three stay null for a row without any donor. Estimates never donate.
     """
-    source = f"{value}_source"
-    medians = order_statistics(
-        at_every_level(rows, value, levels, scope),
-        lookup_keys(levels, scope),
-        value,
-        {value: lower_middle},
-        only_groups_with_nulls=True,
-    )
-    missing = rows.filter(F.isnull(value)).drop(value)
-    filled = attach_first_level(missing, medians, levels, scope)
-    observed = donors(rows, value).withColumns({source: F.lit(OBSERVED), "donors": F.lit(None).cast("long")})
-    return observed.unionByName(filled.withColumnsRenamed({"level": source, "size": "donors"}))
+    shared = [*scope, *all_keys(levels), value]
+    # Donors go through the shuffles with just their keys and value.
+    rest = F.when(F.isnull(value), F.struct(*(name for name in rows.columns if name not in shared)))
+    pool = rows.select(*shared, rest.alias("_rest"))
+    matched = with_first_level(pool, value, {"_median": lower_middle}, levels, scope, 1, max_group_rows)
+    estimates = matched.filter(F.isnull(value)).withColumn(value, F.col("_median")).select("*", "_rest.*")
+    return estimates.select(*rows.columns, F.col("level").alias(f"{value}_source"), "donors")
+
+
+def fill_missing(
+    rows: DataFrame,
+    value: str = "spend",
+    levels: Levels = SPEND_LEVELS,
+    scope: Sequence[str] = BATCH,
+    max_group_rows: int = MAX_GROUP_ROWS,
+) -> DataFrame:
+    """All rows: those of :func:`estimate_missing`, and the donors, whose source is ``observed``."""
+    marks = {f"{value}_source": F.lit(OBSERVED), "donors": F.lit(None).cast("long")}
+    estimates = estimate_missing(rows, value, levels, scope, max_group_rows)
+    return donors(rows, value).withColumns(marks).unionByName(estimates)
 
 
 def drop_unfilled(rows: DataFrame, value: str = "spend") -> DataFrame:
@@ -129,12 +124,8 @@ def drop_unfilled(rows: DataFrame, value: str = "spend") -> DataFrame:
 def impute_hierarchical(
     rows: DataFrame, value: str = "spend", levels: Levels = SPEND_LEVELS, scope: Sequence[str] = BATCH
 ) -> DataFrame:
-    """Fill null values as :func:`estimate_missing` does, and drop the rows that no level can fill.
+    """Fill null values as :func:`fill_missing` does, and drop the rows that no level can fill.
 
     The columns stay those of ``rows``. With ``scope=()`` the medians span all batches.
     """
-    return drop_unfilled(estimate_missing(rows, value, levels, scope), value).select(*rows.columns)
-
-
-def _level_columns(levels: Levels) -> list[str]:
-    return sorted({name for keys in levels.values() for name in keys})
+    return drop_unfilled(fill_missing(rows, value, levels, scope), value).select(*rows.columns)

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelmill.functions.conditions import all_of
 from funnelmill.functions.generators import each_below
-from funnelmill.functions.text import all_of
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 _BYTES_PER_VALUE = 16

@@ -1,9 +1,10 @@
-"""Exact medians and other order statistics, without ever gathering a group in one task.
+"""Exact medians and other order statistics, for groups of any size.
 
-Values are counted in fine, order-preserving bins, and a running total over a group's bins finds the
-one that holds the wanted position. Nearly always that bin's least or greatest value is the answer.
-Otherwise only the values of that bin are binned again, more finely. Counting combines on the map side
-and shuffles by group and bin, so a group with a third of all rows costs a task only its list of bins.
+Ordinary groups are read off in a window. A hot group is never gathered in one task: its values are
+counted in fine, order-preserving bins, and a running total over the bins finds the one that holds the
+wanted position. Nearly always that bin's least or greatest value is the answer. Otherwise only the
+values of that bin are binned again, more finely. Counting combines on the map side, so a group with a
+third of all rows costs a task only its list of bins.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,14 +12,22 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from funnelmill.functions.conditions import any_of
 from funnelmill.functions.numbers import magnitude_bin
 from funnelmill.operators.joins import join_on_keys
 from funnelmill.workspace import stage
 
+# The most rows of one group that a single task is given.
+MAX_GROUP_ROWS = 200_000
+
 # Fine enough to give every whole-cent amount up to 650 a bin of its own.
 RESOLUTION = 2**16
 
+# Hot groups are remembered by hash bucket, so their list is never longer than this.
+_BUCKETS = 2**16
+
 Position = Callable[[Column], Column]
+Groupings = Mapping[str, Sequence[str]]
 
 
 def lower_middle(size: Column) -> Column:
@@ -26,31 +35,58 @@ def lower_middle(size: Column) -> Column:
     return F.shiftright(size + 1, 1)
 
 
+def with_order_statistics(
+    rows: DataFrame,
+    groupings: Groupings,
+    value: str,
+    positions: Mapping[str, Position],
+    max_group_rows: int = MAX_GROUP_ROWS,
+) -> DataFrame:
+    """Give each row the :func:`order_statistics` of its group in every one of ``groupings``.
+
+    Each grouping adds a struct of its name, with ``size`` and one field per position. A grouping whose
+    keys include those of another shares its shuffle. Calling this counts the groups, to find the hot ones.
+    """
+    families = _families(groupings)
+    hot_buckets = _hot_buckets(rows, list(families), max_group_rows)
+    hot = {shared: _bucket(shared).isin(buckets) for shared, buckets in hot_buckets.items()}
+
+    # The salt depends on a row's input partition but not on its place there, so a retried task repeats it.
+    result = rows.withColumn("_salt", F.hash(F.spark_partition_id(), value)) if hot else rows
+    for shared, members in families.items():
+        salt = [F.when(hot[shared], F.col("_salt"))] if shared in hot else []
+        result = result.withColumn("_slice", F.xxhash64(*shared, *salt)).repartition("_slice")
+        result = _read_off_in_windows(result, members, value, positions)
+
+    if hot:
+        # The windows saw only scattered slices of the hot groups, whose true figures now replace those.
+        searched = {name: hot[shared] for shared in hot for name in families[shared]}
+        for name, figures in _search_groups(rows, groupings, searched, value, positions).items():
+            result = join_on_keys(result, figures, groupings[name], "left")
+            result = result.withColumn(name, F.coalesce("_figures", name)).drop("_figures")
+    return result.select(*rows.columns, *groupings)
+
+
 def order_statistics(
     rows: DataFrame,
     keys: Sequence[str],
     value: str,
     positions: Mapping[str, Position],
-    only_groups_with_nulls: bool = False,
     resolution: int = RESOLUTION,
 ) -> DataFrame:
     """For each group, the values at the given positions of its finite values in ascending order.
 
     ``positions`` maps a name to a function from the number of values to a position, counted from 1.
     The result has ``keys``, that number as ``size``, and one column per name. Null values are ignored,
-    and a group without any of the positions has no row. ``only_groups_with_nulls`` keeps just the
-    groups that have a value to fill in.
+    and a group without any of the positions has no row.
 
     This runs when called, and reads ``rows`` once more for each refinement.
     """
-    values = rows.select(*keys, F.col(value).alias("_value"))
-    number = F.col("_value")
+    values = rows.select(*keys, F.col(value).alias("_value")).filter("_value IS NOT NULL")
+    number, low, high = F.col("_value"), F.col("_low"), F.col("_high")
 
     bins = _count_bins(values, keys, magnitude_bin(number, resolution))
-    whole_group = _by_bin(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    bins = bins.withColumns({"size": F.sum("_held").over(whole_group), "_before": _held_before(keys)})
-    if only_groups_with_nulls:
-        bins = bins.withColumn("_has_nulls", F.min("_held").over(whole_group) == 0).filter("_has_nulls")
+    bins = bins.withColumns({"size": F.sum("_held").over(_whole(_by_bin(keys))), "_before": _held_before(keys)})
     wanted = [
         F.struct(F.lit(name).alias("_name"), position(F.col("size")).cast("long").alias("_position"))
         for name, position in positions.items()
@@ -59,7 +95,6 @@ def order_statistics(
     found = latest = _bins_at_position(bins.select("*", F.inline(F.array(*wanted))), search)
 
     while not (unsettled := latest.filter("_answer IS NULL")).isEmpty():
-        low, high = F.col("_low"), F.col("_high")
         inside = join_on_keys(values, unsettled, keys).filter(number.between(low, high))
         bins = _count_bins(inside, [*search, "_position"], F.floor((number - low) / (high - low) * resolution))
         latest = _bins_at_position(bins.withColumn("_before", _held_before(search)), search)
@@ -68,10 +103,87 @@ def order_statistics(
     return _one_column_per_name(found.filter("_answer IS NOT NULL"), keys, list(positions))
 
 
+def once_per_grouping(rows: DataFrame, groupings: Groupings, label: str, *others: str) -> DataFrame:
+    """Each row once per grouping, named in ``label``, with the keys that this grouping lacks made null.
+
+    One aggregation by ``label`` and all keys then serves every grouping.
+    """
+    copies = [
+        F.struct(
+            F.lit(name).alias(label),
+            *(F.when(F.lit(key in keys), F.col(key)).alias(key) for key in all_keys(groupings)),
+        )
+        for name, keys in groupings.items()
+    ]
+    return rows.select(F.inline(F.array(*copies)), *others)
+
+
+def all_keys(groupings: Groupings) -> list[str]:
+    """The columns that any of ``groupings`` uses."""
+    return sorted({key for keys in groupings.values() for key in keys})
+
+
+def _families(groupings: Groupings) -> dict[tuple[str, ...], dict[str, list[str]]]:
+    """The groupings under the keys of the widest one that they refine, widest first and those keys first."""
+    families = {}
+    for name, keys in sorted(groupings.items(), key=lambda grouping: len(grouping[1])):
+        shared = next((wider for wider in families if set(wider) <= set(keys)), tuple(keys))
+        families.setdefault(shared, {})[name] = list(dict.fromkeys([*shared, *keys]))
+    return families
+
+
+def _bucket(keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), _BUCKETS)
+
+
+def _hot_buckets(rows: DataFrame, key_lists: list[tuple[str, ...]], limit: int) -> dict[tuple[str, ...], list[int]]:
+    """For each list of keys with groups of more than ``limit`` rows, the buckets that those groups fall in."""
+    hashes = rows.select(F.posexplode(F.array(*(F.xxhash64(*keys) for keys in key_lists))).alias("keys", "hash"))
+    large = hashes.groupBy("keys", "hash").count().filter(F.col("count") > limit)
+    buckets = large.groupBy("keys").agg(F.collect_set(F.pmod("hash", _BUCKETS)))
+    return {key_lists[index]: numbers for index, numbers in buckets.collect()}
+
+
+def _read_off_in_windows(
+    rows: DataFrame, groupings: Groupings, value: str, positions: Mapping[str, Position]
+) -> DataFrame:
+    # One sort by the finest keys serves the windows of all the groupings.
+    rows = rows.sortWithinPartitions("_slice", *max(groupings.values(), key=len))
+    for name, keys in groupings.items():
+        group = Window.partitionBy("_slice", *keys)
+        ranks = {
+            "_rank": F.row_number().over(group.orderBy(F.asc_nulls_last(value))),
+            "_size": F.count(value).over(_whole(group.orderBy(F.asc_nulls_last(value)))),
+        }
+        figures = [_value_at(value, position).over(group).alias(field) for field, position in positions.items()]
+        rows = rows.withColumns(ranks).withColumn(name, F.struct(F.count(value).over(group).alias("size"), *figures))
+    return rows
+
+
+def _value_at(value: str, position: Position) -> Column:
+    if position is lower_middle:
+        # Spark has an aggregate for this position, which spares it the sort that ranks the rows.
+        return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{value}`)")
+    return F.max(F.when(F.col("_rank") == position(F.col("_size")), F.col(value)))
+
+
+def _search_groups(
+    rows: DataFrame, groupings: Groupings, chosen: Mapping[str, Column], value: str, positions: Mapping[str, Position]
+) -> dict[str, DataFrame]:
+    """For each ``chosen`` grouping, the keys and ``_figures`` of the groups that meet its condition."""
+    wanted_in = F.array_compact(F.array(*(F.when(condition, name) for name, condition in chosen.items())))
+    members = rows.filter(any_of(chosen.values())).withColumn("_wanted_in", wanted_in)
+    copies = once_per_grouping(members, groupings, "_grouping", value, "_wanted_in")
+    copies = copies.filter(F.array_contains("_wanted_in", F.col("_grouping")))
+    found = order_statistics(copies, ["_grouping", *all_keys(groupings)], value, positions)
+    figures = F.struct("size", *positions).alias("_figures")
+    return {name: found.filter(F.col("_grouping") == name).select(*groupings[name], figures) for name in chosen}
+
+
 def _count_bins(values: DataFrame, keys: Sequence[str], bin_number: Column) -> DataFrame:
     return values.groupBy(*keys, bin_number.alias("_bin")).agg(
         F.xxhash64(*keys).alias("_hash"),
-        F.count("_value").alias("_held"),
+        F.count("*").alias("_held"),
         F.min("_value").alias("_low"),
         F.max("_value").alias("_high"),
     )
@@ -82,6 +194,10 @@ def _by_bin(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy("_hash", *keys).orderBy("_bin")
 
 
+def _whole(group: WindowSpec) -> WindowSpec:
+    return group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def _held_before(keys: Sequence[str]) -> Column:
     so_far = _by_bin(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum("_held").over(so_far) - F.col("_held")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelmill.operators.cleaning import clean
-from funnelmill.operators.imputation import drop_unfilled, estimate_missing
+from funnelmill.operators.imputation import drop_unfilled, fill_missing
 from funnelmill.plans.targets import work_folder
 from funnelmill.quality import arrivals, estimates, records, repairs
 from funnelmill.schema import CLEANED
@@ -74,7 +74,7 @@ def zero_click_bias(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_spend_across_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill spend from medians over all batches, so that thin batches keep their records, and mark its source."""
-    filled = estimate_missing(clean(tables.delivery_records(spark, data_dir)), scope=())
+    filled = fill_missing(clean(tables.delivery_records(spark, data_dir)), scope=())
     return drop_unfilled(filled).select(*CLEANED.names, "spend_source", "donors")
 
 

@@ -166,7 +166,7 @@ def join_brand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spend_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleaned record with the spend that it gets, if any, and where that came from."""
-    return imputation.estimate_missing(clean(spark, data_dir))
+    return imputation.fill_missing(clean(spark, data_dir))
 
 
 def drop_unimputed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,18 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelmill.functions.numbers import guarded_ratio
-from funnelmill.operators.imputation import (
-    OBSERVED,
-    SPEND_LEVELS,
-    at_every_level,
-    attach_first_level,
-    donors,
-    estimate_missing,
-    lookup_keys,
-)
-from funnelmill.operators.order_statistics import order_statistics
-from funnelmill.schema import BATCH
-from funnelmill.workspace import stage
+from funnelmill.operators.imputation import OBSERVED, donors, fill_missing, with_first_level
+from funnelmill.operators.order_statistics import MAX_GROUP_ROWS
 
 
 def imputed_spend_share(cleaned: DataFrame) -> DataFrame:
@@ -26,7 +16,7 @@ def imputed_spend_share(cleaned: DataFrame) -> DataFrame:
         return F.sum(F.when(kind, F.col("spend")).otherwise(0.0))
 
     return (
-        estimate_missing(cleaned)
+        fill_missing(cleaned)
         .groupBy("campaign_id")
         .agg(
             F.count_if(observed).alias("observed_rows"),
@@ -39,17 +29,15 @@ def imputed_spend_share(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def leave_one_out_estimates(cleaned: DataFrame) -> DataFrame:
+def leave_one_out_estimates(cleaned: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Each donor with the ``estimate`` and ``level`` that it would have got from the other donors of its batch.
 
     Without one of n values, the lower median is the value at position floor(n / 2), or the next one
     if the value left out is no greater than that. So two values per group serve all of its donors.
     """
-    positions = {"middle": lambda n: F.shiftright(n, 1), "next": lambda n: F.when(n > 1, F.shiftright(n, 1) + 1)}
-    spends = at_every_level(cleaned, "spend", SPEND_LEVELS, BATCH)
-    middles = stage(order_statistics(spends, lookup_keys(SPEND_LEVELS, BATCH), "spend", positions), "middles")
+    positions = {"middle": lambda n: F.shiftright(n, 1), "next": lambda n: F.shiftright(n, 1) + 1}
+    matched = with_first_level(donors(cleaned), "spend", positions, min_donors=2, max_group_rows=max_group_rows)
     estimate = F.when(F.col("spend") <= F.col("middle"), F.col("next")).otherwise(F.col("middle"))
-    matched = attach_first_level(donors(cleaned), middles, SPEND_LEVELS, BATCH)
     return matched.select(*cleaned.columns, "level", estimate.alias("estimate"))
 
 

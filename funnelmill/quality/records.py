@@ -14,7 +14,7 @@ from funnelmill.operators.cleaning import (
     filter_funnel,
     rejection_reason,
 )
-from funnelmill.operators.imputation import SPEND_LEVELS, attach_first_level, fillable_groups
+from funnelmill.operators.imputation import SPEND_LEVELS, estimate_missing
 from funnelmill.operators.joins import join_on_keys
 from funnelmill.schema import BATCH, COUNTERS, FEED_FIELDS
 
@@ -27,17 +27,14 @@ def rejected_records(records: DataFrame) -> DataFrame:
     # A donor at a level with the country is also one at the level without it, so these two decide.
     widest = {level: SPEND_LEVELS[level] for level in ("ad", "brand")}
     cleaned = clean(records.withColumn("original", F.struct("*")))
-    spendless = cleaned.filter(F.isnull("spend"))
-    matched = attach_first_level(spendless, fillable_groups(cleaned, levels=widest), widest, BATCH)
-    unfilled = matched.filter(F.isnull("level")).select("original.*", F.lit(NO_MEDIAN).alias("reason"))
-    return bad_counters.unionByName(unfilled)
+    unfilled = estimate_missing(cleaned, levels=widest).filter(F.isnull("spend_source"))
+    return bad_counters.unionByName(unfilled.select("original.*", F.lit(NO_MEDIAN).alias("reason")))
 
 
 def batch_audit(records: DataFrame) -> DataFrame:
     """Per batch, how many records were dropped for which reason, and where the others got their spend."""
-    cleaned = clean(records)
-    spendless = attach_first_level(cleaned.filter(F.isnull("spend")), fillable_groups(cleaned), SPEND_LEVELS, BATCH)
-    fill_outcome = F.coalesce(F.concat(F.lit("filled_"), "level"), F.lit(NO_MEDIAN))
+    spendless = estimate_missing(clean(records))
+    fill_outcome = F.coalesce(F.concat(F.lit("filled_"), "spend_source"), F.lit(NO_MEDIAN))
     own_outcome = F.coalesce(rejection_reason(), F.when(F.isnotnull("spend"), "spend_observed"))
     # A record without spend has no outcome of its own, and is counted by the outcome of its fill.
     outcomes = (

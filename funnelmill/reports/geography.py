@@ -5,9 +5,10 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from funnelmill.functions.conditions import all_of
 from funnelmill.functions.numbers import guarded_ratio
 from funnelmill.functions.rates import group_rates, measure_sums
-from funnelmill.functions.text import all_of, is_known
+from funnelmill.functions.text import is_known
 from funnelmill.operators.ranking import top_k
 from funnelmill.reports.performance import kpi_report, totals
 from funnelmill.schema import MEASURES, PLACE

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from funnelmill.functions.rates import RATES
 from funnelmill.functions.times import week_start
-from funnelmill.operators.imputation import SPEND_LEVELS, at_every_level, group_median, lookup_keys
+from funnelmill.operators.imputation import SPEND_LEVELS, group_median
+from funnelmill.operators.order_statistics import all_keys, once_per_grouping
 from funnelmill.reports.trends import dated
 from funnelmill.schema import PLACE
 
@@ -19,8 +20,8 @@ COVERAGE = {"places": PLACE, "placements": (*PLACE, "ad_id")}
 
 def spend_median_lookups(cleaned: DataFrame) -> DataFrame:
     """The sketched median spend of every group at the four imputation levels, over all batches."""
-    spends = at_every_level(cleaned, "spend", SPEND_LEVELS, scope=())
-    medians = group_median(spends, "spend", lookup_keys(SPEND_LEVELS, scope=()), exact=False)
+    spends = once_per_grouping(cleaned, SPEND_LEVELS, "level", "spend")
+    medians = group_median(spends, "spend", ["level", *all_keys(SPEND_LEVELS)], exact=False)
     return medians.withColumnRenamed("median", "median_spend")
 
 
