@@ -1,8 +1,8 @@
-"""Combining any number of conditions."""
+"""Conditions over any number of parts or values."""
 
 import functools
 import operator
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,3 +16,13 @@ def all_of(conditions: Iterable[Column]) -> Column:
 def any_of(conditions: Iterable[Column]) -> Column:
     """True where at least one condition holds, and so nowhere if there is none."""
     return functools.reduce(operator.or_, conditions, F.lit(False))
+
+
+def is_among(expression: str, texts: Collection[str]) -> Column:
+    """Whether the SQL ``expression`` is one of ``texts``. Unlike ``isin``, this is quick to build for thousands."""
+    return F.expr(f"{expression} IN ({', '.join(map(sql_text, sorted(texts)))})") if texts else F.lit(False)
+
+
+def sql_text(text: str) -> str:
+    """``text`` as a Spark SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"

@@ -5,89 +5,102 @@ from typing import Literal
 from pyspark.sql import DataFrame
 
 from funnelmill.jobs.publishing import publish_views
-from funnelmill.operators.batches import distinct_batches, in_batches, list_batches
+from funnelmill.operators.batches import Batch, in_batches, list_batches
 from funnelmill.operators.cleaning import DefaultDate, clean
 from funnelmill.operators.feed import announced_files, file_records, stamp_batch
 from funnelmill.operators.imputation import donors
 from funnelmill.operators.transform import process
-from funnelmill.schema import BATCH
 from funnelmill.sources.fact_table import FactTable
 from funnelmill.sources.raw_zone import land_raw, read_raw
-from funnelmill.workspace import stage
+from funnelmill.workspace import cached
 
 LoadMode = Literal["append", "resume", "replace"]
 
 
-def append_batches(records: DataFrame, table: FactTable, default_date: DefaultDate = None) -> None:
-    """Transform any number of batches in one run and append them. Empty input writes nothing."""
-    if not records.isEmpty():
+def append_batches(records: DataFrame, table: FactTable, default_date: DefaultDate = None) -> list[Batch]:
+    """Transform any number of batches in one run, append them, and return them. Empty input writes nothing."""
+    sent = list_batches(records)
+    if sent:
         table.append(process(records, default_date))
-        table.sync_catalog()
+        table.announce(sent)
+    return sent
 
 
-def resume_batches(records: DataFrame, table: FactTable, default_date: DefaultDate = None) -> DataFrame:
+def resume_batches(records: DataFrame, table: FactTable, default_date: DefaultDate = None) -> list[Batch]:
     """Transform and add only the batches that the table lacks, and return those batches.
 
     Each batch appears in the table whole or not at all, so a run that was stopped can simply be repeated.
     """
-    missing = stage(distinct_batches(records).subtract(distinct_batches(table.read())), "missing-batches")
-    if not missing.isEmpty():
-        table.put_batches(process(records.join(missing, list(BATCH), "left_semi"), default_date))
-    table.sync_catalog()
+    sent = list_batches(records)
+    missing = sorted(set(sent) - set(table.stored_among(sent)))
+    if missing:
+        table.put_batches(process(records.filter(in_batches(missing)), default_date))
+    # A stopped run may have stored batches that it never announced.
+    table.announce(sent)
     return missing
 
 
-def replace_batches(records: DataFrame, table: FactTable, default_date: DefaultDate = None) -> DataFrame:
+def replace_batches(records: DataFrame, table: FactTable, default_date: DefaultDate = None) -> list[Batch]:
     """Transform the batches of ``records``, put each in place of the stored one, and return those batches.
 
-    A stored batch ends up empty if none of its new records survives. That takes a table with a database.
+    A stored batch ends up empty if none of its new records survives. Running again changes nothing.
     """
-    table.declare()
-    sent = stage(distinct_batches(records), "sent-batches")
-    if sent.isEmpty():
-        return sent
-    table.put_batches(process(records, default_date))
-    # A batch without a donor has no observed spend and can't fill any, so it is the one that loses every record.
-    for batch in list_batches(sent.subtract(distinct_batches(donors(clean(records))))):
-        table.empty_batch(batch)
-    table.discover()
+    sent = list_batches(records)
+    if sent:
+        emptied = _without_survivors(records, table.stored_among(sent))
+        table.put_batches(process(records, default_date))
+        table.empty_batches(emptied)
+        table.announce(sent)
     return sent
 
 
-def load(records: DataFrame, table: FactTable, mode: LoadMode = "append", default_date: DefaultDate = None) -> None:
+def load(
+    records: DataFrame, table: FactTable, mode: LoadMode = "append", default_date: DefaultDate = None
+) -> list[Batch]:
     """Load ``records``. ``mode`` says what to do with batches that the table already holds."""
     jobs = {"append": append_batches, "resume": resume_batches, "replace": replace_batches}
     if mode not in jobs:
         raise ValueError(f"mode must be one of {', '.join(jobs)}, not {mode!r}")
-    jobs[mode](records, table, default_date)
+    return jobs[mode](records, table, default_date)
 
 
-def run_batch(path: str, table: FactTable, mode: LoadMode = "append", default_date: DefaultDate = None) -> None:
+def run_batch(
+    path: str, table: FactTable, mode: LoadMode = "append", default_date: DefaultDate = None
+) -> list[Batch]:
     """Load the JSON-lines files of a file, folder or glob. The JSON is parsed only once."""
-    load(stage(read_raw(table.spark, path), "records"), table, mode, default_date)
+    with cached(read_raw(table.spark, path)) as records:
+        return load(records, table, mode, default_date)
 
 
-def load_announced_files(files: DataFrame, notices: DataFrame, table: FactTable) -> None:
+def load_announced_files(files: DataFrame, notices: DataFrame, table: FactTable) -> list[Batch]:
     """Build the batches of the files that ``notices`` name from exactly those files, each taken once.
 
     Pass all notices received for those batches so far. Neither a repeated notice nor a rerun adds rows.
     """
-    records = stage(file_records(announced_files(files, notices)), "records")
-    if not records.isEmpty():
-        table.put_batches(process(records))
-        table.sync_catalog()
+    with cached(file_records(announced_files(files, notices))) as records:
+        return replace_batches(records, table)
 
 
-def run_pipeline(payloads: DataFrame, root: str, database: str) -> FactTable:
+def run_flow(payloads: DataFrame, root: str, database: str) -> FactTable:
     """Land feed responses under ``root``, rebuild the batches that they fall in, and publish the reports.
 
-    The raw zone is ``root/raw`` and the fact table ``root/processed``. Later runs add to both.
+    The raw zone is ``root/raw`` and the fact table ``root/processed``. Later runs add to both, so pass
+    each response only once.
     """
     spark, raw_root = payloads.sparkSession, f"{root}/raw"
     table = FactTable(spark, f"{root}/processed", database)
+    table.declare()
     land_raw(payloads, raw_root)
-    records = read_raw(spark, raw_root).filter(in_batches(list_batches(stamp_batch(payloads))))
-    table.put_batches(process(stage(records, "records")))
-    table.sync_catalog()
+    fetched = list_batches(stamp_batch(payloads))
+    with cached(read_raw(spark, raw_root).filter(in_batches(fetched))) as records:
+        replace_batches(records, table)
     publish_views(table)
     return table
+
+
+def _without_survivors(records: DataFrame, batches: list[Batch]) -> list[Batch]:
+    """Those of ``batches`` that lose every record: without a donor, no spend is observed and none is filled."""
+    if not batches:
+        return []
+    with_donors = list_batches(donors(clean(records.filter(in_batches(batches)))))
+    return sorted(set(batches) - set(with_donors))

@@ -1,16 +1,16 @@
 """Upkeep of stored facts and of the stored daily report."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from funnelmill.operators.joins import join_on_keys
+from funnelmill.operators.batches import in_batches, list_batches
 from funnelmill.quality.repairs import batch_loads, single_load
 from funnelmill.reports.performance import DAILY_PERFORMANCE, totals
 from funnelmill.schema import BATCH, CLEANED, MEASURES
 from funnelmill.sources import parquet
 from funnelmill.sources.fact_table import FactTable
 from funnelmill.sources.keyed_table import KeyedTable, by_week
-from funnelmill.workspace import cached, stage
+from funnelmill.workspace import stage
 
 
 def undo_replays(table: FactTable) -> DataFrame:
@@ -20,8 +20,10 @@ def undo_replays(table: FactTable) -> DataFrame:
     """
     stored = table.read()
     before = stage(batch_loads(stored), "batch-loads")
-    table.put_batches(single_load(stored, before.filter("loads > 1")))
-    table.sync_catalog()
+    replayed = list_batches(before.filter("loads > 1"))
+    if replayed:
+        table.put_batches(single_load(stored.filter(in_batches(replayed)), before))
+        table.announce(replayed)
     after = table.read().groupBy(*BATCH).agg(F.count("*").alias("rows_after"), F.sum("spend").alias("spend_after"))
     return (
         before.withColumnsRenamed({"fact_rows": "rows_before", "spend": "spend_before"})
@@ -62,15 +64,17 @@ class DailyReport:
 
     def merge(self, facts: DataFrame) -> None:
         """Add all facts of one or more arrival days. Days that are already merged change nothing."""
-        with cached(self._by_arrival_day(facts)) as arrivals:
-            stored = self._table.matching(arrivals, self.KEYS).select(
-                *self.KEYS,
-                *(F.col(DAILY_PERFORMANCE.sum_prefix + name).alias(name) for name in MEASURES),
-                "arrival_days",
-            )
-            merged = stored.select(*self.KEYS, F.explode("arrival_days").alias("partition_date"))
-            new = join_on_keys(arrivals, merged, merged.columns, "left_anti")
-            self._table.upsert(self._combine(stored.unionByName(new.drop("partition_date"))))
+        stored = self._table.read(self._table.folders_of(facts)).select(
+            *self.KEYS,
+            *(F.col(DAILY_PERFORMANCE.sum_prefix + name).alias(name) for name in MEASURES),
+            "arrival_days",
+        )
+        # A key has its stored row and one row per arrival day here, however many facts it has.
+        parts = stored.unionByName(self._by_arrival_day(facts), allowMissingColumns=True)
+        is_stored = F.isnull("partition_date")
+        merged = F.max(F.when(is_stored, F.col("arrival_days"))).over(Window.partitionBy(*self.KEYS))
+        marked = parts.withColumn("repeated", F.array_contains(merged, F.col("partition_date")))
+        self._table.replace_folders(self._combine(marked.filter("repeated IS NOT TRUE")))
 
     def _by_arrival_day(self, facts: DataFrame) -> DataFrame:
         return totals(facts, [*self.KEYS, "partition_date"]).withColumn("arrival_days", F.array("partition_date"))

@@ -5,26 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelmill.functions.conditions import is_among
 from funnelmill.schema import BATCH
 
 Batch = tuple[str, str]
 
 
-def distinct_batches(rows: DataFrame) -> DataFrame:
-    """One row per batch of ``rows``."""
-    return rows.select(*BATCH).distinct()
-
-
 def list_batches(rows: DataFrame) -> list[Batch]:
     """The batches of ``rows``, oldest first: one per minute of arrival at most, however many rows there are."""
-    return sorted(tuple(batch) for batch in distinct_batches(rows).collect())
+    return sorted(tuple(batch) for batch in rows.select(*BATCH).distinct().collect())
 
 
 def in_batches(batches: Sequence[Batch]) -> Column:
     """Whether a row is in one of ``batches``, stated so that a scan can skip the files of all others."""
-    days = sorted({day for day, _ in batches})
-    labels = ["/".join(batch) for batch in batches]
-    return F.col("partition_date").isin(days) & F.concat_ws("/", *BATCH).isin(labels)
+    return (
+        is_among("partition_date", {day for day, _ in batches})
+        & is_among("partition_time", {minute for _, minute in batches})
+        & is_among("concat(partition_date, '/', partition_time)", {"/".join(batch) for batch in batches})
+    )
 
 
 def latest_days(rows: DataFrame, count: int) -> list[str]:

@@ -8,7 +8,6 @@ from funnelmill.functions.strict_json import element_texts, parse_object
 from funnelmill.functions.text import decode_key
 from funnelmill.functions.times import batch_of_path, batch_of_timestamp
 from funnelmill.schema import BATCH, RAW
-from funnelmill.workspace import stage
 
 
 def stamp_batch(rows: DataFrame, arrived_at: str = "fetched_at") -> DataFrame:
@@ -58,5 +57,4 @@ def announcements(notices: DataFrame) -> DataFrame:
 
 def announced_files(files: DataFrame, notices: DataFrame) -> DataFrame:
     """The files that at least one notice names, each once."""
-    keys = stage(announcements(notices).select("object_key").distinct(), "announced-keys")
-    return files.join(keys, "object_key", "left_semi")
+    return files.join(announcements(notices).select("object_key").distinct(), "object_key", "left_semi")

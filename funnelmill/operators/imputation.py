@@ -49,7 +49,9 @@ def group_median(rows: DataFrame, value: str, keys: Sequence[str], exact: bool =
     if exact:
         return order_statistics(rows, keys, value, {"median": lower_middle}).withColumnRenamed("size", "donors")
     median = F.percentile_approx(value, 0.5, SKETCH_ACCURACY)
-    return rows.groupBy(*keys).agg(F.count(value).alias("donors"), median.alias("median")).filter("donors > 0")
+    # Spark sorts the rows to aggregate many sketches, and a leading hash spares it comparing texts.
+    groups = donors(rows, value).groupBy(F.xxhash64(*keys).alias("_hash"), *keys)
+    return groups.agg(F.count("*").alias("donors"), median.alias("median")).drop("_hash")
 
 
 def attach_median(rows: DataFrame, medians: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -171,10 +171,8 @@ def _search_groups(
     rows: DataFrame, groupings: Groupings, chosen: Mapping[str, Column], value: str, positions: Mapping[str, Position]
 ) -> dict[str, DataFrame]:
     """For each ``chosen`` grouping, the keys and ``_figures`` of the groups that meet its condition."""
-    wanted_in = F.array_compact(F.array(*(F.when(condition, name) for name, condition in chosen.items())))
-    members = rows.filter(any_of(chosen.values())).withColumn("_wanted_in", wanted_in)
-    copies = once_per_grouping(members, groupings, "_grouping", value, "_wanted_in")
-    copies = copies.filter(F.array_contains("_wanted_in", F.col("_grouping")))
+    copies = once_per_grouping(rows.filter(any_of(chosen.values())), groupings, "_grouping", value)
+    copies = copies.filter(any_of((F.col("_grouping") == name) & condition for name, condition in chosen.items()))
     found = order_statistics(copies, ["_grouping", *all_keys(groupings)], value, positions)
     figures = F.struct("size", *positions).alias("_figures")
     return {name: found.filter(F.col("_grouping") == name).select(*groupings[name], figures) for name in chosen}

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelmill.jobs import loading, maintenance, publishing
-from funnelmill.operators.batches import latest_days
+from funnelmill.operators.batches import Batch, in_batches, latest_days
 from funnelmill.operators.cleaning import cast_spend
 from funnelmill.operators.transform import with_row_rates
 from funnelmill.plans.targets import history_table, new_database, new_fact_table, work_folder
 from funnelmill.reports.performance import totals
-from funnelmill.schema import BATCH, MEASURES
+from funnelmill.schema import BATCH
 from funnelmill.sources import raw_zone, tables
 from funnelmill.sources.fact_table import FactTable
 
@@ -65,14 +65,14 @@ def resume_missing_batches(spark: SparkSession, data_dir: str, work_dir: str | N
 
 def replace_reprocessed_batches(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Put re-sent batches in place of the stored ones, and total each batch of the result."""
-    table = history_table(spark, data_dir, work_dir, in_catalog=True)
+    table = history_table(spark, data_dir, work_dir)
     return _batch_origins(table, loading.replace_batches(tables.delivery_records(spark, data_dir), table))
 
 
 def publish_report_views(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish the four report views over the fact table, and total each of them per campaign in SQL."""
     table = history_table(spark, data_dir, work_dir, in_catalog=True)
-    table.sync_catalog()
+    table.declare()
     publishing.publish_views(table)
     return publishing.reconcile_views(spark, table.database)
 
@@ -80,7 +80,7 @@ def publish_report_views(spark: SparkSession, data_dir: str, work_dir: str | Non
 def feed_to_campaign_summary(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the whole flow, from feed responses to the published campaign summary."""
     root = work_folder(spark, work_dir)
-    table = loading.run_pipeline(tables.feed_payloads(spark, data_dir), root, new_database(spark, root))
+    table = loading.run_flow(tables.feed_payloads(spark, data_dir), root, new_database(spark, root))
     return spark.table(f"{table.database}.campaign_summary")
 
 
@@ -107,7 +107,6 @@ def upsert_daily_performance(spark: SparkSession, data_dir: str, work_dir: str |
     return report.read()
 
 
-def _batch_origins(table: FactTable, loaded: DataFrame) -> DataFrame:
-    batches = totals(table.read(), BATCH, F.count("*").alias("fact_rows"))
-    marked = batches.join(loaded.withColumn("origin", F.lit("loaded")), list(BATCH), "left")
-    return marked.select(*BATCH, F.coalesce("origin", F.lit("stored")).alias("origin"), "fact_rows", *MEASURES)
+def _batch_origins(table: FactTable, loaded: list[Batch]) -> DataFrame:
+    origin = F.when(in_batches(loaded), "loaded").otherwise("stored")
+    return totals(table.read(), BATCH, origin.alias("origin"), F.count("*").alias("fact_rows"))

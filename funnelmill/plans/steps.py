@@ -60,7 +60,7 @@ def scan_processed(spark: SparkSession, data_dir: str, work_dir: str | None = No
 def register_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Declare the fact table over folders that exist, and total each day of arrival by the table's name."""
     table = history_table(spark, data_dir, work_dir, in_catalog=True)
-    table.sync_catalog()
+    table.declare()
     return totals(table.read_by_name(), ["partition_date"])
 
 

@@ -4,9 +4,10 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from funnelmill.functions.conditions import sql_text
 from funnelmill.operators.transform import with_row_rates
 from funnelmill.sources import tables
-from funnelmill.sources.fact_table import FactTable, sql_text
+from funnelmill.sources.fact_table import FactTable
 from funnelmill.workspace import new_folder
 
 

@@ -14,9 +14,10 @@ from funnelmill.operators.cleaning import (
     filter_funnel,
     rejection_reason,
 )
-from funnelmill.operators.imputation import SPEND_LEVELS, estimate_missing
+from funnelmill.operators.imputation import SPEND_LEVELS, Levels, estimate_missing
 from funnelmill.operators.joins import join_on_keys
 from funnelmill.schema import BATCH, COUNTERS, FEED_FIELDS
+from funnelmill.workspace import stage
 
 NO_MEDIAN = "no_median"
 
@@ -27,13 +28,13 @@ def rejected_records(records: DataFrame) -> DataFrame:
     # A donor at a level with the country is also one at the level without it, so these two decide.
     widest = {level: SPEND_LEVELS[level] for level in ("ad", "brand")}
     cleaned = clean(records.withColumn("original", F.struct("*")))
-    unfilled = estimate_missing(cleaned, levels=widest).filter(F.isnull("spend_source"))
+    unfilled = _fill_sources(cleaned, widest).filter(F.isnull("spend_source"))
     return bad_counters.unionByName(unfilled.select("original.*", F.lit(NO_MEDIAN).alias("reason")))
 
 
 def batch_audit(records: DataFrame) -> DataFrame:
     """Per batch, how many records were dropped for which reason, and where the others got their spend."""
-    spendless = estimate_missing(clean(records))
+    spendless = _fill_sources(clean(records), SPEND_LEVELS)
     fill_outcome = F.coalesce(F.concat(F.lit("filled_"), "spend_source"), F.lit(NO_MEDIAN))
     own_outcome = F.coalesce(rejection_reason(), F.when(F.isnotnull("spend"), "spend_observed"))
     # A record without spend has no outcome of its own, and is counted by the outcome of its fill.
@@ -74,9 +75,15 @@ def field_completeness(records: DataFrame) -> DataFrame:
 
 
 def resent_records(records: DataFrame) -> DataFrame:
-    """The records that came more than once, equal in every feed field, and the batches that held them."""
+    """The records that came more than once, equal in every feed field, and the batches that held them.
+
+    Few records are resent. So hashes are counted first, and only rows with a repeated hash are compared.
+    """
+    hashed = records.withColumn("hash", F.xxhash64(*FEED_FIELDS))
+    repeated = stage(hashed.groupBy("hash").count().filter("count > 1").select("hash"), "repeated-hashes")
     return (
-        records.withColumn("minute", arrival_minute())
+        hashed.join(repeated, "hash", "left_semi")
+        .withColumn("minute", arrival_minute())
         .groupBy(*FEED_FIELDS)
         .agg(
             F.count("*").alias("copies"),
@@ -122,6 +129,12 @@ def zero_click_bias(records: DataFrame) -> DataFrame:
     )
 
 
+def _fill_sources(cleaned: DataFrame, levels: Levels) -> DataFrame:
+    """The records without spend, with the ``spend_source`` that would fill them, if any."""
+    # The amounts don't matter here, and the median of equal values is the cheapest to find.
+    return estimate_missing(cleaned.withColumn("spend", F.when(F.isnotnull("spend"), 0.0)), levels=levels)
+
+
 def _is_invalid(field: str) -> Column:
     """Whether a value that is neither null nor blank can't be what its field holds."""
     parsers = {"date": parse_date, "spend": parse_number}

@@ -1,26 +1,30 @@
 """The fact table: Parquet partitioned by batch, and optionally declared in the catalog."""
 
-import itertools
 import re
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelmill.functions.conditions import sql_text
+from funnelmill.operators.batches import Batch, in_batches, list_batches
 from funnelmill.schema import BATCH, FACTS
 from funnelmill.sources import parquet
 
 TABLE_NAME = "processed_campaign_data"
 
 _PARTITIONS_PER_STATEMENT = 200
+_SCHEME_AND_HOST = re.compile(r"\A[A-Za-z][\w+.-]*:(//[^/]*)?")
 
 
 @dataclass(frozen=True)
 class FactTable:
     """The fact rows under ``path``. With a ``database``, SQL users can also find them by name.
 
-    The writing methods only touch files. Readers by name see the change after :meth:`discover` or
-    :meth:`add_partitions`.
+    The writing methods only touch files. Readers by name see the change after :meth:`announce` or
+    :meth:`discover`. One job at a time may write a given batch.
     """
 
     spark: SparkSession
@@ -28,8 +32,12 @@ class FactTable:
     database: str | None = None
 
     def __post_init__(self) -> None:
-        if self.database is not None and not re.fullmatch(r"\w+", self.database, re.ASCII):
+        if self.database is None:
+            return
+        if not re.fullmatch(r"\w+", self.database, re.ASCII):
             raise ValueError(f"A database name holds only letters, digits and underscores: {self.database!r}")
+        if not _folder(self.path).is_absolute():
+            raise ValueError(f"A table in the catalog needs an absolute path or a URI: {self.path!r}")
 
     @property
     def name(self) -> str:
@@ -46,6 +54,10 @@ class FactTable:
         """The rows of the partitions that the catalog knows."""
         return self.spark.table(self.name)
 
+    def stored_among(self, batches: Sequence[Batch]) -> list[Batch]:
+        """Those of ``batches`` that have rows. The files of other batches are not opened."""
+        return list_batches(self.read().filter(in_batches(batches)))
+
     def append(self, facts: DataFrame) -> None:
         """Add fact rows to their batches."""
         parquet.append(facts.select(*FACTS.names), self.path, BATCH)
@@ -54,45 +66,57 @@ class FactTable:
         """Make ``facts`` the content of their batches. A batch appears whole, and a repeat adds no rows."""
         parquet.replace_partitions(facts.select(*FACTS.names), self.path, BATCH)
 
-    def empty_batch(self, batch: Sequence[str]) -> None:
-        """Make one batch of the declared table hold no rows."""
+    def empty_batches(self, batches: Sequence[Batch]) -> None:
+        """Overwrite stored batches with no rows, which :meth:`put_batches` has no way to say."""
+        if not batches:
+            return
+        view = f"facts_{uuid.uuid4().hex}"
         nothing = ", ".join("NULL" for name in FACTS.names if name not in BATCH)
-        self.spark.sql(f"INSERT OVERWRITE {self.name} {_partition_clause(batch)} SELECT {nothing} WHERE false")
+        self.spark.read.schema(FACTS).parquet(self.path).createTempView(view)
+        try:
+            for batch in batches:
+                self.spark.sql(f"INSERT OVERWRITE {view} {_partition_clause(batch)} SELECT {nothing} WHERE false")
+        finally:
+            self.spark.catalog.dropTempView(view)
 
     def declare(self) -> None:
-        """Declare the external table over ``path``, unless the database already has it."""
-        create_table = (
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({FACTS.toDDL()}) USING parquet "
-            f"PARTITIONED BY ({', '.join(BATCH)}) LOCATION {sql_text(self.path)}"
-        )
+        """Declare the external table, with the batches that ``path`` holds now. Declaring again does nothing."""
+        if self.spark.catalog.tableExists(self.name):
+            self._check_location()
+            return
         # Discovery fails on a folder that does not exist, so an empty one is made if there is none.
         parquet.no_rows(self.spark, FACTS).write.mode("ignore").partitionBy(*BATCH).parquet(self.path)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
-        self.spark.sql(create_table)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({FACTS.toDDL()}) USING parquet "
+            f"PARTITIONED BY ({', '.join(BATCH)}) LOCATION {sql_text(self.path)}"
+        )
+        self.discover()
 
     def discover(self) -> None:
         """List the table's folders and make every batch visible by name. No file is rewritten."""
         self.spark.catalog.recoverPartitions(self.name)
 
-    def add_partitions(self, batches: Iterable[Sequence[str]]) -> None:
-        """Make the given batches visible by name, without listing the rest of the table."""
-        clauses = map(_partition_clause, batches)
-        while chunk := " ".join(itertools.islice(clauses, _PARTITIONS_PER_STATEMENT)):
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {chunk}")
+    def announce(self, batches: Sequence[Batch]) -> None:
+        """Make the given batches visible by name, if there is a database, without listing all the others."""
+        if self.database is None or not batches:
+            return
+        self.declare()
+        for start in range(0, len(batches), _PARTITIONS_PER_STATEMENT):
+            clauses = " ".join(map(_partition_clause, batches[start : start + _PARTITIONS_PER_STATEMENT]))
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {clauses}")
         self.spark.catalog.refreshTable(self.name)
 
-    def sync_catalog(self) -> None:
-        """Declare the table and discover its batches, if it has a database."""
-        if self.database is not None:
-            self.declare()
-            self.discover()
+    def _check_location(self) -> None:
+        details = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()}
+        if _folder(details.get("Location", "")) != _folder(self.path):
+            raise ValueError(f"{self.name} is already declared over {details.get('Location')}, not over {self.path}")
 
 
-def sql_text(text: str) -> str:
-    """``text`` as a Spark SQL literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _folder(path: str) -> PurePosixPath:
+    return PurePosixPath(_SCHEME_AND_HOST.sub("", path))
 
 
-def _partition_clause(batch: Sequence[str]) -> str:
+def _partition_clause(batch: Batch) -> str:
     values = ", ".join(f"{name} = {sql_text(value)}" for name, value in zip(BATCH, batch, strict=True))
     return f"PARTITION ({values})"

@@ -32,7 +32,7 @@ def by_week(key: str, day: Column | None = None) -> Layout:
 
 
 def by_hash(key: str, buckets: int = 8) -> Layout:
-    """A fixed number of folders, for keys without a date."""
+    """A fixed number of folders, for keys without a date. A large folder is still written by many tasks."""
     return Layout(key, F.pmod(F.xxhash64(key), buckets).cast("string"))
 
 
@@ -46,25 +46,26 @@ class KeyedTable:
     keys: Sequence[str]
     layout: Layout
 
-    def read(self) -> DataFrame:
-        """All stored rows."""
-        return self._stored().drop(_FOLDER)
-
-    def matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The stored rows that share ``keys`` with any of ``rows``."""
-        stored = self._in_folders_of(rows) if self.layout.key in keys else self.read()
-        return join_on_keys(stored, rows.select(*keys).distinct(), keys, "left_semi")
-
-    def upsert(self, changes: DataFrame) -> None:
-        """Store ``changes`` in place of the rows with their keys. Doing so twice is harmless."""
-        with cached(changes.select(*self.schema.names)) as changed:
-            kept = join_on_keys(self._in_folders_of(changed), changed.select(*self.keys), self.keys, "left_anti")
-            rows = kept.unionByName(changed).withColumn(_FOLDER, self.layout.folder)
-            parquet.replace_partitions(rows, self.path, [_FOLDER])
-
-    def _stored(self) -> DataFrame:
-        return parquet.read(self.spark, self.path, StructType([*self.schema, StructField(_FOLDER, StringType())]))
-
-    def _in_folders_of(self, rows: DataFrame) -> DataFrame:
-        folders = [row[0] for row in rows.select(self.layout.folder).distinct().collect()]
-        return self._stored().filter(F.col(_FOLDER).isin(folders)).drop(_FOLDER)
+    def read(self, folders: list[str] | None = None) -> DataFrame:
+        """All stored rows, or those in the given ``folders``."""
+        stored = parquet.read(self.spark, self.path, StructType([*self.schema, StructField(_FOLDER, StringType())]))
+        return (stored if folders is None else stored.filter(F.col(_FOLDER).isin(folders))).drop(_FOLDER)
+
+    def folders_of(self, rows: DataFrame) -> list[str]:
+        """The folders that ``rows`` fall in."""
+        return [folder for (folder,) in rows.select(self.layout.folder).distinct().collect()]
+
+    def replace_folders(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the folders that they fall in."""
+        parquet.replace_partitions(
+            rows.select(*self.schema.names, self.layout.folder.alias(_FOLDER)), self.path, [_FOLDER]
+        )
+
+    def upsert(self, changes: DataFrame) -> list[str]:
+        """Store ``changes`` in place of the rows with their keys, and return their folders. A repeat is harmless."""
+        with cached(changes):
+            folders = self.folders_of(changes)
+            if folders:
+                kept = join_on_keys(self.read(folders), changes.select(*self.keys), self.keys, "left_anti")
+                self.replace_folders(kept.unionByName(changes))
+        return folders

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,24 +33,29 @@ def create(rows: DataFrame, path: str) -> DataFrame:
 
 def append(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Add ``rows`` to a partitioned table."""
-    _partitioned_writer(rows, partition_by, MAX_ROWS_PER_FILE).mode("append").parquet(path)
+    writer = _balanced(rows, partition_by).write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+    writer.partitionBy(*partition_by).mode("append").parquet(path)
 
 
 def replace_partitions(
-    rows: DataFrame, path: str, partition_by: Sequence[str], max_rows_per_file: int = MAX_ROWS_PER_FILE
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str],
+    max_rows_per_file: int = MAX_ROWS_PER_FILE,
+    rebalance: bool = True,
 ) -> None:
     """Make ``rows`` the content of the partitions that they fall in, and leave all others alone.
 
     Spark moves each partition into place whole, after all tasks succeeded. Writing again is therefore
-    harmless, and ``rows`` may be computed from the table itself.
+    harmless, and ``rows`` may be computed from the table itself. Turn ``rebalance`` off to save a shuffle
+    where each task holds only a few partitions anyway.
     """
     if not partition_by:
         raise ValueError("Only partitions can be replaced, never a whole folder.")
-    writer = _partitioned_writer(rows, partition_by, max_rows_per_file)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    writer = (_balanced(rows, partition_by) if rebalance else rows).write.partitionBy(*partition_by)
+    writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=max_rows_per_file).parquet(path, "overwrite")
 
 
-def _partitioned_writer(rows: DataFrame, partition_by: Sequence[str], max_rows_per_file: int) -> DataFrameWriter:
-    """A writer that gives a small partition one file and splits a hot one over many tasks."""
-    balanced = rows.hint("rebalance", *partition_by)
-    return balanced.write.partitionBy(*partition_by).option("maxRecordsPerFile", max_rows_per_file)
+def _balanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """``rows`` arranged so that a small partition gets one file and a hot one is split over many tasks."""
+    return rows.hint("rebalance", *partition_by)

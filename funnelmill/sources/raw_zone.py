@@ -16,7 +16,7 @@ _LINE_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
 def lines_to_land(payloads: DataFrame) -> DataFrame:
     """Each element of each fetched array as a JSON ``line``, uncleaned, with the batch of its fetch."""
-    return payload_lines(stamp_batch(payloads).select("body", *BATCH))
+    return payload_lines(_bodies_by_batch(stamp_batch(payloads)))
 
 
 def land_raw(payloads: DataFrame, root: str) -> None:
@@ -26,7 +26,7 @@ def land_raw(payloads: DataFrame, root: str) -> None:
 
 def restore_files(files: DataFrame, root: str) -> None:
     """Add the bodies of a table of files to the raw zone, each in the batch that its key names."""
-    _append_text(with_batch_from_path(files).select("body", *BATCH), root)
+    _append_text(_bodies_by_batch(with_batch_from_path(files)), root)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -61,5 +61,10 @@ def _with_batch(text: DataFrame) -> DataFrame:
     return with_batch_from_path(lines, "file_path").drop("file_path")
 
 
+def _bodies_by_batch(rows: DataFrame) -> DataFrame:
+    """Each ``body`` and its batch, arranged so that a small batch gets one file and a hot one many tasks."""
+    return rows.select("body", *BATCH).hint("rebalance", *BATCH)
+
+
 def _append_text(text: DataFrame, root: str) -> None:
-    text.hint("rebalance", *BATCH).write.mode("append").partitionBy(*BATCH).text(root)
+    text.write.mode("append").partitionBy(*BATCH).text(root)

@@ -39,14 +39,14 @@ def start_ingest(
 
     def load(records: DataFrame, epoch: int) -> None:
         arrived = clean(records).withColumn("epoch", F.lit(epoch))
-        parquet.replace_partitions(arrived, received_path, ["partition_date", "epoch"])
+        parquet.replace_partitions(arrived, received_path, ["partition_date", "epoch"], rebalance=False)
         received = parquet.read(table.spark, received_path, _RECEIVED)
         changed = list_batches(received.filter(F.col("epoch") == epoch))
         if changed:
             table.put_batches(enrich(received.filter(in_batches(changed))))
-        if table.database:
-            table.add_partitions(changed)
+            table.announce(changed)
 
-    table.sync_catalog()
+    if table.database:
+        table.declare()
     writer = stream_raw(table.spark, raw_root, max_files_per_trigger).writeStream.foreachBatch(load)
     return scheduled(writer, f"{state_dir}/progress", every).start()

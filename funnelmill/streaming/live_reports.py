@@ -15,6 +15,7 @@ from funnelmill.functions.text import parse_date, parse_number
 from funnelmill.functions.times import arrival_minute, batch_label, batch_of_path, batch_of_timestamp
 from funnelmill.operators.cleaning import fill_defaults, rejection_reason
 from funnelmill.operators.feed import announcements
+from funnelmill.operators.joins import join_on_keys
 from funnelmill.operators.ranking import top_k
 from funnelmill.reports import trends
 from funnelmill.reports.performance import CAMPAIGN_SUMMARY, totals
@@ -73,8 +74,11 @@ class DerivedReport(LiveReport):
 
     def _store(self, changes: DataFrame) -> None:
         with cached(changes):
-            self._totals.upsert(changes)
-            self._report.upsert(self._derive(self._totals.matching(changes, self._report.keys)))
+            group = self._report.keys
+            folders = self._totals.upsert(changes)
+            stored = self._totals.read(folders if self._totals.layout.key in group else None)
+            changed_groups = join_on_keys(stored, changes.select(*group).distinct(), group, "left_semi")
+            self._report.upsert(self._derive(changed_groups))
 
 
 def campaign_summary(facts: DataFrame, root: str) -> LiveReport:

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -41,7 +42,13 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors within the block. Lineage stays, so lost parts are recomputed."""
+    """Keep ``rows`` on the executors within the block. Lineage stays, so lost parts are recomputed.
+
+    Rows that were cached before the block stay cached after it.
+    """
+    if rows.storageLevel != StorageLevel.NONE:
+        yield rows
+        return
     rows.persist()
     try:
         yield rows
