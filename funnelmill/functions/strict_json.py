@@ -20,10 +20,13 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 _END = "__end_of_text__"
 
 
-def parse_object(text: Column, schema: StructType) -> Column:
-    """``text`` as a struct, or null unless it is one well-formed object. Ill-typed fields are null."""
+def inline_object(text: Column, schema: StructType) -> Column:
+    """Select the fields of ``text``, and drop the rows in which it is not one well-formed object.
+
+    Ill-typed fields are null. One working column follows those of ``schema``.
+    """
     with_end = StructType([*schema, StructField(_END, StringType())])
-    return _parse(text, with_end, {_END: _END}, lambda record: record.dropFields(_END))
+    return F.inline(_parse(text, with_end, {_END: _END}, lambda record: F.when(record.isNotNull(), F.array(record))))
 
 
 def json_type(text: Column) -> Column:

@@ -11,7 +11,7 @@ from funnelmill.operators.feed import announced_files, file_records, stamp_batch
 from funnelmill.operators.imputation import donors
 from funnelmill.operators.transform import process
 from funnelmill.sources.fact_table import FactTable
-from funnelmill.sources.raw_zone import land_raw, read_raw
+from funnelmill.sources.raw_zone import land_raw, read_landed, read_raw
 from funnelmill.workspace import cached
 
 LoadMode = Literal["append", "resume", "replace"]
@@ -21,7 +21,7 @@ def append_batches(records: DataFrame, table: FactTable, default_date: DefaultDa
     """Transform any number of batches in one run, append them, and return them. Empty input writes nothing."""
     sent = list_batches(records)
     if sent:
-        table.append(process(records, default_date))
+        table.append(process(records, default_date), rebalance=False)
         table.announce(sent)
     return sent
 
@@ -34,7 +34,7 @@ def resume_batches(records: DataFrame, table: FactTable, default_date: DefaultDa
     sent = list_batches(records)
     missing = sorted(set(sent) - set(table.stored_among(sent)))
     if missing:
-        table.put_batches(process(records.filter(in_batches(missing)), default_date))
+        table.put_batches(process(records.filter(in_batches(missing)), default_date), rebalance=False)
     # A stopped run may have stored batches that it never announced.
     table.announce(sent)
     return missing
@@ -48,7 +48,7 @@ def replace_batches(records: DataFrame, table: FactTable, default_date: DefaultD
     sent = list_batches(records)
     if sent:
         emptied = _without_survivors(records, table.stored_among(sent))
-        table.put_batches(process(records, default_date))
+        table.put_batches(process(records, default_date), rebalance=False)
         table.empty_batches(emptied)
         table.announce(sent)
     return sent
@@ -92,7 +92,7 @@ def run_flow(payloads: DataFrame, root: str, database: str) -> FactTable:
     table.declare()
     land_raw(payloads, raw_root)
     fetched = list_batches(stamp_batch(payloads))
-    with cached(read_raw(spark, raw_root).filter(in_batches(fetched))) as records:
+    with cached(read_landed(spark, raw_root, fetched)) as records:
         replace_batches(records, table)
     publish_views(table)
     return table

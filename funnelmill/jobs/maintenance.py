@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from funnelmill.operators.batches import in_batches, list_batches
+from funnelmill.operators.batches import list_batches
 from funnelmill.quality.repairs import batch_loads, single_load
 from funnelmill.reports.performance import DAILY_PERFORMANCE, totals
 from funnelmill.schema import BATCH, CLEANED, MEASURES
 from funnelmill.sources import parquet
 from funnelmill.sources.fact_table import FactTable
+from funnelmill.sources.folders import no_rows
 from funnelmill.sources.keyed_table import KeyedTable, by_week
-from funnelmill.workspace import stage
 
 
 def undo_replays(table: FactTable) -> DataFrame:
@@ -18,11 +18,10 @@ def undo_replays(table: FactTable) -> DataFrame:
 
     Returns each batch's ``loads``, and its rows and spend before and after.
     """
-    stored = table.read()
-    before = stage(batch_loads(stored), "batch-loads")
+    before = batch_loads(table.read())
     replayed = list_batches(before.filter("loads > 1"))
     if replayed:
-        table.put_batches(single_load(stored.filter(in_batches(replayed)), before))
+        table.put_batches(single_load(table.read_batches(replayed), before))
         table.announce(replayed)
     after = table.read().groupBy(*BATCH).agg(F.count("*").alias("rows_after"), F.sum("spend").alias("spend_after"))
     return (
@@ -37,7 +36,7 @@ def compact_by_day(facts: DataFrame, path: str, max_rows_per_file: int = parquet
 
     A filter on ``date`` then reads only its days. A rerun replaces the days that it writes.
     """
-    parquet.replace_partitions(facts, path, ["date"], max_rows_per_file)
+    parquet.replace_partitions(facts, path, ["date"], max_rows_per_file=max_rows_per_file)
     return parquet.read(facts.sparkSession, path, facts.schema)
 
 
@@ -51,7 +50,7 @@ class DailyReport:
     KEYS = DAILY_PERFORMANCE.keys
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = self._combine(self._by_arrival_day(parquet.no_rows(spark, CLEANED))).schema
+        schema = self._combine(self._by_arrival_day(no_rows(spark, CLEANED))).schema
         self._table = KeyedTable(spark, path, schema, self.KEYS, by_week("date"))
 
     def read(self) -> DataFrame:

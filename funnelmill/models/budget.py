@@ -8,8 +8,6 @@ The model learns from how spend happened to vary, not from experiments. So the p
 from what it spends now, and its gains are estimates.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +15,7 @@ from funnelmill.functions.numbers import guarded_ratio
 from funnelmill.functions.text import is_known
 from funnelmill.models.effects import fit_effects, log_rate_residual
 from funnelmill.operators.joins import join_on_keys
-from funnelmill.reports.performance import totals
-from funnelmill.reports.trends import dated
+from funnelmill.reports.performance import dated, totals
 from funnelmill.workspace import stage
 
 LINE = ("campaign_id", "ad_id", "country", "state")
@@ -110,32 +107,38 @@ def split_budgets(lines: DataFrame, max_change: float) -> DataFrame:
     All campaigns search at once for the marginal return at which they spend their budget. The search
     needs only sums over lines, so a campaign may have any number of them.
     """
-    elasticity, low, high = F.col("elasticity"), F.col("low"), F.col("high")
-    log_return = F.log(elasticity * F.col("expected_conversions") / F.col("current_spend"))
-    limit = F.lit(math.log(max_change))
-
-    def spend_at(target: Column) -> Column:
-        return F.col("current_spend") * F.exp(F.least(F.greatest((log_return - target) / (1 - elasticity), -limit), limit))
-
-    def step(number: Column | int) -> Column:
-        return low + (high - low) * number / _SEARCH_STEPS
-
-    search = lines.groupBy("campaign_id").agg(F.min(log_return).alias("low"), F.max(log_return).alias("high"))
+    log_return = F.log(F.col("elasticity") * F.col("expected_conversions") / F.col("current_spend"))
+    curves = lines.withColumn("log_return", log_return)
+    spans = curves.groupBy("campaign_id").agg(F.min("log_return").alias("low"), F.max("log_return").alias("high"))
     for _ in range(_SEARCH_PASSES):
-        excess = [F.sum(spend_at(step(number)) - F.col("current_spend")) for number in range(_SEARCH_STEPS + 1)]
-        last_over = F.size(F.filter(F.slice("excess", 2, _SEARCH_STEPS - 1), lambda amount: amount >= 0))
-        search = (
-            join_on_keys(lines, search, ["campaign_id"])
-            .groupBy("campaign_id", "low", "high")
-            .agg(F.array(*excess).alias("excess"))
-            .withColumn("at", last_over)
-            .select(
-                "campaign_id",
-                step(F.col("at")).alias("low"),
-                step(F.col("at") + 1).alias("high"),
-                guarded_ratio(F.expr("excess[at]"), F.expr("excess[at] - excess[at + 1]")).alias("blend"),
-            )
-        )
+        spans = _narrow(join_on_keys(curves, spans, ["campaign_id"]), max_change)
     # One end overspends and the other underspends; this blend of the two meets the budget exactly.
-    planned = spend_at(low) * (1 - F.col("blend")) + spend_at(high) * F.col("blend")
-    return join_on_keys(lines, search, ["campaign_id"]).select(*lines.columns, planned.alias("planned_spend"))
+    planned = F.expr(f"{_spend_at('low', max_change)} * (1 - blend) + {_spend_at('high', max_change)} * blend")
+    return join_on_keys(curves, spans, ["campaign_id"]).select(*lines.columns, planned.alias("planned_spend"))
+
+
+def _narrow(curves: DataFrame, max_change: float) -> DataFrame:
+    """Per campaign, the step from ``low`` to ``high`` in which its spend crosses its budget, and where (``blend``)."""
+
+    def step(number: int | str) -> str:
+        return f"(low + (high - low) * ({number}) / {_SEARCH_STEPS})"
+
+    excess = [f"sum({_spend_at(step(number), max_change)} - current_spend)" for number in range(_SEARCH_STEPS + 1)]
+    last_over = F.size(F.filter(F.slice("excess", 2, _SEARCH_STEPS - 1), lambda amount: amount >= 0))
+    return (
+        curves.groupBy("campaign_id", "low", "high")
+        .agg(F.array(*map(F.expr, excess)).alias("excess"))
+        .withColumn("crossing", last_over)
+        .select(
+            "campaign_id",
+            F.expr(step("crossing")).alias("low"),
+            F.expr(step("crossing + 1")).alias("high"),
+            guarded_ratio(F.expr("excess[crossing]"), F.expr("excess[crossing] - excess[crossing + 1]")).alias("blend"),
+        )
+    )
+
+
+def _spend_at(log_return: str, max_change: float) -> str:
+    """SQL for the spend at which a line's marginal return has the logarithm ``log_return``, within the limit."""
+    limit = f"ln({max_change})"
+    return f"current_spend * exp(least(greatest((log_return - {log_return}) / (1 - elasticity), -{limit}), {limit}))"

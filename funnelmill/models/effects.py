@@ -20,6 +20,10 @@ class Effects:
     intercept: float = 0.0
     tables: tuple[DataFrame, ...] = ()
 
+    def plus(self, other: "Effects") -> "Effects":
+        """The model whose score is the sum of both."""
+        return Effects(self.intercept + other.intercept, self.tables + other.tables)
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``score``: the intercept plus the row's effects. An unseen category has no effect."""
         scored = rows.withColumn("score", F.lit(self.intercept))
@@ -39,13 +43,13 @@ def fit_effects(rows: DataFrame, terms: Sequence[Sequence[str]], correction: Col
     model = Effects(Effects().score(rows).agg(correction).first()[0] or 0.0)
     for keys in terms:
         table = stage(model.score(rows).groupBy(*keys).agg(correction.alias("effect")), "effects")
-        model = Effects(model.intercept, (*model.tables, table))
+        model = model.plus(Effects(tables=(table,)))
     return model
 
 
-def mean_residual(target: Column, prior_rows: float) -> Column:
-    """The correction for a score that estimates ``target``, damped as if by ``prior_rows`` perfect rows."""
-    return F.sum(target - F.col("score")) / (F.count(target) + prior_rows)
+def mean_residual(target: Column, weight: Column, prior_weight: float) -> Column:
+    """The correction for a score that estimates ``target``, damped as if by ``prior_weight`` of perfect rows."""
+    return F.sum(weight * (target - F.col("score"))) / (F.sum(weight) + prior_weight)
 
 
 def log_rate_residual(events: Column, exposure: Column, prior_events: float) -> Column:

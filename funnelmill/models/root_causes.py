@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from funnelmill.functions.conditions import all_of
 from funnelmill.functions.rates import RATES
 from funnelmill.operators.ranking import top_k
-from funnelmill.reports.performance import totals
-from funnelmill.reports.trends import dated
+from funnelmill.reports.performance import dated, totals
 from funnelmill.workspace import stage
 
 _OWNERS = ("campaign_id", "ad_id", "brand")
@@ -76,6 +75,7 @@ def explain_shifts(
     shifts = stage(shifts, "shifts")
     days = dict(shifts.select("rate", "date").collect())
     cells = stage(_contributions(facts, shifts, days), "shift-cells")
+    cells = stage(_pool_minor_owners(cells, min_share), "shift-cells")
 
     cause = F.when(F.lit(False), _cause(0, dict.fromkeys(DIMENSIONS)))
     explained = dict.fromkeys(days, 0.0)
@@ -132,6 +132,21 @@ def _contributions(facts: DataFrame, shifts: DataFrame, days: dict[str, datetime
     )
 
 
+def _pool_minor_owners(cells: DataFrame, min_share: float) -> DataFrame:
+    """Merge, under null, the campaigns, ads and brands that no cause can name. This shrinks every search.
+
+    A segment explains no more than the positive shares of any of its owners add up to.
+    """
+    owners = cells.filter("share > 0").unpivot(["rate", "share"], list(_OWNERS), "dimension", "value")
+    reach = owners.groupBy("rate", "dimension", "value").agg(F.sum("share").alias("reach"))
+    major = stage(reach.filter(F.col("reach") >= min_share), "major-owners")
+    for name in _OWNERS:
+        named = major.filter(F.col("dimension") == name).select("rate", F.col("value").alias(name), "value")
+        cells = cells.join(named, ["rate", name], "left").withColumn(name, F.col("value")).drop("value")
+    keys = [*_SHIFT, *DIMENSIONS]
+    return cells.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in cells.columns if name not in keys))
+
+
 def _segments(cells: DataFrame) -> DataFrame:
     """Every combination of up to two owners and a place at any depth, with its ``share`` and its ``merit``."""
     owners = [subset for size in range(3) for subset in itertools.combinations(_OWNERS, size)]
@@ -141,7 +156,10 @@ def _segments(cells: DataFrame) -> DataFrame:
     merit = F.sum("share") - volume - _COST_PER_CONDITION * conditions
     segments = cells.groupingSets([["rate", *keys] for keys in combinations if keys], "rate", *DIMENSIONS)
     # Rounding lets two descriptions of the same rows tie, whatever the order in which they were summed.
-    return segments.agg(F.sum("share").alias("share"), (F.rint(merit * 1e9) / 1e9).alias("merit"))
+    rounded = F.rint(merit * 1e9) / 1e9
+    scored = segments.agg(F.sum("share").alias("share"), rounded.alias("merit"), conditions.alias("conditions"))
+    names_no_pool = F.array_size(F.array_compact(F.array(*DIMENSIONS))) == F.col("conditions")
+    return scored.filter(names_no_pool)
 
 
 def _within(segment: Row) -> Column:

@@ -5,22 +5,34 @@ well the record was clicked and converted, of the brand and of the ad.
 """
 
 import datetime
+import itertools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelmill.models.effects import Effects, fit_effects, mean_residual
-from funnelmill.operators.imputation import donors
+from funnelmill.workspace import stage
 
-PRICE_TERMS = (("country", "state", "city"), ("zipcode",), ("click_band", "conversion_band"), ("brand",), ("ad_id",))
+# The terms of one block are fitted to the same small summary, so a block costs one pass over the records.
+PRICE_TERM_BLOCKS = (
+    (("country", "state", "city"), ("zipcode",)),
+    (("click_band", "conversion_band"), ("brand",), ("ad_id",)),
+)
 
-_PRIOR_ROWS = 2.0
+_PRIOR_RECORDS = 2.0
 
 
 def fit_spend_model(cleaned: DataFrame) -> Effects:
     """Learn the price from the records with observed spend. Free and refunded ones say nothing about it."""
-    log_price = F.log(F.col("spend") / F.col("impressions"))
-    return fit_effects(_with_bands(donors(cleaned)), PRICE_TERMS, mean_residual(log_price, _PRIOR_ROWS))
+    priced = _with_bands(cleaned.filter("spend > 0"))
+    unexplained = F.avg(F.log(F.col("spend") / F.col("impressions")) - F.col("score")).alias("unexplained")
+    correction = mean_residual(F.col("unexplained"), F.col("records"), _PRIOR_RECORDS)
+    model = Effects()
+    for terms in PRICE_TERM_BLOCKS:
+        groups = model.score(priced).groupBy(*itertools.chain(*terms))
+        summary = stage(groups.agg(unexplained, F.count("*").alias("records")), "price-residuals")
+        model = model.plus(fit_effects(summary, terms, correction))
+    return model
 
 
 def predict_spend(model: Effects, cleaned: DataFrame) -> DataFrame:

@@ -19,12 +19,17 @@ def list_batches(rows: DataFrame) -> list[Batch]:
 def in_batches(batches: Sequence[Batch]) -> Column:
     """Whether a row is in one of ``batches``, stated so that a scan can skip the files of all others."""
     return (
-        is_among("partition_date", {day for day, _ in batches})
+        is_among("partition_date", days_of(batches))
         & is_among("partition_time", {minute for _, minute in batches})
         & is_among("concat(partition_date, '/', partition_time)", {"/".join(batch) for batch in batches})
     )
 
 
+def days_of(batches: Sequence[Batch]) -> set[str]:
+    """The days on which ``batches`` arrived."""
+    return {day for day, _ in batches}
+
+
 def latest_days(rows: DataFrame, count: int) -> list[str]:
     """The last ``count`` days on which any of ``rows`` arrived, oldest first."""
     days = rows.select("partition_date").distinct().orderBy(F.desc("partition_date"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelmill.functions.generators import unless_null
-from funnelmill.functions.strict_json import element_texts, parse_object
+from funnelmill.functions.strict_json import element_texts, inline_object
 from funnelmill.functions.text import decode_key
 from funnelmill.functions.times import batch_of_path, batch_of_timestamp
 from funnelmill.schema import BATCH, RAW
@@ -35,8 +35,7 @@ def file_lines(files: DataFrame, body: str = "body") -> DataFrame:
 def parse_records(lines: DataFrame) -> DataFrame:
     """Replace ``line`` by the feed fields of the declared raw schema. Only JSON objects are records."""
     others = [name for name in lines.columns if name != "line"]
-    record = unless_null(parse_object(F.col("line"), RAW))
-    return lines.select(*others, record.alias("record")).select("record.*", *others)
+    return lines.select(*others, inline_object(F.col("line"), RAW)).select(*RAW.names, *others)
 
 
 def unnest_payloads(payloads: DataFrame, body: str = "body") -> DataFrame:

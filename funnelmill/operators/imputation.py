@@ -4,25 +4,19 @@ Rows with an observed value are *donors*. A *level* names the columns that a don
 row to fill, and the *scope* names columns that must match at every level.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelmill.operators.order_statistics import (
-    MAX_GROUP_ROWS,
-    Position,
-    all_keys,
-    lower_middle,
-    order_statistics,
-    with_order_statistics,
-)
+from funnelmill.functions.conditions import all_of
+from funnelmill.operators.groupings import Groupings
+from funnelmill.operators.joins import join_on_keys
+from funnelmill.operators.order_statistics import MEDIAN, Statistics, lower_medians, with_order_statistics
 from funnelmill.schema import BATCH
 
-Levels = Mapping[str, Sequence[str]]
-
 # Where missing spend is looked up, most specific first.
-SPEND_LEVELS: Levels = {
+SPEND_LEVELS: Groupings = {
     "ad_country": ("ad_id", "country"),
     "ad": ("ad_id",),
     "brand_country": ("brand", "country"),
@@ -47,7 +41,7 @@ def group_median(rows: DataFrame, value: str, keys: Sequence[str], exact: bool =
     pass, and may be a few positions off in groups of more than ten thousand.
     """
     if exact:
-        return order_statistics(rows, keys, value, {"median": lower_middle}).withColumnRenamed("size", "donors")
+        return lower_medians(rows, keys, value).withColumnRenamed("size", "donors")
     median = F.percentile_approx(value, 0.5, SKETCH_ACCURACY)
     # Spark sorts the rows to aggregate many sketches, and a leading hash spares it comparing texts.
     groups = donors(rows, value).groupBy(F.xxhash64(*keys).alias("_hash"), *keys)
@@ -56,66 +50,68 @@ def group_median(rows: DataFrame, value: str, keys: Sequence[str], exact: bool =
 
 def attach_median(rows: DataFrame, medians: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give each row the figures of its group, or nulls. ``medians`` must be unique on ``keys``."""
-    figures = [name for name in medians.columns if name not in keys]
-    return rows.join(medians, list(keys), "left").select(*rows.columns, *figures)
+    return join_on_keys(rows, medians, keys, "left")
 
 
-def with_first_level(
-    rows: DataFrame,
-    value: str,
-    positions: Mapping[str, Position],
-    levels: Levels = SPEND_LEVELS,
-    scope: Sequence[str] = BATCH,
-    min_donors: int = 1,
-    max_group_rows: int = MAX_GROUP_ROWS,
+def with_donor_level(
+    rows: DataFrame, donor_rows: DataFrame, levels: Groupings = SPEND_LEVELS, scope: Sequence[str] = BATCH
 ) -> DataFrame:
-    """Add the first ``level`` at which a row's group has ``min_donors``, or nulls if there is none.
+    """Add the ``level`` that would fill each row from ``donor_rows``, or null, without finding any median."""
+    rows = rows.withColumn("level", F.lit(None).cast("string"))
+    for level, keys in levels.items():
+        # The groups grow with the data and compress far too well for their size on disk to justify a broadcast.
+        groups = donor_rows.select(*scope, *keys, F.lit(level).alias("_level")).distinct().hint("merge")
+        matched = join_on_keys(rows, groups, [*scope, *keys], "left")
+        rows = matched.withColumn("level", F.coalesce("level", "_level")).drop("_level")
+    return rows
 
-    With it come that group's number of ``donors`` and its values at the named ``positions``.
-    """
-    groupings = {f"_at_{level}": [*scope, *keys] for level, keys in levels.items()}
-    candidates = [
-        F.when(F.col(name)["size"] >= min_donors, F.col(name).withField("level", F.lit(level)))
-        for level, name in zip(levels, groupings, strict=True)
-    ]
-    matched = with_order_statistics(rows, groupings, value, positions, max_group_rows)
-    first = matched.withColumn("_first", F.coalesce(*candidates))
-    figures = [f"_first.{name}" for name in positions]
-    return first.select(*rows.columns, "_first.level", F.col("_first.size").alias("donors"), *figures)
-
-
-def estimate_missing(
+
+def with_first_level(
     rows: DataFrame,
-    value: str = "spend",
-    levels: Levels = SPEND_LEVELS,
+    statistics: Statistics,
+    levels: Groupings = SPEND_LEVELS,
     scope: Sequence[str] = BATCH,
-    max_group_rows: int = MAX_GROUP_ROWS,
+    max_group_rows: int | None = None,
 ) -> DataFrame:
-    """The rows whose ``value`` is null, with the exact lower median of their first level that has donors.
+    """Add the first ``level`` at which a row's group has donors at all the positions of ``statistics``.
 
-    Adds ``<value>_source``, the level used, and ``donors``, the number of values behind the median.
-    All three stay null for a row without any donor. Estimates never donate.
+    With it come that group's number of ``donors`` and one column per position. All are null if there is none.
     """
-    shared = [*scope, *all_keys(levels), value]
-    # Donors go through the shuffles with just their keys and value.
-    rest = F.when(F.isnull(value), F.struct(*(name for name in rows.columns if name not in shared)))
-    pool = rows.select(*shared, rest.alias("_rest"))
-    matched = with_first_level(pool, value, {"_median": lower_middle}, levels, scope, 1, max_group_rows)
-    estimates = matched.filter(F.isnull(value)).withColumn(value, F.col("_median")).select("*", "_rest.*")
-    return estimates.select(*rows.columns, F.col("level").alias(f"{value}_source"), "donors")
+    serves = {level: all_of(F.isnotnull(f"{level}_{name}") for name in statistics.positions) for level in levels}
+
+    def at_first_level(column_at: Callable[[str], Column]) -> Column:
+        return F.coalesce(*(F.when(serves[level], column_at(level)) for level in levels))
+
+    def figure(name: str) -> Column:
+        return at_first_level(lambda level: F.col(f"{level}_{name}"))
+
+    return with_order_statistics(rows, scope, levels, statistics, max_group_rows).select(
+        *rows.columns,
+        at_first_level(F.lit).alias("level"),
+        figure("size").alias("donors"),
+        *(figure(name).alias(name) for name in statistics.positions),
+    )
 
 
 def fill_missing(
     rows: DataFrame,
     value: str = "spend",
-    levels: Levels = SPEND_LEVELS,
+    levels: Groupings = SPEND_LEVELS,
     scope: Sequence[str] = BATCH,
-    max_group_rows: int = MAX_GROUP_ROWS,
+    max_group_rows: int | None = None,
 ) -> DataFrame:
-    """All rows: those of :func:`estimate_missing`, and the donors, whose source is ``observed``."""
-    marks = {f"{value}_source": F.lit(OBSERVED), "donors": F.lit(None).cast("long")}
-    estimates = estimate_missing(rows, value, levels, scope, max_group_rows)
-    return donors(rows, value).withColumns(marks).unionByName(estimates)
+    """Put the exact lower median of the first level that has donors in place of each null ``value``.
+
+    Adds ``<value>_source``, which is ``observed`` or the level used, and ``donors``, the number of values
+    behind a median. All three stay null for a row without any donor. Filled values never donate.
+    """
+    observed = F.isnotnull(value)
+    marks = {
+        f"{value}_source": F.when(observed, OBSERVED).otherwise(F.col("level")),
+        "donors": F.when(~observed, F.col("donors")),
+    }
+    matched = with_first_level(rows, Statistics(value, MEDIAN), levels, scope, max_group_rows)
+    return matched.withColumns({**marks, value: F.coalesce(value, "median")}).select(*rows.columns, *marks)
 
 
 def drop_unfilled(rows: DataFrame, value: str = "spend") -> DataFrame:
@@ -124,10 +120,16 @@ def drop_unfilled(rows: DataFrame, value: str = "spend") -> DataFrame:
 
 
 def impute_hierarchical(
-    rows: DataFrame, value: str = "spend", levels: Levels = SPEND_LEVELS, scope: Sequence[str] = BATCH
+    rows: DataFrame,
+    value: str = "spend",
+    levels: Groupings = SPEND_LEVELS,
+    scope: Sequence[str] = BATCH,
+    max_group_rows: int | None = None,
 ) -> DataFrame:
     """Fill null values as :func:`fill_missing` does, and drop the rows that no level can fill.
 
     The columns stay those of ``rows``. With ``scope=()`` the medians span all batches.
     """
-    return drop_unfilled(fill_missing(rows, value, levels, scope), value).select(*rows.columns)
+    matched = with_order_statistics(rows, scope, levels, Statistics(value, MEDIAN), max_group_rows)
+    filled = matched.withColumn(value, F.coalesce(value, *(f"{level}_median" for level in levels)))
+    return drop_unfilled(filled, value).select(*rows.columns)

@@ -1,217 +1,153 @@
 """Exact medians and other order statistics, for groups of any size.
 
-Ordinary groups are read off in a window. A hot group is never gathered in one task: its values are
-counted in fine, order-preserving bins, and a running total over the bins finds the one that holds the
-wanted position. Nearly always that bin's least or greatest value is the answer. Otherwise only the
-values of that bin are binned again, more finely. Counting combines on the map side, so a group with a
-third of all rows costs a task only its list of bins.
+Groups are measured first. Those that fit in a task are read off in a window or an aggregate. The others are
+never gathered: their figures come from :mod:`funnelmill.operators.selection`, which only counts.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelmill.functions.conditions import any_of
-from funnelmill.functions.numbers import magnitude_bin
+from funnelmill.operators.groupings import Groupings, all_keys, nested_chains, once_per_grouping
 from funnelmill.operators.joins import join_on_keys
-from funnelmill.workspace import stage
+from funnelmill.operators.selection import Positions, select_positions
+from funnelmill.operators.skew import SizedRows, limits_for, size_groups, total_and_largest
 
-# The most rows of one group that a single task is given.
-MAX_GROUP_ROWS = 200_000
+# The lower median of n values is the one at position ceil(n / 2).
+MEDIAN: Positions = {"median": lambda size: F.shiftright(size + 1, 1)}
 
-# Fine enough to give every whole-cent amount up to 650 a bin of its own.
-RESOLUTION = 2**16
+_SCOPE = "_scope"
 
-# Hot groups are remembered by hash bucket, so their list is never longer than this.
-_BUCKETS = 2**16
 
-Position = Callable[[Column], Column]
-Groupings = Mapping[str, Sequence[str]]
+@dataclass(frozen=True)
+class Statistics:
+    """What to find for each group: its ``size``, which counts each non-null ``value``, and those at ``positions``."""
 
+    value: str
+    positions: Positions
 
-def lower_middle(size: Column) -> Column:
-    """The position of the lower median among ``size`` values: ceil(size / 2)."""
-    return F.shiftright(size + 1, 1)
+    @property
+    def figures(self) -> list[str]:
+        """The names of the results."""
+        return ["size", *self.positions]
 
 
-def with_order_statistics(
-    rows: DataFrame,
-    groupings: Groupings,
-    value: str,
-    positions: Mapping[str, Position],
-    max_group_rows: int = MAX_GROUP_ROWS,
-) -> DataFrame:
-    """Give each row the :func:`order_statistics` of its group in every one of ``groupings``.
+def lower_medians(rows: DataFrame, keys: Sequence[str], value: str, max_group_rows: int | None = None) -> DataFrame:
+    """``keys``, the number of values as ``size``, and their lower ``median``, for each group with values."""
+    values = rows.select(*keys, value).filter(F.isnotnull(value))
+    sized = size_groups(values, {"group": keys}, limits_for(rows.sparkSession, rows.count(), max_group_rows))
+    is_large = sized.is_large("group")
+    ordinary = sized.rows.filter(~is_large).groupBy(_sort_hash(keys), *keys)
+    medians = ordinary.agg(F.count("*").alias("size"), _lower_median(value).alias("median")).drop("_hash")
+    if not sized.skewed:
+        return medians
+    return medians.unionByName(select_positions(sized.rows.filter(is_large), keys, value, MEDIAN))
 
-    Each grouping adds a struct of its name, with ``size`` and one field per position. A grouping whose
-    keys include those of another shares its shuffle. Calling this counts the groups, to find the hot ones.
-    """
-    families = _families(groupings)
-    hot_buckets = _hot_buckets(rows, list(families), max_group_rows)
-    hot = {shared: _bucket(shared).isin(buckets) for shared, buckets in hot_buckets.items()}
 
-    # The salt depends on a row's input partition but not on its place there, so a retried task repeats it.
-    result = rows.withColumn("_salt", F.hash(F.spark_partition_id(), value)) if hot else rows
-    for shared, members in families.items():
-        salt = [F.when(hot[shared], F.col("_salt"))] if shared in hot else []
-        result = result.withColumn("_slice", F.xxhash64(*shared, *salt)).repartition("_slice")
-        result = _read_off_in_windows(result, members, value, positions)
-
-    if hot:
-        # The windows saw only scattered slices of the hot groups, whose true figures now replace those.
-        searched = {name: hot[shared] for shared in hot for name in families[shared]}
-        for name, figures in _search_groups(rows, groupings, searched, value, positions).items():
-            result = join_on_keys(result, figures, groupings[name], "left")
-            result = result.withColumn(name, F.coalesce("_figures", name)).drop("_figures")
-    return result.select(*rows.columns, *groupings)
-
-
-def order_statistics(
+def with_order_statistics(
     rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    positions: Mapping[str, Position],
-    resolution: int = RESOLUTION,
+    scope: Sequence[str],
+    groupings: Groupings,
+    statistics: Statistics,
+    max_group_rows: int | None = None,
 ) -> DataFrame:
-    """For each group, the values at the given positions of its finite values in ascending order.
+    """Give each row the ``statistics`` of its group in every grouping, as columns ``<grouping>_<figure>``.
 
-    ``positions`` maps a name to a function from the number of values to a position, counted from 1.
-    The result has ``keys``, that number as ``size``, and one column per name. Null values are ignored,
-    and a group without any of the positions has no row.
+    Every group lies within one value of ``scope``, such as a batch. If each of those fits in a task, a single
+    shuffle serves all groupings. Otherwise the large ones are cut into slices, and each chain of nested
+    groupings takes one shuffle. Either way the rows come out arranged by ``scope``, ready to be written by it.
 
-    This runs when called, and reads ``rows`` once more for each refinement.
+    This measures the groups when called. ``max_group_rows`` defaults to what suits the input and the cluster.
     """
-    values = rows.select(*keys, F.col(value).alias("_value")).filter("_value IS NOT NULL")
-    number, low, high = F.col("_value"), F.col("_low"), F.col("_high")
-
-    bins = _count_bins(values, keys, magnitude_bin(number, resolution))
-    bins = bins.withColumns({"size": F.sum("_held").over(_whole(_by_bin(keys))), "_before": _held_before(keys)})
-    wanted = [
-        F.struct(F.lit(name).alias("_name"), position(F.col("size")).cast("long").alias("_position"))
-        for name, position in positions.items()
-    ]
-    search = [*keys, "size", "_name"]
-    found = latest = _bins_at_position(bins.select("*", F.inline(F.array(*wanted))), search)
-
-    while not (unsettled := latest.filter("_answer IS NULL")).isEmpty():
-        inside = join_on_keys(values, unsettled, keys).filter(number.between(low, high))
-        bins = _count_bins(inside, [*search, "_position"], F.floor((number - low) / (high - low) * resolution))
-        latest = _bins_at_position(bins.withColumn("_before", _held_before(search)), search)
-        found = found.unionByName(latest)
-
-    return _one_column_per_name(found.filter("_answer IS NOT NULL"), keys, list(positions))
-
-
-def once_per_grouping(rows: DataFrame, groupings: Groupings, label: str, *others: str) -> DataFrame:
-    """Each row once per grouping, named in ``label``, with the keys that this grouping lacks made null.
-
-    One aggregation by ``label`` and all keys then serves every grouping.
-    """
-    copies = [
-        F.struct(
-            F.lit(name).alias(label),
-            *(F.when(F.lit(key in keys), F.col(key)).alias(key) for key in all_keys(groupings)),
-        )
-        for name, keys in groupings.items()
-    ]
-    return rows.select(F.inline(F.array(*copies)), *others)
-
-
-def all_keys(groupings: Groupings) -> list[str]:
-    """The columns that any of ``groupings`` uses."""
-    return sorted({key for keys in groupings.values() for key in keys})
-
-
-def _families(groupings: Groupings) -> dict[tuple[str, ...], dict[str, list[str]]]:
-    """The groupings under the keys of the widest one that they refine, widest first and those keys first."""
-    families = {}
-    for name, keys in sorted(groupings.items(), key=lambda grouping: len(grouping[1])):
-        shared = next((wider for wider in families if set(wider) <= set(keys)), tuple(keys))
-        families.setdefault(shared, {})[name] = list(dict.fromkeys([*shared, *keys]))
-    return families
-
-
-def _bucket(keys: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*keys), _BUCKETS)
-
-
-def _hot_buckets(rows: DataFrame, key_lists: list[tuple[str, ...]], limit: int) -> dict[tuple[str, ...], list[int]]:
-    """For each list of keys with groups of more than ``limit`` rows, the buckets that those groups fall in."""
-    hashes = rows.select(F.posexplode(F.array(*(F.xxhash64(*keys) for keys in key_lists))).alias("keys", "hash"))
-    large = hashes.groupBy("keys", "hash").count().filter(F.col("count") > limit)
-    buckets = large.groupBy("keys").agg(F.collect_set(F.pmod("hash", _BUCKETS)))
-    return {key_lists[index]: numbers for index, numbers in buckets.collect()}
-
-
-def _read_off_in_windows(
-    rows: DataFrame, groupings: Groupings, value: str, positions: Mapping[str, Position]
+    total, largest = total_and_largest(rows, scope)
+    limits = limits_for(rows.sparkSession, total, max_group_rows)
+    if scope and largest <= limits.group_rows:
+        result = rows.repartition(*scope)
+        for chain in nested_chains(groupings):
+            result = _read_off(result, scope, chain, statistics)
+    else:
+        scoped = {name: [*scope, *keys] for name, keys in groupings.items()}
+        sized = size_groups(rows, {_SCOPE: scope, **scoped} if scope else scoped, limits)
+        result = _read_off_in_slices(sized, scope, groupings, statistics)
+        skewed = {name: keys for name, keys in scoped.items() if name in sized.skewed}
+        if skewed:
+            result = _correct_large_groups(result, sized, skewed, statistics)
+    return result.select(*rows.columns, *(f"{name}_{figure}" for name in groupings for figure in statistics.figures))
+
+
+def _read_off_in_slices(
+    sized: SizedRows, scope: Sequence[str], groupings: Groupings, statistics: Statistics
 ) -> DataFrame:
-    # One sort by the finest keys serves the windows of all the groupings.
-    rows = rows.sortWithinPartitions("_slice", *max(groupings.values(), key=len))
-    for name, keys in groupings.items():
-        group = Window.partitionBy("_slice", *keys)
-        ranks = {
-            "_rank": F.row_number().over(group.orderBy(F.asc_nulls_last(value))),
-            "_size": F.count(value).over(_whole(group.orderBy(F.asc_nulls_last(value)))),
-        }
-        figures = [_value_at(value, position).over(group).alias(field) for field, position in positions.items()]
-        rows = rows.withColumns(ranks).withColumn(name, F.struct(F.count(value).over(group).alias("size"), *figures))
+    """In each chain, a row travels with the widest of its groups that fits in a task, or else on its own."""
+    # The salt depends on a row's input partition but not on its place there, so a retried task repeats it.
+    rows = sized.rows.withColumn("_salt", F.xxhash64(F.spark_partition_id(), statistics.value))
+    for chain in nested_chains(groupings):
+        route = F.coalesce(*(F.when(~sized.is_large(name), F.xxhash64(*keys)) for name, keys in chain.items()), "_salt")
+        rows = rows.withColumn("_slice", F.pmod(route, sized.slices(_SCOPE)) if scope else route)
+        rows = _read_off(rows.repartition(*scope, "_slice"), [*scope, "_slice"], chain, statistics)
     return rows
 
 
-def _value_at(value: str, position: Position) -> Column:
-    if position is lower_middle:
-        # Spark has an aggregate for this position, which spares it the sort that ranks the rows.
-        return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{value}`)")
-    return F.max(F.when(F.col("_rank") == position(F.col("_size")), F.col(value)))
-
-
-def _search_groups(
-    rows: DataFrame, groupings: Groupings, chosen: Mapping[str, Column], value: str, positions: Mapping[str, Position]
-) -> dict[str, DataFrame]:
-    """For each ``chosen`` grouping, the keys and ``_figures`` of the groups that meet its condition."""
-    copies = once_per_grouping(rows.filter(any_of(chosen.values())), groupings, "_grouping", value)
-    copies = copies.filter(any_of((F.col("_grouping") == name) & condition for name, condition in chosen.items()))
-    found = order_statistics(copies, ["_grouping", *all_keys(groupings)], value, positions)
-    figures = F.struct("size", *positions).alias("_figures")
-    return {name: found.filter(F.col("_grouping") == name).select(*groupings[name], figures) for name in chosen}
-
-
-def _count_bins(values: DataFrame, keys: Sequence[str], bin_number: Column) -> DataFrame:
-    return values.groupBy(*keys, bin_number.alias("_bin")).agg(
-        F.xxhash64(*keys).alias("_hash"),
-        F.count("*").alias("_held"),
-        F.min("_value").alias("_low"),
-        F.max("_value").alias("_high"),
+def _correct_large_groups(rows: DataFrame, sized: SizedRows, groupings: Groupings, statistics: Statistics) -> DataFrame:
+    """Put the true figures of the large groups in place of those that windows took from scattered parts."""
+    large = {name: sized.is_large(name) for name in groupings}
+    large_in = F.array(*(F.when(is_large, name) for name, is_large in large.items()))
+    members = sized.rows.filter(any_of(large.values())).withColumn("_large_in", large_in)
+    copies = once_per_grouping(members, groupings, "_grouping", statistics.value, "_large_in")
+    found = select_positions(
+        copies.filter("array_contains(_large_in, _grouping)"),
+        ["_grouping", *all_keys(groupings)],
+        statistics.value,
+        statistics.positions,
     )
+    for name, keys in groupings.items():
+        figures = found.filter(F.col("_grouping") == name).select(*keys, F.struct(*statistics.figures).alias("_true"))
+        corrected = {f"{name}_{one}": F.coalesce(f"_true.{one}", f"{name}_{one}") for one in statistics.figures}
+        rows = join_on_keys(rows, figures, keys, "left").withColumns(corrected).drop("_true")
+    return rows
 
 
-def _by_bin(keys: Sequence[str]) -> WindowSpec:
-    # The hash changes no group. It lets the sort tell groups apart without comparing their texts.
-    return Window.partitionBy("_hash", *keys).orderBy("_bin")
+def _read_off(rows: DataFrame, together: Sequence[str], chain: Groupings, statistics: Statistics) -> DataFrame:
+    """Add the figures of a chain of groupings to rows that are partitioned by ``together``, without a shuffle."""
+    windows = {name: [*together, *keys] for name, keys in chain.items()}
+    if statistics.positions == MEDIAN:
+        return _medians_by_aggregate(rows, windows, statistics.value)
+    for name, keys in windows.items():
+        rows = _positions_by_rank(rows, name, keys, statistics)
+    return rows
 
 
-def _whole(group: WindowSpec) -> WindowSpec:
-    return group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def _medians_by_aggregate(rows: DataFrame, chain: Groupings, value: str) -> DataFrame:
+    """Spark has an aggregate for the median, so no ranks are needed and one sort serves the whole chain."""
+    key_lists = list(chain.values())
+    rows = rows.withColumn("_hash", _sort_hash(key_lists[0])).sortWithinPartitions("_hash", *key_lists[-1])
+    size, median = F.count(value), _lower_median(value)
+    figures = {}
+    for name, keys in chain.items():
+        group = Window.partitionBy("_hash", *keys)
+        figures |= {f"{name}_size": size.over(group), f"{name}_median": median.over(group)}
+    return rows.withColumns(figures)
 
 
-def _held_before(keys: Sequence[str]) -> Column:
-    so_far = _by_bin(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.sum("_held").over(so_far) - F.col("_held")
+def _positions_by_rank(rows: DataFrame, name: str, keys: Sequence[str], statistics: Statistics) -> DataFrame:
+    value, size = F.col(statistics.value), f"{name}_size"
+    ascending = Window.partitionBy("_hash", *keys).orderBy(value.asc_nulls_last())
+    group = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranks = {"_rank": F.row_number().over(ascending), size: F.count(value).over(group)}
+    figures = {
+        f"{name}_{figure}": F.max(F.when(F.col("_rank") == position(F.col(size)), value)).over(group)
+        for figure, position in statistics.positions.items()
+    }
+    return rows.withColumn("_hash", _sort_hash(keys)).withColumns(ranks).withColumns(figures)
 
 
-def _bins_at_position(bins: DataFrame, search: Sequence[str]) -> DataFrame:
-    """The bin of each search, the position within it, and the answer where the bin already tells it."""
-    within = F.col("_position") - F.col("_before")
-    low, high = F.col("_low"), F.col("_high")
-    answer = F.when((within == 1) | (low == high), low).when(within == F.col("_held"), high)
-    hits = bins.filter(within.between(1, F.col("_held")))
-    return stage(hits.select(*search, within.alias("_position"), low, high, answer.alias("_answer")), "bins")
+def _lower_median(value: str) -> Column:
+    return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{value}`)")
 
 
-def _one_column_per_name(answers: DataFrame, keys: Sequence[str], names: list[str]) -> DataFrame:
-    if len(names) == 1:
-        return answers.select(*keys, "size", F.col("_answer").alias(names[0]))
-    columns = [F.max(F.when(F.col("_name") == name, F.col("_answer"))).alias(name) for name in names]
-    return answers.groupBy(*keys, "size").agg(*columns)
+def _sort_hash(keys: Sequence[str]) -> Column:
+    """A leading key that changes no group, but lets a sort tell groups apart without comparing their texts."""
+    return F.xxhash64(*keys).alias("_hash")

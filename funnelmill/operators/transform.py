@@ -14,7 +14,10 @@ def with_row_rates(cleaned: DataFrame) -> DataFrame:
 
 
 def enrich(cleaned: DataFrame) -> DataFrame:
-    """Turn cleaned records into fact rows: fill spend from the medians of their batch, then add the rates."""
+    """Turn cleaned records into fact rows: fill spend from the medians of their batch, then add the rates.
+
+    Each task ends up with whole batches or large slices of them, so the rows can be stored without a shuffle.
+    """
     return with_row_rates(impute_hierarchical(cleaned))
 
 

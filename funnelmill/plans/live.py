@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelmill.plans.targets import new_fact_table, work_folder
+from funnelmill.reports.flights import flight_report
 from funnelmill.reports.performance import daily_performance
 from funnelmill.sources import raw_zone, tables
 from funnelmill.streaming import live_reports
-from funnelmill.streaming.ingest import start_ingest, start_landing
+from funnelmill.streaming.ingest import start_flow, start_ingest
 from funnelmill.streaming.replay import deliver, replay, waves
 
 
@@ -25,8 +26,8 @@ def stream_feed_to_daily_performance(spark: SparkSession, data_dir: str, work_di
     root = work_folder(spark, work_dir)
     table = new_fact_table(spark, root)
     for payloads in waves(tables.feed_payloads(spark, data_dir)):
-        start_landing(deliver(payloads, f"{root}/inbox"), f"{root}/raw", f"{root}/landing").awaitTermination()
-        start_ingest(f"{root}/raw", table, f"{root}/ingest").awaitTermination()
+        for stream in start_flow(deliver(payloads, f"{root}/inbox"), root, table):
+            stream.awaitTermination()
     return daily_performance(table.read())
 
 
@@ -45,7 +46,7 @@ def stream_top_creatives(spark: SparkSession, data_dir: str, work_dir: str | Non
 def stream_ad_flights(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Track each ad's unbroken runs of delivery within a campaign, with their cost, as rows arrive."""
     facts = tables.delivery_history(spark, data_dir)
-    return replay(facts, work_folder(spark, work_dir), live_reports.ad_flights)
+    return flight_report(replay(facts, work_folder(spark, work_dir), live_reports.ad_flights))
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from funnelmill.functions.numbers import guarded_ratio
 from funnelmill.operators.imputation import OBSERVED, donors, fill_missing, with_first_level
-from funnelmill.operators.order_statistics import MAX_GROUP_ROWS
+from funnelmill.operators.order_statistics import Statistics
 
 
 def imputed_spend_share(cleaned: DataFrame) -> DataFrame:
@@ -29,14 +29,14 @@ def imputed_spend_share(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def leave_one_out_estimates(cleaned: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+def leave_one_out_estimates(cleaned: DataFrame, max_group_rows: int | None = None) -> DataFrame:
     """Each donor with the ``estimate`` and ``level`` that it would have got from the other donors of its batch.
 
     Without one of n values, the lower median is the value at position floor(n / 2), or the next one
     if the value left out is no greater than that. So two values per group serve all of its donors.
     """
     positions = {"middle": lambda n: F.shiftright(n, 1), "next": lambda n: F.shiftright(n, 1) + 1}
-    matched = with_first_level(donors(cleaned), "spend", positions, min_donors=2, max_group_rows=max_group_rows)
+    matched = with_first_level(donors(cleaned), Statistics("spend", positions), max_group_rows=max_group_rows)
     estimate = F.when(F.col("spend") <= F.col("middle"), F.col("next")).otherwise(F.col("middle"))
     return matched.select(*cleaned.columns, "level", estimate.alias("estimate"))
 

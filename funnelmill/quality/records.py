@@ -14,11 +14,13 @@ from funnelmill.operators.cleaning import (
     filter_funnel,
     rejection_reason,
 )
-from funnelmill.operators.imputation import SPEND_LEVELS, Levels, estimate_missing
+from funnelmill.operators.groupings import all_keys
+from funnelmill.operators.imputation import SPEND_LEVELS, donors, with_donor_level
 from funnelmill.operators.joins import join_on_keys
 from funnelmill.schema import BATCH, COUNTERS, FEED_FIELDS
 from funnelmill.workspace import stage
 
+SPEND_OBSERVED = "spend_observed"
 NO_MEDIAN = "no_median"
 
 
@@ -28,25 +30,30 @@ def rejected_records(records: DataFrame) -> DataFrame:
     # A donor at a level with the country is also one at the level without it, so these two decide.
     widest = {level: SPEND_LEVELS[level] for level in ("ad", "brand")}
     cleaned = clean(records.withColumn("original", F.struct("*")))
-    unfilled = _fill_sources(cleaned, widest).filter(F.isnull("spend_source"))
-    return bad_counters.unionByName(unfilled.select("original.*", F.lit(NO_MEDIAN).alias("reason")))
+    donor_keys = donors(cleaned).select(*BATCH, *all_keys(widest)).distinct()
+    spendless = with_donor_level(cleaned.filter(F.isnull("spend")), stage(donor_keys, "donor-keys"), widest)
+    unfilled = spendless.filter(F.isnull("level")).select("original.*", F.lit(NO_MEDIAN).alias("reason"))
+    return bad_counters.unionByName(unfilled)
 
 
 def batch_audit(records: DataFrame) -> DataFrame:
-    """Per batch, how many records were dropped for which reason, and where the others got their spend."""
-    spendless = _fill_sources(clean(records), SPEND_LEVELS)
-    fill_outcome = F.coalesce(F.concat(F.lit("filled_"), "spend_source"), F.lit(NO_MEDIAN))
-    own_outcome = F.coalesce(rejection_reason(), F.when(F.isnotnull("spend"), "spend_observed"))
-    # A record without spend has no outcome of its own, and is counted by the outcome of its fill.
-    outcomes = (
-        cast_spend(records)
-        .select(*BATCH, own_outcome.alias("outcome"))
-        .unionByName(spendless.select(*BATCH, fill_outcome.alias("outcome")))
-    )
-    names = [*COUNTER_RULES, "spend_observed", *(f"filled_{level}" for level in SPEND_LEVELS), NO_MEDIAN]
-    return outcomes.groupBy(*BATCH).agg(
-        F.count("outcome").alias("records"), *(F.count_if(F.col("outcome") == name).alias(name) for name in names)
-    )
+    """Per batch, how many records were dropped for which reason, and where the others got their spend.
+
+    The records are read once, into counts. Only whether a level has donors matters, so no median is found.
+    """
+    reason = rejection_reason()
+    own_outcome = F.coalesce(reason, F.when(F.isnotnull("spend"), SPEND_OBSERVED)).alias("outcome")
+    keys_if_kept = [F.when(reason.isNull(), F.col(key)).alias(key) for key in all_keys(SPEND_LEVELS)]
+    counts = stage(fill_defaults(cast_spend(records)).groupBy(*BATCH, own_outcome, *keys_if_kept).count(), "outcomes")
+
+    spendless = with_donor_level(counts.filter(F.isnull("outcome")), counts.filter(F.col("outcome") == SPEND_OBSERVED))
+    fill_outcome = F.coalesce(F.concat(F.lit("filled_"), "level"), F.lit(NO_MEDIAN))
+    filled = spendless.withColumn("outcome", fill_outcome).drop("level")
+
+    outcomes = [*COUNTER_RULES, SPEND_OBSERVED, *(f"filled_{level}" for level in SPEND_LEVELS), NO_MEDIAN]
+    tallies = [F.sum(F.when(F.col("outcome") == name, F.col("count")).otherwise(0)).alias(name) for name in outcomes]
+    settled = counts.filter(F.isnotnull("outcome")).unionByName(filled)
+    return settled.groupBy(*BATCH).agg(F.sum("count").alias("records"), *tallies)
 
 
 def field_completeness(records: DataFrame) -> DataFrame:
@@ -129,12 +136,6 @@ def zero_click_bias(records: DataFrame) -> DataFrame:
     )
 
 
-def _fill_sources(cleaned: DataFrame, levels: Levels) -> DataFrame:
-    """The records without spend, with the ``spend_source`` that would fill them, if any."""
-    # The amounts don't matter here, and the median of equal values is the cheapest to find.
-    return estimate_missing(cleaned.withColumn("spend", F.when(F.isnotnull("spend"), 0.0)), levels=levels)
-
-
 def _is_invalid(field: str) -> Column:
     """Whether a value that is neither null nor blank can't be what its field holds."""
     parsers = {"date": parse_date, "spend": parse_number}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from funnelmill.functions.generators import each_below
 from funnelmill.functions.numbers import array_gcd
 from funnelmill.functions.text import is_known
+from funnelmill.operators.batches import in_batches, list_batches
 from funnelmill.operators.joins import join_on_keys
 from funnelmill.operators.ranking import top_k
 from funnelmill.schema import BATCH, PLACE
@@ -64,17 +65,15 @@ def count_copies(facts: DataFrame) -> DataFrame:
 
 
 def batch_loads(facts: DataFrame) -> DataFrame:
-    """Per batch, its rows, its spend, and how often it was loaded: the common divisor of its rows' copies."""
-    # Counts that sum to n take at most sqrt(2n) distinct values, so the set stays small.
-    return (
-        count_copies(facts)
-        .groupBy(*BATCH)
-        .agg(
-            array_gcd(F.collect_set("copies")).alias("loads"),
-            F.sum("copies").alias("fact_rows"),
-            F.sum(F.col("spend") * F.col("copies")).alias("spend"),
-        )
-    )
+    """Per batch, its rows, its spend, and how often it was loaded: the common divisor of its rows' copies.
+
+    Counting hashes clears most batches, since equal hashes can only raise that divisor. Whole rows are
+    compared in the others. This runs when called, so the result stays valid after a repair.
+    """
+    hashes = facts.select(*BATCH, "spend", F.xxhash64(*facts.columns).alias("hash"))
+    screened = stage(_common_divisors(hashes), "batch-loads")
+    suspects = facts.filter(in_batches(list_batches(screened.filter("loads > 1"))))
+    return screened.filter("loads = 1").unionByName(stage(_common_divisors(suspects), "batch-loads"))
 
 
 def single_load(facts: DataFrame, loads: DataFrame) -> DataFrame:
@@ -86,3 +85,16 @@ def single_load(facts: DataFrame, loads: DataFrame) -> DataFrame:
     in_chunk = F.least(F.col("copies") - F.col("chunk") * _COPIES_PER_CHUNK, F.lit(_COPIES_PER_CHUNK))
     spread = chunks.repartition(facts.sparkSession.sparkContext.defaultParallelism)
     return spread.withColumn("copy", each_below(in_chunk)).select(*facts.columns)
+
+
+def _common_divisors(rows: DataFrame) -> DataFrame:
+    # Counts that sum to n take at most sqrt(2n) distinct values, so the set stays small.
+    return (
+        count_copies(rows)
+        .groupBy(*BATCH)
+        .agg(
+            array_gcd(F.collect_set("copies")).alias("loads"),
+            F.sum("copies").alias("fact_rows"),
+            F.sum(F.col("spend") * F.col("copies")).alias("spend"),
+        )
+    )

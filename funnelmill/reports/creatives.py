@@ -8,8 +8,7 @@ from funnelmill.functions.rates import RATES
 from funnelmill.functions.text import is_known
 from funnelmill.operators.joins import join_on_keys
 from funnelmill.operators.ranking import top_k
-from funnelmill.reports.performance import kpi_report, totals
-from funnelmill.reports.trends import dated
+from funnelmill.reports.performance import dated, kpi_report, totals
 from funnelmill.schema import MEASURES
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from funnelmill.functions.rates import RATES
 from funnelmill.functions.times import week_start
+from funnelmill.operators.groupings import all_keys, once_per_grouping
 from funnelmill.operators.imputation import SPEND_LEVELS, group_median
-from funnelmill.operators.order_statistics import all_keys, once_per_grouping
-from funnelmill.reports.trends import dated
+from funnelmill.reports.performance import dated
 from funnelmill.schema import PLACE
 
 PRICE_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}

@@ -11,7 +11,7 @@ from funnelmill.functions.numbers import array_lower_median
 from funnelmill.functions.rates import group_rates
 from funnelmill.functions.times import arrival_day, week_start
 from funnelmill.operators.ranking import rank_by_count
-from funnelmill.reports.performance import totals
+from funnelmill.reports.performance import dated, totals
 from funnelmill.schema import MEASURES
 from funnelmill.workspace import stage
 
@@ -19,11 +19,6 @@ from funnelmill.workspace import stage
 _LEAST_SPEND = 0.005
 
 
-def dated(facts: DataFrame) -> DataFrame:
-    """The facts whose day of delivery is known."""
-    return facts.filter(F.isnotnull("date"))
-
-
 def rolling_campaign_kpis(facts: DataFrame, days: int = 7) -> DataFrame:
     """A daily series without gaps for each campaign: spend to date, and sums and rates over the last ``days``."""
     by_date = Window.partitionBy("campaign_id").orderBy("date")
@@ -105,13 +100,3 @@ def daily_restatements(facts: DataFrame) -> DataFrame:
         *(F.sum(name).over(by_arrival).alias(name) for name in MEASURES),
     )
     return versions.withColumns(group_rates())
-
-
-def ad_flights(facts: DataFrame, max_gap_days: int = 3) -> DataFrame:
-    """Each ad's runs of delivery within a campaign. A gap of more than ``max_gap_days`` starts a new run."""
-    ad = ["campaign_id", "ad_id"]
-    by_date = Window.partitionBy(*ad).orderBy("date")
-    takes_off = F.datediff("date", F.lag("date").over(by_date)) > max_gap_days
-    days = totals(dated(facts), [*ad, "date"]).withColumn("flight", F.count_if(takes_off).over(by_date))
-    span = F.min("date").alias("start_date"), F.max("date").alias("end_date")
-    return totals(days, [*ad, "flight"], *span, F.count("*").cast("int").alias("active_days")).drop("flight")

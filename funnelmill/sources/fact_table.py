@@ -2,16 +2,17 @@
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelmill.functions.conditions import sql_text
-from funnelmill.operators.batches import Batch, in_batches, list_batches
+from funnelmill.operators.batches import Batch, days_of, in_batches, list_batches
 from funnelmill.schema import BATCH, FACTS
 from funnelmill.sources import parquet
+from funnelmill.sources.folders import no_rows
 
 TABLE_NAME = "processed_campaign_data"
 
@@ -54,17 +55,25 @@ class FactTable:
         """The rows of the partitions that the catalog knows."""
         return self.spark.table(self.name)
 
+    def read_days(self, days: Collection[str]) -> DataFrame:
+        """The rows that arrived on ``days``. The folders of other days are not listed."""
+        return parquet.read(self.spark, self.path, FACTS, {"partition_date": days})
+
+    def read_batches(self, batches: Sequence[Batch]) -> DataFrame:
+        """The rows of ``batches``. The files of other batches are not opened."""
+        return self.read_days(days_of(batches)).filter(in_batches(batches))
+
     def stored_among(self, batches: Sequence[Batch]) -> list[Batch]:
-        """Those of ``batches`` that have rows. The files of other batches are not opened."""
-        return list_batches(self.read().filter(in_batches(batches)))
+        """Those of ``batches`` that have rows."""
+        return list_batches(self.read_batches(batches))
 
-    def append(self, facts: DataFrame) -> None:
-        """Add fact rows to their batches."""
-        parquet.append(facts.select(*FACTS.names), self.path, BATCH)
+    def append(self, facts: DataFrame, rebalance: bool = True) -> None:
+        """Add fact rows to their batches. Rows that come straight from the transform need no ``rebalance``."""
+        parquet.append(facts.select(*FACTS.names), self.path, BATCH, rebalance)
 
-    def put_batches(self, facts: DataFrame) -> None:
+    def put_batches(self, facts: DataFrame, rebalance: bool = True) -> None:
         """Make ``facts`` the content of their batches. A batch appears whole, and a repeat adds no rows."""
-        parquet.replace_partitions(facts.select(*FACTS.names), self.path, BATCH)
+        parquet.replace_partitions(facts.select(*FACTS.names), self.path, BATCH, rebalance)
 
     def empty_batches(self, batches: Sequence[Batch]) -> None:
         """Overwrite stored batches with no rows, which :meth:`put_batches` has no way to say."""
@@ -85,7 +94,7 @@ class FactTable:
             self._check_location()
             return
         # Discovery fails on a folder that does not exist, so an empty one is made if there is none.
-        parquet.no_rows(self.spark, FACTS).write.mode("ignore").partitionBy(*BATCH).parquet(self.path)
+        no_rows(self.spark, FACTS).write.mode("ignore").partitionBy(*BATCH).parquet(self.path)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({FACTS.toDDL()}) USING parquet "

@@ -1,71 +1,63 @@
 """Stored reports that are kept current by replacing the rows of changed keys."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from funnelmill.functions.times import week_start
 from funnelmill.operators.joins import join_on_keys
 from funnelmill.sources import parquet
 from funnelmill.workspace import cached
 
-_FOLDER = "folder"
+FOLDER = "folder"
 
 
-class Layout(NamedTuple):
-    """How a table is partitioned: ``folder`` is text computed from the key column ``key``.
+def by_week(day: Column | str) -> Column:
+    """One folder per week of ``day``, so that quiet weeks stay untouched."""
+    return F.coalesce(week_start(day).cast("string"), F.lit("undated"))
 
-    An upsert lists the folders that it touches, so they must be few: weeks, days or buckets.
-    """
-
-    key: str
-    folder: Column
-
-
-def by_week(key: str, day: Column | None = None) -> Layout:
-    """One folder per week of the date ``key``, or of a ``day`` computed from it. Quiet weeks stay untouched."""
-    return Layout(key, F.coalesce(week_start(key if day is None else day).cast("string"), F.lit("undated")))
 
-
-def by_hash(key: str, buckets: int = 8) -> Layout:
+def by_hash(key: str, buckets: int = 8) -> Column:
     """A fixed number of folders, for keys without a date. A large folder is still written by many tasks."""
-    return Layout(key, F.pmod(F.xxhash64(key), buckets).cast("string"))
+    return F.pmod(F.xxhash64(key), buckets).cast("string")
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class KeyedTable:
-    """A Parquet table whose rows are replaced by ``keys``. A key may hold several rows, and may be null."""
+    """A Parquet table whose rows are replaced by ``keys``. A key may hold several rows, and may be null.
+
+    ``folder`` computes a row's partition from its keys. A change rewrites the folders that it touches and
+    lists their names first, so there must be few of them: weeks or buckets.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: Sequence[str]
-    layout: Layout
+    folder: Column
 
-    def read(self, folders: list[str] | None = None) -> DataFrame:
+    def read(self, folders: Collection[str] | None = None) -> DataFrame:
         """All stored rows, or those in the given ``folders``."""
-        stored = parquet.read(self.spark, self.path, StructType([*self.schema, StructField(_FOLDER, StringType())]))
-        return (stored if folders is None else stored.filter(F.col(_FOLDER).isin(folders))).drop(_FOLDER)
+        return parquet.read(self.spark, self.path, self.schema, None if folders is None else {FOLDER: folders})
 
     def folders_of(self, rows: DataFrame) -> list[str]:
         """The folders that ``rows`` fall in."""
-        return [folder for (folder,) in rows.select(self.layout.folder).distinct().collect()]
+        return [folder for (folder,) in rows.select(self.folder).distinct().collect()]
 
     def replace_folders(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the folders that they fall in."""
-        parquet.replace_partitions(
-            rows.select(*self.schema.names, self.layout.folder.alias(_FOLDER)), self.path, [_FOLDER]
-        )
-
-    def upsert(self, changes: DataFrame) -> list[str]:
-        """Store ``changes`` in place of the rows with their keys, and return their folders. A repeat is harmless."""
-        with cached(changes):
-            folders = self.folders_of(changes)
-            if folders:
-                kept = join_on_keys(self.read(folders), changes.select(*self.keys), self.keys, "left_anti")
-                self.replace_folders(kept.unionByName(changes))
-        return folders
+        parquet.replace_partitions(rows.select(*self.schema.names, self.folder.alias(FOLDER)), self.path, [FOLDER])
+
+    def replace_keys(self, changed: DataFrame, rows: DataFrame, folders: Collection[str]) -> None:
+        """Store ``rows`` in place of the rows with the keys of ``changed``, which all lie in ``folders``."""
+        kept = join_on_keys(self.read(folders), changed.select(*self.keys), self.keys, "left_anti")
+        self.replace_folders(kept.unionByName(rows))
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Store ``rows`` in place of the rows with their keys. A repeat changes nothing."""
+        with cached(rows):
+            if folders := self.folders_of(rows):
+                self.replace_keys(rows, rows, folders)

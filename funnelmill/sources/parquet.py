@@ -2,27 +2,30 @@
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
+
+from funnelmill.functions.conditions import all_of, is_among
+from funnelmill.sources.folders import Partitions, empty_if_missing, partition_glob
 
 MAX_ROWS_PER_FILE = 5_000_000
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty table that the optimizer knows to be empty."""
-    return spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).filter("false")
+def read(spark: SparkSession, path: str, schema: StructType, partitions: Partitions | None = None) -> DataFrame:
+    """The table at ``path``, in the column order of ``schema``. Where nothing was written yet, it is empty.
+
+    With ``partitions``, only their folders are listed, so the cost does not grow with the age of the table.
+    """
 
+    def scan() -> DataFrame:
+        if partitions is None:
+            return spark.read.schema(schema).parquet(path)
+        labels = [StructField(name, StringType()) for name in partitions if name not in schema.names]
+        reader = spark.read.schema(StructType([*schema, *labels])).option("basePath", path)
+        wanted = all_of(is_among(name, values) for name, values in partitions.items() if values is not None)
+        return reader.parquet(f"{path}/{partition_glob(partitions)}").filter(wanted)
 
-def read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The table at ``path``, in the column order of ``schema``. Where nothing was written yet, it is empty."""
-    try:
-        return spark.read.schema(schema).parquet(path).select(*schema.names)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return no_rows(spark, schema)
+    return empty_if_missing(spark, schema, scan).select(*schema.names)
 
 
 def create(rows: DataFrame, path: str) -> DataFrame:
@@ -31,31 +34,33 @@ def create(rows: DataFrame, path: str) -> DataFrame:
     return read(rows.sparkSession, path, rows.schema)
 
 
-def append(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Add ``rows`` to a partitioned table."""
-    writer = _balanced(rows, partition_by).write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
-    writer.partitionBy(*partition_by).mode("append").parquet(path)
+def append(rows: DataFrame, path: str, partition_by: Sequence[str], rebalance: bool = True) -> None:
+    """Add ``rows`` to a partitioned table.
+
+    Rebalancing gives a small partition one file and splits a hot one over many tasks. Turn it off to save
+    a shuffle where the rows are arranged like that already.
+    """
+    _partitioned(rows, partition_by, rebalance, MAX_ROWS_PER_FILE).parquet(path, "append")
 
 
 def replace_partitions(
     rows: DataFrame,
     path: str,
     partition_by: Sequence[str],
-    max_rows_per_file: int = MAX_ROWS_PER_FILE,
     rebalance: bool = True,
+    max_rows_per_file: int = MAX_ROWS_PER_FILE,
 ) -> None:
-    """Make ``rows`` the content of the partitions that they fall in, and leave all others alone.
+    """Like :func:`append`, but ``rows`` become the whole content of the partitions that they fall in.
 
     Spark moves each partition into place whole, after all tasks succeeded. Writing again is therefore
-    harmless, and ``rows`` may be computed from the table itself. Turn ``rebalance`` off to save a shuffle
-    where each task holds only a few partitions anyway.
+    harmless, and ``rows`` may be computed from the table itself.
     """
     if not partition_by:
         raise ValueError("Only partitions can be replaced, never a whole folder.")
-    writer = (_balanced(rows, partition_by) if rebalance else rows).write.partitionBy(*partition_by)
-    writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=max_rows_per_file).parquet(path, "overwrite")
+    writer = _partitioned(rows, partition_by, rebalance, max_rows_per_file)
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite")
 
 
-def _balanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """``rows`` arranged so that a small partition gets one file and a hot one is split over many tasks."""
-    return rows.hint("rebalance", *partition_by)
+def _partitioned(rows: DataFrame, columns: Sequence[str], rebalance: bool, max_rows_per_file: int) -> DataFrameWriter:
+    arranged = rows.hint("rebalance", *columns) if rebalance else rows
+    return arranged.write.partitionBy(*columns).option("maxRecordsPerFile", max_rows_per_file)

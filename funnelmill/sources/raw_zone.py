@@ -4,11 +4,15 @@ Files are read as lines and then parsed with the declared raw schema. Spark's JS
 turn a line that holds an array into records and accept junk after an object.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelmill.operators.batches import Batch, days_of, in_batches
 from funnelmill.operators.feed import parse_records, payload_lines, stamp_batch, with_batch_from_path
-from funnelmill.schema import BATCH
+from funnelmill.schema import BATCH, RECORDS
+from funnelmill.sources.folders import empty_if_missing, partition_glob
 
 # Batch folders may lie at any depth, and only a line feed ends a line.
 _LINE_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
@@ -39,6 +43,12 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
     return parse_records(read_lines(spark, path))
 
 
+def read_landed(spark: SparkSession, root: str, batches: Sequence[Batch]) -> DataFrame:
+    """All records that :func:`land_raw` has put in ``batches`` so far. The folders of other days are not listed."""
+    days = partition_glob({"partition_date": days_of(batches)})
+    return empty_if_missing(spark, RECORDS, lambda: read_raw(spark, f"{root}/{days}")).filter(in_batches(batches))
+
+
 def stream_raw(spark: SparkSession, root: str, max_files_per_trigger: int) -> DataFrame:
     """:func:`read_raw` as a stream that takes each file under ``root`` once. Files must not change."""
     text = spark.readStream.options(**_LINE_OPTIONS, maxFilesPerTrigger=max_files_per_trigger).text(root)

@@ -3,18 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
 
-from funnelmill.operators.batches import in_batches, list_batches
+from funnelmill.operators.batches import days_of, in_batches, list_batches
 from funnelmill.operators.cleaning import clean
 from funnelmill.operators.transform import enrich
 from funnelmill.schema import BATCH, CLEANED
-from funnelmill.sources import parquet
 from funnelmill.sources.fact_table import FactTable
 from funnelmill.sources.raw_zone import lines_to_land, stream_raw
+from funnelmill.streaming.epoch_log import EpochLog
 from funnelmill.streaming.triggers import scheduled
 
-_RECEIVED = StructType([*CLEANED, StructField("epoch", LongType())])
+MAX_FILES_PER_TRIGGER = 100_000
 
 
 def start_landing(payloads: DataFrame, raw_root: str, progress_dir: str, every: str | None = None) -> StreamingQuery:
@@ -27,7 +26,11 @@ def start_landing(payloads: DataFrame, raw_root: str, progress_dir: str, every:
 
 
 def start_ingest(
-    raw_root: str, table: FactTable, state_dir: str, every: str | None = None, max_files_per_trigger: int = 100_000
+    raw_root: str,
+    table: FactTable,
+    state_dir: str,
+    every: str | None = None,
+    max_files_per_trigger: int = MAX_FILES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Watch the raw zone and keep the fact table equal to a batch run over all files so far.
 
@@ -35,18 +38,27 @@ def start_ingest(
     and each batch that gets new ones is rebuilt from all of its records, while others stay untouched.
     Both writes replace partitions, so repeating them after a failure adds no rows.
     """
-    received_path = f"{state_dir}/received"
+    received = EpochLog(table.spark, f"{state_dir}/received", CLEANED, folder=F.col("partition_date"))
 
     def load(records: DataFrame, epoch: int) -> None:
-        arrived = clean(records).withColumn("epoch", F.lit(epoch))
-        parquet.replace_partitions(arrived, received_path, ["partition_date", "epoch"], rebalance=False)
-        received = parquet.read(table.spark, received_path, _RECEIVED)
-        changed = list_batches(received.filter(F.col("epoch") == epoch))
+        changed = list_batches(received.put(clean(records), epoch, rebalance=False))
         if changed:
-            table.put_batches(enrich(received.filter(in_batches(changed))))
+            whole_batches = received.read(days_of(changed)).filter(in_batches(changed))
+            table.put_batches(enrich(whole_batches), rebalance=False)
             table.announce(changed)
 
     if table.database:
         table.declare()
     writer = stream_raw(table.spark, raw_root, max_files_per_trigger).writeStream.foreachBatch(load)
     return scheduled(writer, f"{state_dir}/progress", every).start()
+
+
+def start_flow(payloads: DataFrame, root: str, table: FactTable, every: str | None = None) -> list[StreamingQuery]:
+    """Start both streams, from feed responses through ``root/raw`` to the fact table.
+
+    Without ``every`` they run one after the other, so that the second finds all that the first landed.
+    """
+    landing = start_landing(payloads, f"{root}/raw", f"{root}/landing", every)
+    if every is None:
+        landing.awaitTermination()
+    return [landing, start_ingest(f"{root}/raw", table, f"{root}/ingest", every)]

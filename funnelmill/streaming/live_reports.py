@@ -1,150 +1,84 @@
-"""Stored reports that follow a stream.
+"""Stored reports that follow a stream. Each takes the stream and a folder of its own."""
 
-Running totals live in Spark's state store, and each trigger stores the totals that changed. Storing
-totals rather than increments makes a repeated trigger harmless. There is no watermark, because a row
-counts however late it is, so the state grows with the number of keys but not with the number of rows.
-"""
-
-from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from funnelmill.functions.text import parse_date, parse_number
 from funnelmill.functions.times import arrival_minute, batch_label, batch_of_path, batch_of_timestamp
 from funnelmill.operators.cleaning import fill_defaults, rejection_reason
 from funnelmill.operators.feed import announcements
-from funnelmill.operators.joins import join_on_keys
 from funnelmill.operators.ranking import top_k
-from funnelmill.reports import trends
-from funnelmill.reports.performance import CAMPAIGN_SUMMARY, totals
-from funnelmill.sources import parquet
-from funnelmill.sources.keyed_table import KeyedTable, Layout, by_hash, by_week
-from funnelmill.streaming.triggers import scheduled
-from funnelmill.workspace import cached
-
-
-class LiveReport:
-    """A streaming aggregate by ``keys``, stored under ``root`` together with the stream's progress."""
-
-    def __init__(self, running: DataFrame, root: str, keys: Sequence[str], layout: Layout) -> None:
-        self._running = running
-        self._root = root
-        self._totals = KeyedTable(running.sparkSession, f"{root}/totals", running.schema, keys, layout)
-
-    def start(self, every: str | None = None) -> StreamingQuery:
-        """Start, or restart from the saved progress. Without ``every``, stop once caught up."""
-        writer = self._running.writeStream.outputMode("update").foreachBatch(lambda rows, _: self._store(rows))
-        return scheduled(writer, f"{self._root}/progress", every).start()
-
-    def read(self) -> DataFrame:
-        """The report as it is stored now."""
-        return self._totals.read()
-
-    def _store(self, changes: DataFrame) -> None:
-        self._totals.upsert(changes)
-
-
-class DerivedReport(LiveReport):
-    """A live report whose rows are not sums, but follow from all the stored totals of a ``group``.
-
-    ``derive`` is applied to the groups with a changed total, and its rows replace theirs.
-    """
-
-    def __init__(
-        self,
-        running: DataFrame,
-        root: str,
-        keys: Sequence[str],
-        layout: Layout,
-        group: Sequence[str],
-        derive: Callable[[DataFrame], DataFrame],
-        group_layout: Layout | None = None,
-    ) -> None:
-        super().__init__(running, root, keys, layout)
-        spark = running.sparkSession
-        schema = derive(parquet.no_rows(spark, running.schema)).schema
-        self._derive = derive
-        self._report = KeyedTable(spark, f"{root}/report", schema, group, group_layout or layout)
-
-    def read(self) -> DataFrame:
-        """The report as it is stored now."""
-        return self._report.read()
-
-    def _store(self, changes: DataFrame) -> None:
-        with cached(changes):
-            group = self._report.keys
-            folders = self._totals.upsert(changes)
-            stored = self._totals.read(folders if self._totals.layout.key in group else None)
-            changed_groups = join_on_keys(stored, changes.select(*group).distinct(), group, "left_semi")
-            self._report.upsert(self._derive(changed_groups))
+from funnelmill.reports import flights
+from funnelmill.reports.performance import CAMPAIGN_SUMMARY, dated, totals
+from funnelmill.sources.keyed_table import by_hash, by_week
+from funnelmill.streaming.report_sinks import DerivedReport, LiveReport, MergedReport, RunningTotals
 
 
 def campaign_summary(facts: DataFrame, root: str) -> LiveReport:
     """Totals and rates per campaign, with its latest batch."""
     sums = totals(facts, CAMPAIGN_SUMMARY.keys, batch_label(F.max(arrival_minute())).alias("last_batch"))
     summary = CAMPAIGN_SUMMARY.present(sums, "last_batch")
-    return LiveReport(summary, root, CAMPAIGN_SUMMARY.keys, by_hash("campaign_id"))
+    return RunningTotals(summary, root, CAMPAIGN_SUMMARY.keys, by_hash("campaign_id"))
 
 
 def feed_health(records: DataFrame, root: str, window_hours: int = 3) -> LiveReport:
     """Rejected records and missing spend per country, in windows that start at every full UTC hour."""
-    window = F.window(F.timestamp_seconds(arrival_minute() * 60), f"{window_hours} hours", "1 hour")
-    flagged = fill_defaults(records).withColumns(
-        {"is_rejected": rejection_reason().isNotNull(), "lacks_spend": parse_number("spend").isNull()}
+    is_rejected = rejection_reason().isNotNull()
+    flags = fill_defaults(records).select(
+        F.timestamp_seconds(arrival_minute() * 60).alias("arrived_at"),
+        "country",
+        is_rejected.alias("is_rejected"),
+        (~is_rejected & parse_number("spend").isNull()).alias("lacks_spend"),
     )
-    counts = flagged.groupBy(window, "country").agg(
+    counts = flags.groupBy(F.window("arrived_at", f"{window_hours} hours", "1 hour"), "country").agg(
         F.count("*").alias("records"),
         F.count_if("is_rejected").alias("rejected"),
-        F.count_if(~F.col("is_rejected") & F.col("lacks_spend")).alias("missing_spend"),
+        F.count_if("lacks_spend").alias("missing_spend"),
     )
     health = counts.select(
         F.col("window.start").alias("window_start"),
-        *counts.columns[1:],
+        *counts.drop("window").columns,
         (F.col("rejected") / F.col("records")).alias("rejected_share"),
     )
     utc_day = batch_of_timestamp("window_start")["partition_date"].cast("date")
-    return LiveReport(health, root, ["window_start", "country"], by_week("window_start", utc_day))
+    return RunningTotals(health, root, ["window_start", "country"], by_week(utc_day))
 
 
 def top_creatives(facts: DataFrame, root: str, k: int = 3) -> LiveReport:
     """The ``k`` ads with most conversions per day and country.
 
-    The totals of all ads are kept, since negative conversions can bring back an ad that had lost its place.
+    The sums of all ads are kept, since negative conversions can bring back an ad that had lost its place.
     """
     board = ["date", "country"]
 
-    def leaders(ads: DataFrame) -> DataFrame:
-        best = top_k(ads, board, [F.desc("conversions"), "ad_id"], k)
-        return best.select(*board, "rank", "ad_id", "conversions", "clicks", "spend")
-
-    keys = [*board, "ad_id"]
-    ads = totals(trends.dated(facts), keys).drop("impressions")
-    return DerivedReport(ads, root, keys, by_week("date"), board, leaders)
+    def ad_sums(rows: DataFrame) -> DataFrame:
+        return totals(dated(rows), [*board, "ad_id"])
 
+    def leaders(sums: DataFrame) -> DataFrame:
+        best = top_k(ad_sums(sums), board, [F.desc("conversions"), "ad_id"], k)
+        return best.select(*board, "rank", "ad_id", "conversions", "clicks", "spend")
 
-def ad_flights(facts: DataFrame, root: str, max_gap_days: int = 3) -> LiveReport:
-    """Each ad's runs of delivery within a campaign. A late row can extend a run or join two."""
-    ad = ["campaign_id", "ad_id"]
+    return DerivedReport(facts, root, board, by_week("date"), summarize=ad_sums, derive=leaders)
 
-    def flights(days: DataFrame) -> DataFrame:
-        return trends.ad_flights(days, max_gap_days)
 
-    keys = [*ad, "date"]
-    return DerivedReport(totals(trends.dated(facts), keys), root, keys, by_week("date"), ad, flights, by_hash("ad_id"))
+def ad_flights(facts: DataFrame, root: str, max_gap_days: int = flights.MAX_GAP_DAYS) -> LiveReport:
+    """Each ad's runs of delivery within a campaign, with their dates. A late row can extend a run or join two."""
+    join = partial(flights.join_flights, max_gap_days=max_gap_days)
+    return MergedReport(facts, root, flights.AD_IN_CAMPAIGN, by_hash("ad_id"), flights.one_day_flights, join)
 
 
 def file_work_list(notices: DataFrame, root: str) -> LiveReport:
     """One row per announced file, with its batch, its first notice and the number of distinct notices."""
     batch = batch_of_path(F.col("object_key"))
 
-    def files(pairs: DataFrame) -> DataFrame:
-        by_file = pairs.withColumns(batch).groupBy("object_key", *batch)
-        return by_file.agg(F.min("sent_at").alias("first_sent_at"), F.count("*").alias("notices"))
+    def mentions(rows: DataFrame) -> DataFrame:
+        return announcements(rows).distinct()
+
+    def files(mentioned: DataFrame) -> DataFrame:
+        by_file = mentioned.withColumns(batch).groupBy("object_key", *batch)
+        return by_file.agg(F.min("sent_at").alias("first_sent_at"), F.count_distinct("notice_id").alias("notices"))
 
-    # Unlike dropping duplicates, an aggregate merges a flood of redeliveries before the shuffle.
-    keys = ["object_key", "notice_id"]
-    pairs = announcements(notices).groupBy(*keys).agg(F.min("sent_at").alias("sent_at"))
-    layout = by_week("object_key", parse_date(batch["partition_date"]))
-    return DerivedReport(pairs, root, keys, layout, ["object_key"], files)
+    folder = by_week(parse_date(batch["partition_date"]))
+    return DerivedReport(notices, root, ["object_key"], folder, summarize=mentions, derive=files)

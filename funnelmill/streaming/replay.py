@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelmill.streaming.live_reports import LiveReport
+from funnelmill.streaming.report_sinks import LiveReport
 
 
 def waves(rows: DataFrame) -> list[DataFrame]:
