@@ -21,6 +21,11 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def sample_dir(data_root):
+    return f"{data_root}/sf0.01"
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
@@ -31,9 +36,9 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=["sample", "odd"])
-def data_dir(request, data_root, odd_dir):
-    return odd_dir if request.param == "odd" else f"{data_root}/sf0.01"
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture

@@ -2,16 +2,19 @@
 
 import datetime
 import importlib
+import io
 import json
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from funnelmill import schema
+from funnelmill.operators.transform import with_row_rates
 from funnelmill.plans.catalog import QUERIES
 
 TABLES = {
@@ -76,6 +79,28 @@ def facts(spark, *rows):
     return frame(spark, rows, schema.CLEANED)
 
 
+def fact_rows(spark, *rows):
+    return with_row_rates(facts(spark, *rows))
+
+
+def payloads(spark, *bodies, fetched_at="2026-03-02 10:00:30"):
+    calls = [{"payload_id": number, "fetched_at": utc(fetched_at), "body": body} for number, body in enumerate(bodies)]
+    return frame(spark, calls, schema.PAYLOADS)
+
+
+def evaluate(spark, expression_of, inputs, data_type="string"):
+    """What a column expression makes of each of ``inputs``."""
+    rows = frame(spark, ({"value": value} for value in inputs), StructType.fromDDL(f"value {data_type}"))
+    results = rows.select(expression_of(rows.value)).collect()
+    return {value: result for value, (result,) in zip(inputs, results, strict=True)}
+
+
+def physical_plan(rows):
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def write_lines(path, *lines):
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_text("\n".join(lines), encoding="utf-8")

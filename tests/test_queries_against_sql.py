@@ -1,14 +1,18 @@
 """Every query with an exact result equals its SQL statement: names, types and rows."""
 
+import re
+
 import pytest
 
 from funnelmill.plans.catalog import QUERIES
-from tests.support import assert_matches_sql, database, statement_of
+from tests.support import assert_matches_sql, database, physical_plan, statement_of
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
 def test_equals_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), database(data_dir), statement_of(name))
+    result = QUERIES[name](spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+    assert_matches_sql(result, database(data_dir), statement_of(name))
 
 
 @pytest.mark.parametrize("name", QUERIES)
