@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from funnelmill.functions.numbers import guarded_ratio
 from funnelmill.models.effects import Effects, fit_effects, log_rate_residual
 from funnelmill.operators.joins import fits_broadcast, join_on_keys
-from funnelmill.reports.performance import kpi_report, totals
+from funnelmill.reports.performance import kpi_report
 from funnelmill.workspace import cached, stage
 
 MARKET = ("ad_id", "country")
@@ -51,8 +51,13 @@ def region_effects(facts: DataFrame, sweeps: int = 10) -> DataFrame:
     first the one and then the other. The cells stay partitioned by ad, with one row per region in
     each, so a sweep shuffles only the region sums as long as the regions are few enough to broadcast.
     """
-    pairs = totals(facts, ["ad_id", *REGION]).select("ad_id", *REGION, "impressions", "clicks")
     ad = Window.partitionBy("ad_id")
+    ad_factor = guarded_ratio("ad_clicks", F.sum(F.col("impressions") * F.col("factor")).over(ad))
+    expected = F.col("impressions") * ad_factor
+    region_factor = guarded_ratio(F.sum("clicks"), F.sum("expected")).alias("factor")
+    volumes = [F.sum(name).alias(name) for name in ("impressions", "clicks")]
+
+    pairs = facts.groupBy("ad_id", *REGION).agg(*volumes)
     with cached(pairs.withColumn("ad_clicks", F.sum("clicks").over(ad))) as cells:
         overall_ctr = cells.agg(guarded_ratio(F.sum("clicks"), F.sum("impressions"))).first()[0]
         regions = cells.select(*REGION).distinct().withColumn("factor", F.lit(1.0))
@@ -60,16 +65,7 @@ def region_effects(facts: DataFrame, sweeps: int = 10) -> DataFrame:
         for _ in range(sweeps):
             factors = regions.select(*REGION, "factor")
             weighted = join_on_keys(cells, F.broadcast(factors) if few_regions else factors, REGION)
-            ad_factor = guarded_ratio("ad_clicks", F.sum(F.col("impressions") * F.col("factor")).over(ad))
-            regions = (
-                weighted.withColumn("expected", F.col("impressions") * ad_factor)
-                .groupBy(*REGION)
-                .agg(
-                    F.sum("impressions").alias("impressions"),
-                    F.sum("clicks").alias("clicks"),
-                    guarded_ratio(F.sum("clicks"), F.sum("expected")).alias("factor"),
-                )
-            )
+            regions = weighted.withColumn("expected", expected).groupBy(*REGION).agg(*volumes, region_factor)
         fitted = stage(regions, "region-factors")
     raw_index = guarded_ratio(guarded_ratio("clicks", "impressions"), F.lit(overall_ctr))
     return fitted.select(

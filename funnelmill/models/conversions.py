@@ -43,9 +43,10 @@ def fit_beta_binomial(rows: DataFrame, trials: str, successes: str) -> tuple[flo
     won, lost, tried = (_digamma_gain(values[kinds == kind], times[kinds == kind]) for kind in range(3))
 
     def best_beta(alpha: float) -> float:
-        return _peak(lambda beta: lost(beta) - tried(alpha + beta))
+        # The likelihood is a narrow ridge, so the search for alpha needs each beta far more exactly than itself.
+        return _peak(lambda beta: lost(beta) - tried(alpha + beta), tolerance=1e-13)
 
-    alpha = _peak(lambda alpha: won(alpha) - tried(alpha + best_beta(alpha)))
+    alpha = _peak(lambda alpha: won(alpha) - tried(alpha + best_beta(alpha)), tolerance=1e-6)
     return alpha, best_beta(alpha)
 
 
@@ -65,10 +66,10 @@ def _digamma_gain(values: np.ndarray, times: np.ndarray) -> Callable[[float], fl
     return gain
 
 
-def _peak(slope: Callable[[float], float]) -> float:
+def _peak(slope: Callable[[float], float], tolerance: float) -> float:
     """Where within the bounds a function peaks, by bisecting on the sign of its ``slope``."""
     low, high = PARAMETER_BOUNDS
-    while high / low > 1 + 1e-13:
+    while high / low > 1 + tolerance:
         middle = math.sqrt(low * high)
         low, high = (middle, high) if slope(middle) > 0 else (low, middle)
     return high if high == PARAMETER_BOUNDS[1] else low

@@ -1,6 +1,9 @@
 """Segments of cities that click, cost and convert alike."""
 
-from pyspark.ml.clustering import KMeans
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,13 +29,23 @@ def city_segments(facts: DataFrame, k: int = 4, min_clicks: int = 100, restarts:
 
     standardized = F.array(*(_standardized(name, *moments[name]) for name in FEATURES))
     points = cities.withColumn("features", array_to_vector(standardized))
-    fits = [KMeans(k=k, seed=seed, maxIter=100).fit(points) for seed in range(restarts)]
-    clustered = min(fits, key=lambda fit: fit.summary.trainingCost).transform(points)
+    clustered = _tightest_fit(points, k, restarts).transform(points)
 
     mean_ctr = dict(clustered.groupBy("prediction").agg(F.avg("ctr")).collect())
     segment = F.array_position(F.lit(sorted(mean_ctr, key=mean_ctr.get)), F.col("prediction"))
     return clustered.select(*cities.columns, segment.cast("int").alias("segment"))
 
 
+def _tightest_fit(points: DataFrame, k: int, restarts: int) -> KMeansModel:
+    """A fit is a long series of small jobs, so the restarts run side by side."""
+
+    @inheritable_thread_target(points.sparkSession)
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=k, seed=seed, maxIter=100).fit(points)
+
+    with ThreadPoolExecutor(restarts) as pool:
+        return min(pool.map(fit, range(restarts)), key=lambda model: model.summary.trainingCost)
+
+
 def _standardized(name: str, mean: float, deviation: float) -> Column:
     return (F.col(name) - mean) / deviation if deviation else F.lit(0.0)

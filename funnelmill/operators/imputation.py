@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelmill.functions.conditions import all_of
-from funnelmill.operators.groupings import Groupings
+from funnelmill.operators.groupings import Groupings, all_keys, once_per_grouping
 from funnelmill.operators.joins import join_on_keys
 from funnelmill.operators.order_statistics import MEDIAN, Statistics, lower_medians, with_order_statistics
 from funnelmill.schema import BATCH
@@ -53,6 +53,23 @@ def attach_median(rows: DataFrame, medians: DataFrame, keys: Sequence[str]) -> D
     return join_on_keys(rows, medians, keys, "left")
 
 
+def spend_lookups(rows: DataFrame, exact: bool = True) -> DataFrame:
+    """The ``median_spend`` of every group at every ``level``, over all batches. Keys that a level lacks are null."""
+    spends = once_per_grouping(rows, SPEND_LEVELS, "level", "spend")
+    medians = group_median(spends, "spend", ["level", *all_keys(SPEND_LEVELS)], exact)
+    return medians.withColumnRenamed("median", "median_spend")
+
+
+def fill_from_lookups(rows: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Fill null spend from the first level that stored :func:`spend_lookups` know, and add its ``spend_source``."""
+    rows = rows.withColumn("spend_source", F.when(F.isnotnull("spend"), OBSERVED))
+    first_found = {"spend": F.coalesce("spend", "median_spend"), "spend_source": F.coalesce("spend_source", "level")}
+    for level, keys in SPEND_LEVELS.items():
+        medians = lookups.filter(F.col("level") == level).select(*keys, "level", "median_spend")
+        rows = attach_median(rows, medians, keys).withColumns(first_found).drop("level", "median_spend")
+    return rows
+
+
 def with_donor_level(
     rows: DataFrame, donor_rows: DataFrame, levels: Groupings = SPEND_LEVELS, scope: Sequence[str] = BATCH
 ) -> DataFrame:
@@ -105,13 +122,14 @@ def fill_missing(
     Adds ``<value>_source``, which is ``observed`` or the level used, and ``donors``, the number of values
     behind a median. All three stay null for a row without any donor. Filled values never donate.
     """
-    observed = F.isnotnull(value)
-    marks = {
-        f"{value}_source": F.when(observed, OBSERVED).otherwise(F.col("level")),
-        "donors": F.when(~observed, F.col("donors")),
-    }
-    matched = with_first_level(rows, Statistics(value, MEDIAN), levels, scope, max_group_rows)
-    return matched.withColumns({**marks, value: F.coalesce(value, "median")}).select(*rows.columns, *marks)
+    source, shared = f"{value}_source", [*scope, *all_keys(levels), value]
+    # Donors go through the shuffles with just their keys and value.
+    rest = F.when(F.isnull(value), F.struct(*(name for name in rows.columns if name not in shared)))
+    pool = rows.select(*shared, rest.alias("_rest"))
+    matched = with_first_level(pool, Statistics(value, MEDIAN), levels, scope, max_group_rows)
+    filled = matched.filter(F.isnull(value)).withColumn(value, F.col("median")).select("*", "_rest.*")
+    observed = donors(rows, value).withColumns({source: F.lit(OBSERVED), "donors": F.lit(None).cast("long")})
+    return observed.unionByName(filled.select(*rows.columns, F.col("level").alias(source), "donors"))
 
 
 def drop_unfilled(rows: DataFrame, value: str = "spend") -> DataFrame:
@@ -128,7 +146,8 @@ def impute_hierarchical(
 ) -> DataFrame:
     """Fill null values as :func:`fill_missing` does, and drop the rows that no level can fill.
 
-    The columns stay those of ``rows``. With ``scope=()`` the medians span all batches.
+    The columns stay those of ``rows``, and the rows come out arranged by ``scope``. With ``scope=()`` the
+    medians span all batches.
     """
     matched = with_order_statistics(rows, scope, levels, Statistics(value, MEDIAN), max_group_rows)
     filled = matched.withColumn(value, F.coalesce(value, *(f"{level}_median" for level in levels)))

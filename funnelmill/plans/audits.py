@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelmill.operators.cleaning import clean
-from funnelmill.operators.imputation import drop_unfilled, fill_missing
+from funnelmill.operators.imputation import drop_unfilled, fill_from_lookups, fill_missing, spend_lookups
 from funnelmill.plans.targets import work_folder
 from funnelmill.quality import arrivals, estimates, records, repairs
 from funnelmill.schema import CLEANED
@@ -78,6 +78,13 @@ def impute_spend_across_batches(spark: SparkSession, data_dir: str) -> DataFrame
     return drop_unfilled(filled).select(*CLEANED.names, "spend_source", "donors")
 
 
+def rescue_spendless_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that the transform drops for want of a median, priced from the medians of the history."""
+    lookups = stage(spend_lookups(tables.delivery_history(spark, data_dir)), "spend-lookups")
+    dropped = records.without_median(clean(tables.delivery_records(spark, data_dir)))
+    return drop_unfilled(fill_from_lookups(dropped, lookups)).select(*CLEANED.names, "spend_source")
+
+
 def imputed_spend_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each campaign's reported spend is estimated rather than observed."""
     return estimates.imputed_spend_share(clean(tables.delivery_records(spark, data_dir)))
@@ -97,3 +104,10 @@ def repair_unknown_brands(spark: SparkSession, data_dir: str, work_dir: str | No
 def repair_unknown_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """A lookup that completes partly unknown places from the complete ones in the history."""
     return repairs.place_completions(tables.delivery_history(spark, data_dir))
+
+
+def complete_unknown_places(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Store a copy of the history in which partly unknown places are completed wherever only one place fits."""
+    facts = tables.delivery_history(spark, data_dir)
+    completed = repairs.complete_places(facts, stage(repairs.place_completions(facts), "place-completions"))
+    return parquet.create(completed, f"{work_folder(spark, work_dir)}/completed_facts")

@@ -131,6 +131,23 @@ IMPUTE_SPEND_ACROSS_BATCHES = f"""
 SELECT * FROM {sql.estimated("delivery_records", scope="true")} WHERE spend IS NOT NULL
 """
 
+_MEDIAN = "quantile_disc(spend, 0.5)"
+
+RESCUE_SPENDLESS_RECORDS = f"""
+WITH priced AS (
+    SELECT * REPLACE (coalesce(by_ad_country, by_ad, by_brand_country, by_brand) AS spend)
+    FROM {sql.estimated("delivery_records")}
+    NATURAL LEFT JOIN (SELECT ad_id, country, {_MEDIAN} AS by_ad_country FROM delivery_history GROUP BY ALL)
+    NATURAL LEFT JOIN (SELECT ad_id, {_MEDIAN} AS by_ad FROM delivery_history GROUP BY ALL)
+    NATURAL LEFT JOIN (SELECT brand, country, {_MEDIAN} AS by_brand_country FROM delivery_history GROUP BY ALL)
+    NATURAL LEFT JOIN (SELECT brand, {_MEDIAN} AS by_brand FROM delivery_history GROUP BY ALL)
+    WHERE spend_source IS NULL)
+SELECT {sql.CLEANED_FIELDS}, {BATCH},
+       CASE WHEN by_ad_country IS NOT NULL THEN 'ad_country' WHEN by_ad IS NOT NULL THEN 'ad'
+            WHEN by_brand_country IS NOT NULL THEN 'brand_country' ELSE 'brand' END AS spend_source
+FROM priced WHERE spend IS NOT NULL
+"""
+
 IMPUTED_SPEND_SHARE = f"""
 SELECT campaign_id, count(*) FILTER (spend_source = 'observed') AS observed_rows, count(donors) AS imputed_rows,
        count(*) - count(spend) AS dropped_rows,
@@ -183,3 +200,11 @@ LEFT JOIN complete c ON (p.has_city OR p.has_zipcode)
 WINDOW path AS (PARTITION BY p.country, p.state, p.city, p.zipcode)
 QUALIFY row_number() OVER (path ORDER BY c.fact_rows DESC, c.country, c.state, c.city, c.zipcode) = 1
 """
+
+COMPLETE_UNKNOWN_PLACES = f"""
+SELECT facts.* REPLACE (
+           coalesce(best_country, country) AS country, coalesce(best_state, state) AS state,
+           coalesce(best_city, city) AS city, coalesce(best_zipcode, zipcode) AS zipcode),
+       candidates IS NOT NULL AS place_repaired
+FROM delivery_history AS facts LEFT JOIN (FROM ({REPAIR_UNKNOWN_PLACES}) WHERE candidates = 1) USING ({PLACE})
+"""

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from funnelmill.plans.targets import new_fact_table, work_folder
 from funnelmill.reports.flights import flight_report
 from funnelmill.reports.performance import daily_performance
+from funnelmill.schema import BATCH, MEASURES
 from funnelmill.sources import raw_zone, tables
 from funnelmill.streaming import live_reports
 from funnelmill.streaming.ingest import start_flow, start_ingest
@@ -33,25 +34,25 @@ def stream_feed_to_daily_performance(spark: SparkSession, data_dir: str, work_di
 
 def stream_campaign_summary(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep campaign totals and rates up to date as fact rows arrive, without rescanning the table."""
-    facts = tables.delivery_history(spark, data_dir)
+    facts = tables.delivery_history(spark, data_dir).select("campaign_id", *MEASURES, *BATCH)
     return replay(facts, work_folder(spark, work_dir), live_reports.campaign_summary)
 
 
 def stream_top_creatives(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep a leaderboard of the ads with most conversions for each country and day."""
-    facts = tables.delivery_history(spark, data_dir)
+    facts = tables.delivery_history(spark, data_dir).select("date", "country", "ad_id", *MEASURES)
     return replay(facts, work_folder(spark, work_dir), live_reports.top_creatives)
 
 
 def stream_ad_flights(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Track each ad's unbroken runs of delivery within a campaign, with their cost, as rows arrive."""
-    facts = tables.delivery_history(spark, data_dir)
+    facts = tables.delivery_history(spark, data_dir).select("campaign_id", "ad_id", "date", *MEASURES)
     return flight_report(replay(facts, work_folder(spark, work_dir), live_reports.ad_flights))
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Watch rejected records and missing spend per country over a sliding three-hour window."""
-    records = tables.delivery_records(spark, data_dir)
+    records = tables.delivery_records(spark, data_dir).select("country", *MEASURES, *BATCH)
     return replay(records, work_folder(spark, work_dir), live_reports.feed_health)
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelmill.operators.cleaning import clean
+from funnelmill.operators.imputation import spend_lookups
 from funnelmill.plans.targets import work_folder
 from funnelmill.reports import campaigns, creatives, geography, performance, sketches, trends
 from funnelmill.sources import parquet
@@ -135,7 +136,7 @@ def allocate_unknown_campaign_spend(spark: SparkSession, data_dir: str) -> DataF
 
 def approx_spend_medians(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the four levels of median spend over all batches, as a fallback for later loads."""
-    lookups = sketches.spend_median_lookups(clean(delivery_records(spark, data_dir)))
+    lookups = spend_lookups(clean(delivery_records(spark, data_dir)), exact=False)
     return parquet.create(lookups, f"{work_folder(spark, work_dir)}/spend_medians")
 
 

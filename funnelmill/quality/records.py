@@ -27,13 +27,17 @@ NO_MEDIAN = "no_median"
 def rejected_records(records: DataFrame) -> DataFrame:
     """Every record that the transform drops, unchanged, with the first ``reason`` that applies."""
     bad_counters = records.withColumn("reason", rejection_reason()).filter(F.isnotnull("reason"))
+    unfilled = without_median(clean(records.withColumn("original", F.struct("*"))))
+    return bad_counters.unionByName(unfilled.select("original.*", F.lit(NO_MEDIAN).alias("reason")))
+
+
+def without_median(cleaned: DataFrame) -> DataFrame:
+    """The cleaned records that lack spend and have no donor in their batch."""
     # A donor at a level with the country is also one at the level without it, so these two decide.
     widest = {level: SPEND_LEVELS[level] for level in ("ad", "brand")}
-    cleaned = clean(records.withColumn("original", F.struct("*")))
-    donor_keys = donors(cleaned).select(*BATCH, *all_keys(widest)).distinct()
-    spendless = with_donor_level(cleaned.filter(F.isnull("spend")), stage(donor_keys, "donor-keys"), widest)
-    unfilled = spendless.filter(F.isnull("level")).select("original.*", F.lit(NO_MEDIAN).alias("reason"))
-    return bad_counters.unionByName(unfilled)
+    donor_keys = stage(donors(cleaned).select(*BATCH, *all_keys(widest)).distinct(), "donor-keys")
+    spendless = with_donor_level(cleaned.filter(F.isnull("spend")), donor_keys, widest)
+    return spendless.filter(F.isnull("level")).drop("level")
 
 
 def batch_audit(records: DataFrame) -> DataFrame:

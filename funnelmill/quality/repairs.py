@@ -9,7 +9,6 @@ from funnelmill.functions.generators import each_below
 from funnelmill.functions.numbers import array_gcd
 from funnelmill.functions.text import is_known
 from funnelmill.operators.batches import in_batches, list_batches
-from funnelmill.operators.joins import join_on_keys
 from funnelmill.operators.ranking import top_k
 from funnelmill.schema import BATCH, PLACE
 from funnelmill.workspace import stage
@@ -59,6 +58,20 @@ def place_completions(facts: DataFrame) -> DataFrame:
     )
 
 
+def complete_places(facts: DataFrame, completions: DataFrame) -> DataFrame:
+    """Fill in the places for which :func:`place_completions` has just one candidate, and mark ``place_repaired``."""
+    best = [f"best_{level}" for level in PLACE]
+    certain = completions.filter("candidates = 1").select(*PLACE, *best)
+    completed = (
+        facts.filter(~is_known(*PLACE))
+        .join(certain, list(PLACE), "left")
+        .withColumns({level: F.coalesce(f"best_{level}", level) for level in PLACE})
+        .withColumn("place_repaired", F.isnotnull("best_country"))
+        .drop(*best)
+    )
+    return facts.filter(is_known(*PLACE)).withColumn("place_repaired", F.lit(False)).unionByName(completed)
+
+
 def count_copies(facts: DataFrame) -> DataFrame:
     """Each distinct row with its number of ``copies``."""
     return facts.groupBy(*facts.columns).agg(F.count("*").alias("copies"))

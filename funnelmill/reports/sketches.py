@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from funnelmill.functions.rates import RATES
 from funnelmill.functions.times import week_start
-from funnelmill.operators.groupings import all_keys, once_per_grouping
-from funnelmill.operators.imputation import SPEND_LEVELS, group_median
 from funnelmill.reports.performance import dated
 from funnelmill.schema import PLACE
 
@@ -18,13 +16,6 @@ PRICE_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 COVERAGE = {"places": PLACE, "placements": (*PLACE, "ad_id")}
 
 
-def spend_median_lookups(cleaned: DataFrame) -> DataFrame:
-    """The sketched median spend of every group at the four imputation levels, over all batches."""
-    spends = once_per_grouping(cleaned, SPEND_LEVELS, "level", "spend")
-    medians = group_median(spends, "spend", ["level", *all_keys(SPEND_LEVELS)], exact=False)
-    return medians.withColumnRenamed("median", "median_spend")
-
-
 def cost_quantiles(
     facts: DataFrame, quantiles: Mapping[str, float] = PRICE_QUANTILES, accuracy: int = 2000
 ) -> DataFrame:

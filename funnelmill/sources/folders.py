@@ -16,8 +16,10 @@ def partition_glob(partitions: Partitions) -> str:
     """A pattern for the folders of ``partitions``. Values that would need escaping widen it to all folders."""
 
     def alternatives(values: Collection[str] | None) -> str:
-        plain = values is not None and all(re.fullmatch(r"[\w-]+", value, re.ASCII) for value in values)
-        return "{" + ",".join(sorted(values)) + "}" if plain else "*"
+        if values is None or not all(re.fullmatch(r"[\w-]+", value, re.ASCII) for value in values):
+            return "*"
+        listed = ",".join(sorted(values))
+        return listed if len(values) == 1 else f"{{{listed}}}"
 
     return "/".join(f"{column}={alternatives(values)}" for column, values in partitions.items())
 

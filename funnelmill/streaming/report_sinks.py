@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from funnelmill.operators.joins import join_on_keys
+from funnelmill.session import changed_settings
 from funnelmill.sources.folders import no_rows
 from funnelmill.sources.keyed_table import KeyedTable
 from funnelmill.streaming.epoch_log import EpochLog
@@ -50,6 +51,12 @@ class RunningTotals(LiveReport):
     def __init__(self, aggregate: DataFrame, root: str, keys: Sequence[str], folder: Column) -> None:
         super().__init__(aggregate, root, aggregate.schema, keys, folder)
 
+    def start(self, every: str | None = None) -> StreamingQuery:
+        """Start with one partition of state per core, since each costs a task and a file in every trigger."""
+        spark = self._stream.sparkSession
+        with changed_settings(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}):
+            return super().start(every)
+
     def _store(self, rows: DataFrame, epoch: int) -> None:
         self._table.upsert(rows)
 

@@ -5,7 +5,7 @@ import importlib
 import io
 import json
 import math
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -117,18 +117,6 @@ def values(rows, *columns):
     return [row[0] for row in ordered] if len(columns) == 1 else ordered
 
 
-@contextmanager
-def settings(spark, changes):
-    before = {key: spark.conf.get(key) for key in changes}
-    for key, value in changes.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def database(data_dir):
     """DuckDB with a view of each input table."""
     connection = duckdb.connect()

@@ -7,7 +7,8 @@ import pytest
 from funnelmill import schema
 from funnelmill.jobs import loading
 from funnelmill.operators.transform import process
-from tests.support import data_files, frame, line, payloads, record, records, settings, utc, values, write_lines
+from funnelmill.session import changed_settings
+from tests.support import data_files, frame, line, payloads, record, records, utc, values, write_lines
 
 TEN, ELEVEN = ("2026-03-02", "10-00"), ("2026-03-02", "11-00")
 
@@ -76,7 +77,7 @@ def test_replacing_leaves_other_batches_untouched_and_can_be_repeated(spark, tab
 @pytest.mark.parametrize("session_mode", ["static", "dynamic"])
 def test_a_batch_without_survivors_is_emptied(spark, table, session_mode):
     loading.append_batches(records(spark, record(), at_eleven()), table)
-    with settings(spark, {"spark.sql.sources.partitionOverwriteMode": session_mode}):
+    with changed_settings(spark, {"spark.sql.sources.partitionOverwriteMode": session_mode}):
         loading.replace_batches(records(spark, at_eleven(spend=None), at_eleven(clicks=0)), table)
     assert spend_by_batch(table) == [("10-00", 5.0)]
     assert table.stored_among([TEN, ELEVEN]) == [TEN]

@@ -29,7 +29,8 @@ def test_bins_keep_the_order_of_values(spark):
 
 def test_row_rates_round_halves_away_from_zero(spark):
     rows = facts(spark, *(fact(impressions=16_000, clicks=200, spend=spend) for spend in (201.0, -201.0)))
-    assert values(rows.withColumns(row_rates()), *RATES) == [(0.0125, -1.01, -12.56, 0.005), (0.0125, 1.01, 12.56, 0.005)]
+    rates = values(rows.withColumns(row_rates()), *RATES)
+    assert rates == [(0.0125, -1.01, -12.56, 0.005), (0.0125, 1.01, 12.56, 0.005)]
 
 
 def test_a_zero_denominator_gives_null_on_a_row_and_zero_in_a_group(spark):

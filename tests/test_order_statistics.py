@@ -13,7 +13,8 @@ from funnelmill.operators.selection import select_positions
 from funnelmill.operators.skew import Limits, limits_for, size_groups
 from funnelmill.quality.estimates import leave_one_out_estimates
 from funnelmill.schema import BATCH
-from tests.support import fact, facts, settings, values
+from funnelmill.session import changed_settings
+from tests.support import fact, facts, values
 
 # From no large group at all, over a large batch and large wide groups, to large groups at every level.
 LIMITS = [None, 250, 60, 3]
@@ -103,7 +104,7 @@ def test_no_task_gets_a_hot_group_whole(spark, broadcast_limit):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50KB",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     }
-    with settings(spark, small_tasks):
+    with changed_settings(spark, small_tasks):
         filled = impute_hierarchical(batch, max_group_rows=2000).withColumn("task", F.spark_partition_id())
         rows_per_task = values(filled.groupBy("task").count(), "count")
     assert sum(rows_per_task) == 30_000

@@ -75,8 +75,8 @@ def test_an_unseen_ad_in_an_unseen_country_gets_the_overall_rate(spark):
 
 def test_forecast_beats_repeating_last_week(spark, scale_dir):
     days = modelling.campaign_spend_forecast(spark, scale_dir).toPandas()
-    share = (days.forecast_spend - days.actual_spend).abs().sum() / (days.last_week_spend - days.actual_spend).abs().sum()
-    assert share < (0.95 if days.campaign_id.nunique() >= 30 else 1)
+    errors = days[["forecast_spend", "last_week_spend"]].sub(days.actual_spend, axis=0).abs().sum()
+    assert errors.forecast_spend / errors.last_week_spend < (0.95 if days.campaign_id.nunique() >= 30 else 1)
 
 
 def test_every_running_campaign_is_forecast_without_looking_ahead(spark, odd_dir):

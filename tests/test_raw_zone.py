@@ -49,7 +49,8 @@ def test_files_lie_at_any_depth_under_any_name(spark, tmp_path):
 def test_a_broken_line_loses_only_itself_and_can_be_found(spark, tmp_path):
     write_lines(tmp_path / "raw/2026-03-02/10-00/a.json", line(), line()[:40], "", "[1]", line() + "\r")
     assert raw_zone.read_raw(spark, f"{tmp_path}/raw").count() == 2
-    assert values(broken_lines(raw_zone.read_files(spark, f"{tmp_path}/raw")), "object_key", "line_number", "reason") == [
+    broken = broken_lines(raw_zone.read_files(spark, f"{tmp_path}/raw"))
+    assert values(broken, "object_key", "line_number", "reason") == [
         ("raw/2026-03-02/10-00/a.json", 2, "malformed"),
         ("raw/2026-03-02/10-00/a.json", 4, "not_object"),
     ]

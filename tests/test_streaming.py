@@ -3,9 +3,10 @@
 import pytest
 
 from funnelmill.reports.flights import flight_report
+from funnelmill.session import changed_settings
 from funnelmill.sources import raw_zone, tables
 from funnelmill.streaming import live_reports
-from funnelmill.streaming.ingest import start_flow, start_ingest
+from funnelmill.streaming.ingest import start_flow, start_ingest, start_landing
 from funnelmill.streaming.replay import deliver, waves
 from funnelmill.workspace import stage
 from tests.support import assert_same_rows, data_files, day, fact, facts, line, payloads, values, write_lines
@@ -53,6 +54,14 @@ def test_a_repeated_landing_adds_no_lines(spark, table, tmp_path):
     assert table.read_by_name().count() == 1
 
 
+def test_a_hot_minute_is_landed_by_several_tasks(spark, tmp_path):
+    burst = payloads(spark, *(f"[{line(ad_id=number)}]" for number in range(400))).repartition(4)
+    responses = deliver(burst, f"{tmp_path}/inbox")
+    with changed_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB"}):
+        start_landing(responses, f"{tmp_path}/raw", f"{tmp_path}/landing").awaitTermination()
+    assert len(list(tmp_path.glob("raw/*/*/part-*"))) > 1
+
+
 def test_the_flow_keeps_running_at_an_interval(spark, table, tmp_path):
     streams = start_flow(deliver(payloads(spark), f"{tmp_path}/inbox"), str(tmp_path), table, every="200 milliseconds")
     try:
@@ -87,6 +96,13 @@ def test_a_repeated_trigger_changes_no_report(spark, odd_dir, tmp_path, define,
     assert_same_rows(report.read(), before)
 
 
+def test_state_is_split_by_cores_and_not_by_the_shuffle_setting(spark, tmp_path):
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": "500"}):
+        follow(live_reports.campaign_summary, facts(spark, fact()), tmp_path)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+    assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
+
+
 def test_late_rows_extend_and_join_flights(spark, tmp_path):
     def flights_after(*days):
         report = follow(live_reports.ad_flights, facts(spark, *(fact(date=day(n)) for n in days)), tmp_path)
@@ -102,6 +118,6 @@ def test_negative_conversions_bring_back_an_ad_that_had_no_place(spark, tmp_path
         return values(board, "country", "rank", "ad_id")
 
     ads = [fact(ad_id=ad, conversions=won) for ad, won in {"a": 9, "b": 8, "c": 7, "d": 7}.items()]
-    other_board = ("XB", 1, "a1")
-    assert leaders_after(*ads, fact(country="XB")) == [("XA", 1, "a"), ("XA", 2, "b"), ("XA", 3, "c"), other_board]
-    assert leaders_after(fact(ad_id="a", conversions=-5)) == [("XA", 1, "b"), ("XA", 2, "c"), ("XA", 3, "d"), other_board]
+    elsewhere = ("XB", 1, "a1")
+    assert leaders_after(*ads, fact(country="XB")) == [("XA", 1, "a"), ("XA", 2, "b"), ("XA", 3, "c"), elsewhere]
+    assert leaders_after(fact(ad_id="a", conversions=-5)) == [("XA", 1, "b"), ("XA", 2, "c"), ("XA", 3, "d"), elsewhere]

@@ -53,7 +53,8 @@ def test_a_batch_is_the_utc_minute_whatever_the_session_zone(spark):
         utc("2026-03-08 05:30:00"): ["2026-03-08", "05-30"],
         utc("1969-12-31 23:59:30"): ["1969-12-31", "23-59"],
     }
-    assert evaluate(spark, lambda at: F.array(*times.batch_of_timestamp(at).values()), expected, "timestamp") == expected
+    batches = evaluate(spark, lambda at: F.array(*times.batch_of_timestamp(at).values()), expected, "timestamp")
+    assert batches == expected
 
 
 def test_a_path_names_its_batch_in_the_last_two_folders(spark):
