@@ -17,6 +17,7 @@ from funnelmill.reports.performance import VIEWS, with_exact_spend
 from funnelmill.session import build_session
 from funnelmill.sources import parquet, raw_zone
 from funnelmill.sources.fact_table import FactTable
+from funnelmill.sources.responses import read_response_files
 from funnelmill.streaming import live_reports
 from funnelmill.streaming.ingest import start_ingest
 
@@ -31,8 +32,8 @@ LIVE_REPORTS = {
 
 
 def land(spark: SparkSession, args: Namespace) -> None:
-    """Land a Parquet table of feed responses in the raw zone, as JSON lines."""
-    raw_zone.land_raw(_read_input(spark, args, schema.PAYLOADS), args.raw)
+    """Land feed responses in the raw zone, as JSON lines."""
+    raw_zone.land_raw(_read_responses(spark, args), args.raw)
 
 
 def transform(spark: SparkSession, args: Namespace) -> None:
@@ -56,8 +57,8 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 
 
 def flow(spark: SparkSession, args: Namespace) -> None:
-    """Land, transform and publish a Parquet table of feed responses in one run."""
-    loading.run_flow(_read_input(spark, args, schema.PAYLOADS), args.root, args.database)
+    """Land, transform and publish feed responses in one run."""
+    loading.run_flow(_read_responses(spark, args), args.root, args.database)
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
@@ -108,6 +109,7 @@ ARGUMENTS = {
     "query": {"choices": list(QUERIES), "metavar": "NAME", "help": "one of the names that 'list' prints"},
     "database": {"help": "the catalog database of the fact table and its views"},
     "--input": {"required": True, "help": "the path to read"},
+    "--files": {"action": "store_true", "help": "the input is one file per response, not a Parquet table of them"},
     "--raw": {"required": True, "help": "the folder of the raw zone"},
     "--table": {"required": True, "help": "the folder of the fact table"},
     "--root": {"required": True, "help": "the folder in which this job keeps its results and its progress"},
@@ -121,11 +123,11 @@ ARGUMENTS = {
 }
 
 COMMANDS = {
-    land: ["--input", "--raw"],
+    land: ["--input", "--files", "--raw"],
     transform: ["--input", "--table", "--database", "--mode"],
     backfill: ["--input", "--table", "--database", "--mode"],
     publish: ["database", "--table"],
-    flow: ["database", "--input", "--root"],
+    flow: ["database", "--input", "--files", "--root"],
     ingest: ["--raw", "--table", "--root", "--database", "--every"],
     follow: ["live_report", "--input", "--root", "--every"],
     report: ["view", "--table", *(f"--{level}" for level in schema.PLACE), "--whole-cents", "--output"],
@@ -165,6 +167,10 @@ def _read_input(spark: SparkSession, args: Namespace, row_schema: StructType) ->
     return spark.read.schema(row_schema).parquet(args.input)
 
 
+def _read_responses(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_response_files(spark, args.input) if args.files else _read_input(spark, args, schema.PAYLOADS)
+
+
 def _fact_table(spark: SparkSession, args: Namespace) -> FactTable:
     return FactTable(spark, args.table, args.database)
 

@@ -26,6 +26,11 @@ def array_lower_median(values: Column) -> Column:
     return F.get(F.sort_array(values), F.shiftright(F.size(values) - 1, 1))
 
 
+def array_median(values: Column) -> Column:
+    """The middle value of a short array, or the mean of its two middle ones; null if it is empty."""
+    return (array_lower_median(values) + F.get(F.sort_array(values), F.shiftright(F.size(values), 1))) / 2
+
+
 def array_gcd(values: Column) -> Column:
     """The greatest common divisor of an array of positive 64-bit integers."""
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from funnelmill.functions.numbers import guarded_ratio
 from funnelmill.models.effects import Effects, fit_effects, log_rate_residual
-from funnelmill.operators.joins import fits_broadcast, join_on_keys
 from funnelmill.reports.performance import kpi_report
 from funnelmill.workspace import cached, stage
 
@@ -47,9 +46,9 @@ def ctr_holdout(facts: DataFrame, first_holdout_day: datetime.date) -> DataFrame
 def region_effects(facts: DataFrame, sweeps: int = 10) -> DataFrame:
     """Each region's click-through index, as observed (``raw_index``) and net of its mix of ads.
 
-    Clicks are modelled as impressions times an ad factor times a region factor, and each sweep fits
-    first the one and then the other. The cells stay partitioned by ad, with one row per region in
-    each, so a sweep shuffles only the region sums as long as the regions are few enough to broadcast.
+    Clicks are modelled as impressions times an ad factor times a region factor, and each sweep fits first
+    the one and then the other. The cells stay partitioned by ad, with one row per region in each, so a sweep
+    shuffles only the region sums as long as their stored table is small enough to broadcast.
     """
     ad = Window.partitionBy("ad_id")
     ad_factor = guarded_ratio("ad_clicks", F.sum(F.col("impressions") * F.col("factor")).over(ad))
@@ -59,14 +58,13 @@ def region_effects(facts: DataFrame, sweeps: int = 10) -> DataFrame:
 
     pairs = facts.groupBy("ad_id", *REGION).agg(*volumes)
     with cached(pairs.withColumn("ad_clicks", F.sum("clicks").over(ad))) as cells:
-        overall_ctr = cells.agg(guarded_ratio(F.sum("clicks"), F.sum("impressions"))).first()[0]
-        regions = cells.select(*REGION).distinct().withColumn("factor", F.lit(1.0))
-        few_regions = fits_broadcast(regions)
+        weighted = cells.withColumn("factor", F.lit(1.0))
         for _ in range(sweeps):
-            factors = regions.select(*REGION, "factor")
-            weighted = join_on_keys(cells, F.broadcast(factors) if few_regions else factors, REGION)
             regions = weighted.withColumn("expected", expected).groupBy(*REGION).agg(*volumes, region_factor)
-        fitted = stage(regions, "region-factors")
+            fitted = stage(regions, "region-factors")
+            weighted = cells.join(fitted.select(*REGION, "factor"), list(REGION))
+
+    overall_ctr = fitted.agg(guarded_ratio(F.sum("clicks"), F.sum("impressions"))).first()[0]
     raw_index = guarded_ratio(guarded_ratio("clicks", "impressions"), F.lit(overall_ctr))
     return fitted.select(
         *REGION, "impressions", "clicks", raw_index.alias("raw_index"), F.col("factor").alias("adjusted_index")

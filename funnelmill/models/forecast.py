@@ -10,7 +10,8 @@ import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelmill.functions.numbers import array_lower_median
+from funnelmill.functions.numbers import array_median
+from funnelmill.reports.performance import dated
 from funnelmill.workspace import stage
 
 HORIZON_DAYS = 7
@@ -24,39 +25,42 @@ def forecast_campaign_spend(facts: DataFrame, first_day: datetime.date) -> DataF
     the facts hold for the day so far, and ``last_week_spend`` that of seven days earlier.
     """
     offset = F.datediff("date", F.lit(first_day)).alias("offset")
-    days = facts.filter(F.isnotnull("date")).groupBy("campaign_id", offset).agg(F.sum("spend").alias("spend"))
-    days = stage(days, "campaign-days")
+    days = stage(dated(facts).groupBy("campaign_id", offset).agg(F.sum("spend").alias("spend")), "campaign-days")
     weekday_factors = F.lit(_weekday_factors(days))
+    level = sum(_recent_median(span, weekday_factors) for span in LEVEL_SPANS) / len(LEVEL_SPANS)
+    campaigns = _running_campaigns(days).withColumn("level", F.greatest(level, F.lit(0.0)))
 
-    def spend_on(day: Column) -> Column:
-        return F.zeroifnull(F.try_element_at("spends", day))
-
-    def level(span: int) -> Column:
-        past = F.sequence(F.greatest("start", F.lit(-span)), F.lit(-1))
-        adjusted = F.transform(past, lambda day: spend_on(day) / weekday_factors[F.pmod(day, 7)])
-        return (array_lower_median(adjusted) - array_lower_median(F.transform(adjusted, lambda x: -x))) / 2
-
-    near = F.col("offset").between(-max(LEVEL_SPANS), HORIZON_DAYS - 1)
-    campaigns = (
-        days.groupBy("campaign_id")
-        .agg(
-            F.min("offset").alias("start"),
-            F.bool_or(near & (F.col("offset") < 0)).alias("running"),
-            F.map_from_entries(F.collect_list(F.when(near, F.struct("offset", "spend")))).alias("spends"),
-        )
-        .filter("running")
-        .withColumn("level", F.greatest(sum(map(level, LEVEL_SPANS)) / len(LEVEL_SPANS), F.lit(0.0)))
-    )
     ahead = F.col("ahead")
     return campaigns.withColumn("ahead", F.explode(F.lit(list(range(HORIZON_DAYS))))).select(
         "campaign_id",
         F.date_add(F.lit(first_day), ahead).alias("date"),
-        spend_on(ahead).alias("actual_spend"),
-        spend_on(ahead - 7).alias("last_week_spend"),
+        _spend_on(ahead).alias("actual_spend"),
+        _spend_on(ahead - 7).alias("last_week_spend"),
         (F.col("level") * weekday_factors[ahead]).alias("forecast_spend"),
     )
 
 
+def _running_campaigns(days: DataFrame) -> DataFrame:
+    """Each running campaign with the offset of its ``start``, and its ``spends`` by offset on the days that matter."""
+    near = F.col("offset").between(-max(LEVEL_SPANS), HORIZON_DAYS - 1)
+    campaigns = days.groupBy("campaign_id").agg(
+        F.min("offset").alias("start"),
+        F.bool_or(near & (F.col("offset") < 0)).alias("running"),
+        F.map_from_entries(F.collect_list(F.when(near, F.struct("offset", "spend")))).alias("spends"),
+    )
+    return campaigns.filter("running")
+
+
+def _spend_on(offset: Column) -> Column:
+    return F.zeroifnull(F.try_element_at("spends", offset))
+
+
+def _recent_median(span: int, weekday_factors: Column) -> Column:
+    """A campaign's median spend over its last ``span`` days, with the weekly rhythm taken out."""
+    past = F.sequence(F.greatest("start", F.lit(-span)), F.lit(-1))
+    return array_median(F.transform(past, lambda offset: _spend_on(offset) / weekday_factors[F.pmod(offset, 7)]))
+
+
 def _weekday_factors(days: DataFrame) -> list[float]:
     """The typical total spend of each weekday over that of an average day, starting at offset 0."""
     daily = days.filter("offset < 0").groupBy("offset").agg(F.greatest(F.sum("spend"), F.lit(0.0)).alias("spend"))

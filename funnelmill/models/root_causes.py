@@ -9,11 +9,12 @@ The search takes the best segment, sets its rows aside and repeats, so no row is
 import datetime
 import itertools
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from funnelmill.functions.conditions import all_of
+from funnelmill.functions.conditions import all_of, any_of
 from funnelmill.functions.rates import RATES
 from funnelmill.operators.ranking import top_k
 from funnelmill.reports.performance import dated, totals
@@ -33,6 +34,19 @@ _LEAST_DAY_VOLUME = 0.25
 _COST_PER_CONDITION = 0.02
 
 
+class Cause(NamedTuple):
+    """A segment that is blamed for the shift of a rate. A dimension that is None may have any value."""
+
+    rate: str
+    rank: int
+    segment: dict[str, str | None]
+
+    def covers(self) -> Column:
+        """Whether a cell lies in this segment."""
+        wanted = {"rate": self.rate, **self.segment}
+        return all_of(F.col(name).eqNullSafe(value) for name, value in wanted.items() if value is not None)
+
+
 def largest_shifts(
     facts: DataFrame, rates: Sequence[str] = ("ctr", "cpm", "conversion_rate"), day: datetime.date | None = None
 ) -> DataFrame:
@@ -77,24 +91,41 @@ def explain_shifts(
     cells = stage(_contributions(facts, shifts, days), "shift-cells")
     cells = stage(_pool_minor_owners(cells, min_share), "shift-cells")
 
-    cause = F.when(F.lit(False), _cause(0, dict.fromkeys(DIMENSIONS)))
-    explained = dict.fromkeys(days, 0.0)
-    for rank in range(1, max_causes + 1):
-        segments = _segments(cells.filter(F.col("rate").isin(*explained) & cause.isNull()))
-        order = [F.desc("merit"), *DIMENSIONS]
-        best = top_k(segments.filter(F.col("merit") >= min_share), ["rate"], order, 1).collect()
-        cause = F.coalesce(cause, *(F.when(_within(row), _cause(rank, row.asDict())) for row in best))
-        explained = {row.rate: explained[row.rate] + row.share for row in best}
-        explained = {rate: share for rate, share in explained.items() if share < enough}
-
-    figures = cells.groupBy(*_SHIFT, cause.alias("cause")).agg(
+    causes = _search(cells, list(days), max_causes, min_share, enough)
+    blamed = cells.withColumn("cause", _first_cause(causes)).drop(*DIMENSIONS).select("*", "cause.*")
+    return blamed.groupBy(*_SHIFT, "rank", *DIMENSIONS).agg(
         F.try_divide(F.sum("amount_before"), F.sum("volume_before")).alias("segment_baseline"),
         F.try_divide(F.sum("amount_after"), F.sum("volume_after")).alias("segment_actual"),
         F.sum("volume_before").alias("baseline_volume_share"),
         F.sum("volume_after").alias("volume_share"),
         F.sum("share").alias("explained_share"),
     )
-    return figures.select(*("cause.*" if name == "cause" else name for name in figures.columns))
+
+
+def _search(cells: DataFrame, rates: list[str], max_causes: int, min_share: float, enough: float) -> list[Cause]:
+    """The causes of all shifts by rank. Each pass finds one more for every rate that still needs it."""
+    causes = []
+    explained = dict.fromkeys(rates, 0.0)
+    for rank in range(1, max_causes + 1):
+        if not explained:
+            break
+        unblamed = cells.filter(F.col("rate").isin(*explained) & ~any_of(cause.covers() for cause in causes))
+        worthy = _segments(unblamed).filter(F.col("merit") >= min_share)
+        best = top_k(worthy, ["rate"], [F.desc("merit"), *DIMENSIONS], 1).collect()
+        causes += [Cause(row.rate, rank, {name: row[name] for name in DIMENSIONS}) for row in best]
+        shares = {row.rate: explained[row.rate] + row.share for row in best}
+        explained = {rate: share for rate, share in shares.items() if share < enough}
+    return causes
+
+
+def _first_cause(causes: list[Cause]) -> Column:
+    """The rank and the segment of the first cause that covers a cell, and nulls for the rest."""
+
+    def label(rank: int | None, segment: dict[str, str | None]) -> Column:
+        values = [F.lit(segment.get(name)).cast("string").alias(name) for name in DIMENSIONS]
+        return F.struct(F.lit(rank).cast("int").alias("rank"), *values)
+
+    return F.coalesce(*(F.when(cause.covers(), label(cause.rank, cause.segment)) for cause in causes), label(None, {}))
 
 
 def _per_rate(sums: DataFrame, rates: Sequence[str]) -> DataFrame:
@@ -160,12 +191,3 @@ def _segments(cells: DataFrame) -> DataFrame:
     scored = segments.agg(F.sum("share").alias("share"), rounded.alias("merit"), conditions.alias("conditions"))
     names_no_pool = F.array_size(F.array_compact(F.array(*DIMENSIONS))) == F.col("conditions")
     return scored.filter(names_no_pool)
-
-
-def _within(segment: Row) -> Column:
-    return all_of([F.col(name) == segment[name] for name in ("rate", *DIMENSIONS) if segment[name] is not None])
-
-
-def _cause(rank: int, segment: dict[str, str | None]) -> Column:
-    values = [F.lit(segment[name]).cast("string").alias(name) for name in DIMENSIONS]
-    return F.struct(F.lit(rank).alias("rank"), *values)

@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from funnelmill.functions.conditions import all_of
 from funnelmill.functions.generators import each_below
 
-BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
-_BYTES_PER_VALUE = 16
-
 
 def join_on_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys``, with null matching null, and keep the key columns of ``rows``.
@@ -24,13 +21,6 @@ def join_on_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return rows.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def fits_broadcast(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
-    """Measure ``rows``, long texts included, and tell whether every executor can afford a copy."""
-    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = sum(texts, F.lit(_BYTES_PER_VALUE * len(rows.columns)))
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit_bytes
-
-
 def pairs_sharing(members: DataFrame, key: str, member: str, tile_size: int = 256) -> DataFrame:
     """The pairs of ``members`` with the same ``key``, as structs ``a`` and ``b`` with ``a`` first by ``member``.
 

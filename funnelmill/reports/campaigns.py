@@ -18,16 +18,7 @@ def campaign_ad_overlap(facts: DataFrame) -> DataFrame:
     Two campaigns meet once per shared ad. The days on which each ran it travel along as bit sets, one
     per country and 64 days, so days and countries never multiply the pairs.
     """
-    block = F.struct("country", F.shiftright(F.unix_date("date"), 6).alias("block"))
-    day_bit = F.expr("coalesce(shiftleft(1L, pmod(unix_date(date), 64)), 0L)")
-    runs = stage(
-        facts.filter(is_known("campaign_id", "ad_id"))
-        .groupBy("campaign_id", "ad_id", block.alias("block"))
-        .agg(F.bit_or(day_bit).alias("days"))
-        .groupBy("campaign_id", "ad_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("block", "days"))).alias("slots")),
-        "campaign-ads",
-    )
+    runs = stage(_slots_per_run(facts.filter(is_known("campaign_id", "ad_id"))), "campaign-ads")
     sizes = runs.groupBy("campaign_id").agg(F.count("*").alias("ads"))
     pairs = pairs_sharing(join_on_keys(runs, sizes, ["campaign_id"]), "ad_id", "campaign_id")
     overlaps = pairs.groupBy(
@@ -40,7 +31,9 @@ def campaign_ad_overlap(facts: DataFrame) -> DataFrame:
         F.sum(_common_bits(F.col("a.slots"), F.col("b.slots"))).alias("shared_slots"),
     )
     jaccard = F.col("shared_ads") / (F.col("ads_a") + F.col("ads_b") - F.col("shared_ads"))
-    return overlaps.select(*overlaps.columns[:-1], jaccard.alias("jaccard"), "shared_slots")
+    return overlaps.select(
+        "campaign_a", "campaign_b", "ads_a", "ads_b", "shared_ads", jaccard.alias("jaccard"), "shared_slots"
+    )
 
 
 def campaign_families(facts: DataFrame) -> DataFrame:
@@ -107,6 +100,16 @@ def _unassigned_spend_per_impression(cells: DataFrame) -> DataFrame:
     )
 
 
+def _slots_per_run(facts: DataFrame) -> DataFrame:
+    """Per campaign and ad, ``slots``: a map from each country and block of 64 days to the days on which it ran."""
+    # Spark hashes map keys that are text, but compares each two that are structs.
+    block = F.concat_ws("/", F.shiftright(F.unix_date("date"), 6), "country").alias("block")
+    day_bit = F.expr("coalesce(shiftleft(1L, pmod(unix_date(date), 64)), 0L)")
+    blocks = facts.groupBy("campaign_id", "ad_id", block).agg(F.bit_or(day_bit).alias("days"))
+    slots = F.map_from_entries(F.collect_list(F.struct("block", "days")))
+    return blocks.groupBy("campaign_id", "ad_id").agg(slots.alias("slots"))
+
+
 def _common_bits(left: Column, right: Column) -> Column:
     """The number of bits that are set under the same key in both maps."""
     shared = F.map_zip_with(left, right, lambda _, a, b: F.zeroifnull(F.bit_count(a.bitwiseAND(b))))

@@ -12,6 +12,7 @@ from funnelmill.operators.feed import announcements
 from funnelmill.operators.ranking import top_k
 from funnelmill.reports import flights
 from funnelmill.reports.performance import CAMPAIGN_SUMMARY, dated, totals
+from funnelmill.schema import PLACEHOLDERS
 from funnelmill.sources.keyed_table import by_hash, by_week
 from funnelmill.streaming.report_sinks import DerivedReport, LiveReport, MergedReport, RunningTotals
 
@@ -26,7 +27,7 @@ def campaign_summary(facts: DataFrame, root: str) -> LiveReport:
 def feed_health(records: DataFrame, root: str, window_hours: int = 3) -> LiveReport:
     """Rejected records and missing spend per country, in windows that start at every full UTC hour."""
     is_rejected = rejection_reason().isNotNull()
-    flags = fill_defaults(records).select(
+    flags = fill_defaults(records, {"country": PLACEHOLDERS["country"]}).select(
         F.timestamp_seconds(arrival_minute() * 60).alias("arrived_at"),
         "country",
         is_rejected.alias("is_rejected"),

@@ -1,10 +1,12 @@
 """Each command, from its arguments to what it leaves behind."""
 
+import os
+
 import pytest
 
 from funnelmill import cli
 from funnelmill.plans.catalog import QUERIES
-from tests.support import fact, fact_rows, line, payloads, record, records, values
+from tests.support import fact, fact_rows, line, payloads, record, records, utc, values, write_lines
 
 
 @pytest.fixture
@@ -45,6 +47,14 @@ def test_the_flow_and_the_ingest_stream_build_the_same_table(run, stored):
     assert stored("processed", "country", "spend") == stored("streamed", "country", "spend") == [("XA", 5), ("XB", 5)]
 
 
+def test_a_saved_response_lands_in_the_minute_in_which_it_was_written(run, stored, tmp_path):
+    saved, written_at = tmp_path / "saved/response.json", utc("2026-03-05 07:08:09").timestamp()
+    write_lines(saved, "[", line(), "]")
+    os.utime(saved, (written_at, written_at))
+    run("flow {database} --input {tmp}/saved --files --root {tmp}")
+    assert stored("processed", "ad_id", "partition_time") == [("a1", "07-08")]
+
+
 def test_upkeep_after_a_backfill_that_ran_twice(spark, run, stored, tmp_path):
     records(spark, record()).write.parquet(f"{tmp_path}/records")
     for _ in range(2):
