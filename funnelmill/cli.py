@@ -39,13 +39,13 @@ def land(spark: SparkSession, args: Namespace) -> None:
 def transform(spark: SparkSession, args: Namespace) -> None:
     """Clean the JSON-lines files of a file, folder or glob, and load them into the fact table."""
     batches = loading.run_batch(args.input, _fact_table(spark, args), args.mode)
-    print(f"Batches loaded: {len(batches)}")
+    print(f"Batches transformed: {len(batches)}")
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Clean a Parquet table of parsed records, and load it into the fact table."""
     batches = loading.load(_read_input(spark, args, schema.RECORDS), _fact_table(spark, args), args.mode)
-    print(f"Batches loaded: {len(batches)}")
+    print(f"Batches transformed: {len(batches)}")
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
@@ -74,7 +74,7 @@ def follow(spark: SparkSession, args: Namespace) -> None:
 
 def report(spark: SparkSession, args: Namespace) -> None:
     """Compute one of the standard reports from the fact table, for all places or for chosen ones."""
-    facts = filter_geo(_fact_table(spark, args).read(), args.country, args.state, args.city, args.zipcode)
+    facts = filter_geo(_existing(_fact_table(spark, args).read()), args.country, args.state, args.city, args.zipcode)
     _deliver(VIEWS[args.view].of(with_exact_spend(facts) if args.whole_cents else facts), args)
 
 
@@ -85,17 +85,19 @@ def check_raw(spark: SparkSession, args: Namespace) -> None:
 
 def undo_replays(spark: SparkSession, args: Namespace) -> None:
     """Restore the batches that were appended more than once to a single load."""
-    _deliver(maintenance.undo_replays(_fact_table(spark, args)), args)
+    table = _fact_table(spark, args)
+    _existing(table.read())
+    _deliver(maintenance.undo_replays(table), args)
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Copy the fact table to a table split by day of delivery, in few files."""
-    maintenance.compact_by_day(_fact_table(spark, args).read(), args.root)
+    maintenance.compact_by_day(_existing(_fact_table(spark, args).read()), args.root)
 
 
 def merge_daily(spark: SparkSession, args: Namespace) -> None:
     """Merge finished days of arrivals into a stored daily report."""
-    maintenance.DailyReport(spark, args.root).merge(_fact_table(spark, args).read_days(args.days))
+    maintenance.DailyReport(spark, args.root).merge(_existing(_fact_table(spark, args).read_days(args.days)))
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -175,6 +177,13 @@ def _fact_table(spark: SparkSession, args: Namespace) -> FactTable:
     return FactTable(spark, args.table, args.database)
 
 
+def _existing(facts: DataFrame) -> DataFrame:
+    """A table that was never written reads as empty, which on the command line means a mistyped argument."""
+    if facts.isEmpty():
+        raise SystemExit("funnelmill: no facts found; check the path of the table and any days given")
+    return facts
+
+
 def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         parquet.create(result, args.output)

@@ -11,7 +11,7 @@ from funnelmill.operators.groupings import Groupings
 from funnelmill.workspace import stage
 
 # Splitting a group of fewer rows costs more than it saves.
-_LEAST_GROUP_LIMIT = 100_000
+_LEAST_GROUP_LIMIT = 250_000
 
 # A task can hold the values of this many rows in memory with room to spare.
 _GREATEST_GROUP_LIMIT = 2_000_000

@@ -70,10 +70,12 @@ def replace_reprocessed_batches(spark: SparkSession, data_dir: str, work_dir: st
 
 
 def publish_report_views(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Publish the four report views over the fact table, and total each of them per campaign in SQL."""
-    table = history_table(spark, data_dir, work_dir, in_catalog=True)
+    """Publish the four report views, add the history to the table under them, and total each per campaign in SQL."""
+    table = new_fact_table(spark, work_dir, in_catalog=True)
     table.declare()
     publishing.publish_views(table)
+    table.append(with_row_rates(tables.delivery_history(spark, data_dir)))
+    table.discover()
     return publishing.reconcile_views(spark, table.database)
 
 

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelmill.functions.conditions import all_of
 from funnelmill.functions.rates import RATES
 from funnelmill.functions.times import week_start
 from funnelmill.reports.performance import dated
@@ -59,19 +60,22 @@ def brand_coverage(weekly_sketches: DataFrame) -> DataFrame:
     return periods.agg(F.sum("fact_rows").alias("fact_rows"), *estimates)
 
 
-def heavy_ad_markets(facts: DataFrame, min_share: float = 0.0015, buckets: int = 2**15) -> DataFrame:
+def heavy_ad_markets(facts: DataFrame, min_share: float = 0.0015, width: int = 4096, depth: int = 3) -> DataFrame:
     """The pairs of ad and country with at least ``min_share`` of all impressions.
 
-    The first pass sums impressions into a fixed number of hash buckets. A heavy pair makes its bucket
-    heavy, so the second pass sums only the pairs in the few heavy buckets, and their volumes are exact.
+    The first pass builds a count-min sketch: ``depth`` rows of ``width`` counters, and a pair adds to one counter
+    in each row. A heavy pair makes all of its counters heavy, which hardly any light one does. The second pass
+    sums only those candidates, so the reported volumes are exact.
     """
     shown = facts.filter(F.col("impressions") > 0)
-    bucket = F.pmod(F.xxhash64("ad_id", "country"), buckets)
-    volumes = dict(shown.groupBy(bucket).agg(F.sum("impressions")).collect())
-    total = sum(volumes.values())
+    counters = [row * width + F.pmod(F.xxhash64(F.lit(row), "ad_id", "country"), width) for row in range(depth)]
+    cells = shown.select(F.explode(F.array(*counters)).alias("counter"), "impressions")
+    sketch = dict(cells.groupBy("counter").sum("impressions").collect())
+    total = sum(sketch.values()) // depth
     threshold = min_share * total
+    heavy = [counter for counter, volume in sketch.items() if volume >= threshold]
     return (
-        shown.filter(bucket.isin([number for number, volume in volumes.items() if volume >= threshold]))
+        shown.filter(all_of(counter.isin(heavy) for counter in counters))
         .groupBy("ad_id", "country")
         .agg(F.sum("impressions").alias("estimated_impressions"))
         .filter(F.col("estimated_impressions") >= threshold)

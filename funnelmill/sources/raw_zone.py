@@ -17,6 +17,9 @@ from funnelmill.sources.folders import empty_if_missing, partition_glob
 # Batch folders may lie at any depth, and only a line feed ends a line.
 _LINE_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
+# By default a stream skips files that are a week older than the newest, such as a backlog that was moved in.
+_ANY_AGE = "36500d"
+
 
 def lines_to_land(payloads: DataFrame) -> DataFrame:
     """Each element of each fetched array as a JSON ``line``, uncleaned, with the batch of its fetch."""
@@ -51,8 +54,8 @@ def read_landed(spark: SparkSession, root: str, batches: Sequence[Batch]) -> Dat
 
 def stream_raw(spark: SparkSession, root: str, max_files_per_trigger: int) -> DataFrame:
     """:func:`read_raw` as a stream that takes each file under ``root`` once. Files must not change."""
-    text = spark.readStream.options(**_LINE_OPTIONS, maxFilesPerTrigger=max_files_per_trigger).text(root)
-    return parse_records(_with_batch(text))
+    reader = spark.readStream.options(**_LINE_OPTIONS, maxFilesPerTrigger=max_files_per_trigger, maxFileAge=_ANY_AGE)
+    return parse_records(_with_batch(reader.text(root)))
 
 
 def read_files(spark: SparkSession, root: str) -> DataFrame:

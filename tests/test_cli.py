@@ -72,6 +72,12 @@ def test_a_live_report_follows_the_fact_table(spark, run, stored, table):
     assert stored("live/report", "total_spend", "last_batch") == [(10.0, "2026-03-02/11-00")]
 
 
+@pytest.mark.parametrize("command", ["report campaign_summary", "undo-replays", "compact --root {tmp}/by_day"])
+def test_a_mistyped_table_is_an_error(run, command):
+    with pytest.raises(SystemExit, match="no facts"):
+        run(command + " --table {tmp}/mistyped")
+
+
 def test_a_query_shows_its_first_rows(spark, odd_dir, capsys):
     cli.main(["query", "brand_performance", "--input", odd_dir], spark)
     assert "Brisk" in capsys.readouterr().out

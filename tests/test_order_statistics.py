@@ -121,7 +121,7 @@ def test_large_groups_are_told_from_ordinary_ones(spark):
 
 
 def test_the_limit_stays_bounded_for_any_input(spark):
-    assert limits_for(spark, 0).group_rows == 100_000
+    assert limits_for(spark, 0).group_rows == 250_000
     assert limits_for(spark, 10**13) == Limits(2_000_000, 2_000_000)
 
 

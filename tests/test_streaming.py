@@ -1,5 +1,7 @@
 """Streams across stops, restarts, repeated triggers and late rows."""
 
+import os
+
 import pytest
 
 from funnelmill.reports.flights import flight_report
@@ -45,6 +47,16 @@ def test_a_batch_whose_files_arrive_apart_ends_as_if_they_came_together(table, t
     assert untouched < data_files(table.path)
 
 
+def test_an_old_file_that_is_moved_in_later_is_not_skipped(table, tmp_path):
+    recent, old = (tmp_path / "raw/2026-03-02/10-00" / name for name in ("recent.json", "old.json"))
+    write_lines(recent, line())
+    start_ingest(f"{tmp_path}/raw", table, f"{tmp_path}/ingest").awaitTermination()
+    write_lines(old, line())
+    os.utime(old, (1e9, 1e9))
+    start_ingest(f"{tmp_path}/raw", table, f"{tmp_path}/ingest").awaitTermination()
+    assert table.read_by_name().count() == 2
+
+
 def test_a_repeated_landing_adds_no_lines(spark, table, tmp_path):
     responses = deliver(payloads(spark, f"[{line()}]"), f"{tmp_path}/inbox")
     start_flow(responses, str(tmp_path), table)[-1].awaitTermination()
