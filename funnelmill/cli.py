@@ -1,6 +1,7 @@
 """Ingest, clean and report on ad-delivery data with Apache Spark."""
 
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from typing import get_args
@@ -38,14 +39,12 @@ def land(spark: SparkSession, args: Namespace) -> None:
 
 def transform(spark: SparkSession, args: Namespace) -> None:
     """Clean the JSON-lines files of a file, folder or glob, and load them into the fact table."""
-    batches = loading.run_batch(args.input, _fact_table(spark, args), args.mode)
-    print(f"Batches transformed: {len(batches)}")
+    loading.run_batch(args.input, _fact_table(spark, args), args.mode)
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Clean a Parquet table of parsed records, and load it into the fact table."""
-    batches = loading.load(_read_input(spark, args, schema.RECORDS), _fact_table(spark, args), args.mode)
-    print(f"Batches transformed: {len(batches)}")
+    loading.load(_read_input(spark, args, schema.RECORDS), _fact_table(spark, args), args.mode)
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
@@ -158,6 +157,8 @@ def build_parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in the given session or in one with the default settings."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("funnelmill").setLevel(logging.INFO)
     if args.command == "list":
         for name, function in QUERIES.items():
             print(f"{name}: {inspect.getdoc(function)}")

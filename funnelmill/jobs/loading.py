@@ -1,5 +1,6 @@
 """Loading the fact table from records, landed files and feed responses."""
 
+import logging
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,8 @@ from funnelmill.workspace import cached
 
 LoadMode = Literal["append", "resume", "replace"]
 
+_log = logging.getLogger(__name__)
+
 
 def append_batches(records: DataFrame, table: FactTable, default_date: DefaultDate = None) -> list[Batch]:
     """Transform any number of batches in one run, append them, and return them. Empty input writes nothing."""
@@ -61,7 +64,9 @@ def load(
     jobs = {"append": append_batches, "resume": resume_batches, "replace": replace_batches}
     if mode not in jobs:
         raise ValueError(f"mode must be one of {', '.join(jobs)}, not {mode!r}")
-    return jobs[mode](records, table, default_date)
+    batches = jobs[mode](records, table, default_date)
+    _log.info("Transformed %d batches into %s (%s)", len(batches), table.path, mode)
+    return batches
 
 
 def run_batch(
@@ -78,7 +83,7 @@ def load_announced_files(files: DataFrame, notices: DataFrame, table: FactTable)
     Pass all notices received for those batches so far. Neither a repeated notice nor a rerun adds rows.
     """
     with cached(file_records(announced_files(files, notices))) as records:
-        return replace_batches(records, table)
+        return load(records, table, "replace")
 
 
 def run_flow(payloads: DataFrame, root: str, database: str) -> FactTable:
@@ -93,7 +98,7 @@ def run_flow(payloads: DataFrame, root: str, database: str) -> FactTable:
     land_raw(payloads, raw_root)
     fetched = list_batches(stamp_batch(payloads))
     with cached(read_landed(spark, raw_root, fetched)) as records:
-        replace_batches(records, table)
+        load(records, table, "replace")
     publish_views(table)
     return table
 

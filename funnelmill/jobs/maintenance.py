@@ -1,5 +1,7 @@
 """Upkeep of stored facts and of the stored daily report."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from funnelmill.sources.fact_table import FactTable
 from funnelmill.sources.folders import no_rows
 from funnelmill.sources.keyed_table import KeyedTable, by_week
 
+_log = logging.getLogger(__name__)
+
 
 def undo_replays(table: FactTable) -> DataFrame:
     """Rewrite the batches that were appended more than once as a single load, and leave the others alone.
@@ -23,6 +27,7 @@ def undo_replays(table: FactTable) -> DataFrame:
     if replayed:
         table.put_batches(single_load(table.read_batches(replayed), before))
         table.announce(replayed)
+    _log.info("Restored %d replayed batches in %s", len(replayed), table.path)
     after = table.read().groupBy(*BATCH).agg(F.count("*").alias("rows_after"), F.sum("spend").alias("spend_after"))
     return (
         before.withColumnsRenamed({"fact_rows": "rows_before", "spend": "spend_before"})

@@ -38,7 +38,7 @@ def pairs_sharing(members: DataFrame, key: str, member: str, tile_size: int = 25
     )
     meeting = [key, "tile_a", "tile_b"]
     # A fixed task count: adaptive execution would size tasks by the small input, not by the output.
-    tasks = members.sparkSession.sparkContext.defaultParallelism
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     first = copies.toDF(key, "a", "tile_a", "tile_b").repartition(tasks, *meeting)
     second = copies.toDF(key, "b", "tile_b", "tile_a")
     return first.join(second, meeting).filter(F.col("a")[member] < F.col("b")[member]).select(key, "a", "b")

@@ -1,5 +1,7 @@
 """Keeping the raw zone and the fact table current."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,6 +17,8 @@ from funnelmill.streaming.triggers import scheduled
 
 MAX_FILES_PER_TRIGGER = 100_000
 
+_log = logging.getLogger(__name__)
+
 
 def start_landing(payloads: DataFrame, raw_root: str, progress_dir: str, every: str | None = None) -> StreamingQuery:
     """Land a stream of feed responses in the raw zone, each exactly once.
@@ -46,6 +50,7 @@ def start_ingest(
             whole_batches = received.read(days_of(changed)).filter(in_batches(changed))
             table.put_batches(enrich(whole_batches), rebalance=False)
             table.announce(changed)
+        _log.info("Trigger %d rebuilt %d batches in %s", epoch, len(changed), table.path)
 
     if table.database:
         table.declare()

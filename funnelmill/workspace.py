@@ -8,6 +8,8 @@ from contextlib import contextmanager
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelmill.session import changed_settings
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -49,7 +51,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.storageLevel != StorageLevel.NONE:
         yield rows
         return
-    rows.persist()
+    # Without this, a small result is cached in as many partitions as the largest shuffle may need.
+    with changed_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -6,6 +6,7 @@ import pytest
 from pyspark import StorageLevel
 
 from funnelmill import workspace
+from funnelmill.session import changed_settings
 from tests.support import values
 
 
@@ -37,3 +38,9 @@ def test_a_cache_is_released_only_by_the_block_that_made_it(spark):
             pass
         assert rows.storageLevel != StorageLevel.NONE
     assert rows.storageLevel == StorageLevel.NONE
+
+
+def test_a_small_result_is_cached_in_few_partitions(spark):
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": "500"}):
+        with workspace.cached(spark.range(100).selectExpr("id % 10").distinct()) as digits:
+            assert digits.rdd.getNumPartitions() == 1
