@@ -161,7 +161,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("funnelmill").setLevel(logging.INFO)
     if args.command == "list":
         for name, function in QUERIES.items():
-            print(f"{name}: {inspect.getdoc(function)}")
+            print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
     else:
         args.job(spark or build_session(args.master), args)
 

@@ -12,7 +12,10 @@ from funnelmill.workspace import stage
 
 
 def validate_feed_payloads(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Check every feed response, quarantine the failed ones, and mark bodies that were fetched twice."""
+    """Give each call to the feed a status, and quarantine the failed ones with their bodies.
+
+    ``repeat_of`` points from a response to an earlier identical one, whose records it would double.
+    """
     payloads = tables.on_all_cores(tables.feed_payloads(spark, data_dir))
     inspected = stage(arrivals.inspect_payloads(payloads), "payloads")
     parquet.create(arrivals.failed_payloads(inspected), f"{work_folder(spark, work_dir)}/quarantine/payloads")
@@ -20,60 +23,72 @@ def validate_feed_payloads(spark: SparkSession, data_dir: str, work_dir: str | N
 
 
 def quarantine_broken_lines(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Quarantine the raw lines that can't be read as records, with their file and position."""
+    """Store the raw lines that the transform skips, with where to find each and what is wrong with it."""
     broken = arrivals.broken_lines(tables.on_all_cores(tables.raw_files(spark, data_dir)))
     return parquet.create(broken, f"{work_folder(spark, work_dir)}/quarantine/lines")
 
 
 def raw_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and JSON types that the raw files really hold each day, against the declared schema."""
+    """A daily census of the fields in the raw files and of their JSON types, to notice when the feed changes."""
     return arrivals.schema_drift(tables.on_all_cores(tables.raw_files(spark, data_dir)))
 
 
 def reconcile_files_and_notices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files that were announced never, once or repeatedly, and the notices that point at nothing."""
+    """Match landed files with storage notices, to find those that a load driven by notices would miss or repeat."""
     files, notices = tables.raw_files(spark, data_dir), tables.file_notices(spark, data_dir)
     return arrivals.reconcile_files_and_notices(files, notices)
 
 
 def missing_hourly_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outages of the hourly feed, and the size of the catch-up after each."""
+    """The stretches of hours in which the feed sent nothing, with the volume on either side of each."""
     return arrivals.missing_hours(tables.delivery_records(spark, data_dir))
 
 
 def quarantine_rejected_records(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Quarantine every record that the transform drops, unchanged and with the reason."""
+    """Store the records that never reach the fact table, exactly as sent and with the rule that they failed."""
     rejected = records.rejected_records(tables.delivery_records(spark, data_dir))
     return parquet.create(rejected, f"{work_folder(spark, work_dir)}/quarantine/records")
 
 
 def batch_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every record of every batch: why it was dropped, or where its spend came from."""
+    """A balance sheet of each batch, in which every record counts under exactly one outcome.
+
+    The outcomes are the three counter rules, observed spend, the four median levels, and no median at all.
+    """
     return records.batch_audit(tables.delivery_records(spark, data_dir))
 
 
 def field_completeness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing and unreadable values for each batch and field, to spot partial outages of the feed."""
+    """How often each field of each batch is null, blank or unreadable, beside how often it usually is null.
+
+    A batch can arrive on time and still have lost a whole column.
+    """
     return records.field_completeness(tables.delivery_records(spark, data_dir))
 
 
 def resent_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that the feed sent more than once, which the transform counts each time."""
+    """The records with identical copies, in the same batch or in others. The transform keeps every copy."""
     return records.resent_records(tables.delivery_records(spark, data_dir))
 
 
 def ad_brand_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ads that break the rule of one brand per ad."""
+    """The ads that were sent under several brands, with the share of each and the most frequent one marked."""
     return records.ad_brand_conflicts(tables.delivery_records(spark, data_dir))
 
 
 def zero_click_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per campaign, how dropping zero-click records hides spend and inflates the click-through rate."""
+    """What each campaign's figures leave out because records without clicks are dropped.
+
+    Dropping them makes the reported click-through rate too high, and the reported spend too low.
+    """
     return records.zero_click_bias(tables.delivery_records(spark, data_dir))
 
 
 def impute_spend_across_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill spend from medians over all batches, so that thin batches keep their records, and mark its source."""
+    """Clean the records as the transform does, but let donors from any batch fill their spend.
+
+    This saves a batch that came without spend. ``spend_source`` and ``donors`` tell how far to trust a value.
+    """
     filled = fill_missing(clean(tables.delivery_records(spark, data_dir)), scope=())
     return drop_unfilled(filled).select(*CLEANED.names, "spend_source", "donors")
 
@@ -86,23 +101,23 @@ def rescue_spendless_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def imputed_spend_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each campaign's reported spend is estimated rather than observed."""
+    """The part of each campaign's spend that comes from medians, which should not be billed as fact."""
     return estimates.imputed_spend_share(clean(tables.delivery_records(spark, data_dir)))
 
 
 def imputation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The error of each median level, from estimating every observed spend by the others of its batch."""
+    """How far off each median level is, found by hiding each known spend in turn and filling it again."""
     return estimates.imputation_backtest(clean(tables.delivery_records(spark, data_dir)))
 
 
 def repair_unknown_brands(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Store a copy of the history in which missing brands are restored from the same ad's other rows."""
+    """Store a copy of the history in which rows without a brand take the usual brand of their ad."""
     repaired = repairs.repair_unknown_brands(tables.delivery_history(spark, data_dir))
     return parquet.create(repaired, f"{work_folder(spark, work_dir)}/repaired_facts")
 
 
 def repair_unknown_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A lookup that completes partly unknown places from the complete ones in the history."""
+    """For each place with unknown levels, the likeliest full place and how many would fit."""
     return repairs.place_completions(tables.delivery_history(spark, data_dir))
 
 

@@ -15,14 +15,21 @@ from funnelmill.sources.fact_table import FactTable
 
 
 def land_feed_payloads(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Land every fetched array as JSON lines, one folder per UTC minute, and read the records back."""
+    """Unpack the feed's responses into the raw zone, and read the landed records back.
+
+    Nothing is cleaned on the way in, so any batch can later be rebuilt from exactly what was sent. The result
+    has one row per landed object, with spend as a number.
+    """
     raw_root = f"{work_folder(spark, work_dir)}/raw"
     raw_zone.land_raw(tables.feed_payloads(spark, data_dir), raw_root)
     return cast_spend(raw_zone.read_raw(spark, raw_root))
 
 
 def transform_raw_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Turn landed JSON-lines files into the partitioned fact table."""
+    """Build the fact table from JSON-lines files, and return its rows.
+
+    The file bodies are first restored as a raw zone, so this runs the same job as the ``transform`` command.
+    """
     root = work_folder(spark, work_dir)
     raw_zone.restore_files(tables.raw_files(spark, data_dir), f"{root}/raw")
     table = new_fact_table(spark, root)
@@ -31,7 +38,10 @@ def transform_raw_files(spark: SparkSession, data_dir: str, work_dir: str | None
 
 
 def transform_notified_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Turn exactly the files that storage notices announce into the fact table, each file once."""
+    """Build the fact table from only those files that a storage notice names, and return its rows.
+
+    Notices come late, twice or for files that don't exist. None of that adds a row.
+    """
     table = new_fact_table(spark, work_dir)
     files = tables.on_all_cores(tables.raw_files(spark, data_dir))
     loading.load_announced_files(files, tables.file_notices(spark, data_dir), table)
@@ -39,14 +49,20 @@ def transform_notified_files(spark: SparkSession, data_dir: str, work_dir: str |
 
 
 def backfill_delivery_records(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Load many batches of parsed records in one run, with the result of one run per batch."""
+    """Load all batches of parsed records in a single job, and return the stored rows.
+
+    Medians never cross a batch, so a backfill gives what loading each batch on arrival would have given.
+    """
     table = new_fact_table(spark, work_dir)
     loading.append_batches(tables.delivery_records(spark, data_dir), table)
     return table.read()
 
 
 def register_fact_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Declare the fact table, discover the folders of a day that is added afterwards, and read it by name."""
+    """Put the fact table in the catalog, and return its rows as a SQL user sees them.
+
+    The last day of arrivals is written after the declaration, so its rows show only through discovery.
+    """
     facts = with_row_rates(tables.delivery_history(spark, data_dir))
     is_latest = F.col("partition_date").isin(latest_days(facts, 1))
     table = new_fact_table(spark, work_dir, in_catalog=True)
@@ -58,19 +74,31 @@ def register_fact_table(spark: SparkSession, data_dir: str, work_dir: str | None
 
 
 def resume_missing_batches(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Add to the stored history only the batches that it lacks, and total each batch of the result."""
+    """Fill the holes that a stopped load left in the fact table, without touching a stored batch.
+
+    The table starts as the history. The result totals each of its batches, with ``origin`` telling ``stored``
+    from ``loaded``.
+    """
     table = history_table(spark, data_dir, work_dir)
     return _batch_origins(table, loading.resume_batches(tables.delivery_records(spark, data_dir), table))
 
 
 def replace_reprocessed_batches(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Put re-sent batches in place of the stored ones, and total each batch of the result."""
+    """Overwrite each batch that the feed sent again, so that corrections don't pile up on the originals.
+
+    The table starts as the history. The result totals each of its batches, with ``origin`` telling ``stored``
+    from ``loaded``.
+    """
     table = history_table(spark, data_dir, work_dir)
     return _batch_origins(table, loading.replace_batches(tables.delivery_records(spark, data_dir), table))
 
 
 def publish_report_views(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Publish the four report views, add the history to the table under them, and total each per campaign in SQL."""
+    """Create the four standard views in the catalog, and cross-check them in SQL.
+
+    The history is added after publishing, since views follow their table. The result has one row per view and
+    campaign, and a campaign's totals should be the same in all four.
+    """
     table = new_fact_table(spark, work_dir, in_catalog=True)
     table.declare()
     publishing.publish_views(table)
@@ -80,26 +108,39 @@ def publish_report_views(spark: SparkSession, data_dir: str, work_dir: str | Non
 
 
 def feed_to_campaign_summary(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Run the whole flow, from feed responses to the published campaign summary."""
+    """Go from the feed's responses to the campaign summary view in one call.
+
+    The raw zone and the fact table stay in the work folder, and all four views in a new database.
+    """
     root = work_folder(spark, work_dir)
     table = loading.run_flow(tables.feed_payloads(spark, data_dir), root, new_database(spark, root))
     return spark.table(f"{table.database}.campaign_summary")
 
 
 def undo_replayed_batches(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Restore the batches that were appended more than once to a single load, keeping genuine repeats."""
+    """Remove the extra copies that retried appends left in the fact table.
+
+    A batch was loaded n times if every row in it occurs a multiple of n times, so rows that the feed itself
+    repeated survive. The result shows each batch before and after.
+    """
     return maintenance.undo_replays(history_table(spark, data_dir, work_dir))
 
 
 def compact_facts_by_day(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Rewrite the history as a table split by day of delivery, and total each of its days."""
+    """Lay the history out by day of delivery, in few files, and total each day of that table.
+
+    The fact table is split by minute of arrival, where a filter on ``date`` can skip nothing.
+    """
     path = f"{work_folder(spark, work_dir)}/facts_by_day"
     compacted = maintenance.compact_by_day(tables.delivery_history(spark, data_dir), path)
     return totals(compacted, ["date"], F.count("*").alias("fact_rows"), F.count_distinct(*BATCH).alias("batches"))
 
 
 def upsert_daily_performance(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Store the daily report without the last three days of arrivals, then merge those in one by one."""
+    """Grow a stored daily report by one day of arrivals at a time, as a nightly job would, and return it.
+
+    It starts without the last three days and then takes them in order. No merge reads older facts.
+    """
     facts = tables.delivery_history(spark, data_dir)
     recent = latest_days(facts, 3)
     report = maintenance.DailyReport(spark, f"{work_folder(spark, work_dir)}/daily_performance")

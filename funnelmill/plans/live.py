@@ -13,7 +13,10 @@ from funnelmill.streaming.replay import deliver, replay, waves
 
 
 def stream_ingest_raw_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Keep the fact table current as raw files arrive, and read it by name."""
+    """Build the fact table with the ingest stream, and return its rows by the table's name.
+
+    Most batches get files in both waves, and still end up as a batch run would leave them.
+    """
     root = work_folder(spark, work_dir)
     table = new_fact_table(spark, root, in_catalog=True)
     for files in waves(tables.raw_files(spark, data_dir)):
@@ -23,7 +26,7 @@ def stream_ingest_raw_files(spark: SparkSession, data_dir: str, work_dir: str |
 
 
 def stream_feed_to_daily_performance(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Run the whole flow continuously, from arriving feed responses to the daily report."""
+    """Stream the feed's responses through the raw zone into the fact table, and report on it by day."""
     root = work_folder(spark, work_dir)
     table = new_fact_table(spark, root)
     for payloads in waves(tables.feed_payloads(spark, data_dir)):
@@ -33,30 +36,30 @@ def stream_feed_to_daily_performance(spark: SparkSession, data_dir: str, work_di
 
 
 def stream_campaign_summary(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Keep campaign totals and rates up to date as fact rows arrive, without rescanning the table."""
+    """The campaign summary as running totals, for which each trigger reads only the new facts."""
     facts = tables.delivery_history(spark, data_dir).select("campaign_id", *MEASURES, *BATCH)
     return replay(facts, work_folder(spark, work_dir), live_reports.campaign_summary)
 
 
 def stream_top_creatives(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Keep a leaderboard of the ads with most conversions for each country and day."""
+    """The three best-converting ads of each country and day, ranked again whenever rows for them arrive."""
     facts = tables.delivery_history(spark, data_dir).select("date", "country", "ad_id", *MEASURES)
     return replay(facts, work_folder(spark, work_dir), live_reports.top_creatives)
 
 
 def stream_ad_flights(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Track each ad's unbroken runs of delivery within a campaign, with their cost, as rows arrive."""
+    """When each ad was on air in each campaign and what that cost, corrected as late rows close gaps."""
     facts = tables.delivery_history(spark, data_dir).select("campaign_id", "ad_id", "date", *MEASURES)
     return flight_report(replay(facts, work_folder(spark, work_dir), live_reports.ad_flights))
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Watch rejected records and missing spend per country over a sliding three-hour window."""
+    """Counts of bad and of spendless records per country in overlapping three-hour windows, for alerting."""
     records = tables.delivery_records(spark, data_dir).select("country", *MEASURES, *BATCH)
     return replay(records, work_folder(spark, work_dir), live_reports.feed_health)
 
 
 def stream_new_file_notices(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Turn repeated, out-of-order storage notices into a work list that holds each announced file once."""
+    """A loader's work list: the files that storage announced, each listed once however often that was."""
     notices = tables.file_notices(spark, data_dir)
     return replay(notices, work_folder(spark, work_dir), live_reports.file_work_list)

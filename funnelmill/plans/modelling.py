@@ -14,41 +14,44 @@ RECORDS_HOLDOUT = datetime.date(2026, 3, 7)
 
 
 def region_effects_net_of_ads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each region's effect on the click-through rate, apart from the mix of ads that happened to run there."""
+    """How readily each region clicks, once it gets no credit for having been shown better ads."""
     return clicks.region_effects(delivery_history(spark, data_dir))
 
 
 def smoothed_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ad's conversion rate per country, shrunk so that tiny volumes don't top the rankings."""
+    """Conversion rates by ad and country that are safe to rank, since a few lucky clicks barely move them."""
     return conversions.smoothed_conversion_rates(delivery_history(spark, data_dir))
 
 
 def learned_spend_imputation(spark: SparkSession, data_dir: str, holdout: datetime.date = RECORDS_HOLDOUT) -> DataFrame:
-    """Predict missing spend from counters, ad and place, and that of held-out arrivals as a check."""
+    """Price the records that lack spend with a model, which unlike a median knows their volume.
+
+    Records that arrived from ``holdout`` on are not learned from, and are priced too, to show the error.
+    """
     return spend.spend_holdout(clean(delivery_records(spark, data_dir)), holdout)
 
 
 def learned_ctr_prediction(spark: SparkSession, data_dir: str, holdout: datetime.date = HISTORY_HOLDOUT) -> DataFrame:
-    """Predict each ad's click-through rate per country for the coming days, beside what happened."""
+    """The click-through rate to expect of each ad in each country from ``holdout`` on, and the real one."""
     return clicks.ctr_holdout(delivery_history(spark, data_dir), holdout)
 
 
 def campaign_spend_forecast(spark: SparkSession, data_dir: str, holdout: datetime.date = HISTORY_HOLDOUT) -> DataFrame:
-    """Forecast each running campaign's daily spend a week ahead, beside what happened."""
+    """The spend to expect of each active campaign on the seven days from ``holdout``, and the real one."""
     return forecast.forecast_campaign_spend(delivery_history(spark, data_dir), holdout)
 
 
 def city_performance_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster cities by click-through rate, price and conversion rate, for regional targeting."""
+    """Four kinds of city that click, cost and convert alike, so that each kind can be targeted as one."""
     return segments.city_segments(delivery_history(spark, data_dir))
 
 
 def creative_budget_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each campaign's budget over its ads and regions so as to win most conversions."""
+    """How each campaign should move its money between ads and regions, and the conversions that it would gain."""
     return budget.plan_budgets(delivery_history(spark, data_dir))
 
 
 def kpi_shift_root_causes(spark: SparkSession, data_dir: str, day: datetime.date | None = None) -> DataFrame:
-    """The few segments that explain each daily rate's largest sudden shift, or its shift on ``day``."""
+    """The campaigns, ads, brands or places to blame for each daily rate's largest jump, or for its move on ``day``."""
     facts = delivery_history(spark, data_dir)
     return root_causes.explain_shifts(facts, root_causes.largest_shifts(facts, day=day))

@@ -14,22 +14,28 @@ DASHBOARD_PLACES = {"country": ("XA", "XB"), "state": ("Velquor", "North Ombrel"
 
 
 def campaign_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each campaign delivered and cost, and how well it converted."""
+    """The lifetime totals and rates of each campaign."""
     return performance.campaign_summary(delivery_history(spark, data_dir))
 
 
 def daily_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivery, cost and rates for each campaign and day."""
+    """Each campaign's totals and rates by day of delivery, however late the rows arrived."""
     return performance.daily_performance(delivery_history(spark, data_dir))
 
 
 def creative_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivery, cost and rates for each ad by campaign, brand, place and day."""
+    """The finest standard report: one row per ad, campaign, brand, zipcode and day.
+
+    Its CPM divides by whole thousands of impressions.
+    """
     return performance.creative_performance(delivery_history(spark, data_dir))
 
 
 def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivery, cost and rates for each campaign by brand, place and day."""
+    """The creative report with a campaign's ads taken together, for comparing places.
+
+    Its CPM divides by whole thousands of impressions.
+    """
     return performance.campaign_performance(delivery_history(spark, data_dir))
 
 
@@ -39,118 +45,142 @@ def facts_in_places(spark: SparkSession, data_dir: str, **places: geography.Allo
 
 
 def geo_filtered_daily_performance(spark: SparkSession, data_dir: str, **places: geography.Allowed) -> DataFrame:
-    """Daily campaign performance in the given countries, states, cities or zipcodes."""
+    """The daily report as a dashboard shows it once places are picked.
+
+    Pass allowed values for any of ``country``, ``state``, ``city`` and ``zipcode``. A row must pass them all.
+    """
     return performance.daily_performance(facts_in_places(spark, data_dir, **places))
 
 
 def geo_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Performance from the grand total down through country, state and city to zipcode."""
+    """A drill-down by place, with one row for each place at each ``level`` and one for the total."""
     return geography.geo_breakdown(delivery_history(spark, data_dir))
 
 
 def campaign_geo_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each campaign does better or worse than its own average, at every level of place."""
+    """A drill-down by place within each campaign, to show where it is strong or weak.
+
+    ``ctr_index`` is above 1 where the campaign is clicked more than it is overall.
+    """
     return geography.campaign_geo_breakdown(delivery_history(spark, data_dir))
 
 
 def rank_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five cities with the highest click-through rate, and the five with the lowest."""
+    """The five cities with the best click-through rate and the five with the worst, ignoring tiny ones."""
     return geography.rank_regions(delivery_history(spark, data_dir))
 
 
 def brand_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivery, cost and rates for each brand across its campaigns."""
+    """The totals and rates of each brand, with how many ads and campaigns it has."""
     return performance.brand_performance(delivery_history(spark, data_dir))
 
 
 def ad_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overall spend and rates for each ad across the campaigns that run it."""
+    """What each ad cost and achieved in all, and in how many campaigns."""
     return performance.ad_spend(delivery_history(spark, data_dir))
 
 
 def cpm_truncation_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per campaign, how far the creative report's whole-thousands CPM is from the exact one."""
+    """By how much dividing by whole thousands of impressions overstates each campaign's CPM.
+
+    Check this before quoting a CPM from the creative report.
+    """
     return performance.cpm_truncation_gap(delivery_history(spark, data_dir))
 
 
 def dashboard_cube(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Store the dashboard figures for every combination of campaign, brand, country and day filters."""
+    """Store the answer to every setting of a dashboard's four filters, so that it needs only a lookup.
+
+    The filters are campaign, brand, country and day. ``rolled_up`` tells which of them a row leaves open.
+    """
     cube = performance.dashboard_cube(delivery_history(spark, data_dir))
     return parquet.create(cube, f"{work_folder(spark, work_dir)}/dashboard_cube")
 
 
 def top_creatives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three ads of each brand with the highest click-through rate."""
+    """Each brand's three ads with the highest click-through rate."""
     return creatives.top_creatives(delivery_history(spark, data_dir))
 
 
 def creative_significance_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which ads are clicked significantly more or less than their campaign's most shown one."""
+    """Whether each ad really beats or trails its campaign's main ad, or differs only by chance."""
     return creatives.creative_significance_test(delivery_history(spark, data_dir))
 
 
 def creative_fatigue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each ad's click-through rate changes with every week since it first ran."""
+    """Each ad's click-through rate by weeks of age, to tell when it is due to be replaced."""
     return creatives.creative_fatigue(delivery_history(spark, data_dir))
 
 
 def rolling_campaign_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A daily series without gaps for each campaign, with seven-day rates and spend to date."""
+    """Seven-day moving figures and cumulative spend, for every day of a campaign's life.
+
+    Idle days have rows too, so the series can be charted as it is.
+    """
     return trends.rolling_campaign_kpis(delivery_history(spark, data_dir))
 
 
 def weekly_brand_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each brand's week against the week before."""
+    """A weekly league table of brands by conversions, with each brand's movement since the week before."""
     return trends.weekly_brand_change(delivery_history(spark, data_dir))
 
 
 def daily_spend_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a campaign spent far more or less than in the two weeks before."""
+    """The days on which a campaign's spend broke from its recent habit, as after a wrong budget or an outage."""
     return trends.daily_spend_anomalies(delivery_history(spark, data_dir))
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long after delivery each country's rows arrive, and so when a day's report can be trusted."""
+    """Per country, the share of rows that is in after each number of days, to tell when a day is final."""
     return trends.late_arrival_profile(delivery_history(spark, data_dir))
 
 
 def daily_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of each campaign's daily figures, to see the report as it stood on any past day."""
+    """The history of the daily report: a new version of a row for each day on which late facts changed it.
+
+    Filter on ``valid_from`` and ``valid_to`` to reproduce a figure that was reported earlier.
+    """
     return trends.daily_restatements(delivery_history(spark, data_dir))
 
 
 def campaign_ad_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The campaigns that run the same ads, and how often on the same day in the same country."""
+    """Pairs of campaigns with ads in common, and how often those ads competed for the same country and day."""
     return campaigns.campaign_ad_overlap(delivery_history(spark, data_dir))
 
 
 def campaign_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of campaigns that shared ads link together, with their size and spend."""
+    """Each campaign with the cluster that reused ads tie it into, and that cluster's size and spend."""
     return campaigns.campaign_families(delivery_history(spark, data_dir))
 
 
 def allocate_unknown_campaign_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Campaign costs after charging spend without a campaign to those that ran the same ad."""
+    """Each campaign's full cost, including its likely part of the spend that arrived without a campaign."""
     return campaigns.allocate_unknown_campaign_spend(delivery_history(spark, data_dir))
 
 
 def approx_spend_medians(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Store the four levels of median spend over all batches, as a fallback for later loads."""
+    """Store sketched median spends at all four levels, to price records whose own batch has no donor.
+
+    See :func:`funnelmill.operators.imputation.fill_from_lookups` for using the table.
+    """
     lookups = spend_lookups(clean(delivery_records(spark, data_dir)), exact=False)
     return parquet.create(lookups, f"{work_folder(spark, work_dir)}/spend_medians")
 
 
 def approx_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread of cost per click and per thousand impressions in each country, as price benchmarks."""
+    """Cheap, typical and dear prices per click and per thousand impressions, by country and overall."""
     return sketches.cost_quantiles(delivery_history(spark, data_dir))
 
 
 def approx_brand_coverage(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Store weekly sketches of each brand's places and placements, and estimate its coverage from them."""
+    """Roughly how many different places and placements each brand reached, by week and in all.
+
+    Distinct counts can't be added up, so weekly sketches are stored and all figures come from merging them.
+    """
     weekly = sketches.weekly_coverage_sketches(delivery_history(spark, data_dir))
     return sketches.brand_coverage(parquet.create(weekly, f"{work_folder(spark, work_dir)}/coverage_sketches"))
 
 
 def approx_heavy_ad_markets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of ad and country that take a large share of all impressions."""
+    """The few combinations of ad and country that dominate delivery, found without totalling all the others."""
     return sketches.heavy_ad_markets(delivery_history(spark, data_dir))
