@@ -68,17 +68,17 @@ class DailyReport:
 
     def merge(self, facts: DataFrame) -> None:
         """Add all facts of one or more arrival days. Days that are already merged change nothing."""
-        stored = self._table.read(self._table.folders_of(facts)).select(
-            *self.KEYS,
-            *(F.col(DAILY_PERFORMANCE.sum_prefix + name).alias(name) for name in MEASURES),
-            "arrival_days",
-        )
+        self._table.rewrite(self._table.folders_of(facts), lambda stored: self._with_new_days(stored, facts))
+
+    def _with_new_days(self, stored: DataFrame, facts: DataFrame) -> DataFrame:
+        sums = [F.col(DAILY_PERFORMANCE.sum_prefix + name).alias(name) for name in MEASURES]
+        so_far = stored.select(*self.KEYS, *sums, "arrival_days")
         # A key has its stored row and one row per arrival day here, however many facts it has.
-        parts = stored.unionByName(self._by_arrival_day(facts), allowMissingColumns=True)
+        parts = so_far.unionByName(self._by_arrival_day(facts), allowMissingColumns=True)
         is_stored = F.isnull("partition_date")
         merged = F.max(F.when(is_stored, F.col("arrival_days"))).over(Window.partitionBy(*self.KEYS))
         marked = parts.withColumn("repeated", F.array_contains(merged, F.col("partition_date")))
-        self._table.replace_folders(self._combine(marked.filter("repeated IS NOT TRUE")))
+        return self._combine(marked.filter("repeated IS NOT TRUE"))
 
     def _by_arrival_day(self, facts: DataFrame) -> DataFrame:
         return totals(facts, [*self.KEYS, "partition_date"]).withColumn("arrival_days", F.array("partition_date"))

@@ -1,7 +1,7 @@
 """Stored reports that are kept current by replacing the rows of changed keys."""
 
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,17 +47,34 @@ class KeyedTable:
         """The folders that ``rows`` fall in."""
         return [folder for (folder,) in rows.select(self.folder).distinct().collect()]
 
-    def replace_folders(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the folders that they fall in."""
-        parquet.replace_partitions(rows.select(*self.schema.names, self.folder.alias(FOLDER)), self.path, [FOLDER])
+    def rewrite(self, folders: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of ``folders`` by what ``change`` makes of them.
+
+        Spark removes a folder before it moves the new one in, so a crash in between would lose rows that exist
+        nowhere else. The new rows therefore go to a spare copy first, which Parquet readers skip for its name,
+        and the next attempt takes from there any folder that the table lacks.
+        """
+        if not folders:
+            return
+        spare = replace(self, path=f"{self.path}/_spare")
+        if lost := spare._stored_among(folders) - self._stored_among(folders):
+            self._put(spare.read(lost), rebalance=False)
+        spare._put(change(self.read(folders)), rebalance=True)
+        self._put(spare.read(folders), rebalance=False)
 
     def replace_keys(self, changed: DataFrame, rows: DataFrame, folders: Collection[str]) -> None:
         """Store ``rows`` in place of the rows with the keys of ``changed``, which all lie in ``folders``."""
-        kept = join_on_keys(self.read(folders), changed.select(*self.keys), self.keys, "left_anti")
-        self.replace_folders(kept.unionByName(rows))
+        keys = changed.select(*self.keys)
+        self.rewrite(folders, lambda stored: join_on_keys(stored, keys, self.keys, "left_anti").unionByName(rows))
 
     def upsert(self, rows: DataFrame) -> None:
         """Store ``rows`` in place of the rows with their keys. A repeat changes nothing."""
         with cached(rows):
-            if folders := self.folders_of(rows):
-                self.replace_keys(rows, rows, folders)
+            self.replace_keys(rows, rows, self.folders_of(rows))
+
+    def _stored_among(self, folders: Collection[str]) -> set[str]:
+        return {file.split("/")[-2].removeprefix(f"{FOLDER}=") for file in self.read(folders).inputFiles()}
+
+    def _put(self, rows: DataFrame, rebalance: bool) -> None:
+        labelled = rows.select(*self.schema.names, self.folder.alias(FOLDER))
+        parquet.replace_partitions(labelled, self.path, [FOLDER], rebalance)

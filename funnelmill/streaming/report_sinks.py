@@ -107,7 +107,10 @@ class MergedReport(LiveReport):
 
     def _store(self, rows: DataFrame, epoch: int) -> None:
         with cached(self._summarize(rows)) as arrived:
-            parts = self._table.read(self._table.folders_of(arrived)).unionByName(arrived, allowMissingColumns=True)
-            taken = F.max("epoch").over(Window.partitionBy(*self._table.keys)) >= epoch
-            wanted = parts.withColumn("repeated", F.isnull("epoch") & taken).filter("repeated IS NOT TRUE")
-            self._table.replace_folders(self._merge(wanted).withColumn("epoch", F.lit(epoch).cast("long")))
+            self._table.rewrite(self._table.folders_of(arrived), lambda stored: self._fold(stored, arrived, epoch))
+
+    def _fold(self, stored: DataFrame, arrived: DataFrame, epoch: int) -> DataFrame:
+        parts = stored.unionByName(arrived, allowMissingColumns=True)
+        taken = F.max("epoch").over(Window.partitionBy(*self._table.keys)) >= epoch
+        wanted = parts.withColumn("repeated", F.isnull("epoch") & taken).filter("repeated IS NOT TRUE")
+        return self._merge(wanted).withColumn("epoch", F.lit(epoch).cast("long"))

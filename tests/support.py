@@ -5,6 +5,7 @@ import importlib
 import io
 import json
 import math
+import shutil
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -111,6 +112,14 @@ def data_files(root):
     return set(Path(root).rglob("*.parquet"))
 
 
+def lose_partitions(table_dir):
+    """Leave a table as a crash would, after Spark removed its partitions but before it moved the new ones in."""
+    partitions = list(table_dir.glob("*=*"))
+    assert partitions
+    for partition in partitions:
+        shutil.rmtree(partition)
+
+
 def values(rows, *columns):
     """The named columns in a fixed order of rows: tuples, or plain values for a single column."""
     ordered = sorted(map(tuple, rows.select(*columns).collect()), key=_sort_key)

@@ -4,7 +4,7 @@ from funnelmill.jobs import maintenance
 from funnelmill.quality import repairs
 from funnelmill.reports.performance import daily_performance
 from funnelmill.sources import tables
-from tests.support import assert_same_rows, data_files, day, fact, fact_rows, facts, values
+from tests.support import assert_same_rows, data_files, day, fact, fact_rows, facts, lose_partitions, values
 
 
 def test_replays_are_undone_and_genuine_repeats_stay(spark, table):
@@ -56,6 +56,16 @@ def test_arrival_days_merge_once_in_any_order(spark, tmp_path):
     assert_same_rows(report.read().drop("last_arrival"), daily_performance(facts(spark, *first, *second, *third)))
 
 
+def test_a_merge_that_crashed_while_replacing_folders_can_be_repeated(spark, tmp_path):
+    report = maintenance.DailyReport(spark, str(tmp_path))
+    next_day = facts(spark, fact(partition_date="2026-03-03"))
+    report.merge(facts(spark, fact(), fact(campaign_id="c2")))
+    report.merge(next_day)
+    lose_partitions(tmp_path)
+    report.merge(next_day)
+    assert values(report.read(), "campaign_id", "daily_spend") == [("c1", 10.0), ("c2", 5.0)]
+
+
 def test_a_merge_leaves_quiet_weeks_untouched(spark, tmp_path):
     report = maintenance.DailyReport(spark, str(tmp_path))
     report.merge(facts(spark, fact(date=day(-30))))

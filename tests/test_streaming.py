@@ -11,7 +11,18 @@ from funnelmill.streaming import live_reports
 from funnelmill.streaming.ingest import start_flow, start_ingest, start_landing
 from funnelmill.streaming.replay import deliver, waves
 from funnelmill.workspace import stage
-from tests.support import assert_same_rows, data_files, day, fact, facts, line, payloads, values, write_lines
+from tests.support import (
+    assert_same_rows,
+    data_files,
+    day,
+    fact,
+    facts,
+    line,
+    lose_partitions,
+    payloads,
+    values,
+    write_lines,
+)
 
 
 def forget_last_trigger(progress_dir):
@@ -108,6 +119,18 @@ def test_a_repeated_trigger_changes_no_report(spark, odd_dir, tmp_path, define,
     assert_same_rows(report.read(), before)
 
 
+@pytest.mark.parametrize("define", [live_reports.campaign_summary, live_reports.top_creatives, live_reports.ad_flights])
+def test_a_crash_while_folders_are_replaced_loses_no_unchanged_row(spark, tmp_path, define):
+    rows = [fact(campaign_id=name, ad_id=name, country=name) for name in map(str, range(100))]
+    follow(define, facts(spark, *rows), tmp_path)
+    report = follow(define, facts(spark, *rows[:60]), tmp_path)
+    before = stage(report.read(), "report")
+    lose_partitions(tmp_path / "report")
+    forget_last_trigger(tmp_path / "progress")
+    report.start().awaitTermination()
+    assert_same_rows(report.read(), before)
+
+
 def test_state_is_split_by_cores_and_not_by_the_shuffle_setting(spark, tmp_path):
     with changed_settings(spark, {"spark.sql.shuffle.partitions": "500"}):
         follow(live_reports.campaign_summary, facts(spark, fact()), tmp_path)
