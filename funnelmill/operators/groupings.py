@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The key columns of each grouping, by its name.
@@ -14,6 +14,11 @@ def all_keys(groupings: Groupings) -> list[str]:
     return sorted({key for keys in groupings.values() for key in keys})
 
 
+def sort_hash(keys: Sequence[str]) -> Column:
+    """``_hash``, a leading key that changes no group but lets a sort tell groups apart without comparing texts."""
+    return F.xxhash64(*keys).alias("_hash")
+
+
 def once_per_grouping(rows: DataFrame, groupings: Groupings, label: str, *others: str) -> DataFrame:
     """Each row once per grouping, named in ``label``, with the keys that this grouping lacks made null.
 

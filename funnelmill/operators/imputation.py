@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelmill.functions.conditions import all_of
-from funnelmill.operators.groupings import Groupings, all_keys, once_per_grouping
+from funnelmill.operators.groupings import Groupings, all_keys, once_per_grouping, sort_hash
 from funnelmill.operators.joins import join_on_keys
 from funnelmill.operators.order_statistics import MEDIAN, Statistics, lower_medians, with_order_statistics
 from funnelmill.schema import BATCH
+from funnelmill.workspace import stage
 
 # Where missing spend is looked up, most specific first.
 SPEND_LEVELS: Groupings = {
@@ -43,8 +44,7 @@ def group_median(rows: DataFrame, value: str, keys: Sequence[str], exact: bool =
     if exact:
         return lower_medians(rows, keys, value).withColumnRenamed("size", "donors")
     median = F.percentile_approx(value, 0.5, SKETCH_ACCURACY)
-    # Spark sorts the rows to aggregate many sketches, and a leading hash spares it comparing texts.
-    groups = donors(rows, value).groupBy(F.xxhash64(*keys).alias("_hash"), *keys)
+    groups = donors(rows, value).groupBy(sort_hash(keys), *keys)
     return groups.agg(F.count("*").alias("donors"), median.alias("median")).drop("_hash")
 
 
@@ -70,17 +70,23 @@ def fill_from_lookups(rows: DataFrame, lookups: DataFrame) -> DataFrame:
     return rows
 
 
-def with_donor_level(
-    rows: DataFrame, donor_rows: DataFrame, levels: Groupings = SPEND_LEVELS, scope: Sequence[str] = BATCH
+def missing_with_level(
+    rows: DataFrame, is_donor: Column, levels: Groupings = SPEND_LEVELS, scope: Sequence[str] = BATCH
 ) -> DataFrame:
-    """Add the ``level`` that would fill each row from ``donor_rows``, or null, without finding any median."""
-    rows = rows.withColumn("level", F.lit(None).cast("string"))
+    """The rows that are no donors, each with the ``level`` that would fill it or null, without finding any median.
+
+    One aggregation over all levels keeps the few groups that hold both kinds of row, and only those are joined.
+    """
+    copies = once_per_grouping(rows.withColumn("_donates", is_donor), levels, "_level", *scope, "_donates")
+    is_mixed = (F.bool_or("_donates") & ~F.bool_and("_donates")).alias("mixed")
+    mixed = stage(copies.groupBy("_level", *scope, *all_keys(levels)).agg(is_mixed).filter("mixed"), "mixed-groups")
+
+    missing = rows.filter(~is_donor).withColumn("level", F.lit(None).cast("string"))
     for level, keys in levels.items():
-        # The groups grow with the data and compress far too well for their size on disk to justify a broadcast.
-        groups = donor_rows.select(*scope, *keys, F.lit(level).alias("_level")).distinct().hint("merge")
-        matched = join_on_keys(rows, groups, [*scope, *keys], "left")
-        rows = matched.withColumn("level", F.coalesce("level", "_level")).drop("_level")
-    return rows
+        groups = mixed.filter(F.col("_level") == level).select(*scope, *keys, "_level")
+        matched = join_on_keys(missing, groups, [*scope, *keys], "left")
+        missing = matched.withColumn("level", F.coalesce("level", "_level")).drop("_level")
+    return missing
 
 
 def with_first_level(

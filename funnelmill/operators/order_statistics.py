@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelmill.functions.conditions import any_of
-from funnelmill.operators.groupings import Groupings, all_keys, nested_chains, once_per_grouping
+from funnelmill.operators.groupings import Groupings, all_keys, nested_chains, once_per_grouping, sort_hash
 from funnelmill.operators.joins import join_on_keys
 from funnelmill.operators.selection import Positions, select_positions
 from funnelmill.operators.skew import SizedRows, limits_for, size_groups, total_and_largest
@@ -38,9 +38,10 @@ class Statistics:
 def lower_medians(rows: DataFrame, keys: Sequence[str], value: str, max_group_rows: int | None = None) -> DataFrame:
     """``keys``, the number of values as ``size``, and their lower ``median``, for each group with values."""
     values = rows.select(*keys, value).filter(F.isnotnull(value))
-    sized = size_groups(values, {"group": keys}, limits_for(rows.sparkSession, rows.count(), max_group_rows))
+    total = rows.count()
+    sized = size_groups(values, {"group": keys}, limits_for(rows.sparkSession, total, max_group_rows), at_most=total)
     is_large = sized.is_large("group")
-    ordinary = sized.rows.filter(~is_large).groupBy(_sort_hash(keys), *keys)
+    ordinary = sized.rows.filter(~is_large).groupBy(sort_hash(keys), *keys)
     medians = ordinary.agg(F.count("*").alias("size"), _lower_median(value).alias("median")).drop("_hash")
     if not sized.skewed:
         return medians
@@ -70,7 +71,7 @@ def with_order_statistics(
             result = _read_off(result, scope, chain, statistics)
     else:
         scoped = {name: [*scope, *keys] for name, keys in groupings.items()}
-        sized = size_groups(rows, {_SCOPE: scope, **scoped} if scope else scoped, limits)
+        sized = size_groups(rows, {_SCOPE: scope, **scoped} if scope else scoped, limits, at_most=largest)
         result = _read_off_in_slices(sized, scope, groupings, statistics)
         skewed = {name: keys for name, keys in scoped.items() if name in sized.skewed}
         if skewed:
@@ -123,7 +124,7 @@ def _read_off(rows: DataFrame, together: Sequence[str], chain: Groupings, statis
 def _medians_by_aggregate(rows: DataFrame, chain: Groupings, value: str) -> DataFrame:
     """Spark has an aggregate for the median, so no ranks are needed and one sort serves the whole chain."""
     key_lists = list(chain.values())
-    rows = rows.withColumn("_hash", _sort_hash(key_lists[0])).sortWithinPartitions("_hash", *key_lists[-1])
+    rows = rows.withColumn("_hash", sort_hash(key_lists[0])).sortWithinPartitions("_hash", *key_lists[-1])
     size, median = F.count(value), _lower_median(value)
     figures = {}
     for name, keys in chain.items():
@@ -141,13 +142,8 @@ def _positions_by_rank(rows: DataFrame, name: str, keys: Sequence[str], statisti
         f"{name}_{figure}": F.max(F.when(F.col("_rank") == position(F.col(size)), value)).over(group)
         for figure, position in statistics.positions.items()
     }
-    return rows.withColumn("_hash", _sort_hash(keys)).withColumns(ranks).withColumns(figures)
+    return rows.withColumn("_hash", sort_hash(keys)).withColumns(ranks).withColumns(figures)
 
 
 def _lower_median(value: str) -> Column:
     return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{value}`)")
-
-
-def _sort_hash(keys: Sequence[str]) -> Column:
-    """A leading key that changes no group, but lets a sort tell groups apart without comparing their texts."""
-    return F.xxhash64(*keys).alias("_hash")

@@ -1,5 +1,6 @@
 """Finding the groups that are too large for one task, before a shuffle gathers them in one."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -59,12 +60,15 @@ class SizedRows:
         return self.slices(grouping) > 1
 
 
-def size_groups(rows: DataFrame, groupings: Groupings, limits: Limits) -> SizedRows:
+def size_groups(rows: DataFrame, groupings: Groupings, limits: Limits, at_most: float = math.inf) -> SizedRows:
     """Find the groups above the limit in each of ``groupings``, with one scan.
 
     Sizes are estimated, as Spark does for range partitioning. They decide only in which task a row is
-    processed, so every row is kept and no result depends on them.
+    processed, so every row is kept and no result depends on them. If groups are known to hold ``at_most``
+    a number of rows that is within the limit, nothing is scanned.
     """
+    if at_most <= limits.group_rows:
+        return SizedRows(rows, skewed=[])
     hashes = {name: F.xxhash64(F.lit(name), *keys) for name, keys in groupings.items()}
     groups = [F.struct(F.lit(name).alias("grouping"), value.alias("_group")) for name, value in hashes.items()]
     fraction = min(_SIGHTINGS / limits.group_rows, 1.0)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelmill.plans.targets import new_fact_table, work_folder
-from funnelmill.reports.flights import flight_report
 from funnelmill.reports.performance import daily_performance
 from funnelmill.schema import BATCH, MEASURES
 from funnelmill.sources import raw_zone, tables
@@ -50,7 +49,7 @@ def stream_top_creatives(spark: SparkSession, data_dir: str, work_dir: str | Non
 def stream_ad_flights(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """When each ad was on air in each campaign and what that cost, corrected as late rows close gaps."""
     facts = tables.delivery_history(spark, data_dir).select("campaign_id", "ad_id", "date", *MEASURES)
-    return flight_report(replay(facts, work_folder(spark, work_dir), live_reports.ad_flights))
+    return replay(facts, work_folder(spark, work_dir), live_reports.ad_flights).drop("dates")
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

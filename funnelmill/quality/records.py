@@ -15,7 +15,7 @@ from funnelmill.operators.cleaning import (
     rejection_reason,
 )
 from funnelmill.operators.groupings import all_keys
-from funnelmill.operators.imputation import SPEND_LEVELS, donors, with_donor_level
+from funnelmill.operators.imputation import SPEND_LEVELS, missing_with_level
 from funnelmill.operators.joins import join_on_keys
 from funnelmill.schema import BATCH, COUNTERS, FEED_FIELDS
 from funnelmill.workspace import stage
@@ -35,9 +35,7 @@ def without_median(cleaned: DataFrame) -> DataFrame:
     """The cleaned records that lack spend and have no donor in their batch."""
     # A donor at a level with the country is also one at the level without it, so these two decide.
     widest = {level: SPEND_LEVELS[level] for level in ("ad", "brand")}
-    donor_keys = stage(donors(cleaned).select(*BATCH, *all_keys(widest)).distinct(), "donor-keys")
-    spendless = with_donor_level(cleaned.filter(F.isnull("spend")), donor_keys, widest)
-    return spendless.filter(F.isnull("level")).drop("level")
+    return missing_with_level(cleaned, F.isnotnull("spend"), widest).filter(F.isnull("level")).drop("level")
 
 
 def batch_audit(records: DataFrame) -> DataFrame:
@@ -50,7 +48,8 @@ def batch_audit(records: DataFrame) -> DataFrame:
     keys_if_kept = [F.when(reason.isNull(), F.col(key)).alias(key) for key in all_keys(SPEND_LEVELS)]
     counts = stage(fill_defaults(cast_spend(records)).groupBy(*BATCH, own_outcome, *keys_if_kept).count(), "outcomes")
 
-    spendless = with_donor_level(counts.filter(F.isnull("outcome")), counts.filter(F.col("outcome") == SPEND_OBSERVED))
+    is_donor = F.col("outcome").eqNullSafe(SPEND_OBSERVED)
+    spendless = missing_with_level(counts.filter(is_donor | F.isnull("outcome")), is_donor)
     fill_outcome = F.coalesce(F.concat(F.lit("filled_"), "level"), F.lit(NO_MEDIAN))
     filled = spendless.withColumn("outcome", fill_outcome).drop("level")
 

@@ -17,26 +17,25 @@ MAX_GAP_DAYS = 3
 def one_day_flights(facts: DataFrame) -> DataFrame:
     """Each day on which an ad ran in a campaign, as a flight of its own."""
     days = totals(dated(facts), [*AD_IN_CAMPAIGN, "date"])
-    return days.select(*AD_IN_CAMPAIGN, F.array("date").alias("dates"), *MEASURES)
+    return _as_flights(days.withColumn("dates", F.array("date")))
 
 
 def join_flights(flights: DataFrame, max_gap_days: int = MAX_GAP_DAYS) -> DataFrame:
     """Make one flight of those that overlap or follow each other within ``max_gap_days``."""
-    start, end = F.array_min("dates"), F.array_max("dates")
-    by_start = Window.partitionBy(*AD_IN_CAMPAIGN).orderBy("start")
-    reached = F.max(end).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    takes_off = F.datediff("start", reached) > max_gap_days
-    numbered = flights.withColumn("start", start).withColumn("flight", F.count_if(takes_off).over(by_start))
+    by_start = Window.partitionBy(*AD_IN_CAMPAIGN).orderBy("start_date")
+    reached = F.max("end_date").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    takes_off = F.datediff("start_date", reached) > max_gap_days
+    numbered = flights.withColumn("flight", F.count_if(takes_off).over(by_start))
     dates = F.array_distinct(F.flatten(F.collect_list("dates"))).alias("dates")
-    return totals(numbered, [*AD_IN_CAMPAIGN, "flight"], dates).drop("flight")
+    return _as_flights(totals(numbered, [*AD_IN_CAMPAIGN, "flight"], dates))
 
 
-def flight_report(flights: DataFrame) -> DataFrame:
-    """Each flight with its first and last date and its number of active days, in place of the list."""
-    return flights.select(
+def _as_flights(sums: DataFrame) -> DataFrame:
+    return sums.select(
         *AD_IN_CAMPAIGN,
         F.array_min("dates").alias("start_date"),
         F.array_max("dates").alias("end_date"),
         F.array_size("dates").alias("active_days"),
         *MEASURES,
+        F.sort_array("dates").alias("dates"),
     )

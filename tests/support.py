@@ -42,6 +42,14 @@ SENT = {
 }
 BATCH = {"partition_date": "2026-03-02", "partition_time": "10-00"}
 
+# Settings under which Spark treats a few thousand rows as it would treat many millions.
+SMALL_TASKS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50KB",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50KB",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+}
+
 
 def day(number):
     """The day ``number`` days after Monday, 2 March 2026."""

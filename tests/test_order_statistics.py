@@ -14,7 +14,7 @@ from funnelmill.operators.skew import Limits, limits_for, size_groups
 from funnelmill.quality.estimates import leave_one_out_estimates
 from funnelmill.schema import BATCH
 from funnelmill.session import changed_settings
-from tests.support import fact, facts, values
+from tests.support import SMALL_TASKS, fact, facts, values
 
 # From no large group at all, over a large batch and large wide groups, to large groups at every level.
 LIMITS = [None, 250, 60, 3]
@@ -97,14 +97,7 @@ def test_no_task_gets_a_hot_group_whole(spark, broadcast_limit):
     spend = F.when(F.col("id") % 7 > 0, F.col("id") / 100)
     keys = {"ad_id": owner, "brand": owner, **{name: F.lit("same") for name in ("country", *BATCH)}}
     batch = spark.range(30_000).withColumns({**keys, "spend": spend})
-    small_tasks = {
-        "spark.sql.autoBroadcastJoinThreshold": broadcast_limit,
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50KB",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50KB",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    }
-    with changed_settings(spark, small_tasks):
+    with changed_settings(spark, {**SMALL_TASKS, "spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
         filled = impute_hierarchical(batch, max_group_rows=2000).withColumn("task", F.spark_partition_id())
         rows_per_task = values(filled.groupBy("task").count(), "count")
     assert sum(rows_per_task) == 30_000

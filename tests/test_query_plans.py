@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from funnelmill.jobs.maintenance import compact_by_day
-from funnelmill.operators.imputation import impute_hierarchical
+from funnelmill.operators.imputation import impute_hierarchical, missing_with_level
 from funnelmill.plans import reporting, steps
-from tests.support import day, fact, fact_rows, facts, physical_plan
+from funnelmill.session import changed_settings
+from tests.support import SMALL_TASKS, day, fact, fact_rows, facts, physical_plan
 
 
 def shuffles(rows):
@@ -41,6 +42,15 @@ def test_large_batches_with_hot_ads_take_two_shuffles(spark, sample_dir):
     assert shuffles(impute_hierarchical(steps.clean(spark, sample_dir), max_group_rows=20)) == 2
 
 
+def test_a_hot_key_is_split_when_rows_meet_their_donors(spark):
+    rows = spark.range(60_000).withColumn("ad_id", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 500))
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}
+    with changed_settings(spark, {**SMALL_TASKS, **shuffled}):
+        matched = missing_with_level(rows, F.col("id") < 1000, {"ad": ["ad_id"]}, scope=())
+        assert matched.toArrow().num_rows == 59_000
+        assert "SortMergeJoin(skew=true)" in physical_plan(matched)
+
+
 def test_a_report_reads_only_its_columns(spark, sample_dir):
     columns = re.findall(r"(\w+):", scan_detail(reporting.campaign_summary(spark, sample_dir), "ReadSchema"))
     assert columns == ["campaign_id", "impressions", "clicks", "spend", "conversions"]

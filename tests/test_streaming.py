@@ -4,7 +4,6 @@ import os
 
 import pytest
 
-from funnelmill.reports.flights import flight_report
 from funnelmill.session import changed_settings
 from funnelmill.sources import raw_zone, tables
 from funnelmill.streaming import live_reports
@@ -141,7 +140,7 @@ def test_state_is_split_by_cores_and_not_by_the_shuffle_setting(spark, tmp_path)
 def test_late_rows_extend_and_join_flights(spark, tmp_path):
     def flights_after(*days):
         report = follow(live_reports.ad_flights, facts(spark, *(fact(date=day(n)) for n in days)), tmp_path)
-        return values(flight_report(report.read()), "start_date", "end_date", "active_days", "spend")
+        return values(report.read(), "start_date", "end_date", "active_days", "spend")
 
     assert flights_after(0, 3, 6, 10) == [(day(0), day(6), 3, 15.0), (day(10), day(10), 1, 5.0)]
     assert flights_after(1, 3, 9, -4) == [(day(-4), day(-4), 1, 5.0), (day(0), day(10), 6, 35.0)]
