@@ -24,6 +24,10 @@ from funnelmill.workspace import stage
 
 THRESHOLD = 0.5
 
+# In training, a missed toxic document costs as much as this many wrongly accused ones.
+_MISS_COST = 3.0
+_WEIGHT_PENALTY = 0.3
+
 # A word is also known by its first letters, so that forms which training never saw still count.
 _STEM_LENGTHS = (4, 5, 6, 7)
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -99,16 +103,21 @@ def _hits(sentences: Sentences, features: np.ndarray) -> tuple[np.ndarray, np.nd
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-odds that a sentence is toxic: ``bias`` plus the weights of the features that occur in it."""
+    """The log-odds that a sentence is toxic: a prior, plus the weights of the features that occur in it.
+
+    The prior is ``bias - dilution * log(sentences in the document)``, or else length alone would look toxic.
+    """
 
     features: np.ndarray
     weights: np.ndarray
     bias: float
+    dilution: float = 0.0
 
     def hazards(self, sentences: Sentences) -> np.ndarray:
         """``-log(1 - score)`` of each sentence. Under noisy-or, these add up over a document."""
         holders, places = _hits(sentences, self.features)
-        return np.logaddexp(0, self.bias + np.bincount(holders, self.weights[places], len(sentences.owners)))
+        priors = self.bias - self.dilution * np.log(np.bincount(sentences.owners)[sentences.owners])
+        return np.logaddexp(0, priors + np.bincount(holders, self.weights[places], len(priors)))
 
     def scores(self, texts: pa.Array) -> pa.Array:
         """The probability that each text has a toxic sentence."""
@@ -192,9 +201,9 @@ def _collect_within(bags: DataFrame, max_occurrences: int) -> pa.Table:
     return admitted.toArrow().sort_by("doc_id")
 
 
-def _fit(bags: pa.Table, features: np.ndarray, steps: int, penalty: float = 0.3) -> ToxicityModel:
-    """Maximise the likelihood of the labels. Weights pay a ``penalty``, and none may excuse a sentence."""
-    weights, bias = np.zeros(len(features)), np.array([-7.0])
+def _fit(bags: pa.Table, features: np.ndarray, steps: int) -> ToxicityModel:
+    """Maximise the likelihood of the labels. Weights pay a penalty, and none may excuse a sentence."""
+    weights, bias, dilution = np.zeros(len(features)), np.array([-5.0]), np.array([0.5])
     if not len(features) or not len(bags):
         return ToxicityModel(features, weights, bias=-30.0)
     toxic, sizes = bags["toxic"].to_numpy(), bags["sentences"].to_numpy()
@@ -205,17 +214,21 @@ def _fit(bags: pa.Table, features: np.ndarray, steps: int, penalty: float = 0.3)
     owners, places = np.searchsorted(offsets_of(sizes), marked, "right") - 1, places.flatten().to_numpy()
     plain = sizes - np.bincount(owners, minlength=len(sizes))
 
-    optimiser = Adam([weights, bias], rate=0.5, steps=steps)
+    log_sizes = np.log(np.maximum(sizes, 1))
+    optimiser = Adam([weights, bias, dilution], rate=0.5, steps=steps)
     for _ in range(steps):
-        hazards = np.logaddexp(0, bias + np.bincount(holders, weights[places], len(marked)))
-        plain_hazard = np.logaddexp(0, bias)
-        totals = np.bincount(owners, hazards, len(sizes)) + plain * plain_hazard
-        pulls = np.where(toxic, -1 / np.expm1(totals.clip(1e-9, 50)), 1.0)
+        priors = bias - dilution * log_sizes
+        hazards = np.logaddexp(0, priors[owners] + np.bincount(holders, weights[places], len(marked)))
+        plain_hazards = np.logaddexp(0, priors)
+        totals = np.bincount(owners, hazards, len(sizes)) + plain * plain_hazards
+        pulls = np.where(toxic, -_MISS_COST / np.expm1(totals.clip(1e-9, 50)), 1.0)
         at_sentences = pulls[owners] * -np.expm1(-hazards)
-        at_bias = at_sentences.sum() + (pulls * plain).sum() * -np.expm1(-plain_hazard)
-        optimiser.update([np.bincount(places, at_sentences[holders], len(features)) + penalty, at_bias])
+        at_priors = np.bincount(owners, at_sentences, len(sizes)) + pulls * plain * -np.expm1(-plain_hazards)
+        at_weights = np.bincount(places, at_sentences[holders], len(features)) + _WEIGHT_PENALTY
+        optimiser.update([at_weights, at_priors.sum(), -(at_priors * log_sizes).sum()])
         np.maximum(weights, 0, out=weights)
-    return ToxicityModel(features[weights > 0], weights[weights > 0], float(bias[0]))
+        np.clip(dilution, 0, 1, out=dilution)
+    return ToxicityModel(features[weights > 0], weights[weights > 0], bias.item(), dilution.item())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
