@@ -5,13 +5,20 @@ from pyspark.sql import functions as F
 
 from funnelmill.llm.documents import is_held_out
 from funnelmill.llm.exact_dedup import exact_duplicates
+from funnelmill.llm.html_extraction import extract_main_text
 from funnelmill.llm.language_id import LanguageModel, identify_languages, train_language_model
+from funnelmill.llm.neighbours import nearest_neighbours
+from funnelmill.llm.ngram_model import score_documents, train_trigram_model
 from funnelmill.llm.packing import pack_by_retrieval
+from funnelmill.llm.segmentation import n_best_segmentations
 from funnelmill.llm.simhash import near_duplicates
 from funnelmill.llm.tokenizing import vocabulary_path
 from funnelmill.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity, train_toxicity_model
+from funnelmill.llm.warc import normalise_archives, read_index, read_records, write_archives
+from funnelmill.workspace import new_folder
 
 CLASSIFIER_FOLDS = 5
+NGRAM_FOLDS = 10
 
 EXACT_DEDUP_SQL = """
 WITH normalised AS (
@@ -52,6 +59,13 @@ def retrieval_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return packed_pieces(read_table(spark, data_dir, "documents")).drop("ids")
 
 
+def ngram_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model of the documents that are not held out."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_documents(docs, train_trigram_model(docs.filter(~is_held_out(NGRAM_FOLDS))))
+    return scored.select("doc_id", is_held_out(NGRAM_FOLDS).alias("held_out"), *scored.columns[1:])
+
+
 def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, and the first document of its group of near copies."""
     found = near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=4, max_distance=4)
@@ -70,6 +84,31 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", is_held_out(CLASSIFIER_FOLDS).alias("held_out"), "lang_pred", "score")
 
 
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages with revisits for copies, make the archives seekable, and describe the records read back."""
+    folder = new_folder(spark, "warc")
+    archives = write_archives(read_table(spark, data_dir, "pages"), f"{folder}/streams")
+    records = read_records(read_index(normalise_archives(archives, f"{folder}/members")))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def piece_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four best SentencePiece encodings of each document, and whether each decodes to its text."""
+    return n_best_segmentations(read_table(spark, data_dir, "documents"), vocabulary_path("piece_bpe_32k.model"), n=4)
+
+
+def hashed_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings, for each one whose id is divisible by 100."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.filter(F.col("vec_id") % 100 == 0), k=10)
+
+
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, and its length."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, and whether its label was held out from training."""
     docs = read_table(spark, data_dir, "documents")

@@ -99,8 +99,9 @@ def text_function(
 
 
 def byte_sizes(values: pa.Array) -> np.ndarray:
-    """The length of each text in bytes, which is 0 for null."""
-    return pc.binary_length(values).fill_null(0).to_numpy()
+    """The length of each text in bytes, or of each list in items, which is 0 for null."""
+    length = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
+    return length(values).fill_null(0).to_numpy()
 
 
 def blocks(batches: Iterable[pa.RecordBatch], column: str, limit: int, row_bytes: int = 64) -> Batches:
