@@ -34,11 +34,13 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` now, as a Parquet table in the shared folder, and return that table.
 
     Its readers do not repeat the work, not even after losing an executor. Spark also knows its real
-    size, so a join broadcasts it only below ``spark.sql.autoBroadcastJoinThreshold``.
+    size, so a join broadcasts it only below ``spark.sql.autoBroadcastJoinThreshold``. The shuffles that led to
+    it are no longer needed, and Spark frees their disk space at once.
     """
     spark = rows.sparkSession
     path = new_folder(spark, label)
-    rows.write.parquet(path)
+    with changed_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
