@@ -34,19 +34,19 @@ class Network(NamedTuple):
         return self._softmax([self._states(way, symbols[order])[order] for way, order in enumerate(_TIME_ORDERS)])
 
     def gradients(self, symbols: np.ndarray, labels: np.ndarray) -> "Network":
-        """The gradient of the mean cross-entropy of all positions, by backpropagation through time."""
+        """The gradient of the mean cross-entropy with each position's label, by backpropagation through time."""
         tapes = [], []
         states = [self._states(way, symbols[order], tapes[way])[order] for way, order in enumerate(_TIME_ORDERS)]
         errors = self._softmax(states)
-        errors[labels, :, np.arange(len(labels))] -= 1
+        errors -= labels == np.arange(len(errors))[:, None, None]
         errors *= (symbols != PAD) / max(np.count_nonzero(symbols != PAD), 1)
 
         gradients = Network(*map(np.zeros_like, self))
         gradients.bias[:, 0] = errors.sum((1, 2))
         for way, order in enumerate(_TIME_ORDERS):
             gradients.outputs[way] = np.tensordot(errors, states[way], 2)
-            state_errors = np.tensordot(errors, self.outputs[way], (0, 0))[order]
-            gradients.inputs[way], gradients.recurrent[way] = self._unwind(way, symbols[order], tapes[way], state_errors)
+            at_states = np.tensordot(errors, self.outputs[way], (0, 0))[order]
+            gradients.inputs[way], gradients.recurrent[way] = self._unwind(way, symbols[order], tapes[way], at_states)
         return gradients
 
     def _states(self, way: int, symbols: np.ndarray, tape: list | None = None) -> np.ndarray:

@@ -92,7 +92,11 @@ def train_language_model(
     network = Network.untrained(hidden, len(languages), random)
     optimiser = Adam(network, rate=0.04, steps=steps)
     for chosen in random.choice(len(labels), (steps, _WINDOWS_PER_STEP), p=chances):
-        optimiser.update(network.gradients(_symbols(data, offsets[chosen], offsets[chosen + 1], window), labels[chosen]))
+        symbols = _symbols(data, offsets[chosen], offsets[chosen + 1], window)
+        # Some windows go on as their neighbour does, which teaches the network that a language can change.
+        own = np.arange(window)[:, None] < random.integers(1, 3 * window, len(chosen))
+        spliced = (np.where(own, values, np.roll(values, 1, -1)) for values in (symbols, labels[chosen]))
+        optimiser.update(network.gradients(*spliced))
     return LanguageModel(network, tuple(languages.tolist()), window)
 
 

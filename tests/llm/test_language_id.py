@@ -20,11 +20,11 @@ def model(spark):
 def test_backpropagation_matches_finite_differences():
     random = np.random.default_rng(0)
     network = Network(*(weights.astype(float) for weights in Network.untrained(3, 2, random)))
-    symbols, labels = random.integers(0, 4, (6, 5)), np.array([0, 1, 1, 0, 1])
+    symbols, labels = random.integers(0, 4, (6, 5)), random.integers(0, 2, (6, 5))
     symbols[4:, 0] = PAD
 
     def loss(weights):
-        right = Network(*weights).probabilities(symbols)[labels, :, np.arange(5)].T
+        right = np.choose(labels, Network(*weights).probabilities(symbols))
         return -np.log(right[symbols != PAD]).mean()
 
     for part, gradient in enumerate(network.gradients(symbols, labels)):
