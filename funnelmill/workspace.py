@@ -32,17 +32,17 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/funnelmill/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame, label: str, at_most_rows: int | None = None) -> DataFrame:
+def stage(rows: DataFrame, label: str, about_rows: int | None = None) -> DataFrame:
     """Compute ``rows`` now, as a Parquet table in the shared folder, and return that table.
 
     Its readers do not repeat the work, not even after losing an executor. Spark also knows its real
     size, so a join broadcasts it only below ``spark.sql.autoBroadcastJoinThreshold``. The shuffles that led to
-    it are no longer needed, and Spark frees their disk space at once. A result that is known to have
-    ``at_most_rows`` is not written as many tiny files, however many partitions the session's shuffles have.
+    it are no longer needed, and Spark frees their disk space at once. A result that has at most
+    ``about_rows`` is not written as many tiny files, however many partitions the session's shuffles have.
     """
     spark = rows.sparkSession
-    if at_most_rows is not None:
-        rows = rows.coalesce(spark.sparkContext.defaultParallelism + at_most_rows // _ROWS_PER_FILE)
+    if about_rows is not None:
+        rows = rows.coalesce(spark.sparkContext.defaultParallelism + about_rows // _ROWS_PER_FILE)
     path = new_folder(spark, label)
     with changed_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         rows.write.parquet(path)
