@@ -75,9 +75,9 @@ def train_language_model(
     """Learn ``lang`` from ``text``, on at most ``max_examples`` excerpts that are shared evenly by the languages.
 
     Rows without a language or without a letter teach nothing. If there are no others, the model answers
-    ``und``. The sample depends on the texts alone, not on their order or partitioning.
+    ``und``. The sample depends on the rows alone, not on their order or partitioning.
     """
-    labelled = docs.select("lang", "text").filter(F.col("lang").isNotNull())
+    labelled = docs.select("doc_id", "lang", "text").filter(F.col("lang").isNotNull())
     sizes = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values.")
@@ -106,7 +106,7 @@ def _excerpts(labelled: DataFrame, sizes: dict[str, int], limit: int, length: in
         return []
     per_text = min(-(-limit // sum(sizes.values())), 32)
     size = F.create_map(*(F.lit(item) for pair in sizes.items() for item in pair))[F.col("lang")]
-    draws = F.explode(F.array(*(F.xxhash64("text", F.lit(draw)) for draw in range(per_text))))
+    draws = F.explode(F.array(*(F.xxhash64("doc_id", "text", F.lit(draw)) for draw in range(per_text))))
     start = F.pmod("draw", F.greatest(F.length("text") - length + 1, F.lit(1))).cast("int") + 1
     drawn = labelled.filter(F.col("text").rlike(r"\p{L}")).select("*", draws.alias("draw"))
     excerpts = drawn.select(
