@@ -34,7 +34,7 @@ def nearest_neighbours(
     substring_bits: int = 13,
     max_fitted: int = 4_096,
     shard_rows: int = 32_768,
-    block_rows: int = 2_048,
+    block_rows: int = 16_384,
 ) -> DataFrame:
     """For each query, its ``k`` nearest other vectors found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
@@ -98,6 +98,7 @@ def _search(
     shards, query_blocks = shapes[0][0] // shard_rows + 1, shapes[1][0] // block_rows + 1
     dimensions = max(longest or 1 for _, longest in shapes)
     shortlists = shortlister_for(dimensions)
+    tasks = min(4 * shards * query_blocks, int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def rerank(shard: pa.Table, block: pa.Table) -> pa.Table:
         found = [_FOUND.empty_table()]
@@ -114,7 +115,7 @@ def _search(
     def dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> GroupedData:
         home = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(own_count)).alias(own)
         copies = rows.select("*", home, each_below(F.lit(other_count).cast("long")).alias(other))
-        return copies.repartition(shards * query_blocks, "shard", "block").groupBy("shard", "block")
+        return copies.repartition(tasks, "shard", "block").groupBy("shard", "block")
 
     ship_library(vectors.sparkSession)
     meetings = dealt(vectors, "shard", shards, "block", query_blocks).cogroup(
