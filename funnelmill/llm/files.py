@@ -1,12 +1,13 @@
 """Files that tasks write to, and read from, a folder that all executors share."""
 
 import os
+import re
 import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import urlparse
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +15,17 @@ from pyarrow import fs
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    if not urlparse(path).scheme:
-        return fs.LocalFileSystem(), os.path.abspath(path)
-    return fs.FileSystem.from_uri(path)
+    """Paths are written as Spark writes them: with or without a scheme, and not escaped."""
+    site, rest = re.fullmatch(r"([A-Za-z][\w+.-]*:(?://[^/]*)?)?(.*)", path, re.DOTALL).groups()
+    if site is None or site.startswith("file:"):
+        return fs.LocalFileSystem(), os.path.abspath(rest)
+    store, base = _remote_store(site)
+    return store, base.rstrip("/") + rest
+
+
+@cache
+def _remote_store(site: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(f"{site.replace('s3a:', 's3:')}/")
 
 
 @contextmanager
