@@ -18,9 +18,10 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return functools.reduce(operator.or_, conditions, F.lit(False))
 
 
-def is_among(expression: str, texts: Collection[str]) -> Column:
-    """Whether the SQL ``expression`` is one of ``texts``. Unlike ``isin``, this is quick to build for thousands."""
-    return F.expr(f"{expression} IN ({', '.join(map(sql_text, sorted(texts)))})") if texts else F.lit(False)
+def is_among(expression: str, values: Collection[str] | Collection[int]) -> Column:
+    """Whether the SQL ``expression`` is one of ``values``. Unlike ``isin``, this is quick to build for thousands."""
+    literals = (sql_text(value) if isinstance(value, str) else f"{value}L" for value in sorted(values))
+    return F.expr(f"{expression} IN ({', '.join(literals)})") if values else F.lit(False)
 
 
 def sql_text(text: str) -> str:

@@ -8,11 +8,14 @@ The model learns from how spend happened to vary, not from experiments. So the p
 from what it spends now, and its gains are estimates.
 """
 
+import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelmill.functions.numbers import guarded_ratio
 from funnelmill.functions.text import is_known
+from funnelmill.functions.times import arrival_day
 from funnelmill.models.effects import fit_effects, log_rate_residual
 from funnelmill.operators.joins import join_on_keys
 from funnelmill.reports.performance import dated, totals
@@ -32,15 +35,27 @@ _SEARCH_STEPS = 24
 _SEARCH_PASSES = 2
 
 
-def plan_budgets(facts: DataFrame, budget_days: int = 14, max_change: float = 2.0) -> DataFrame:
-    """A new split of what each campaign spent in the last ``budget_days`` on known ads and regions.
+def plan_budgets(
+    facts: DataFrame, as_of: datetime.date | None = None, budget_days: int = 14, max_change: float = 2.0
+) -> DataFrame:
+    """A new split of all that each named campaign spent in the ``budget_days`` that end with ``as_of``.
 
-    One row per line that ran in those days, with its current and planned spend and the conversions
-    expected from each. No line grows or shrinks by more than the factor ``max_change``.
+    ``as_of`` defaults to the last day of arrival. There is one row per line that ran in those days, with its
+    current and planned spend and the conversions expected from each. No line grows or shrinks by more than the
+    factor ``max_change``. Money cannot be steered to an unknown ad or region, or scaled from a line that spent
+    nothing on balance, so such a line keeps its spend and its conversions, and has no ``elasticity``.
     """
-    lines = stage(response_curves(facts, budget_days), "response-curves")
+    as_of = as_of or facts.agg(F.max(arrival_day())).first()[0]
+    history = line_history(facts, as_of, budget_days)
+    is_movable = is_known(*LINE) & (F.col("current_spend") > 0)
+    fixed = history.filter(F.isnotnull("current_spend") & ~is_movable).select(
+        *LINE,
+        *(F.col("current_spend").alias(name) for name in ("current_spend", "planned_spend")),
+        *(F.col("recently_won").cast("double").alias(name) for name in ("expected_conversions", "planned_conversions")),
+    )
+    lines = stage(response_curves(history.filter(is_known(*LINE) & F.isnotnull("won"))), "response-curves")
     gain = F.pow(F.col("planned_spend") / F.col("current_spend"), F.col("elasticity"))
-    return split_budgets(lines, max_change).select(
+    moved = split_budgets(lines, max_change).select(
         *LINE,
         "elasticity",
         "current_spend",
@@ -48,36 +63,37 @@ def plan_budgets(facts: DataFrame, budget_days: int = 14, max_change: float = 2.
         "expected_conversions",
         (F.col("expected_conversions") * gain).alias("planned_conversions"),
     )
+    return moved.unionByName(fixed, allowMissingColumns=True)
 
 
-def response_curves(facts: DataFrame, budget_days: int) -> DataFrame:
-    """Each running line's ``elasticity``, its ``current_spend`` and the ``expected_conversions`` from that."""
-    known = dated(facts).filter(is_known(*LINE))
-    last_day, usual_spend = known.filter("spend > 0").agg(F.max("date"), F.avg("spend")).first()
-    recent = F.datediff(F.lit(last_day), "date") < budget_days
-    size, won = F.col("spend") / F.lit(usual_spend), F.greatest("conversions", F.lit(0))
+def line_history(facts: DataFrame, as_of: datetime.date, budget_days: int) -> DataFrame:
+    """Per line of a named campaign: its net spend in the budget's days, and sums over the days on which it paid."""
+    known = dated(facts).filter(is_known("campaign_id") & (F.col("date") <= F.lit(as_of)))
+    (usual_spend,) = known.filter("spend > 0").agg(F.avg("spend")).first()
+    recent, paid = F.datediff(F.lit(as_of), "date") < budget_days, F.col("spend") > 0
+    size, won = F.col("spend") / F.lit(usual_spend), F.when(paid, F.greatest("conversions", F.lit(0)))
 
     def exposures(days: Column) -> Column:
         return F.array(*(F.sum(F.when(days, F.pow(size, elasticity))) for elasticity in ELASTICITIES))
 
-    history = stage(
-        totals(known, [*LINE, "date"])
-        .filter("spend > 0")
-        .groupBy(*LINE)
-        .agg(
-            F.sum(won).alias("won"),
-            F.sum(won * F.log(size)).alias("won_by_size"),
-            exposures(F.lit(True)).alias("exposures"),
-            exposures(recent).alias("recent_exposures"),
-            F.sum(F.when(recent, F.col("spend"))).alias("current_spend"),
-        ),
-        "line-history",
+    lines = totals(known, [*LINE, "date"]).groupBy(*LINE).agg(
+        F.sum(won).alias("won"),
+        F.sum(won * F.log(size)).alias("won_by_size"),
+        exposures(paid).alias("exposures"),
+        exposures(paid & recent).alias("recent_exposures"),
+        F.sum(F.when(recent, F.col("spend"))).alias("current_spend"),
+        F.sum(F.when(recent, F.greatest("conversions", F.lit(0)))).alias("recently_won"),
     )
+    return stage(lines, "line-history")
+
+
+def response_curves(history: DataFrame) -> DataFrame:
+    """Each running line's ``elasticity``, its ``current_spend`` and the ``expected_conversions`` from that."""
     lines = history.join(stage(_choose_elasticities(history), "elasticities"), "ad_id")
     choice = F.col("choice")
     correction = log_rate_residual(F.col("won"), F.col("exposures")[choice], _PRIOR_CONVERSIONS)
     efficiency = fit_effects(lines, _EFFICIENCY_TERMS, correction)
-    return efficiency.score(lines.filter(F.isnotnull("current_spend"))).select(
+    return efficiency.score(lines.filter("current_spend > 0")).select(
         *LINE,
         F.lit(list(ELASTICITIES))[choice].alias("elasticity"),
         "current_spend",

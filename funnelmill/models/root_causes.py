@@ -8,92 +8,62 @@ The search takes the best segment, sets its rows aside and repeats, so no row is
 
 import datetime
 import itertools
+import json
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelmill.functions.conditions import all_of, any_of
+from funnelmill.functions.conditions import all_of, any_of, is_among
 from funnelmill.functions.rates import RATES
+from funnelmill.models.shifts import BASELINE_DAYS, Shift
 from funnelmill.operators.ranking import top_k
-from funnelmill.reports.performance import dated, totals
+from funnelmill.schema import PLACE
 from funnelmill.workspace import stage
 
 _OWNERS = ("campaign_id", "ad_id", "brand")
-_PLACE = ("country", "state", "city")
-DIMENSIONS = (*_OWNERS, *_PLACE)
+DIMENSIONS = (*_OWNERS, *PLACE)
 
-BASELINE_DAYS = 7
-_SHIFT = ("rate", "date", "baseline", "actual")
+# A place at any depth, and a city or zipcode on its own, which also covers its rows with an unknown parent.
+_PLACES = [*(PLACE[:depth] for depth in range(len(PLACE) + 1)), ("city",), ("zipcode",)]
 
-# A day with less than this share of the usual volume is still filling up, and its rate is not trusted.
-_LEAST_DAY_VOLUME = 0.25
+_SHIFT_TYPE = """struct<rate: string, date: date, baseline: double, actual: double, z_score: double,
+    baseline_volume: double, day_volume: double>"""
 
 # What each further condition must add to the explained share, so that the simpler description wins.
 _COST_PER_CONDITION = 0.02
 
 
 class Cause(NamedTuple):
-    """A segment that is blamed for the shift of a rate. A dimension that is None may have any value."""
+    """A segment that is blamed for the shift with a given number. A dimension that is None may have any value."""
 
-    rate: str
+    shift: int
     rank: int
     segment: dict[str, str | None]
 
     def covers(self) -> Column:
         """Whether a cell lies in this segment."""
-        wanted = {"rate": self.rate, **self.segment}
+        wanted = {"shift": self.shift, **self.segment}
         return all_of(F.col(name).eqNullSafe(value) for name, value in wanted.items() if value is not None)
 
 
-def largest_shifts(
-    facts: DataFrame, rates: Sequence[str] = ("ctr", "cpm", "conversion_rate"), day: datetime.date | None = None
-) -> DataFrame:
-    """One row per rate: its ``actual`` value on ``day``, or on the day it moved most, and its ``baseline``.
-
-    A move counts only as far as it also holds against the same weekday a week earlier, so the weekly
-    rhythm is no shift.
-    """
-    by_day = Window.partitionBy("rate").orderBy(F.unix_date("date"))
-    week_before, same_weekday = by_day.rangeBetween(-BASELINE_DAYS, -1), by_day.rangeBetween(-7, -7)
-
-    def rate_over(days: WindowSpec) -> Column:
-        return F.try_divide(F.sum("amount").over(days), F.sum("volume").over(days))
-
-    days = _per_rate(totals(dated(facts), ["date"]), rates).withColumns(
-        {
-            "actual": F.try_divide("amount", "volume"),
-            "baseline": rate_over(week_before),
-            "last_week": rate_over(same_weekday),
-            "baseline_volume": F.sum("volume").over(week_before),
-        }
-    )
-    change = F.col("actual") - F.col("baseline")
-    move = F.least(F.abs(change), F.signum(change) * (F.col("actual") - F.col("last_week")))
-    trusted = F.col("volume") >= _LEAST_DAY_VOLUME * F.col("baseline_volume") / BASELINE_DAYS
-    candidates = days.filter(change != 0).filter(F.col("date") == day if day else trusted)
-    largest = top_k(candidates, ["rate"], [F.isnull("last_week"), move.desc(), "date"], 1)
-    return largest.select(*_SHIFT, "baseline_volume", F.col("volume").alias("day_volume"))
-
-
 def explain_shifts(
-    facts: DataFrame, shifts: DataFrame, max_causes: int = 3, min_share: float = 0.1, enough: float = 0.8
+    facts: DataFrame, shifts: Sequence[Shift], max_causes: int = 3, min_share: float = 0.1, enough: float = 0.8
 ) -> DataFrame:
-    """For each of :func:`largest_shifts`, up to ``max_causes`` segments by ``rank``, and a last row for the rest.
+    """For each of ``shifts``, up to ``max_causes`` segments by ``rank``, and a last row for the rest.
 
     A null dimension means any value, and the rest has a null rank. The ``explained_share`` values of a
     shift add up to 1. A cause must explain ``min_share`` more than its volume would, so a shift that is
     the same everywhere has none. The search stops once the causes explain ``enough``.
     """
-    shifts = stage(shifts, "shifts")
-    days = dict(shifts.select("rate", "date").collect())
-    cells = stage(_contributions(facts, shifts, days), "shift-cells")
-    cells = stage(_pool_minor_owners(cells, min_share), "shift-cells")
+    cells = stage(_contributions(facts, shifts), "shift-cells")
+    cells = stage(_pool_minor_values(cells, min_share), "shift-cells")
 
-    causes = _search(cells, list(days), max_causes, min_share, enough)
+    causes = _search(cells, len(shifts), max_causes, min_share, enough)
     blamed = cells.withColumn("cause", _first_cause(causes)).drop(*DIMENSIONS).select("*", "cause.*")
-    return blamed.groupBy(*_SHIFT, "rank", *DIMENSIONS).agg(
+    described = (_shift_at(shifts)[name].alias(name) for name in ("rate", "date", "baseline", "actual", "z_score"))
+    return blamed.groupBy(*described, "rank", *DIMENSIONS).agg(
         F.try_divide(F.sum("amount_before"), F.sum("volume_before")).alias("segment_baseline"),
         F.try_divide(F.sum("amount_after"), F.sum("volume_after")).alias("segment_actual"),
         F.sum("volume_before").alias("baseline_volume_share"),
@@ -102,19 +72,19 @@ def explain_shifts(
     )
 
 
-def _search(cells: DataFrame, rates: list[str], max_causes: int, min_share: float, enough: float) -> list[Cause]:
-    """The causes of all shifts by rank. Each pass finds one more for every rate that still needs it."""
+def _search(cells: DataFrame, shifts: int, max_causes: int, min_share: float, enough: float) -> list[Cause]:
+    """The causes of all shifts by rank. Each pass finds one more for every shift that still needs it."""
     causes = []
-    explained = dict.fromkeys(rates, 0.0)
+    explained = dict.fromkeys(range(shifts), 0.0)
     for rank in range(1, max_causes + 1):
         if not explained:
             break
-        unblamed = cells.filter(F.col("rate").isin(*explained) & ~any_of(cause.covers() for cause in causes))
+        unblamed = cells.filter(is_among("shift", explained) & ~any_of(cause.covers() for cause in causes))
         worthy = _segments(unblamed).filter(F.col("merit") >= min_share)
-        best = top_k(worthy, ["rate"], [F.desc("merit"), *DIMENSIONS], 1).collect()
-        causes += [Cause(row.rate, rank, {name: row[name] for name in DIMENSIONS}) for row in best]
-        shares = {row.rate: explained[row.rate] + row.share for row in best}
-        explained = {rate: share for rate, share in shares.items() if share < enough}
+        best = top_k(worthy, ["shift"], [F.desc("merit"), *DIMENSIONS], 1).collect()
+        causes += [Cause(row.shift, rank, {name: row[name] for name in DIMENSIONS}) for row in best]
+        shares = {row.shift: explained[row.shift] + row.share for row in best}
+        explained = {shift: share for shift, share in shares.items() if share < enough}
     return causes
 
 
@@ -128,64 +98,61 @@ def _first_cause(causes: list[Cause]) -> Column:
     return F.coalesce(*(F.when(cause.covers(), label(cause.rank, cause.segment)) for cause in causes), label(None, {}))
 
 
-def _per_rate(sums: DataFrame, rates: Sequence[str]) -> DataFrame:
-    """Each row once per ``rate``, with the ``amount`` and the ``volume`` whose ratio it is."""
-    parts = [
-        F.struct(
-            F.lit(name).alias("rate"),
-            (F.col(RATES[name].numerator).cast("double") * RATES[name].per).alias("amount"),
-            F.col(RATES[name].denominator).cast("double").alias("volume"),
-        )
-        for name in rates
-    ]
-    return sums.select("*", F.inline(F.array(*parts)))
+def _shift_at(shifts: Sequence[Shift]) -> Column:
+    """The one of ``shifts`` that the column ``shift`` numbers."""
+    listed = json.dumps([shift._asdict() for shift in shifts], default=str)
+    return F.from_json(F.lit(listed), f"array<{_SHIFT_TYPE}>")[F.col("shift")]
 
 
-def _contributions(facts: DataFrame, shifts: DataFrame, days: dict[str, datetime.date]) -> DataFrame:
+def _contributions(facts: DataFrame, shifts: Sequence[Shift]) -> DataFrame:
     """Per shift and finest segment: amounts and volumes as parts of each period's volume, and its ``share``."""
-    needed = {day - datetime.timedelta(back) for day in days.values() for back in range(BASELINE_DAYS + 1)}
-    rows = facts.filter(F.col("date").isin(*sorted(needed))).withColumnRenamed("date", "delivered")
-    age = F.datediff("date", "delivered")
-    periods = {"before": (age > 0, "baseline_volume"), "after": (age == 0, "day_volume")}
+    concerned = {}
+    for (number, shift), back in itertools.product(enumerate(shifts), range(BASELINE_DAYS + 1)):
+        concerned.setdefault(str(shift.date - datetime.timedelta(back)), []).append(number)
+    numbers = F.from_json(F.lit(json.dumps(concerned)), "map<string, array<int>>")[F.col("date").cast("string")]
+    rows = facts.filter(F.col("date").isin(*map(datetime.date.fromisoformat, concerned)))
+
+    shift = _shift_at(shifts)
+    of_rate = [(shift["rate"] == name, rate) for name, rate in RATES.items()]
+    measures = {
+        "amount": F.coalesce(*(F.when(chosen, F.col(rate.numerator) * float(rate.per)) for chosen, rate in of_rate)),
+        "volume": F.coalesce(*(F.when(chosen, F.col(rate.denominator)) for chosen, rate in of_rate)),
+    }
+    is_before = F.col("date") < shift["date"]
     parts = [
-        F.sum(F.when(within, F.col(part) / F.col(total)).otherwise(0.0)).alias(f"{part}_{period}")
-        for period, (within, total) in periods.items()
-        for part in ("amount", "volume")
+        F.sum(F.when(within, measure / shift[total]).otherwise(0.0)).alias(f"{name}_{period}")
+        for period, within, total in (("before", is_before, "baseline_volume"), ("after", ~is_before, "day_volume"))
+        for name, measure in measures.items()
     ]
-    change = F.expr("amount_after - amount_before - baseline * (volume_after - volume_before)")
-    return (
-        _per_rate(rows, tuple(RATES))
-        .join(shifts, "rate")
-        .filter(age.between(0, BASELINE_DAYS))
-        .groupBy(*_SHIFT, *DIMENSIONS)
-        .agg(*parts)
-        .withColumn("share", change / (F.col("actual") - F.col("baseline")))
-    )
+    cells = rows.withColumn("shift", F.explode(numbers)).groupBy("shift", *DIMENSIONS).agg(*parts)
+    change = F.expr("amount_after - amount_before") - shift["baseline"] * F.expr("volume_after - volume_before")
+    return cells.withColumn("share", change / (shift["actual"] - shift["baseline"]))
 
 
-def _pool_minor_owners(cells: DataFrame, min_share: float) -> DataFrame:
-    """Merge, under null, the campaigns, ads and brands that no cause can name. This shrinks every search.
+def _pool_minor_values(cells: DataFrame, min_share: float) -> DataFrame:
+    """Merge, under null, the owners and small places that no cause can name. This shrinks every search.
 
-    A segment explains no more than the positive shares of any of its owners add up to.
+    A segment explains no more than the positive shares of any of its values add up to.
     """
-    owners = cells.filter("share > 0").unpivot(["rate", "share"], list(_OWNERS), "dimension", "value")
-    reach = owners.groupBy("rate", "dimension", "value").agg(F.sum("share").alias("reach"))
-    major = stage(reach.filter(F.col("reach") >= min_share), "major-owners")
-    for name in _OWNERS:
-        named = major.filter(F.col("dimension") == name).select("rate", F.col("value").alias(name), "value")
-        cells = cells.join(named, ["rate", name], "left").withColumn(name, F.col("value")).drop("value")
-    keys = [*_SHIFT, *DIMENSIONS]
+    pooled = [*_OWNERS, "city", "zipcode"]
+    values = cells.filter("share > 0").unpivot(["shift", "share"], pooled, "dimension", "value")
+    reach = values.groupBy("shift", "dimension", "value").agg(F.sum("share").alias("reach"))
+    major = stage(reach.filter(F.col("reach") >= min_share), "major-values")
+    for name in pooled:
+        named = major.filter(F.col("dimension") == name).select("shift", F.col("value").alias(name), "value")
+        cells = cells.join(named, ["shift", name], "left").withColumn(name, F.col("value")).drop("value")
+    keys = ["shift", *DIMENSIONS]
     return cells.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in cells.columns if name not in keys))
 
 
 def _segments(cells: DataFrame) -> DataFrame:
-    """Every combination of up to two owners and a place at any depth, with its ``share`` and its ``merit``."""
+    """Every combination of up to two owners and a place, with its ``share`` and its ``merit``."""
     owners = [subset for size in range(3) for subset in itertools.combinations(_OWNERS, size)]
-    combinations = [[*owner, *_PLACE[:depth]] for owner in owners for depth in range(len(_PLACE) + 1)]
+    combinations = [[*owner, *place] for owner in owners for place in _PLACES]
     conditions = len(DIMENSIONS) - F.bit_count(F.grouping_id())
     volume = F.sum(F.col("volume_before") + F.col("volume_after")) / 2
     merit = F.sum("share") - volume - _COST_PER_CONDITION * conditions
-    segments = cells.groupingSets([["rate", *keys] for keys in combinations if keys], "rate", *DIMENSIONS)
+    segments = cells.groupingSets([["shift", *keys] for keys in combinations if keys], "shift", *DIMENSIONS)
     # Rounding lets two descriptions of the same rows tie, whatever the order in which they were summed.
     rounded = F.rint(merit * 1e9) / 1e9
     scored = segments.agg(F.sum("share").alias("share"), rounded.alias("merit"), conditions.alias("conditions"))

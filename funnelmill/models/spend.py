@@ -1,13 +1,16 @@
 """Predicting the spend of a record, as a closer fill than a median.
 
 Spend is impressions times a price. The logarithm of that price is a sum of effects of the place, of how
-well the record was clicked and converted, of the brand and of the ad.
+well the record was clicked and converted, of the brand and of the ad. A second model learns from all
+records whether such a record is usually paid, free or refunded.
 """
 
 import datetime
 import itertools
+from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelmill.models.effects import Effects, fit_effects, mean_residual
@@ -19,26 +22,30 @@ PRICE_TERM_BLOCKS = (
     (("click_band", "conversion_band"), ("brand",), ("ad_id",)),
 )
 
+SIGN_TERM_BLOCKS = ((("campaign_id",), ("brand",), ("country",), ("ad_id",), ("ad_id", "country")),)
+
 _PRIOR_RECORDS = 2.0
 
 
-def fit_spend_model(cleaned: DataFrame) -> Effects:
-    """Learn the price from the records with observed spend. Free and refunded ones say nothing about it."""
-    priced = _with_bands(cleaned.filter("spend > 0"))
-    unexplained = F.avg(F.log(F.col("spend") / F.col("impressions")) - F.col("score")).alias("unexplained")
-    correction = mean_residual(F.col("unexplained"), F.col("records"), _PRIOR_RECORDS)
-    model = Effects()
-    for terms in PRICE_TERM_BLOCKS:
-        groups = model.score(priced).groupBy(*itertools.chain(*terms))
-        summary = stage(groups.agg(unexplained, F.count("*").alias("records")), "price-residuals")
-        model = model.plus(fit_effects(summary, terms, correction))
-    return model
+class SpendModel(NamedTuple):
+    """The logarithm of the price of an impression, and the expected sign of the spend."""
+
+    log_price: Effects
+    sign: Effects
+
 
+def fit_spend_model(cleaned: DataFrame) -> SpendModel:
+    """Learn from all records with observed spend. Without any, a record is taken to be paid."""
+    observed = _with_bands(cleaned.filter(F.isnotnull("spend")))
+    log_price = _fit(observed.filter("spend != 0"), F.log(F.abs("spend") / F.col("impressions")), PRICE_TERM_BLOCKS)
+    return SpendModel(log_price, _fit(observed, F.signum("spend"), SIGN_TERM_BLOCKS, Effects(intercept=1.0)))
 
-def predict_spend(model: Effects, cleaned: DataFrame) -> DataFrame:
+
+def predict_spend(model: SpendModel, cleaned: DataFrame) -> DataFrame:
     """Add ``predicted_spend``, which is never null, not even for unseen ads or places."""
-    predicted = F.col("impressions") * F.exp("score")
-    return model.score(_with_bands(cleaned)).select(*cleaned.columns, predicted.alias("predicted_spend"))
+    signed = model.sign.score(_with_bands(cleaned)).withColumn("sign", F.signum(F.rint("score"))).drop("score")
+    predicted = F.col("sign") * F.col("impressions") * F.exp("score")
+    return model.log_price.score(signed).select(*cleaned.columns, predicted.alias("predicted_spend"))
 
 
 def spend_holdout(cleaned: DataFrame, first_holdout_day: datetime.date) -> DataFrame:
@@ -56,6 +63,16 @@ def spend_holdout(cleaned: DataFrame, first_holdout_day: datetime.date) -> DataF
     )
 
 
+def _fit(rows: DataFrame, target: Column, blocks: Sequence[Sequence], model: Effects = Effects()) -> Effects:
+    unexplained = F.avg(target - F.col("score")).alias("unexplained")
+    correction = mean_residual(F.col("unexplained"), F.col("records"), _PRIOR_RECORDS)
+    for terms in blocks:
+        groups = model.score(rows).groupBy(*dict.fromkeys(itertools.chain(*terms)))
+        summary = stage(groups.agg(unexplained, F.count("*").alias("records")), "spend-residuals")
+        model = model.plus(fit_effects(summary, terms, correction))
+    return model
+
+
 def _with_bands(cleaned: DataFrame) -> DataFrame:
     """Add the click-through and conversion rates, each to the nearest power of two."""
     ctr = F.col("clicks") / F.col("impressions")

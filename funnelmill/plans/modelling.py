@@ -4,9 +4,9 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelmill.models import budget, clicks, conversions, forecast, root_causes, segments, spend
+from funnelmill.models import budget, clicks, conversions, forecast, root_causes, segments, shifts, spend
 from funnelmill.operators.cleaning import clean
-from funnelmill.sources.tables import delivery_history, delivery_records
+from funnelmill.sources.tables import delivery_history, delivery_records, monitored_history
 
 # From these days on, the history and the records are held out to check the predictions against.
 HISTORY_HOLDOUT = datetime.date(2026, 2, 23)
@@ -52,6 +52,15 @@ def creative_budget_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_shift_root_causes(spark: SparkSession, data_dir: str, day: datetime.date | None = None) -> DataFrame:
-    """The campaigns, ads, brands or places to blame for each daily rate's largest jump, or for its move on ``day``."""
+    """The campaigns, ads, brands or places to blame for each sudden shift of a daily rate, or for its move on ``day``.
+
+    A history in which the rates only scatter has no shift, and gives no rows.
+    """
     facts = delivery_history(spark, data_dir)
-    return root_causes.explain_shifts(facts, root_causes.largest_shifts(facts, day=day))
+    return root_causes.explain_shifts(facts, shifts.find_shifts(facts, day=day))
+
+
+def monitored_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days of the monitored weeks on which a rate jumped or collapsed, each with the segments that caused it."""
+    facts = monitored_history(spark, data_dir)
+    return root_causes.explain_shifts(facts, shifts.find_shifts(facts))

@@ -76,6 +76,16 @@ CLEANED = StructType([*_CLEANED, *_BATCH])
 # The stored fact table.
 FACTS = StructType([*_CLEANED, *_RATES, *_BATCH])
 
+# Fact rows without their rates, each with the number of its copies that were added or withdrawn.
+CHANGES = StructType([*CLEANED, *_struct(change=LongType())])
+
+# A line of a raw file, and a raw file that was loaded.
+LINES = StructType([*_struct(line=StringType(), path=StringType()), *_BATCH])
+LOADED_FILES = StructType([*_struct(path=StringType()), *_BATCH])
+
+# One booking of money for the period of a campaign that begins on ``period_start``.
+BUDGETS = _struct(budget_id=LongType(), campaign_id=StringType(), period_start=DateType(), amount=DoubleType())
+
 # One response of the feed, meant to be a JSON array of records.
 PAYLOADS = _struct(payload_id=LongType(), fetched_at=TimestampType(), body=StringType())
 

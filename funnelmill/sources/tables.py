@@ -1,4 +1,4 @@
-"""The five input tables, each ``<data_dir>/<name>.parquet``, read with their declared schemas."""
+"""The input tables, each ``<data_dir>/<name>.parquet``, read with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +30,16 @@ def delivery_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schema.CLEANED).parquet(f"{data_dir}/delivery_history.parquet")
 
 
+def monitored_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A later stretch of fact rows, which is watched for incidents."""
+    return spark.read.schema(schema.CLEANED).parquet(f"{data_dir}/monitored_history.parquet")
+
+
+def campaign_budgets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bookings of money for campaigns, each for a period of 14 days."""
+    return spark.read.schema(schema.BUDGETS).parquet(f"{data_dir}/campaign_budgets.parquet")
+
+
 def on_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan that has too few splits to keep half of the cores busy; leave any other alone.
 

@@ -45,6 +45,8 @@ def odd_tables(seed=7):
         "feed_payloads": _payloads(draw),
         "raw_files": files,
         "file_notices": _notices(draw, [file["object_key"] for file in files]),
+        "campaign_budgets": _budgets(draw),
+        "monitored_history": _history(draw),
     }
 
 
@@ -89,6 +91,18 @@ def _history(draw):
     return rows
 
 
+def _budgets(draw):
+    return [
+        {
+            "budget_id": number,
+            "campaign_id": draw.choice([*DIMENSIONS["campaign_id"][2:], "idle", None]),
+            "period_start": draw.choice([day(-28), day(-21), day(-7), day(30), None]),
+            "amount": draw.choice([0.0, 1.005, -50.0, 300.0, 2000.0, None]),
+        }
+        for number in range(60)
+    ]
+
+
 def _json_record(draw):
     fields = {name: value for name, value in _sent(draw).items() if draw.random() > 0.03}
     extras = [{}, {}, {"ad_id": 7}, {"spend": 12.5}, {"clicks": "8"}, {"clicks": 8.0}, {"slot": {"clicks": 1}}]

@@ -6,11 +6,13 @@ import io
 import json
 import math
 import shutil
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -24,6 +26,8 @@ TABLES = {
     "feed_payloads": schema.PAYLOADS,
     "raw_files": schema.FILES,
     "file_notices": schema.NOTICES,
+    "campaign_budgets": schema.BUDGETS,
+    "monitored_history": schema.CLEANED,
 }
 
 SENT = {
@@ -97,6 +101,12 @@ def payloads(spark, *bodies, fetched_at="2026-03-02 10:00:30"):
     return frame(spark, calls, schema.PAYLOADS)
 
 
+def notices(spark, *keys):
+    """One notice that names the URL-encoded ``keys``."""
+    entries = [{"bucket": "store", "object_key": key} for key in keys]
+    return frame(spark, [{"notice_id": 1, "sent_at": utc("2026-03-02 10:01:00"), "entries": entries}], schema.NOTICES)
+
+
 def evaluate(spark, expression_of, inputs, data_type="string"):
     """What a column expression makes of each of ``inputs``."""
     rows = frame(spark, ({"value": value} for value in inputs), StructType.fromDDL(f"value {data_type}"))
@@ -128,6 +138,24 @@ def lose_partitions(table_dir):
         shutil.rmtree(partition)
 
 
+class Crash(Exception):
+    """A failure that a test provokes."""
+
+
+@contextmanager
+def crashing(owner, name, after_effect=False):
+    """Let the block die at its first call of ``owner.name``, before or after that call has its effect."""
+    original = getattr(owner, name)
+
+    def crash(*arguments, **options):
+        if after_effect:
+            original(*arguments, **options)
+        raise Crash
+
+    with mock.patch.object(owner, name, crash), pytest.raises(Crash):
+        yield
+
+
 def values(rows, *columns):
     """The named columns in a fixed order of rows: tuples, or plain values for a single column."""
     ordered = sorted(map(tuple, rows.select(*columns).collect()), key=_sort_key)

@@ -2,11 +2,12 @@
 
 import itertools
 import math
+import random
 
 import numpy as np
 import pytest
 
-from funnelmill.models import budget, conversions, root_causes, segments
+from funnelmill.models import budget, conversions, root_causes, segments, shifts
 from funnelmill.plans import common_sql, modelling
 from tests.support import assert_matches_sql, database, day, fact, facts, values
 
@@ -94,7 +95,7 @@ def test_response_curves_are_recovered_and_money_moves_to_the_better_ad(spark):
         for ad, (elasticity, efficiency) in curves.items()
         for n in range(1, 15)
     ]
-    plan = {row.ad_id: row for row in budget.plan_budgets(facts(spark, *history)).collect()}
+    plan = {row.ad_id: row for row in budget.plan_budgets(facts(spark, *history), as_of=day(14)).collect()}
     assert {ad: row.elasticity for ad, row in plan.items()} == {"saturated": 0.35, "growing": 0.9}
     assert plan["growing"].planned_spend > plan["growing"].current_spend
     actual = sum(row["conversions"] for row in history if row["ad_id"] == "growing")
@@ -104,12 +105,25 @@ def test_response_curves_are_recovered_and_money_moves_to_the_better_ad(spark):
 def test_plans_keep_each_budget_and_never_lose_conversions(spark, data_dir):
     lines = modelling.creative_budget_plan(spark, data_dir).toPandas()
     campaigns = lines.groupby("campaign_id").sum(numeric_only=True)
-    assert (lines.planned_spend / lines.current_spend).between(0.5 - 1e-9, 2 + 1e-9).all()
+    moved, fixed = lines.dropna(), lines[lines.elasticity.isna()]
+    assert (moved.planned_spend / moved.current_spend).between(0.5 - 1e-9, 2 + 1e-9).all()
+    assert (fixed.planned_spend == fixed.current_spend).all()
+    spent = f"""
+        SELECT campaign_id, sum(spend) FROM delivery_history
+        WHERE (SELECT max(partition_date)::DATE FROM delivery_history) - date BETWEEN 0 AND 13
+        AND {common_sql.KNOWN_CAMPAIGN} GROUP BY ALL"""
+    assert campaigns.planned_spend.to_dict() == pytest.approx(dict(database(data_dir).sql(spent).fetchall()))
     assert np.allclose(campaigns.planned_spend, campaigns.current_spend)
     assert (campaigns.planned_conversions >= campaigns.expected_conversions * (1 - 1e-6)).all()
     assert campaigns.planned_conversions.sum() > campaigns.expected_conversions.sum()
 
 
+def test_a_row_from_the_future_leaves_the_plan_as_it_is(spark):
+    history = [fact(ad_id=ad, date=day(-n)) for ad in ("a", "b", "unknown_ad") for n in range(20)]
+    plan = budget.plan_budgets(facts(spark, *history, fact(ad_id="early", date=day(32))))
+    assert dict(values(plan, "ad_id", "planned_spend")) == pytest.approx({"a": 70, "b": 70, "unknown_ad": 70})
+
+
 def causes_of_ctr_shift(spark, clicks_on_last_day):
     history = facts(
         spark,
@@ -118,7 +132,7 @@ def causes_of_ctr_shift(spark, clicks_on_last_day):
             for n, ad, country in itertools.product(range(10), "abcdefghijkl", ["XA", "XB", "XC", "XD"])
         ),
     )
-    causes = root_causes.explain_shifts(history, root_causes.largest_shifts(history, rates=["ctr"]))
+    causes = root_causes.explain_shifts(history, shifts.find_shifts(history, rates=["ctr"]))
     return values(causes, "date", "rank", "ad_id", "country", "explained_share")
 
 
@@ -140,6 +154,53 @@ def test_a_shift_that_is_the_same_everywhere_has_no_cause(spark):
     assert causes_of_ctr_shift(spark, lambda *_: 20) == [(day(9), None, None, None, pytest.approx(1.0))]
 
 
-def test_the_shares_of_each_shift_add_up(spark, data_dir):
-    causes = modelling.kpi_shift_root_causes(spark, data_dir).toPandas()
-    assert causes.groupby("rate").explained_share.sum().tolist() == pytest.approx([1.0] * 3)
+def noisy_history(spark, altered=lambda row: row):
+    """Four weeks with a weekly rhythm and random scatter, in which one day has a fifth of the usual rows."""
+    draw = random.Random(5)
+    rows = [
+        fact(
+            date=day(-n),
+            ad_id=f"a{draw.randrange(40)}",
+            zipcode=f"z{draw.randrange(8)}",
+            clicks=draw.randrange(5, 15) + 3 * (n % 7 == 0),
+            spend=draw.uniform(3, 7),
+            conversions=draw.randrange(3),
+        )
+        for n in range(28)
+        for _ in range(20 if n == 10 else 100)
+    ]
+    return facts(spark, *map(altered, rows), fact(date=day(1), clicks=900))
+
+
+def test_noise_and_days_that_are_still_filling_up_are_no_shift(spark):
+    assert shifts.find_shifts(noisy_history(spark)) == []
+
+
+def test_a_shift_on_a_thin_day_is_found_and_the_return_to_normal_is_none(spark):
+    history = noisy_history(spark, lambda row: row | {"clicks": row["clicks"] * (10 if row["date"] == day(-10) else 1)})
+    assert [shift.date for shift in shifts.find_shifts(history, ["ctr"])] == [day(-10)]
+
+
+def test_a_jump_in_the_prices_of_one_zipcode_is_traced_to_it(spark):
+    def overpriced(row):
+        return row | {"spend": row["spend"] * (10 if (row["date"], row["zipcode"]) == (day(-5), "z3") else 1)}
+
+    history = noisy_history(spark, overpriced)
+    causes = root_causes.explain_shifts(history, shifts.find_shifts(history)).filter("rank IS NOT NULL")
+    assert values(causes, "rate", "date", "zipcode", "ad_id") == [(rate, day(-5), "z3", None) for rate in ("cpc", "cpm")]
+
+
+def test_the_shares_of_each_move_add_up(spark, data_dir):
+    causes = modelling.kpi_shift_root_causes(spark, data_dir, day(-5)).toPandas()
+    assert causes.groupby("rate").explained_share.sum().tolist() == pytest.approx([1.0] * 4)
+
+
+def test_every_gross_incident_of_the_monitored_weeks_is_explained_and_no_quiet_day(spark, data_root):
+    departures = """
+        WITH days AS (
+            SELECT date, sum(clicks) / sum(impressions) AS ctr FROM monitored_history GROUP BY date HAVING count(*) > 99)
+        SELECT date, abs(ln(ctr / median(ctr) OVER ())) FROM days WHERE date IS NOT NULL"""
+    days = dict(database(f"{data_root}/sf0.1").sql(departures).fetchall())
+    found = set(values(modelling.monitored_incidents(spark, f"{data_root}/sf0.1").filter("rate = 'ctr'"), "date"))
+    assert {date for date in days if days[date] > 0.4} <= found <= {date for date in days if days[date] > 0.15}
+    assert found

@@ -43,6 +43,13 @@ def test_spend_is_predicted_for_every_unseen_record_without_looking_at_it(spark,
     assert_same_rows(blind.drop("observed_spend"), result.drop("observed_spend"))
 
 
+def test_free_and_refunded_ads_are_priced_as_such(spark):
+    prices = {"free": 0.0, "paid": 50.0, "refunded": -50.0}
+    known = [fact(ad_id=ad, spend=price) for ad, price in prices.items()] * 60
+    priced = spend.spend_holdout(facts(spark, *known, *(fact(ad_id=ad, spend=None) for ad in prices)), RECORDS_HOLDOUT)
+    assert dict(values(priced, "ad_id", "predicted_spend")) == pytest.approx(prices, rel=0.01)
+
+
 def test_ctr_model_beats_the_overall_rate(spark, scale_dir):
     overall = f"SELECT sum(clicks) / sum(impressions) FROM delivery_history WHERE date < '{HISTORY_HOLDOUT}'"
     [(rate,)] = database(scale_dir).sql(overall).fetchall()
