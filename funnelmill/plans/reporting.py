@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from funnelmill.operators.cleaning import clean
 from funnelmill.operators.imputation import spend_lookups
 from funnelmill.plans.targets import work_folder
-from funnelmill.reports import campaigns, creatives, geography, performance, sketches, trends
+from funnelmill.reports import budgets, campaigns, creatives, geography, performance, sketches, trends
 from funnelmill.sources import parquet
-from funnelmill.sources.tables import delivery_history, delivery_records
+from funnelmill.sources.tables import campaign_budgets, delivery_history, delivery_records
 
 # The places that the dashboard opens with.
 DASHBOARD_PLACES = {"country": ("XA", "XB"), "state": ("Velquor", "North Ombrel", "Tarnvesk")}
@@ -158,6 +158,11 @@ def allocate_unknown_campaign_spend(spark: SparkSession, data_dir: str) -> DataF
     return campaigns.allocate_unknown_campaign_spend(delivery_history(spark, data_dir))
 
 
+def reconcile_spend_with_budgets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each campaign's spend against its booked budgets, when each was exceeded, and when the arrivals showed it."""
+    return budgets.reconcile_budgets(delivery_history(spark, data_dir), campaign_budgets(spark, data_dir))
+
+
 def approx_spend_medians(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store sketched median spends at all four levels, to price records whose own batch has no donor.
 

@@ -224,3 +224,23 @@ charges AS (
 SELECT campaign_id, sum(own) AS own_spend, sum(allocated) AS allocated_spend, sum(own + allocated) AS total_spend
 FROM charges GROUP BY campaign_id
 """
+
+RECONCILE_SPEND_WITH_BUDGETS = """
+WITH budgets AS (
+    SELECT campaign_id, period_start, sum(round(amount::VARCHAR::DECIMAL(30, 15) * 100))::BIGINT AS budget_cents
+    FROM campaign_budgets WHERE COLUMNS(*) IS NOT NULL GROUP BY ALL),
+charged AS (
+    SELECT facts.campaign_id, period_start, coalesce(budget_cents, 0) AS budget_cents, date, partition_date,
+           round(spend::VARCHAR::DECIMAL(30, 15) * 100)::BIGINT AS cents
+    FROM delivery_history AS facts
+    LEFT JOIN budgets ON facts.campaign_id = budgets.campaign_id AND date - period_start BETWEEN 0 AND 13
+    WHERE date IS NOT NULL),
+running AS (
+    SELECT *, sum(cents) OVER (PARTITION BY campaign_id, period_start ORDER BY date) AS delivered,
+           sum(cents) OVER (PARTITION BY campaign_id, period_start ORDER BY partition_date) AS arrived
+    FROM charged)
+SELECT campaign_id, period_start, budget_cents, coalesce(sum(cents), 0)::BIGINT AS spend_cents,
+       min(date) FILTER (delivered > budget_cents) AS exceeded_on,
+       min(partition_date) FILTER (arrived > budget_cents) AS visible_on
+FROM (FROM running UNION ALL BY NAME FROM budgets) GROUP BY ALL
+"""

@@ -1,5 +1,6 @@
 """Delivery, cost and rates by campaign, day, creative and brand."""
 
+import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -127,16 +128,29 @@ def cpm_truncation_gap(facts: DataFrame) -> DataFrame:
     )
 
 
-def dashboard_cube(
-    facts: DataFrame, filters: Sequence[str] = ("campaign_id", "brand", "country", "date")
-) -> DataFrame:
-    """Totals, rates and the exact number of ads for every subset of ``filters``.
+def dashboard_cube(facts: DataFrame, filters: Sequence[str] = ("campaign_id", "brand", "country")) -> DataFrame:
+    """Totals, rates and the exact number of ads for every subset of ``filters`` and the date.
 
-    ``rolled_up`` has one bit per filter that is left out, the first filter being the highest bit. It
-    tells a null date from all dates together.
+    ``rolled_up`` has one bit per filter that is left out, the first filter being the highest bit and the date the
+    lowest. It tells a null date from all dates together.
     """
-    by_ad = totals(facts, [*filters, "ad_id"])
-    cube = by_ad.cube(*filters).agg(
-        F.grouping_id().cast("int").alias("rolled_up"), F.count_distinct("ad_id").alias("ads"), *measure_sums()
-    )
-    return cube.select("rolled_up", *filters, "ads", *MEASURES).withColumns(group_rates())
+    keys = [*filters, "date"]
+    sums = totals(facts, keys).cube(*keys).agg(F.grouping_id().cast("int").alias("rolled_up"), *measure_sums())
+    parts = sums.unionByName(_ad_counts(facts, filters), allowMissingColumns=True)
+    return kpi_report(parts, ["rolled_up", *keys], F.sum("ads").alias("ads"))
+
+
+def _ad_counts(facts: DataFrame, filters: Sequence[str]) -> DataFrame:
+    """One row for each ad of each group of the cube. An ad's days are shuffled as bits, 64 to a row."""
+    day = F.unix_date("date")
+    bits = facts.withColumns({"block": F.shiftright(day, 6), "days": F.expr("shiftleft(1L, unix_date(date) & 63)")})
+    any_day = F.bit_or("days").alias("days")
+    placements = bits.groupBy(*filters, "block", "ad_id").agg(any_day)
+    keys = [*filters, "block"]
+    subsets = [[*subset, "ad_id"] for size in range(len(keys) + 1) for subset in itertools.combinations(keys, size)]
+    rolled_up = F.grouping_id().cast("int").alias("rolled_up")
+    by_ad = placements.groupingSets(subsets, "ad_id", *keys).agg(rolled_up, any_day)
+    offsets = F.when(F.isnotnull("block"), F.sequence(F.lit(0), F.lit(63)))
+    days = by_ad.withColumn("offset", F.explode_outer(offsets)).filter("offset IS NULL OR bit_get(days, offset) = 1")
+    date = F.date_from_unix_date(F.col("block") * 64 + F.col("offset")).alias("date")
+    return days.select("rolled_up", *filters, date, F.lit(1).alias("ads"))
