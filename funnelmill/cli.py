@@ -1,5 +1,6 @@
 """Ingest, clean and report on ad-delivery data with Apache Spark."""
 
+import datetime
 import inspect
 import logging
 from argparse import ArgumentParser, Namespace
@@ -7,10 +8,12 @@ from collections.abc import Sequence
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from funnelmill import schema
 from funnelmill.jobs import loading, maintenance, publishing
+from funnelmill.operators.cleaning import DefaultDate
 from funnelmill.plans.catalog import QUERIES
 from funnelmill.quality import arrivals
 from funnelmill.reports.geography import filter_geo
@@ -19,18 +22,22 @@ from funnelmill.session import build_session
 from funnelmill.sources import parquet, raw_zone
 from funnelmill.sources.fact_table import FactTable
 from funnelmill.sources.responses import read_response_files
+from funnelmill.sources.storage import Location
 from funnelmill.streaming import live_reports
-from funnelmill.streaming.ingest import start_ingest
+from funnelmill.streaming.ingest import start_ingest, start_notice_ingest
 
 # Each live report, with the schema of the rows that it follows.
 LIVE_REPORTS = {
-    "campaign_summary": (live_reports.campaign_summary, schema.CLEANED),
-    "top_creatives": (live_reports.top_creatives, schema.CLEANED),
-    "ad_flights": (live_reports.ad_flights, schema.CLEANED),
+    "campaign_summary": (live_reports.campaign_summary, schema.CHANGES),
+    "daily_performance": (live_reports.daily_performance, schema.CHANGES),
+    "top_creatives": (live_reports.top_creatives, schema.CHANGES),
+    "ad_flights": (live_reports.ad_flights, schema.CHANGES),
     "feed_health": (live_reports.feed_health, schema.RECORDS),
     "file_work_list": (live_reports.file_work_list, schema.NOTICES),
 }
 
+_log = logging.getLogger(__name__)
+
 
 def land(spark: SparkSession, args: Namespace) -> None:
     """Land feed responses in the raw zone, as JSON lines."""
@@ -39,12 +46,12 @@ def land(spark: SparkSession, args: Namespace) -> None:
 
 def transform(spark: SparkSession, args: Namespace) -> None:
     """Clean the JSON-lines files of a file, folder or glob, and load them into the fact table."""
-    loading.run_batch(args.input, _fact_table(spark, args), args.mode)
+    loading.run_batch(args.input, _fact_table(spark, args), args.mode, _default_date(args))
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Clean a Parquet table of parsed records, and load it into the fact table."""
-    loading.load(_read_input(spark, args, schema.RECORDS), _fact_table(spark, args), args.mode)
+    loading.load(_read_input(spark, args, schema.RECORDS), _fact_table(spark, args), args.mode, _default_date(args))
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
@@ -57,18 +64,33 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 
 def flow(spark: SparkSession, args: Namespace) -> None:
     """Land, transform and publish feed responses in one run."""
-    loading.run_flow(_read_responses(spark, args), args.root, args.database)
+    _warn_of_transient_catalog(spark)
+    loading.run_flow(_read_responses(spark, args), args.root, args.database, _default_date(args))
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Keep the fact table current as files arrive in the raw zone."""
-    start_ingest(args.raw, _fact_table(spark, args), args.root, args.every).awaitTermination()
+    table = _fact_table(spark, args)
+    start_ingest(args.raw, table, args.root, args.every, default_date=_default_date(args)).awaitTermination()
+
+
+def ingest_notices(spark: SparkSession, args: Namespace) -> None:
+    """Keep the fact table current from a Parquet folder of storage notices, opening only the files that they name."""
+    notices, table = spark.readStream.schema(schema.NOTICES).parquet(args.input), _fact_table(spark, args)
+    start_notice_ingest(notices, args.raw, table, args.root, args.every, _default_date(args)).awaitTermination()
 
 
 def follow(spark: SparkSession, args: Namespace) -> None:
-    """Keep a live report current as Parquet files are added to a folder. Files must not be replaced."""
+    """Keep a live report equal to a fact table, or current with a growing Parquet folder of records or notices."""
     define, row_schema = LIVE_REPORTS[args.live_report]
-    define(spark.readStream.schema(row_schema).parquet(args.input), args.root).start(args.every).awaitTermination()
+    if not Location(spark, args.input).exists():
+        raise SystemExit(f"funnelmill: nothing to follow at {args.input}")
+    if row_schema is schema.CHANGES:
+        live = define(FactTable(spark, args.input).stream_changes(), args.root)
+    else:
+        live = define(spark.readStream.schema(row_schema).parquet(args.input), args.root)
+    live.start(args.every).awaitTermination()
+    _deliver(live.read(), args)
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
@@ -117,6 +139,7 @@ ARGUMENTS = {
     "--database": {"help": "also keep the fact table visible by name in this catalog database"},
     "--mode": {"choices": get_args(loading.LoadMode), "default": "append", "help": "what to do with stored batches"},
     "--every": {"help": "an interval such as '5 minutes'; without it, the stream stops once it has caught up"},
+    "--default-date": {"help": "'today' or yyyy-MM-dd, for records without a date; without it, the day of their batch"},
     "--days": {"required": True, "nargs": "+", "help": "days of arrival, as yyyy-MM-dd"},
     "--whole-cents": {"action": "store_true", "help": "add spend as decimals, so that totals are reproducible"},
     "--output": {"help": "a new folder for the whole result as Parquet; without it, the first rows are shown"},
@@ -125,12 +148,13 @@ ARGUMENTS = {
 
 COMMANDS = {
     land: ["--input", "--files", "--raw"],
-    transform: ["--input", "--table", "--database", "--mode"],
-    backfill: ["--input", "--table", "--database", "--mode"],
+    transform: ["--input", "--table", "--database", "--mode", "--default-date"],
+    backfill: ["--input", "--table", "--database", "--mode", "--default-date"],
     publish: ["database", "--table"],
-    flow: ["database", "--input", "--files", "--root"],
-    ingest: ["--raw", "--table", "--root", "--database", "--every"],
-    follow: ["live_report", "--input", "--root", "--every"],
+    flow: ["database", "--input", "--files", "--root", "--default-date"],
+    ingest: ["--raw", "--table", "--root", "--database", "--every", "--default-date"],
+    ingest_notices: ["--input", "--raw", "--table", "--root", "--database", "--every", "--default-date"],
+    follow: ["live_report", "--input", "--root", "--every", "--output"],
     report: ["view", "--table", *(f"--{level}" for level in schema.PLACE), "--whole-cents", "--output"],
     check_raw: ["--raw", "--output"],
     undo_replays: ["--table", "--database", "--output"],
@@ -175,9 +199,22 @@ def _read_responses(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _fact_table(spark: SparkSession, args: Namespace) -> FactTable:
+    if args.database:
+        _warn_of_transient_catalog(spark)
     return FactTable(spark, args.table, args.database)
 
 
+def _warn_of_transient_catalog(spark: SparkSession) -> None:
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        _log.warning("This session has no metastore, so its tables and views end with it. Their files stay.")
+
+
+def _default_date(args: Namespace) -> DefaultDate:
+    if args.default_date == "today":
+        return F.current_date()
+    return datetime.date.fromisoformat(args.default_date) if args.default_date else None
+
+
 def _existing(facts: DataFrame) -> DataFrame:
     """A table that was never written reads as empty, which on the command line means a mistyped argument."""
     if facts.isEmpty():

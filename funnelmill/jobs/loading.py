@@ -1,19 +1,24 @@
-"""Loading the fact table from records, landed files and feed responses."""
+"""Loading the fact table from records, landed files, storage notices and feed responses."""
 
 import logging
-from typing import Literal
+from collections.abc import Callable, Collection, Mapping
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from funnelmill.functions.text import parse_number
 from funnelmill.jobs.publishing import publish_views
-from funnelmill.operators.batches import Batch, in_batches, list_batches
-from funnelmill.operators.cleaning import DefaultDate, clean
-from funnelmill.operators.feed import announced_files, file_records, stamp_batch
-from funnelmill.operators.imputation import donors
-from funnelmill.operators.transform import process
+from funnelmill.operators.batches import Batch, BatchSize, batch_sizes, in_batches, list_batches
+from funnelmill.operators.cleaning import DefaultDate, clean, rejection_reason
+from funnelmill.operators.feed import announcements, file_lines, parse_records, stamp_batch, with_batch_from_path
+from funnelmill.operators.transform import enrich
+from funnelmill.schema import FEED_FIELDS, LOADED_FILES
+from funnelmill.sources import objects
 from funnelmill.sources.fact_table import FactTable
-from funnelmill.sources.raw_zone import land_raw, read_landed, read_raw
-from funnelmill.workspace import cached
+from funnelmill.sources.loaded_files import LoadedFiles
+from funnelmill.sources.raw_zone import land_raw, read_landed, read_lines
+from funnelmill.workspace import stage
 
 LoadMode = Literal["append", "resume", "replace"]
 
@@ -22,25 +27,12 @@ _log = logging.getLogger(__name__)
 
 def append_batches(records: DataFrame, table: FactTable, default_date: DefaultDate = None) -> list[Batch]:
     """Transform any number of batches in one run, append them, and return them. Empty input writes nothing."""
-    sent = list_batches(records)
-    if sent:
-        table.append(process(records, default_date), rebalance=False)
-        table.announce(sent)
-    return sent
+    return load(records, table, "append", default_date)
 
 
 def resume_batches(records: DataFrame, table: FactTable, default_date: DefaultDate = None) -> list[Batch]:
-    """Transform and add only the batches that the table lacks, and return those batches.
-
-    Each batch appears in the table whole or not at all, so a run that was stopped can simply be repeated.
-    """
-    sent = list_batches(records)
-    missing = sorted(set(sent) - set(table.stored_among(sent)))
-    if missing:
-        table.put_batches(process(records.filter(in_batches(missing)), default_date), rebalance=False)
-    # A stopped run may have stored batches that it never announced.
-    table.announce(sent)
-    return missing
+    """Transform and store only the batches that the table lacks or that a stopped job left half written."""
+    return load(records, table, "resume", default_date)
 
 
 def replace_batches(records: DataFrame, table: FactTable, default_date: DefaultDate = None) -> list[Batch]:
@@ -48,45 +40,69 @@ def replace_batches(records: DataFrame, table: FactTable, default_date: DefaultD
 
     A stored batch ends up empty if none of its new records survives. Running again changes nothing.
     """
-    sent = list_batches(records)
-    if sent:
-        emptied = _without_survivors(records, table.stored_among(sent))
-        table.put_batches(process(records, default_date), rebalance=False)
-        table.empty_batches(emptied)
-        table.announce(sent)
-    return sent
+    return load(records, table, "replace", default_date)
 
 
 def load(
     records: DataFrame, table: FactTable, mode: LoadMode = "append", default_date: DefaultDate = None
 ) -> list[Batch]:
-    """Load ``records``. ``mode`` says what to do with batches that the table already holds."""
-    jobs = {"append": append_batches, "resume": resume_batches, "replace": replace_batches}
-    if mode not in jobs:
-        raise ValueError(f"mode must be one of {', '.join(jobs)}, not {mode!r}")
-    batches = jobs[mode](records, table, default_date)
-    _log.info("Transformed %d batches into %s (%s)", len(batches), table.path, mode)
-    return batches
+    """Load whole batches of ``records``, and return those that were written. ``mode`` applies to stored ones."""
+    return _load_measured(records, _measure(records), table, mode, default_date)
 
 
-def run_batch(
-    path: str, table: FactTable, mode: LoadMode = "append", default_date: DefaultDate = None
-) -> list[Batch]:
-    """Load the JSON-lines files of a file, folder or glob. The JSON is parsed only once."""
-    with cached(read_raw(table.spark, path)) as records:
-        return load(records, table, mode, default_date)
+def run_batch(path: str, table: FactTable, mode: LoadMode = "append", default_date: DefaultDate = None) -> list[Batch]:
+    """Load the JSON-lines files of a file, folder or glob. Files without a record are skipped.
+
+    The table remembers its files. A batch that gets another one is built again from all of them, which must
+    still exist, so loading them one by one equals loading them together, and no file is appended twice.
+    ``replace`` builds every batch again, from those of its files that are left.
+    """
+    records = _parsed_once(read_lines(table.spark, path))
+    sizes, ledger = _measure(records), LoadedFiles(table)
+    if not sizes:
+        _log.info("No records in %s", path)
+        return []
+    files, listed = records.select(*LOADED_FILES.names).distinct(), ledger.of_batches(list(sizes))
+    new_files = files.join(listed, "path", "left_anti")
+    begun = set(list_batches(listed)) if ledger.exists() else set()
+    loaded = _load_measured(records, sizes, table, mode, default_date, skipped=begun)
+
+    if begun and mode != "replace":
+        begun -= set(table.whole_among(sorted(begun))) - set(list_batches(new_files))
+    if begun:
+        in_begun = in_batches(sorted(begun))
+        earlier = listed.filter(in_begun).join(files, "path", "left_anti")
+        lines = objects.read_lines(objects.existing(earlier) if mode == "replace" else earlier)
+        whole = records.filter(in_begun).unionByName(_parsed_once(with_batch_from_path(lines, "path")))
+        loaded += replace_batches(whole, table, default_date)
+    ledger.add(new_files)
+    return sorted(loaded)
 
 
 def load_announced_files(files: DataFrame, notices: DataFrame, table: FactTable) -> list[Batch]:
-    """Build the batches of the files that ``notices`` name from exactly those files, each taken once.
+    """Add the files that ``notices`` name, each once, taking their bodies from the table ``files``."""
+    bodies = files.select(F.col("object_key").alias("path"), "body")
+    named = announcements(notices).select(F.col("object_key").alias("path")).distinct()
+
+    def lines_of(wanted: DataFrame) -> DataFrame:
+        return file_lines(bodies.join(wanted, "path", "left_semi")).select("path", "line")
 
-    Pass all notices received for those batches so far. Neither a repeated notice nor a rerun adds rows.
+    return _add_files(named.join(bodies, "path", "left_semi"), lines_of, table, default_date=None)
+
+
+def load_from_notices(
+    notices: DataFrame, raw_root: str, table: FactTable, default_date: DefaultDate = None
+) -> list[Batch]:
+    """Add the files below ``raw_root`` that ``notices`` name, each once, and return the batches that changed.
+
+    Only announced files of those batches are opened, and no folder is listed. An entry that is null, cannot be
+    decoded or names no file is skipped.
     """
-    with cached(file_records(announced_files(files, notices))) as records:
-        return load(records, table, "replace")
+    named = objects.under(raw_root, announcements(notices).select("object_key").distinct())
+    return _add_files(objects.existing(named), objects.read_lines, table, default_date)
 
 
-def run_flow(payloads: DataFrame, root: str, database: str) -> FactTable:
+def run_flow(payloads: DataFrame, root: str, database: str, default_date: DefaultDate = None) -> FactTable:
     """Land feed responses under ``root``, rebuild the batches that they fall in, and publish the reports.
 
     The raw zone is ``root/raw`` and the fact table ``root/processed``. Later runs add to both, so pass
@@ -97,15 +113,56 @@ def run_flow(payloads: DataFrame, root: str, database: str) -> FactTable:
     table.declare()
     land_raw(payloads, raw_root)
     fetched = list_batches(stamp_batch(payloads))
-    with cached(read_landed(spark, raw_root, fetched)) as records:
-        load(records, table, "replace")
+    replace_batches(_parsed_once(read_landed(spark, raw_root, fetched)), table, default_date)
     publish_views(table)
     return table
 
 
-def _without_survivors(records: DataFrame, batches: list[Batch]) -> list[Batch]:
-    """Those of ``batches`` that lose every record: without a donor, no spend is observed and none is filled."""
-    if not batches:
-        return []
-    with_donors = list_batches(donors(clean(records.filter(in_batches(batches)))))
-    return sorted(set(batches) - set(with_donors))
+def _add_files(
+    named: DataFrame, lines_of: Callable[[DataFrame], DataFrame], table: FactTable, default_date: DefaultDate
+) -> list[Batch]:
+    """Build each batch that ``named`` brings a new file to from all its files. They are listed only afterwards."""
+    ledger, named = LoadedFiles(table), stage(with_batch_from_path(named, "path").dropna(), "announced-files")
+    listed = ledger.of_batches(list_batches(named))
+    new_files = named.join(listed, "path", "left_anti")
+    if touched := list_batches(new_files):
+        lines = lines_of(new_files.unionByName(listed.filter(in_batches(touched))))
+        replace_batches(_parsed_once(with_batch_from_path(lines, "path")), table, default_date)
+        ledger.add(new_files)
+    return touched
+
+
+def _parsed_once(lines: DataFrame) -> DataFrame:
+    """The records in ``lines``, staged. Of a rejected one only the origin stays, since its batch was still sent."""
+    is_kept = rejection_reason().isNull()
+    return stage(parse_records(lines).withColumns({name: F.when(is_kept, F.col(name)) for name in FEED_FIELDS}), "kept")
+
+
+def _measure(records: DataFrame) -> dict[Batch, BatchSize]:
+    return batch_sizes(records, is_kept=rejection_reason().isNull(), has_spend=parse_number("spend").isNotNull())
+
+
+def _load_measured(
+    records: DataFrame,
+    sizes: Mapping[Batch, BatchSize],
+    table: FactTable,
+    mode: LoadMode,
+    default_date: DefaultDate,
+    skipped: Collection[Batch] = (),
+) -> list[Batch]:
+    if mode not in get_args(LoadMode):
+        raise ValueError(f"mode must be one of {', '.join(get_args(LoadMode))}, not {mode!r}")
+    stored = table.whole_among(list(sizes)) if mode == "resume" else ()
+    if batches := sorted(set(sizes).difference(skipped, stored)):
+        chosen = records if len(batches) == len(sizes) else records.filter(in_batches(batches))
+        facts = enrich(clean(chosen, default_date), [sizes[batch].kept for batch in batches])
+        if mode == "append":
+            table.append(facts, batches, rebalance=False)
+        else:
+            # Without a donor, no spend is observed and none can be filled.
+            emptied = [batch for batch in batches if not sizes[batch].donors]
+            table.put_batches(facts, batches, emptied, rebalance=False)
+    # A stopped run may have stored batches that it never announced.
+    table.announce(list(sizes))
+    _log.info("Transformed %d batches into %s (%s)", len(batches), table.path, mode)
+    return batches

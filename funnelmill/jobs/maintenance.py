@@ -20,12 +20,14 @@ _log = logging.getLogger(__name__)
 def undo_replays(table: FactTable) -> DataFrame:
     """Rewrite the batches that were appended more than once as a single load, and leave the others alone.
 
-    Returns each batch's ``loads``, and its rows and spend before and after.
+    Returns each batch's ``loads``, and its rows and spend before and after. A run that crashed loses nothing:
+    the next one finishes it.
     """
+    table.recover()
     before = batch_loads(table.read())
     replayed = list_batches(before.filter("loads > 1"))
     if replayed:
-        table.put_batches(single_load(table.read_batches(replayed), before))
+        table.rewrite(single_load(table.read_batches(replayed), before), replayed)
         table.announce(replayed)
     _log.info("Restored %d replayed batches in %s", len(replayed), table.path)
     after = table.read().groupBy(*BATCH).agg(F.count("*").alias("rows_after"), F.sum("spend").alias("spend_after"))
@@ -39,10 +41,14 @@ def undo_replays(table: FactTable) -> DataFrame:
 def compact_by_day(facts: DataFrame, path: str, max_rows_per_file: int = parquet.MAX_ROWS_PER_FILE) -> DataFrame:
     """Copy ``facts`` to a table split by day of delivery, in few files of bounded size, and return it.
 
-    A filter on ``date`` then reads only its days. A rerun replaces the days that it writes.
+    A filter on ``date`` then reads only its days. A rerun replaces the table, and empties the days that have gone.
     """
+    spark = facts.sparkSession
+    stored = parquet.read(spark, path, facts.schema).select("date")
+    gone = [{"date": day and day.isoformat()} for (day,) in stored.subtract(facts.select("date").distinct()).collect()]
     parquet.replace_partitions(facts, path, ["date"], max_rows_per_file=max_rows_per_file)
-    return parquet.read(facts.sparkSession, path, facts.schema)
+    parquet.empty_partitions(spark, path, facts.schema, gone)
+    return parquet.read(spark, path, facts.schema)
 
 
 class DailyReport:

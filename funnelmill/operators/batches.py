@@ -1,6 +1,7 @@
 """Finding and selecting batches."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,19 @@ from funnelmill.schema import BATCH
 Batch = tuple[str, str]
 
 
+class BatchSize(NamedTuple):
+    """How many records of a batch are kept, and how many of those have a spend."""
+
+    kept: int
+    donors: int
+
+
+def batch_sizes(records: DataFrame, is_kept: Column, has_spend: Column) -> dict[Batch, BatchSize]:
+    """Every batch of ``records`` with its size, oldest first, from one pass."""
+    counts = records.groupBy(*BATCH).agg(F.count_if(is_kept), F.count_if(is_kept & has_spend)).collect()
+    return {(day, minute): BatchSize(*size) for day, minute, *size in sorted(counts)}
+
+
 def list_batches(rows: DataFrame) -> list[Batch]:
     """The batches of ``rows``, oldest first: one per minute of arrival at most, however many rows there are."""
     return sorted(tuple(batch) for batch in rows.select(*BATCH).distinct().collect())

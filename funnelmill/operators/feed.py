@@ -7,7 +7,7 @@ from funnelmill.functions.generators import unless_null
 from funnelmill.functions.strict_json import element_texts, inline_object
 from funnelmill.functions.text import decode_key
 from funnelmill.functions.times import batch_of_path, batch_of_timestamp
-from funnelmill.schema import BATCH, RAW
+from funnelmill.schema import RAW
 
 
 def stamp_batch(rows: DataFrame, arrived_at: str = "fetched_at") -> DataFrame:
@@ -43,17 +43,7 @@ def unnest_payloads(payloads: DataFrame, body: str = "body") -> DataFrame:
     return parse_records(payload_lines(payloads, body))
 
 
-def file_records(files: DataFrame) -> DataFrame:
-    """The records of a table of files, each with the batch that its ``object_key`` names."""
-    return parse_records(file_lines(with_batch_from_path(files)).select("line", *BATCH))
-
-
 def announcements(notices: DataFrame) -> DataFrame:
     """``notice_id``, ``sent_at`` and the decoded ``object_key`` of every readable entry of every notice."""
     entries = notices.select("notice_id", "sent_at", F.explode("entries.object_key").alias("encoded"))
     return entries.select("notice_id", "sent_at", unless_null(decode_key(F.col("encoded"))).alias("object_key"))
-
-
-def announced_files(files: DataFrame, notices: DataFrame) -> DataFrame:
-    """The files that at least one notice names, each once."""
-    return files.join(announcements(notices).select("object_key").distinct(), "object_key", "left_semi")

@@ -4,7 +4,7 @@ Rows with an observed value are *donors*. A *level* names the columns that a don
 row to fill, and the *scope* names columns that must match at every level.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -149,12 +149,13 @@ def impute_hierarchical(
     levels: Groupings = SPEND_LEVELS,
     scope: Sequence[str] = BATCH,
     max_group_rows: int | None = None,
+    scope_rows: Collection[int] | None = None,
 ) -> DataFrame:
     """Fill null values as :func:`fill_missing` does, and drop the rows that no level can fill.
 
     The columns stay those of ``rows``, and the rows come out arranged by ``scope``. With ``scope=()`` the
     medians span all batches.
     """
-    matched = with_order_statistics(rows, scope, levels, Statistics(value, MEDIAN), max_group_rows)
+    matched = with_order_statistics(rows, scope, levels, Statistics(value, MEDIAN), max_group_rows, scope_rows)
     filled = matched.withColumn(value, F.coalesce(value, *(f"{level}_median" for level in levels)))
     return drop_unfilled(filled, value).select(*rows.columns)

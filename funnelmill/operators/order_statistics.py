@@ -4,7 +4,7 @@ Groups are measured first. Those that fit in a task are read off in a window or
 never gathered: their figures come from :mod:`funnelmill.operators.selection`, which only counts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -54,6 +54,7 @@ def with_order_statistics(
     groupings: Groupings,
     statistics: Statistics,
     max_group_rows: int | None = None,
+    scope_rows: Collection[int] | None = None,
 ) -> DataFrame:
     """Give each row the ``statistics`` of its group in every grouping, as columns ``<grouping>_<figure>``.
 
@@ -61,9 +62,10 @@ def with_order_statistics(
     shuffle serves all groupings. Otherwise the large ones are cut into slices, and each chain of nested
     groupings takes one shuffle. Either way the rows come out arranged by ``scope``, ready to be written by it.
 
-    This measures the groups when called. ``max_group_rows`` defaults to what suits the input and the cluster.
+    This measures the scopes when called, unless ``scope_rows`` gives their sizes. ``max_group_rows`` defaults to
+    what suits the input and the cluster.
     """
-    total, largest = total_and_largest(rows, scope)
+    total, largest = (sum(scope_rows), max(scope_rows)) if scope_rows else total_and_largest(rows, scope)
     limits = limits_for(rows.sparkSession, total, max_group_rows)
     if scope and largest <= limits.group_rows:
         result = rows.repartition(*scope)

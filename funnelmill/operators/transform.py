@@ -1,11 +1,13 @@
 """From feed records to fact rows."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 from funnelmill.functions.rates import row_rates
 from funnelmill.operators.cleaning import DefaultDate, clean
 from funnelmill.operators.imputation import impute_hierarchical
-from funnelmill.schema import FACTS
+from funnelmill.schema import CLEANED, FACTS
 
 
 def with_row_rates(cleaned: DataFrame) -> DataFrame:
@@ -13,12 +15,13 @@ def with_row_rates(cleaned: DataFrame) -> DataFrame:
     return cleaned.withColumns(row_rates()).select(*FACTS.names)
 
 
-def enrich(cleaned: DataFrame) -> DataFrame:
+def enrich(cleaned: DataFrame, batch_rows: Collection[int] | None = None) -> DataFrame:
     """Turn cleaned records into fact rows: fill spend from the medians of their batch, then add the rates.
 
     Each task ends up with whole batches or large slices of them, so the rows can be stored without a shuffle.
+    Passing the number of rows of each batch, if it is known, saves a pass.
     """
-    return with_row_rates(impute_hierarchical(cleaned))
+    return with_row_rates(impute_hierarchical(cleaned.select(*CLEANED.names), scope_rows=batch_rows))
 
 
 def process(records: DataFrame, default_date: DefaultDate = None) -> DataFrame:

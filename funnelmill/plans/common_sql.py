@@ -89,6 +89,8 @@ ANNOUNCEMENTS = """(
     FROM (SELECT notice_id, sent_at, unnest(entries) AS entry FROM file_notices)
     WHERE regexp_full_match(entry.object_key, '([^%]|%[0-9A-Fa-f]{2})*') AND object_key IS NOT NULL)"""
 
+NOTIFIED_LINES = f"(FROM {FILE_LINES} WHERE object_key IN (SELECT object_key FROM {ANNOUNCEMENTS}))"
+
 
 def records_of(lines: str) -> str:
     """The lines that hold a JSON object, with its feed fields."""

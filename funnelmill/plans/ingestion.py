@@ -1,24 +1,24 @@
 """Queries that land, load and maintain data, and return what they stored."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelmill.jobs import loading, maintenance, publishing
-from funnelmill.operators.batches import Batch, in_batches, latest_days
+from funnelmill.operators.batches import in_batches, latest_days, list_batches
 from funnelmill.operators.cleaning import cast_spend
-from funnelmill.operators.transform import with_row_rates
-from funnelmill.plans.targets import history_table, new_database, new_fact_table, work_folder
+from funnelmill.plans.targets import history_table, new_database, new_fact_table, restored_raw_zone, seed, work_folder
 from funnelmill.reports.performance import totals
 from funnelmill.schema import BATCH
 from funnelmill.sources import raw_zone, tables
 from funnelmill.sources.fact_table import FactTable
+from funnelmill.streaming import live_reports
 
 
 def land_feed_payloads(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Unpack the feed's responses into the raw zone, and read the landed records back.
 
-    Nothing is cleaned on the way in, so any batch can later be rebuilt from exactly what was sent. The result
-    has one row per landed object, with spend as a number.
+    Nothing is cleaned on the way in, so any batch can later be rebuilt from the values that were sent. The
+    result has one row per landed object, with spend as a number.
     """
     raw_root = f"{work_folder(spark, work_dir)}/raw"
     raw_zone.land_raw(tables.feed_payloads(spark, data_dir), raw_root)
@@ -31,9 +31,8 @@ def transform_raw_files(spark: SparkSession, data_dir: str, work_dir: str | None
     The file bodies are first restored as a raw zone, so this runs the same job as the ``transform`` command.
     """
     root = work_folder(spark, work_dir)
-    raw_zone.restore_files(tables.raw_files(spark, data_dir), f"{root}/raw")
     table = new_fact_table(spark, root)
-    loading.run_batch(f"{root}/raw", table)
+    loading.run_batch(restored_raw_zone(spark, data_dir, root), table)
     return table.read()
 
 
@@ -63,12 +62,12 @@ def register_fact_table(spark: SparkSession, data_dir: str, work_dir: str | None
 
     The last day of arrivals is written after the declaration, so its rows show only through discovery.
     """
-    facts = with_row_rates(tables.delivery_history(spark, data_dir))
+    facts = tables.delivery_history(spark, data_dir)
     is_latest = F.col("partition_date").isin(latest_days(facts, 1))
     table = new_fact_table(spark, work_dir, in_catalog=True)
-    table.append(facts.filter(~is_latest))
+    seed(table, facts.filter(~is_latest))
     table.declare()
-    table.append(facts.filter(is_latest))
+    seed(table, facts.filter(is_latest))
     table.discover()
     return table.read_by_name()
 
@@ -80,7 +79,8 @@ def resume_missing_batches(spark: SparkSession, data_dir: str, work_dir: str | N
     from ``loaded``.
     """
     table = history_table(spark, data_dir, work_dir)
-    return _batch_origins(table, loading.resume_batches(tables.delivery_records(spark, data_dir), table))
+    loading.resume_batches(tables.delivery_records(spark, data_dir), table)
+    return _batch_origins(table, ~in_batches(list_batches(tables.delivery_history(spark, data_dir))))
 
 
 def replace_reprocessed_batches(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -90,7 +90,30 @@ def replace_reprocessed_batches(spark: SparkSession, data_dir: str, work_dir: st
     from ``loaded``.
     """
     table = history_table(spark, data_dir, work_dir)
-    return _batch_origins(table, loading.replace_batches(tables.delivery_records(spark, data_dir), table))
+    return _batch_origins(table, in_batches(loading.replace_batches(tables.delivery_records(spark, data_dir), table)))
+
+
+def publish_fact_changes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Reload the records over the history, and return the fact rows that this adds and withdraws.
+
+    The stored campaign summary and daily report follow from these changes alone, without reading the facts.
+    """
+    root = work_folder(spark, work_dir)
+    table = new_fact_table(spark, root)
+    if not table.has_change_feed():
+        seed(table, tables.delivery_history(spark, data_dir))
+    changes = table.stream_changes()
+    summary = live_reports.campaign_summary(changes, f"{root}/campaign_summary")
+    daily = live_reports.daily_performance(changes, f"{root}/daily_performance")
+
+    def catch_up() -> None:
+        for stream in [summary.start(), daily.start()]:
+            stream.awaitTermination()
+
+    catch_up()
+    loading.replace_batches(tables.delivery_records(spark, data_dir), table)
+    catch_up()
+    return table.read_changes()
 
 
 def publish_report_views(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -102,7 +125,7 @@ def publish_report_views(spark: SparkSession, data_dir: str, work_dir: str | Non
     table = new_fact_table(spark, work_dir, in_catalog=True)
     table.declare()
     publishing.publish_views(table)
-    table.append(with_row_rates(tables.delivery_history(spark, data_dir)))
+    seed(table, tables.delivery_history(spark, data_dir))
     table.discover()
     return publishing.reconcile_views(spark, table.database)
 
@@ -150,6 +173,6 @@ def upsert_daily_performance(spark: SparkSession, data_dir: str, work_dir: str |
     return report.read()
 
 
-def _batch_origins(table: FactTable, loaded: list[Batch]) -> DataFrame:
-    origin = F.when(in_batches(loaded), "loaded").otherwise("stored")
+def _batch_origins(table: FactTable, is_loaded: Column) -> DataFrame:
+    origin = F.when(is_loaded, "loaded").otherwise("stored")
     return totals(table.read(), BATCH, origin.alias("origin"), F.count("*").alias("fact_rows"))

@@ -10,9 +10,7 @@ FROM (SELECT {sql.FEED_FIELDS}, {BATCH} FROM {sql.records_of(sql.PAYLOAD_LINES)}
 
 TRANSFORM_RAW_FILES = f"SELECT * FROM {sql.FILE_FACTS}"
 
-_NOTIFIED_LINES = f"(FROM {sql.FILE_LINES} WHERE object_key IN (SELECT object_key FROM {sql.ANNOUNCEMENTS}))"
-
-TRANSFORM_NOTIFIED_FILES = f"SELECT * FROM {sql.with_rates(sql.estimated(sql.records_of(_NOTIFIED_LINES)))}"
+TRANSFORM_NOTIFIED_FILES = f"SELECT * FROM {sql.with_rates(sql.estimated(sql.records_of(sql.NOTIFIED_LINES)))}"
 
 BACKFILL_DELIVERY_RECORDS = f"SELECT * FROM {sql.RECORD_FACTS}"
 
@@ -32,6 +30,14 @@ UNION ALL
 SELECT {BATCH}, 'loaded', count(*), {sql.sums()} FROM {sql.RECORD_FACTS} GROUP BY ALL
 """
 
+PUBLISH_FACT_CHANGES = f"""
+SELECT {sql.CLEANED_FIELDS}, {BATCH}, sum(copies)::BIGINT AS change FROM (
+    SELECT *, 1 AS copies FROM {sql.RECORD_FACTS}
+    UNION ALL BY NAME
+    SELECT *, -1 AS copies FROM delivery_history SEMI JOIN delivery_records USING ({BATCH}))
+GROUP BY ALL HAVING change <> 0
+"""
+
 PUBLISH_REPORT_VIEWS = f"""
 WITH campaigns AS (
     SELECT campaign_id, {sql.sums()},

@@ -1,15 +1,20 @@
 """The streaming jobs, fed from the input tables in two waves with a stop and a restart in between."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelmill.plans.targets import new_fact_table, work_folder
 from funnelmill.reports.performance import daily_performance
 from funnelmill.schema import BATCH, MEASURES
-from funnelmill.sources import raw_zone, tables
+from funnelmill.sources import objects, raw_zone, tables
 from funnelmill.streaming import live_reports
-from funnelmill.streaming.ingest import start_flow, start_ingest
+from funnelmill.streaming.ingest import start_flow, start_ingest, start_notice_ingest
 from funnelmill.streaming.replay import deliver, replay, waves
 
+# The day on which the notices are processed.
+PROCESSING_DAY = datetime.date(2026, 3, 12)
+
 
 def stream_ingest_raw_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Build the fact table with the ingest stream, and return its rows by the table's name.
@@ -24,6 +29,23 @@ def stream_ingest_raw_files(spark: SparkSession, data_dir: str, work_dir: str |
     return table.read_by_name()
 
 
+def stream_ingest_from_notices(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, processing_day: datetime.date = PROCESSING_DAY
+) -> DataFrame:
+    """Build the fact table from the files that a stream of storage notices names, and return its rows.
+
+    The raw files are first stored under their keys. Records without a date get the ``processing_day``.
+    """
+    root = work_folder(spark, work_dir)
+    table = new_fact_table(spark, root)
+    objects.write_bodies(tables.raw_files(spark, data_dir), f"{root}/files")
+    for wave in waves(tables.file_notices(spark, data_dir)):
+        notices = deliver(wave, f"{root}/inbox")
+        ingest = start_notice_ingest(notices, f"{root}/files", table, f"{root}/ingest", default_date=processing_day)
+        ingest.awaitTermination()
+    return table.read()
+
+
 def stream_feed_to_daily_performance(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the feed's responses through the raw zone into the fact table, and report on it by day."""
     root = work_folder(spark, work_dir)
@@ -49,7 +71,7 @@ def stream_top_creatives(spark: SparkSession, data_dir: str, work_dir: str | Non
 def stream_ad_flights(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """When each ad was on air in each campaign and what that cost, corrected as late rows close gaps."""
     facts = tables.delivery_history(spark, data_dir).select("campaign_id", "ad_id", "date", *MEASURES)
-    return replay(facts, work_folder(spark, work_dir), live_reports.ad_flights).drop("dates")
+    return replay(facts, work_folder(spark, work_dir), live_reports.ad_flights)
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -4,6 +4,11 @@ from funnelmill.plans import common_sql as sql
 
 STREAM_INGEST_RAW_FILES = f"SELECT * FROM {sql.FILE_FACTS}"
 
+_DATED_ON_PROCESSING = f"""(
+    SELECT * REPLACE (coalesce(date, '2026-03-12') AS date) FROM {sql.records_of(sql.NOTIFIED_LINES)})"""
+
+STREAM_INGEST_FROM_NOTICES = f"SELECT * FROM {sql.with_rates(sql.estimated(_DATED_ON_PROCESSING))}"
+
 STREAM_FEED_TO_DAILY_PERFORMANCE = sql.daily_performance_of(sql.PAYLOAD_FACTS)
 
 STREAM_CAMPAIGN_SUMMARY = f"""

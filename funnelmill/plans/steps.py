@@ -2,16 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, VariantType
 
 from funnelmill.functions.rates import RATES, CpmForm, group_rates, row_rates
+from funnelmill.functions.strict_json import inline_object
 from funnelmill.jobs import loading, publishing
 from funnelmill.operators import cleaning, feed, imputation, transform
 from funnelmill.operators.imputation import SPEND_LEVELS
-from funnelmill.plans.targets import history_table, new_fact_table, work_folder
+from funnelmill.plans.targets import history_table, new_fact_table, restored_raw_zone, work_folder
 from funnelmill.quality import arrivals
 from funnelmill.reports.performance import totals
 from funnelmill.schema import BATCH, CLEANED, MEASURES
-from funnelmill.sources import raw_zone, tables
+from funnelmill.sources import objects, raw_zone, tables
+from funnelmill.sources.loaded_files import LoadedFiles
 from funnelmill.streaming.ingest import start_ingest
 
 
@@ -34,12 +37,18 @@ def land_raw(spark: SparkSession, data_dir: str, work_dir: str | None = None) ->
 
 def read_raw(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The records of the raw files as the transform reads them, before any cleaning."""
-    return raw_zone.read_raw(spark, _restored_raw_zone(spark, data_dir, work_folder(spark, work_dir)))
+    return raw_zone.read_raw(spark, restored_raw_zone(spark, data_dir, work_folder(spark, work_dir)))
 
 
-def skip_empty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of records in each raw file, and whether it is skipped for having none."""
-    return arrivals.records_per_file(tables.on_all_cores(tables.raw_files(spark, data_dir)))
+def skip_empty(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Load the raw files, and show for each its number of records and whether the load skipped it for having none."""
+    root, files = work_folder(spark, work_dir), tables.raw_files(spark, data_dir)
+    table = new_fact_table(spark, root)
+    objects.write_bodies(files, f"{root}/by-key")
+    loaded = LoadedFiles(table).of_batches(loading.run_batch(f"{root}/by-key", table) if files.head() else [])
+    keys = loaded.select(F.substring_index("path", "/by-key/", -1).alias("object_key"), "path")
+    counted = arrivals.records_per_file(tables.on_all_cores(files))
+    return counted.join(keys, "object_key", "left").select(*counted.columns, F.isnull("path").alias("skipped"))
 
 
 def batch_from_path(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +89,12 @@ def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cast_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids of the fetched records as text, whether the feed sent them as numbers or as strings."""
-    return cleaning.cast_ids(unnest_payloads(spark, data_dir)).select("payload_id", "campaign_id", "ad_id")
+    """The ids of the fetched records as text, and whether the feed sent the ad's id as a number."""
+    lines = feed.payload_lines(tables.on_all_cores(tables.feed_payloads(spark, data_dir)))
+    as_sent = StructType([StructField(name, VariantType()) for name in ("campaign_id", "ad_id")])
+    was_number = F.coalesce(F.schema_of_variant("ad_id").rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.lit(False))
+    ids = lines.select("payload_id", inline_object(F.col("line"), as_sent))
+    return cleaning.cast_ids(ids.select("payload_id", *as_sent.names, was_number.alias("numeric_ad_id")))
 
 
 def cast_spend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,7 +247,7 @@ def run_batch(spark: SparkSession, data_dir: str, work_dir: str | None = None) -
     root = work_folder(spark, work_dir)
     table = new_fact_table(spark, root, in_catalog=True)
     table.declare()
-    loading.run_batch(_restored_raw_zone(spark, data_dir, root), table)
+    loading.run_batch(restored_raw_zone(spark, data_dir, root), table)
     return _batch_totals(table.read_by_name())
 
 
@@ -242,15 +255,10 @@ def incremental_ingest(spark: SparkSession, data_dir: str, work_dir: str | None
     """Let the ingest stream catch up with all raw files, and total each batch of the fact table."""
     root = work_folder(spark, work_dir)
     table = new_fact_table(spark, root)
-    start_ingest(_restored_raw_zone(spark, data_dir, root), table, f"{root}/ingest").awaitTermination()
+    start_ingest(restored_raw_zone(spark, data_dir, root), table, f"{root}/ingest").awaitTermination()
     return _batch_totals(table.read())
 
 
-def _restored_raw_zone(spark: SparkSession, data_dir: str, root: str) -> str:
-    raw_zone.restore_files(tables.raw_files(spark, data_dir), f"{root}/raw")
-    return f"{root}/raw"
-
-
 def _batch_totals(facts: DataFrame) -> DataFrame:
     return totals(facts, BATCH, F.count("*").alias("fact_rows"))
 

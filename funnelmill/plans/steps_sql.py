@@ -44,7 +44,11 @@ REGISTER_TABLE = f"SELECT partition_date, {sql.sums()} FROM delivery_history GRO
 RECOVER_PARTITIONS = _batch_totals("delivery_history")
 REGISTER_VIEWS = ingestion_sql.PUBLISH_REPORT_VIEWS
 
-CAST_IDS = f"SELECT payload_id, campaign_id, ad_id FROM {sql.records_of(sql.PAYLOAD_LINES)}"
+CAST_IDS = f"""
+SELECT payload_id, line ->> 'campaign_id' AS campaign_id, line ->> 'ad_id' AS ad_id,
+       coalesce(json_type(line, 'ad_id') IN ('BIGINT', 'UBIGINT', 'DOUBLE'), false) AS numeric_ad_id
+FROM {sql.PAYLOAD_LINES} WHERE {sql.LINE_TYPE} = 'OBJECT'
+"""
 CAST_SPEND = f"SELECT * REPLACE ({sql.NUMERIC_SPEND} AS spend), spend AS sent_spend FROM delivery_records"
 REQUIRE_COUNTERS = "SELECT * FROM delivery_records WHERE COLUMNS('impressions|clicks|conversions') IS NOT NULL"
 FILL_DIMENSIONS = f"SELECT * REPLACE ({sql.FILLED_DIMENSIONS}) FROM delivery_records"

@@ -2,12 +2,14 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from funnelmill.functions.conditions import sql_text
+from funnelmill.operators.batches import in_batches, list_batches
 from funnelmill.operators.transform import with_row_rates
-from funnelmill.sources import tables
+from funnelmill.sources import raw_zone, tables
 from funnelmill.sources.fact_table import FactTable
+from funnelmill.sources.storage import Location
 from funnelmill.workspace import new_folder
 
 
@@ -32,5 +34,19 @@ def new_fact_table(spark: SparkSession, work_dir: str | None, in_catalog: bool =
 def history_table(spark: SparkSession, data_dir: str, work_dir: str | None, in_catalog: bool = False) -> FactTable:
     """A :func:`new_fact_table` that holds the delivery history."""
     table = new_fact_table(spark, work_dir, in_catalog)
-    table.append(with_row_rates(tables.delivery_history(spark, data_dir)))
+    seed(table, tables.delivery_history(spark, data_dir))
     return table
+
+
+def seed(table: FactTable, history: DataFrame) -> None:
+    """Store the batches of ``history`` that the table lacks, so that seeding again adds nothing."""
+    batches = list_batches(history)
+    if missing := sorted(set(batches) - set(table.whole_among(batches))):
+        table.put_batches(with_row_rates(history.filter(in_batches(missing))), missing)
+
+
+def restored_raw_zone(spark: SparkSession, data_dir: str, root: str) -> str:
+    """The folder ``root/raw``, which gets the bodies of the raw files unless it has them already."""
+    if not (Location(spark, root) / "raw/_SUCCESS").exists():
+        raw_zone.restore_files(tables.raw_files(spark, data_dir), f"{root}/raw")
+    return f"{root}/raw"

@@ -70,10 +70,9 @@ def broken_lines(files: DataFrame) -> DataFrame:
 
 
 def records_per_file(files: DataFrame) -> DataFrame:
-    """The number of ``records`` in each file, and whether loading it is ``skipped`` for want of any."""
+    """The number of ``records`` in each file."""
     records = F.size(F.filter(F.split("body", "\n"), lambda line: json_type(line) == "object"))
-    counted = files.select("object_key", records.cast("long").alias("records"))
-    return counted.withColumn("skipped", F.col("records") == 0)
+    return files.select("object_key", records.cast("long").alias("records"))
 
 
 def schema_drift(files: DataFrame) -> DataFrame:

@@ -91,8 +91,8 @@ def batch_loads(facts: DataFrame) -> DataFrame:
 
 def single_load(facts: DataFrame, loads: DataFrame) -> DataFrame:
     """The rows of the batches in ``loads`` as they were after one load. Genuine repeats stay."""
-    replayed = facts.join(loads.select(*BATCH, "loads"), list(BATCH))
-    rows = count_copies(replayed).withColumn("copies", F.expr("copies div loads"))
+    counted = count_copies(facts).join(loads.select(*BATCH, "loads"), list(BATCH))
+    rows = counted.withColumn("copies", F.expr("copies div loads"))
     # A row may have any number of copies, so they are made in chunks that spread over the tasks.
     chunks = rows.withColumn("chunk", each_below(F.ceil(F.col("copies") / _COPIES_PER_CHUNK)))
     in_chunk = F.least(F.col("copies") - F.col("chunk") * _COPIES_PER_CHUNK, F.lit(_COPIES_PER_CHUNK))

@@ -1,41 +1,19 @@
-"""Flights: an ad's unbroken runs of delivery within a campaign.
-
-A flight lists its ``dates`` beside its sums, so flights can be joined with later ones without reading the
-facts again. An ad has at most one flight per calendar day, however many facts it has.
-"""
+"""Flights: an ad's unbroken runs of delivery within a campaign."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelmill.reports.performance import dated, totals
-from funnelmill.schema import MEASURES
+from funnelmill.reports.performance import totals
 
 AD_IN_CAMPAIGN = ("campaign_id", "ad_id")
 MAX_GAP_DAYS = 3
 
 
-def one_day_flights(facts: DataFrame) -> DataFrame:
-    """Each day on which an ad ran in a campaign, as a flight of its own."""
-    days = totals(dated(facts), [*AD_IN_CAMPAIGN, "date"])
-    return _as_flights(days.withColumn("dates", F.array("date")))
-
-
-def join_flights(flights: DataFrame, max_gap_days: int = MAX_GAP_DAYS) -> DataFrame:
-    """Make one flight of those that overlap or follow each other within ``max_gap_days``."""
-    by_start = Window.partitionBy(*AD_IN_CAMPAIGN).orderBy("start_date")
-    reached = F.max("end_date").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    takes_off = F.datediff("start_date", reached) > max_gap_days
-    numbered = flights.withColumn("flight", F.count_if(takes_off).over(by_start))
-    dates = F.array_distinct(F.flatten(F.collect_list("dates"))).alias("dates")
-    return _as_flights(totals(numbered, [*AD_IN_CAMPAIGN, "flight"], dates))
-
-
-def _as_flights(sums: DataFrame) -> DataFrame:
-    return sums.select(
-        *AD_IN_CAMPAIGN,
-        F.array_min("dates").alias("start_date"),
-        F.array_max("dates").alias("end_date"),
-        F.array_size("dates").alias("active_days"),
-        *MEASURES,
-        F.sort_array("dates").alias("dates"),
-    )
+def join_days(days: DataFrame, max_gap_days: int = MAX_GAP_DAYS) -> DataFrame:
+    """Make flights of an ad's daily totals in a campaign. Days within ``max_gap_days`` belong to the same one."""
+    by_date = Window.partitionBy(*AD_IN_CAMPAIGN).orderBy("date")
+    marked = days.withColumn("takes_off", F.datediff("date", F.lag("date").over(by_date)) > max_gap_days)
+    numbered = marked.withColumn("flight", F.count_if("takes_off").over(by_date))
+    span = F.min("date").alias("start_date"), F.max("date").alias("end_date")
+    active_days = F.count("*").cast("int").alias("active_days")
+    return totals(numbered, [*AD_IN_CAMPAIGN, "flight"], *span, active_days).drop("flight")

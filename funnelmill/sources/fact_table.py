@@ -1,7 +1,6 @@
 """The fact table: Parquet partitioned by batch, and optionally declared in the catalog."""
 
 import re
-import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from pathlib import PurePosixPath
@@ -10,9 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelmill.functions.conditions import sql_text
 from funnelmill.operators.batches import Batch, days_of, in_batches, list_batches
-from funnelmill.schema import BATCH, FACTS
+from funnelmill.operators.changes import as_changes, difference
+from funnelmill.schema import BATCH, CHANGES, CLEANED, FACTS
 from funnelmill.sources import parquet
-from funnelmill.sources.folders import no_rows
+from funnelmill.sources.folders import empty_if_missing, no_rows, partition_glob
+from funnelmill.sources.journal import Entry, Journal
+from funnelmill.sources.storage import Location
 
 TABLE_NAME = "processed_campaign_data"
 
@@ -25,7 +27,8 @@ class FactTable:
     """The fact rows under ``path``. With a ``database``, SQL users can also find them by name.
 
     The writing methods only touch files. Readers by name see the change after :meth:`announce` or
-    :meth:`discover`. One job at a time may write a given batch.
+    :meth:`discover`. One job at a time may write a given batch. Each write is noted in a journal while it lasts,
+    and once the change feed is started, each also publishes the rows that it adds and withdraws.
     """
 
     spark: SparkSession
@@ -67,26 +70,87 @@ class FactTable:
         """Those of ``batches`` that have rows."""
         return list_batches(self.read_batches(batches))
 
-    def append(self, facts: DataFrame, rebalance: bool = True) -> None:
-        """Add fact rows to their batches. Rows that come straight from the transform need no ``rebalance``."""
-        parquet.append(facts.select(*FACTS.names), self.path, BATCH, rebalance)
-
-    def put_batches(self, facts: DataFrame, rebalance: bool = True) -> None:
-        """Make ``facts`` the content of their batches. A batch appears whole, and a repeat adds no rows."""
-        parquet.replace_partitions(facts.select(*FACTS.names), self.path, BATCH, rebalance)
-
-    def empty_batches(self, batches: Sequence[Batch]) -> None:
-        """Overwrite stored batches with no rows, which :meth:`put_batches` has no way to say."""
-        if not batches:
+    def whole_among(self, batches: Sequence[Batch]) -> list[Batch]:
+        """Those of ``batches`` that have rows, and that no stopped job left half written."""
+        self.recover(batches)
+        doubtful = {batch for entry in self._journal.unfinished() for batch in entry.batches}
+        return [batch for batch in self.stored_among(batches) if batch not in doubtful]
+
+    def append(self, facts: DataFrame, batches: Sequence[Batch] | None = None, rebalance: bool = True) -> None:
+        """Add fact rows to their ``batches``. Rows that come straight from the transform need no ``rebalance``."""
+        facts, batches = facts.select(*FACTS.names), batches or list_batches(facts)
+        self.recover(batches)
+        if self.has_change_feed():
+            self.rewrite(self.read_batches(batches).unionByName(facts), batches)
             return
-        view = f"facts_{uuid.uuid4().hex}"
-        nothing = ", ".join("NULL" for name in FACTS.names if name not in BATCH)
-        self.spark.read.schema(FACTS).parquet(self.path).createTempView(view)
-        try:
-            for batch in batches:
-                self.spark.sql(f"INSERT OVERWRITE {view} {_partition_clause(batch)} SELECT {nothing} WHERE false")
-        finally:
-            self.spark.catalog.dropTempView(view)
+        with self._journal.folder() as folder:
+            self._journal.note(Entry(folder, batches))
+            parquet.append(facts, self.path, BATCH, rebalance)
+
+    def put_batches(
+        self,
+        facts: DataFrame,
+        batches: Sequence[Batch] | None = None,
+        emptied: Sequence[Batch] = (),
+        rebalance: bool = True,
+    ) -> None:
+        """Make ``facts`` the content of ``batches``, of which the ``emptied`` get no rows. A repeat adds nothing."""
+        facts, batches = facts.select(*FACTS.names), batches or list_batches(facts)
+        self.recover(batches)
+        if self.has_change_feed():
+            self.rewrite(facts, batches, rebalance)
+            return
+        with self._journal.folder() as folder:
+            self._journal.note(Entry(folder, batches))
+            parquet.replace_partitions(facts, self.path, BATCH, rebalance)
+            self._empty(emptied)
+        self._journal.settle(batches)
+
+    def rewrite(self, facts: DataFrame, batches: Sequence[Batch], rebalance: bool = True) -> None:
+        """Make ``facts``, which may be computed from the table, the content of ``batches``.
+
+        They are written aside first, so that :meth:`recover` can finish the work after a crash at any point.
+        """
+        with self._journal.folder() as folder:
+            parquet.append(facts.select(*FACTS.names), (folder / "rows").path, BATCH, rebalance)
+            if self.has_change_feed():
+                versions = self.read_batches(batches), parquet.read(self.spark, (folder / "rows").path, FACTS)
+                changes = difference(*(rows.select(*CLEANED.names) for rows in versions))
+                parquet.create(changes, (folder / "changes").path)
+            self._journal.note(Entry(folder, batches))
+            self._finish(Entry(folder, batches))
+        self._journal.settle(batches)
+
+    def recover(self, batches: Collection[Batch] | None = None) -> None:
+        """Finish the rewrites that were stopped: all of them, or those that concern ``batches``."""
+        for entry in self._journal.unfinished():
+            if (batches is None or set(batches) & set(entry.batches)) and (entry.folder / "rows").exists():
+                self._finish(entry)
+                self.announce(entry.batches)
+                self._journal.settle(entry.batches)
+
+    def has_change_feed(self) -> bool:
+        """Whether writes publish their changes."""
+        return self._feed.exists()
+
+    def start_change_feed(self) -> None:
+        """Publish the stored rows as additions, and the changes of all later writes. No job may be writing now."""
+        if not self.has_change_feed():
+            self.recover()
+            with self._journal.folder() as folder:
+                parquet.create(as_changes(self.read().select(*CLEANED.names)), (folder / "feed/initial").path)
+                (folder / "feed").move_to(self._feed)
+
+    def stream_changes(self) -> DataFrame:
+        """Start the change feed if need be, and return it as a stream whose rows add up to the table."""
+        self.start_change_feed()
+        reader = self.spark.readStream.schema(CHANGES).options(recursiveFileLookup="true", maxFileAge="36500d")
+        return reader.parquet(self._feed.path)
+
+    def read_changes(self) -> DataFrame:
+        """The changes of all writes since the change feed was started."""
+        later = (self._feed / "write-*").path
+        return empty_if_missing(self.spark, CHANGES, lambda: self.spark.read.schema(CHANGES).parquet(later))
 
     def declare(self) -> None:
         """Declare the external table, with the batches that ``path`` holds now. Declaring again does nothing."""
@@ -116,6 +180,33 @@ class FactTable:
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {clauses}")
         self.spark.catalog.refreshTable(self.name)
 
+    @property
+    def _journal(self) -> Journal:
+        return Journal(Location(self.spark, self.path) / "_journal")
+
+    @property
+    def _feed(self) -> Location:
+        return Location(self.spark, self.path) / "_changes"
+
+    def _finish(self, entry: Entry) -> None:
+        """Copy the rows that were set aside into place, and then publish their changes. Both can be repeated."""
+        rows, changes = parquet.read(self.spark, (entry.folder / "rows").path, FACTS), entry.folder / "changes"
+        parquet.replace_partitions(rows, self.path, BATCH, rebalance=False)
+        self._empty(sorted(set(entry.batches) - set(list_batches(rows))))
+        if changes.exists():
+            changes.move_to(self._feed / f"write-{PurePosixPath(entry.folder.path).name}")
+
+    def _empty(self, batches: Sequence[Batch]) -> None:
+        stored = self.stored_among(batches) if batches else []
+        for day in days_of(stored):
+            folder = partition_glob({"partition_date": [day]})
+            minutes = [{"partition_time": minute} for date, minute in stored if date == day]
+            if folder.endswith("*"):
+                named = [{"partition_date": day} | minute for minute in minutes]
+                parquet.empty_partitions(self.spark, self.path, FACTS, named)
+            else:
+                parquet.empty_partitions(self.spark, f"{self.path}/{folder}", FACTS, minutes)
+
     def _check_location(self) -> None:
         details = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()}
         if _folder(details.get("Location", "")) != _folder(self.path):
@@ -127,5 +218,4 @@ def _folder(path: str) -> PurePosixPath:
 
 
 def _partition_clause(batch: Batch) -> str:
-    values = ", ".join(f"{name} = {sql_text(value)}" for name, value in zip(BATCH, batch, strict=True))
-    return f"PARTITION ({values})"
+    return parquet.partition_clause(dict(zip(BATCH, batch, strict=True)))

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from funnelmill.functions.times import week_start
 from funnelmill.operators.joins import join_on_keys
 from funnelmill.sources import parquet
+from funnelmill.sources.storage import Location
 from funnelmill.workspace import cached
 
 FOLDER = "folder"
@@ -20,9 +21,9 @@ def by_week(day: Column | str) -> Column:
     return F.coalesce(week_start(day).cast("string"), F.lit("undated"))
 
 
-def by_hash(key: str, buckets: int = 8) -> Column:
-    """A fixed number of folders, for keys without a date. A large folder is still written by many tasks."""
-    return F.pmod(F.xxhash64(key), buckets).cast("string")
+def by_day(day: Column) -> Column:
+    """One folder per ``day``, for reports that have many rows in a week."""
+    return F.coalesce(day.cast("string"), F.lit("undated"))
 
 
 @dataclass(frozen=True, eq=False)
@@ -30,7 +31,7 @@ class KeyedTable:
     """A Parquet table whose rows are replaced by ``keys``. A key may hold several rows, and may be null.
 
     ``folder`` computes a row's partition from its keys. A change rewrites the folders that it touches and
-    lists their names first, so there must be few of them: weeks or buckets.
+    lists their names first, so there must be few of them: days or weeks.
     """
 
     spark: SparkSession
@@ -59,21 +60,27 @@ class KeyedTable:
         spare = replace(self, path=f"{self.path}/_spare")
         if lost := spare._stored_among(folders) - self._stored_among(folders):
             self._put(spare.read(lost), rebalance=False)
-        spare._put(change(self.read(folders)), rebalance=True)
+        with cached(change(self.read(folders))) as rows:
+            emptied = set(folders) - set(self.folders_of(rows))
+            spare._put(rows, rebalance=True)
+        spare._empty(emptied)
         self._put(spare.read(folders), rebalance=False)
+        self._empty(emptied)
 
-    def replace_keys(self, changed: DataFrame, rows: DataFrame, folders: Collection[str]) -> None:
-        """Store ``rows`` in place of the rows with the keys of ``changed``, which all lie in ``folders``."""
-        keys = changed.select(*self.keys)
-        self.rewrite(folders, lambda stored: join_on_keys(stored, keys, self.keys, "left_anti").unionByName(rows))
+    def replace_keys(self, changed: DataFrame, rows: DataFrame) -> None:
+        """Store ``rows`` in place of the rows with the keys of ``changed``. A repeat changes nothing."""
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Store ``rows`` in place of the rows with their keys. A repeat changes nothing."""
-        with cached(rows):
-            self.replace_keys(rows, rows, self.folders_of(rows))
+        def replaced(stored: DataFrame) -> DataFrame:
+            return join_on_keys(stored, changed.select(*self.keys), self.keys, "left_anti").unionByName(rows)
+
+        self.rewrite(self.folders_of(changed), replaced)
 
     def _stored_among(self, folders: Collection[str]) -> set[str]:
-        return {file.split("/")[-2].removeprefix(f"{FOLDER}=") for file in self.read(folders).inputFiles()}
+        return {name.removeprefix(f"{FOLDER}=") for name in Location(self.spark, self.path).names()} & set(folders)
+
+    def _empty(self, folders: Collection[str]) -> None:
+        stored = [{FOLDER: folder} for folder in self._stored_among(folders)]
+        parquet.empty_partitions(self.spark, self.path, StructType([*self.schema]).add(FOLDER, "string"), stored)
 
     def _put(self, rows: DataFrame, rebalance: bool) -> None:
         labelled = rows.select(*self.schema.names, self.folder.alias(FOLDER))

@@ -1,11 +1,12 @@
 """Reading and writing folders of Parquet files."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from funnelmill.functions.conditions import all_of, is_among
+from funnelmill.functions.conditions import all_of, is_among, sql_text
 from funnelmill.sources.folders import Partitions, empty_if_missing, partition_glob
 
 MAX_ROWS_PER_FILE = 5_000_000
@@ -49,6 +50,7 @@ def replace_partitions(
     partition_by: Sequence[str],
     rebalance: bool = True,
     max_rows_per_file: int = MAX_ROWS_PER_FILE,
+    options: Mapping[str, str] | None = None,
 ) -> None:
     """Like :func:`append`, but ``rows`` become the whole content of the partitions that they fall in.
 
@@ -58,7 +60,29 @@ def replace_partitions(
     if not partition_by:
         raise ValueError("Only partitions can be replaced, never a whole folder.")
     writer = _partitioned(rows, partition_by, rebalance, max_rows_per_file)
-    writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite")
+    writer.options(partitionOverwriteMode="dynamic", **(options or {})).parquet(path, "overwrite")
+
+
+def empty_partitions(
+    spark: SparkSession, path: str, schema: StructType, partitions: Sequence[Mapping[str, str | None]]
+) -> None:
+    """Overwrite stored partitions with no rows, which :func:`replace_partitions` has no way to say."""
+    if not partitions:
+        return
+    view = f"table_{uuid.uuid4().hex}"
+    nothing = ", ".join("NULL" for name in schema.names if name not in partitions[0])
+    spark.read.schema(schema).parquet(path).createTempView(view)
+    try:
+        for partition in partitions:
+            spark.sql(f"INSERT OVERWRITE {view} {partition_clause(partition)} SELECT {nothing} WHERE false")
+    finally:
+        spark.catalog.dropTempView(view)
+
+
+def partition_clause(partition: Mapping[str, str | None]) -> str:
+    """The SQL that names one partition."""
+    values = (f"{name} = {'NULL' if value is None else sql_text(value)}" for name, value in partition.items())
+    return f"PARTITION ({', '.join(values)})"
 
 
 def _partitioned(rows: DataFrame, columns: Sequence[str], rebalance: bool, max_rows_per_file: int) -> DataFrameWriter:

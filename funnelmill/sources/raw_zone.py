@@ -1,7 +1,8 @@
 """The raw zone: JSON-lines files whose last two folders name their batch.
 
 Files are read as lines and then parsed with the declared raw schema. Spark's JSON file reader would
-turn a line that holds an array into records and accept junk after an object.
+turn a line that holds an array into records and accept junk after an object. Like all of Spark's readers, these
+skip files and folders whose names start with ``_`` or ``.``, which is how writers mark unfinished work.
 """
 
 from collections.abc import Sequence
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from funnelmill.operators.batches import Batch, days_of, in_batches
 from funnelmill.operators.feed import parse_records, payload_lines, stamp_batch, with_batch_from_path
-from funnelmill.schema import BATCH, RECORDS
+from funnelmill.schema import BATCH, LINES
 from funnelmill.sources.folders import empty_if_missing, partition_glob
 
 # Batch folders may lie at any depth, and only a line feed ends a line.
@@ -22,7 +23,11 @@ _ANY_AGE = "36500d"
 
 
 def lines_to_land(payloads: DataFrame) -> DataFrame:
-    """Each element of each fetched array as a JSON ``line``, uncleaned, with the batch of its fetch."""
+    """Each element of each fetched array as a JSON ``line``, uncleaned, with the batch of its fetch.
+
+    Elements are written anew, so white space goes, and a number with a fraction or exponent keeps only the
+    precision of a double. One beyond that range becomes the text ``"Infinity"``, which is no number either.
+    """
     return payload_lines(_bodies_by_batch(stamp_batch(payloads)))
 
 
@@ -37,25 +42,25 @@ def restore_files(files: DataFrame, root: str) -> None:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every ``line`` of a file, folder or glob, with the batch that the path of its file names."""
+    """Every ``line`` of a file, folder or glob, with the ``path`` of its file and the batch that this names."""
     return _with_batch(spark.read.options(**_LINE_OPTIONS).text(path))
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
     """The records of a file, folder or glob, with their batch. A broken line loses only that line."""
-    return parse_records(read_lines(spark, path))
+    return parse_records(read_lines(spark, path).drop("path"))
 
 
 def read_landed(spark: SparkSession, root: str, batches: Sequence[Batch]) -> DataFrame:
-    """All records that :func:`land_raw` has put in ``batches`` so far. The folders of other days are not listed."""
+    """All lines that :func:`land_raw` has put in ``batches`` so far. The folders of other days are not listed."""
     days = partition_glob({"partition_date": days_of(batches)})
-    return empty_if_missing(spark, RECORDS, lambda: read_raw(spark, f"{root}/{days}")).filter(in_batches(batches))
+    return empty_if_missing(spark, LINES, lambda: read_lines(spark, f"{root}/{days}")).filter(in_batches(batches))
 
 
 def stream_raw(spark: SparkSession, root: str, max_files_per_trigger: int) -> DataFrame:
     """:func:`read_raw` as a stream that takes each file under ``root`` once. Files must not change."""
     reader = spark.readStream.options(**_LINE_OPTIONS, maxFilesPerTrigger=max_files_per_trigger, maxFileAge=_ANY_AGE)
-    return parse_records(_with_batch(reader.text(root)))
+    return parse_records(_with_batch(reader.text(root)).drop("path"))
 
 
 def read_files(spark: SparkSession, root: str) -> DataFrame:
@@ -70,7 +75,9 @@ def read_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _with_batch(text: DataFrame) -> DataFrame:
-    lines = text.select(F.col("value").alias("line"), "_metadata.file_path")
+    # Spark escapes a path as a URI, in which a plus sign stands for itself.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    lines = text.select(F.col("value").alias("line"), path.alias("path"), "_metadata.file_path")
     return with_batch_from_path(lines, "file_path").drop("file_path")
 
 

@@ -1,33 +1,48 @@
-"""What each trigger of a stream received, for results that a late row forces to be worked out again."""
+"""The records that each trigger of a stream received, for the batches that a late file forces to be built again."""
 
-from collections.abc import Collection
+from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from funnelmill.operators.batches import Batch, BatchSize, batch_sizes, days_of, in_batches
+from funnelmill.schema import CLEANED
 from funnelmill.sources import parquet
+from funnelmill.sources.storage import Location
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class EpochLog:
-    """Parquet rows, partitioned by the text that ``folder`` computes and then by the number of their trigger.
+    """Cleaned records by trigger and day, with an index of the triggers that brought something to each batch.
 
-    A trigger writes only its own partitions, so one that is repeated after a failure adds no rows.
+    A trigger writes only its own partitions and index entries, so one that is repeated adds no rows.
     """
 
     spark: SparkSession
     path: str
-    schema: StructType
-    folder: Column
-
-    def put(self, rows: DataFrame, epoch: int, rebalance: bool = True) -> DataFrame:
-        """Store ``rows`` as all that the trigger ``epoch`` received, and return them as stored."""
-        labelled = rows.withColumns({"folder": self.folder, "epoch": F.lit(epoch)})
-        parquet.replace_partitions(labelled, self.path, ["folder", "epoch"], rebalance)
-        return parquet.read(self.spark, self.path, self.schema, {"folder": None, "epoch": [str(epoch)]})
-
-    def read(self, folders: Collection[str]) -> DataFrame:
-        """The rows that all triggers so far put in ``folders``."""
-        return parquet.read(self.spark, self.path, self.schema, {"folder": folders})
+
+    def put(self, cleaned: DataFrame, epoch: int) -> list[Batch]:
+        """Store ``cleaned`` as all that the trigger ``epoch`` received, and return its batches."""
+        labelled = cleaned.select(*CLEANED.names, F.lit(epoch).alias("epoch"))
+        parquet.replace_partitions(labelled, self.path, ["epoch", "partition_date"], rebalance=False)
+        stored = parquet.read(self.spark, self.path, CLEANED, {"epoch": [str(epoch)]})
+        sizes = batch_sizes(stored, is_kept=F.lit(True), has_spend=F.isnotnull("spend"))
+        indexes = {day: self._index(day).load({}) for day in days_of(list(sizes))}
+        for (day, minute), size in sizes.items():
+            indexes[day].setdefault(minute, {})[str(epoch)] = size
+        for day, index in indexes.items():
+            self._index(day).save(index)
+        return list(sizes)
+
+    def read(self, batches: Sequence[Batch]) -> tuple[DataFrame, dict[Batch, BatchSize]]:
+        """All records of ``batches``, and the size of each. Only the folders of their triggers are listed."""
+        indexes = {day: self._index(day).load() for day in days_of(batches)}
+        parts = {(day, minute): indexes[day][minute] for day, minute in batches}
+        folders = {"epoch": {epoch for part in parts.values() for epoch in part}, "partition_date": list(indexes)}
+        sizes = {batch: BatchSize(*map(sum, zip(*part.values()))) for batch, part in parts.items()}
+        return parquet.read(self.spark, self.path, CLEANED, folders).filter(in_batches(batches)), sizes
+
+    def _index(self, day: str) -> Location:
+        return Location(self.spark, self.path) / f"_index/day-{quote(day, safe='')}.json"

@@ -3,13 +3,12 @@
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from funnelmill.operators.batches import days_of, in_batches, list_batches
-from funnelmill.operators.cleaning import clean
+from funnelmill.jobs.loading import load_from_notices
+from funnelmill.operators.cleaning import DefaultDate, clean
 from funnelmill.operators.transform import enrich
-from funnelmill.schema import BATCH, CLEANED
+from funnelmill.schema import BATCH
 from funnelmill.sources.fact_table import FactTable
 from funnelmill.sources.raw_zone import lines_to_land, stream_raw
 from funnelmill.streaming.epoch_log import EpochLog
@@ -35,20 +34,23 @@ def start_ingest(
     state_dir: str,
     every: str | None = None,
     max_files_per_trigger: int = MAX_FILES_PER_TRIGGER,
+    default_date: DefaultDate = None,
 ) -> StreamingQuery:
     """Watch the raw zone and keep the fact table equal to a batch run over all files so far.
 
     A late file changes the medians of its whole batch. So the cleaned records are kept in ``state_dir``,
     and each batch that gets new ones is rebuilt from all of its records, while others stay untouched.
     Both writes replace partitions, so repeating them after a failure adds no rows.
+
+    Watching means listing the whole zone at each trigger, and Spark remembers every file that it saw. For a zone
+    of millions of files, use :func:`start_notice_ingest`.
     """
-    received = EpochLog(table.spark, f"{state_dir}/received", CLEANED, folder=F.col("partition_date"))
+    received = EpochLog(table.spark, f"{state_dir}/received")
 
     def load(records: DataFrame, epoch: int) -> None:
-        changed = list_batches(received.put(clean(records), epoch, rebalance=False))
-        if changed:
-            whole_batches = received.read(days_of(changed)).filter(in_batches(changed))
-            table.put_batches(enrich(whole_batches), rebalance=False)
+        if changed := received.put(clean(records, default_date), epoch):
+            whole_batches, sizes = received.read(changed)
+            table.put_batches(enrich(whole_batches, [size.kept for size in sizes.values()]), changed, rebalance=False)
             table.announce(changed)
         _log.info("Trigger %d rebuilt %d batches in %s", epoch, len(changed), table.path)
 
@@ -58,6 +60,29 @@ def start_ingest(
     return scheduled(writer, f"{state_dir}/progress", every).start()
 
 
+def start_notice_ingest(
+    notices: DataFrame,
+    raw_root: str,
+    table: FactTable,
+    state_dir: str,
+    every: str | None = None,
+    default_date: DefaultDate = None,
+) -> StreamingQuery:
+    """Keep the fact table equal to a batch run over the files below ``raw_root`` that a stream of notices names.
+
+    A trigger opens only the announced files of the batches that get a new one. The loaded files are listed in a
+    table and the raw files are not copied, so the cost does not grow with the age of the raw zone.
+    """
+
+    def load(arrived: DataFrame, epoch: int) -> None:
+        changed = load_from_notices(arrived, raw_root, table, default_date)
+        _log.info("Trigger %d rebuilt %d batches in %s", epoch, len(changed), table.path)
+
+    if table.database:
+        table.declare()
+    return scheduled(notices.writeStream.foreachBatch(load), f"{state_dir}/progress", every).start()
+
+
 def start_flow(payloads: DataFrame, root: str, table: FactTable, every: str | None = None) -> list[StreamingQuery]:
     """Start both streams, from feed responses through ``root/raw`` to the fact table.
 

@@ -1,27 +1,39 @@
-"""Stored reports that follow a stream. Each takes the stream and a folder of its own."""
+"""Stored reports that follow a stream. Each takes the stream and a folder of its own.
 
-from functools import partial
+Those of facts take either new fact rows or the signed changes of a fact table, and then stay equal to that table.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelmill.functions.text import parse_date, parse_number
 from funnelmill.functions.times import arrival_minute, batch_label, batch_of_path, batch_of_timestamp
+from funnelmill.operators.changes import add_totals, signed_totals
 from funnelmill.operators.cleaning import fill_defaults, rejection_reason
 from funnelmill.operators.feed import announcements
 from funnelmill.operators.ranking import top_k
 from funnelmill.reports import flights
-from funnelmill.reports.performance import CAMPAIGN_SUMMARY, dated, totals
+from funnelmill.reports.performance import CAMPAIGN_SUMMARY, DAILY_PERFORMANCE, dated
 from funnelmill.schema import PLACEHOLDERS
-from funnelmill.sources.keyed_table import by_hash, by_week
-from funnelmill.streaming.report_sinks import DerivedReport, LiveReport, MergedReport, RunningTotals
+from funnelmill.sources.keyed_table import by_day, by_week
+from funnelmill.streaming.report_sinks import DerivedReport, LiveReport, RunningTotals, Step
 
 
 def campaign_summary(facts: DataFrame, root: str) -> LiveReport:
-    """Totals and rates per campaign, with its latest batch."""
-    sums = totals(facts, CAMPAIGN_SUMMARY.keys, batch_label(F.max(arrival_minute())).alias("last_batch"))
-    summary = CAMPAIGN_SUMMARY.present(sums, "last_batch")
-    return RunningTotals(summary, root, CAMPAIGN_SUMMARY.keys, by_hash("campaign_id"))
+    """Totals and rates per campaign, with the latest batch that ever brought it a row."""
+    last_batch = batch_label(F.max(arrival_minute())).alias("last_batch")
+
+    def summary(sums: DataFrame) -> DataFrame:
+        return CAMPAIGN_SUMMARY.present(sums.filter("fact_rows > 0"), "last_batch")
+
+    return RunningTotals(signed_totals(facts, CAMPAIGN_SUMMARY.keys, last_batch), root, CAMPAIGN_SUMMARY.keys, summary)
+
+
+def daily_performance(facts: DataFrame, root: str) -> LiveReport:
+    """Totals and rates per day of delivery and campaign."""
+    return _from_totals(facts, root, DAILY_PERFORMANCE.keys, [], DAILY_PERFORMANCE.present, by_week("date"))
 
 
 def feed_health(records: DataFrame, root: str, window_hours: int = 3) -> LiveReport:
@@ -38,13 +50,13 @@ def feed_health(records: DataFrame, root: str, window_hours: int = 3) -> LiveRep
         F.count_if("is_rejected").alias("rejected"),
         F.count_if("lacks_spend").alias("missing_spend"),
     )
-    health = counts.select(
-        F.col("window.start").alias("window_start"),
-        *counts.drop("window").columns,
-        (F.col("rejected") / F.col("records")).alias("rejected_share"),
-    )
+    counts = counts.select(F.col("window.start").alias("window_start"), *counts.drop("window").columns)
+
+    def health(sums: DataFrame) -> DataFrame:
+        return sums.withColumn("rejected_share", F.col("rejected") / F.col("records"))
+
     utc_day = batch_of_timestamp("window_start")["partition_date"].cast("date")
-    return RunningTotals(health, root, ["window_start", "country"], by_week(utc_day))
+    return RunningTotals(counts, root, ["window_start", "country"], health, by_week(utc_day))
 
 
 def top_creatives(facts: DataFrame, root: str, k: int = 3) -> LiveReport:
@@ -54,20 +66,20 @@ def top_creatives(facts: DataFrame, root: str, k: int = 3) -> LiveReport:
     """
     board = ["date", "country"]
 
-    def ad_sums(rows: DataFrame) -> DataFrame:
-        return totals(dated(rows), [*board, "ad_id"])
-
     def leaders(sums: DataFrame) -> DataFrame:
-        best = top_k(ad_sums(sums), board, [F.desc("conversions"), "ad_id"], k)
+        best = top_k(sums, board, [F.desc("conversions"), "ad_id"], k)
         return best.select(*board, "rank", "ad_id", "conversions", "clicks", "spend")
 
-    return DerivedReport(facts, root, board, by_week("date"), summarize=ad_sums, derive=leaders)
+    return _from_totals(dated(facts), root, board, ["ad_id"], leaders, by_week("date"))
 
 
 def ad_flights(facts: DataFrame, root: str, max_gap_days: int = flights.MAX_GAP_DAYS) -> LiveReport:
-    """Each ad's runs of delivery within a campaign, with their dates. A late row can extend a run or join two."""
-    join = partial(flights.join_flights, max_gap_days=max_gap_days)
-    return MergedReport(facts, root, flights.AD_IN_CAMPAIGN, by_hash("ad_id"), flights.one_day_flights, join)
+    """Each ad's runs of delivery within a campaign. A late row can extend a run or join two."""
+
+    def runs(days: DataFrame) -> DataFrame:
+        return flights.join_days(days, max_gap_days)
+
+    return _from_totals(dated(facts), root, flights.AD_IN_CAMPAIGN, ["date"], runs)
 
 
 def file_work_list(notices: DataFrame, root: str) -> LiveReport:
@@ -81,5 +93,20 @@ def file_work_list(notices: DataFrame, root: str) -> LiveReport:
         by_file = mentioned.withColumns(batch).groupBy("object_key", *batch)
         return by_file.agg(F.min("sent_at").alias("first_sent_at"), F.count_distinct("notice_id").alias("notices"))
 
-    folder = by_week(parse_date(batch["partition_date"]))
-    return DerivedReport(notices, root, ["object_key"], folder, summarize=mentions, derive=files)
+    folder = by_day(parse_date(batch["partition_date"]))
+    return DerivedReport(notices, root, ["object_key"], mentions, lambda rows: rows.distinct(), files, folder)
+
+
+def _from_totals(
+    facts: DataFrame, root: str, keys: Sequence[str], within: Sequence[str], derive: Step, folder: Column | None = None
+) -> LiveReport:
+    """A report whose rows for ``keys`` follow from their totals by ``within``, as far as those have facts left."""
+    return DerivedReport(
+        facts,
+        root,
+        keys,
+        summarize=lambda rows: signed_totals(rows, [*keys, *within]),
+        merge=lambda parts: add_totals(parts, [*keys, *within]),
+        derive=lambda sums: derive(sums.filter("fact_rows > 0")),
+        folder=folder,
+    )

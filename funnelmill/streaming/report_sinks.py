@@ -1,4 +1,4 @@
-"""Three ways to keep a stored report current from a stream. In each, a repeated trigger changes nothing.
+"""Two ways to keep a stored report current from a stream. In both, a repeated trigger changes nothing.
 
 There is no watermark, because a row counts however late it is. Only reports with few keys can therefore keep
 their totals in Spark's state store. The others keep what they must remember in Parquet.
@@ -7,16 +7,14 @@ their totals in Spark's state store. The others keep what they must remember in
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from funnelmill.operators.joins import join_on_keys
 from funnelmill.session import changed_settings
+from funnelmill.sources.delta_log import DeltaLog, DeltaTable
 from funnelmill.sources.folders import no_rows
 from funnelmill.sources.keyed_table import KeyedTable
-from funnelmill.streaming.epoch_log import EpochLog
 from funnelmill.streaming.triggers import scheduled
 from funnelmill.workspace import cached
 
@@ -24,12 +22,19 @@ Step = Callable[[DataFrame], DataFrame]
 
 
 class LiveReport(ABC):
-    """A report that follows ``stream``. It is stored in ``root/report``, beside the progress of the stream."""
+    """A report that follows ``stream``. It is stored in ``root/report``, beside the progress of the stream.
 
-    def __init__(self, stream: DataFrame, root: str, schema: StructType, keys: Sequence[str], folder: Column) -> None:
+    If its keys give a date, ``folder`` splits it by that, and it is plain Parquet of which a trigger rewrites the
+    folders that it touches. Otherwise a trigger adds just its changed keys, and only :meth:`read` can read it.
+    """
+
+    def __init__(
+        self, stream: DataFrame, root: str, schema: StructType, keys: Sequence[str], folder: Column | None
+    ) -> None:
         self._stream = stream
         self._progress_dir = f"{root}/progress"
-        self._table = KeyedTable(stream.sparkSession, f"{root}/report", schema, keys, folder)
+        place = stream.sparkSession, f"{root}/report", schema, keys
+        self._table = DeltaTable(*place) if folder is None else KeyedTable(*place, folder)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start, or restart from the saved progress. Without ``every``, stop once caught up."""
@@ -44,12 +49,22 @@ class LiveReport(ABC):
     def _store(self, rows: DataFrame, epoch: int) -> None:
         """Bring the report up to date with the rows of one trigger."""
 
+    def _replace(self, changed: DataFrame, rows: DataFrame, epoch: int) -> None:
+        if isinstance(self._table, DeltaTable):
+            self._table.replace_keys(changed, rows, epoch)
+        else:
+            self._table.replace_keys(changed, rows)
+
 
 class RunningTotals(LiveReport):
-    """A streaming aggregate by ``keys``. Each trigger stores the totals that changed, never increments."""
+    """A streaming aggregate by ``keys``. Each trigger stores what ``derive`` makes of the totals that changed."""
 
-    def __init__(self, aggregate: DataFrame, root: str, keys: Sequence[str], folder: Column) -> None:
-        super().__init__(aggregate, root, aggregate.schema, keys, folder)
+    def __init__(
+        self, aggregate: DataFrame, root: str, keys: Sequence[str], derive: Step, folder: Column | None = None
+    ) -> None:
+        columns = derive(no_rows(aggregate.sparkSession, aggregate.schema)).schema
+        super().__init__(aggregate, root, columns, keys, folder)
+        self._derive = derive
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start with one partition of state per core, since each costs a task and a file in every trigger."""
@@ -58,59 +73,35 @@ class RunningTotals(LiveReport):
             return super().start(every)
 
     def _store(self, rows: DataFrame, epoch: int) -> None:
-        self._table.upsert(rows)
+        with cached(rows):
+            self._replace(rows, self._derive(rows), epoch)
 
 
 class DerivedReport(LiveReport):
-    """A report whose rows for one value of ``keys`` follow from everything that this value ever received.
+    """A report whose rows for one value of ``keys`` follow from a summary of all that this value received.
 
-    Each trigger logs what ``summarize`` makes of its rows. ``derive`` is then applied to all logged summaries
-    of the keys that changed, and its rows replace theirs.
+    Each trigger logs what ``summarize`` makes of its rows, and ``merge`` combines such summaries. ``derive`` is
+    applied to the merged summaries of the keys that changed, and its rows replace theirs.
     """
 
     def __init__(
-        self, stream: DataFrame, root: str, keys: Sequence[str], folder: Column, summarize: Step, derive: Step
+        self,
+        stream: DataFrame,
+        root: str,
+        keys: Sequence[str],
+        summarize: Step,
+        merge: Step,
+        derive: Step,
+        folder: Column | None = None,
     ) -> None:
         summaries = summarize(no_rows(stream.sparkSession, stream.schema))
         super().__init__(stream, root, derive(summaries).schema, keys, folder)
-        self._log = EpochLog(stream.sparkSession, f"{root}/received", summaries.schema, folder)
+        self._log = DeltaLog(stream.sparkSession, f"{root}/summaries", summaries.schema, keys, merge)
         self._summarize = summarize
         self._derive = derive
 
-    def _store(self, rows: DataFrame, epoch: int) -> None:
-        keys = self._table.keys
-        arrived = self._log.put(self._summarize(rows), epoch)
-        if folders := self._table.folders_of(arrived):
-            changed = arrived.select(*keys).distinct()
-            summaries = join_on_keys(self._log.read(folders), changed, keys, "left_semi")
-            self._table.replace_keys(changed, self._derive(summaries), folders)
-
-
-class MergedReport(LiveReport):
-    """A report that is its own memory. Each value of ``keys`` must have few rows.
-
-    ``summarize`` turns the rows of a trigger into report rows, and ``merge`` folds them into the stored ones.
-    Stored rows carry the last trigger that they include, so a key never takes the same one twice.
-    """
-
-    def __init__(
-        self, stream: DataFrame, root: str, keys: Sequence[str], folder: Column, summarize: Step, merge: Step
-    ) -> None:
-        columns = summarize(no_rows(stream.sparkSession, stream.schema)).schema
-        super().__init__(stream, root, StructType([*columns]).add("epoch", "long"), keys, folder)
-        self._summarize = summarize
-        self._merge = merge
-
-    def read(self) -> DataFrame:
-        """The report as it is stored now."""
-        return super().read().drop("epoch")
-
     def _store(self, rows: DataFrame, epoch: int) -> None:
         with cached(self._summarize(rows)) as arrived:
-            self._table.rewrite(self._table.folders_of(arrived), lambda stored: self._fold(stored, arrived, epoch))
-
-    def _fold(self, stored: DataFrame, arrived: DataFrame, epoch: int) -> DataFrame:
-        parts = stored.unionByName(arrived, allowMissingColumns=True)
-        taken = F.max("epoch").over(Window.partitionBy(*self._table.keys)) >= epoch
-        wanted = parts.withColumn("repeated", F.isnull("epoch") & taken).filter("repeated IS NOT TRUE")
-        return self._merge(wanted).withColumn("epoch", F.lit(epoch).cast("long"))
+            self._log.put(arrived, epoch)
+            changed = arrived.select(*self._log.keys).distinct()
+            self._replace(changed, self._derive(self._log.read(changed)), epoch)

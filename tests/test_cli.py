@@ -6,7 +6,7 @@ import pytest
 
 from funnelmill import cli
 from funnelmill.plans.catalog import QUERIES
-from tests.support import fact, fact_rows, line, payloads, record, records, utc, values, write_lines
+from tests.support import fact, fact_rows, line, notices, payloads, record, records, utc, values, write_lines
 
 
 @pytest.fixture
@@ -68,8 +68,20 @@ def test_upkeep_after_a_backfill_that_ran_twice(spark, run, stored, tmp_path):
 def test_a_live_report_follows_the_fact_table(spark, run, stored, table):
     for minute in ("10-00", "11-00"):
         table.append(fact_rows(spark, fact(partition_time=minute)))
-        run("follow campaign_summary --input {table} --root {tmp}/live")
-    assert stored("live/report", "total_spend", "last_batch") == [(10.0, "2026-03-02/11-00")]
+        run("follow campaign_summary --input {table} --root {tmp}/live --output {tmp}/" + minute)
+    assert stored("11-00", "total_spend", "last_batch") == [(10.0, "2026-03-02/11-00")]
+
+
+def test_notices_are_ingested_with_the_day_of_processing(spark, run, stored, tmp_path):
+    write_lines(tmp_path / "raw/2026-03-02/10-00/a.json", line(date=None))
+    notices(spark, "2026-03-02/10-00/a.json").write.parquet(f"{tmp_path}/notices")
+    run("ingest-notices --input {tmp}/notices --raw {tmp}/raw --table {table} --root {tmp}/state --default-date today")
+    assert stored("processed", "date") == values(spark.sql("SELECT current_date() AS today"), "today")
+
+
+def test_publishing_without_a_metastore_warns(run, caplog):
+    run("publish {database} --table {table}")
+    assert "no metastore" in caplog.text
 
 
 @pytest.mark.parametrize("command", ["report campaign_summary", "undo-replays", "compact --root {tmp}/by_day"])

@@ -7,8 +7,25 @@ import pytest
 from funnelmill import schema
 from funnelmill.jobs import loading
 from funnelmill.operators.transform import process
+from funnelmill.plans import ingestion
 from funnelmill.session import changed_settings
-from tests.support import data_files, frame, line, payloads, record, records, utc, values, write_lines
+from funnelmill.sources import parquet
+from funnelmill.workspace import stage
+from tests.support import (
+    assert_same_rows,
+    crashing,
+    data_files,
+    day,
+    frame,
+    line,
+    notices,
+    payloads,
+    record,
+    records,
+    utc,
+    values,
+    write_lines,
+)
 
 TEN, ELEVEN = ("2026-03-02", "10-00"), ("2026-03-02", "11-00")
 
@@ -38,7 +55,7 @@ def test_files_of_one_batch_share_their_medians_and_one_output_file(table, tmp_p
     write_lines(tmp_path / "raw/other/2026-03-02/10-00/b.json", line(spend=None))
     assert loading.run_batch(f"{tmp_path}/raw", table) == [TEN]
     assert spend_by_batch(table) == [("10-00", 8.0)] * 2
-    assert len(data_files(table.path)) == 1
+    assert len(table.read().inputFiles()) == 1
 
 
 def test_appending_twice_doubles_the_rows(spark, table):
@@ -86,10 +103,9 @@ def test_a_batch_without_survivors_is_emptied(spark, table, session_mode):
 def test_announced_files_are_loaded_once_however_often_they_are_named(spark, table):
     at = utc("2026-03-02 10:00:00")
     landed = [{"object_key": f"2026-03-02/10-00/{name}", "landed_at": at, "body": line()} for name in ("a b", "c")]
-    entries = [{"object_key": key} for key in ("2026-03-02/10-00/a+b", "2026-03-02%2F10-00/a%20b", "no/such/file")]
-    notices = frame(spark, [{"notice_id": 1, "sent_at": at, "entries": entries}] * 2, schema.NOTICES)
+    notice = notices(spark, "2026-03-02/10-00/a+b", "2026-03-02%2F10-00/a%20b", "no/such/file")
     for _ in range(2):
-        loading.load_announced_files(frame(spark, landed, schema.FILES), notices, table)
+        loading.load_announced_files(frame(spark, landed, schema.FILES), notice.union(notice), table)
     assert spend_by_batch(table) == [("10-00", 5.0)]
 
 
@@ -97,3 +113,51 @@ def test_a_later_run_of_the_flow_completes_a_batch(spark, table, tmp_path):
     for spend, total_spend in ((None, []), (8, [16.0])):
         loading.run_flow(payloads(spark, f"[{line(spend=spend)}]"), str(tmp_path), table.database)
         assert values(spark.table(f"{table.database}.campaign_summary"), "total_spend") == total_spend
+
+
+def test_a_late_notice_adds_its_file_to_the_batch(spark, table):
+    bodies = {"2026-03-02/10-00/a": f"{line(spend=8)}\n{line(spend=None)}", "2026-03-02/10-00/b": line(spend=2)}
+    files = frame(spark, [{"object_key": key, "body": body} for key, body in bodies.items()], schema.FILES)
+    touched = [loading.load_announced_files(files, notices(spark, key), table) for key in [*bodies, *bodies]]
+    assert touched == [[TEN], [TEN], [], []]
+    assert values(table.read_by_name(), "spend") == [2.0, 2.0, 8.0]
+
+
+@pytest.mark.parametrize("mode", ["append", "resume", "replace"])
+def test_files_loaded_one_by_one_end_as_if_they_came_together(table, tmp_path, mode):
+    first, second = tmp_path / "raw/2026-03-02/10-00/é a+1%20.json", tmp_path / "raw/other/2026-03-02/10-00/b.json"
+    write_lines(first, line(spend=8), line(spend=None))
+    write_lines(second, line(spend=2))
+    for path in (first, second, first):
+        loading.run_batch(str(path), table, mode)
+    assert values(table.read_by_name(), "spend") == [2.0, 2.0, 8.0]
+
+
+def test_notices_open_only_the_files_that_they_name_below_the_root(spark, table, tmp_path):
+    for name in ("raw/2026-03-02/10-00/_a [1]*", "raw/2026-03-02/10-00/unannounced", "2026-03-02/10-00/outside"):
+        write_lines(tmp_path / name, line(ad_id=name[-7:], date=None), "broken")
+    keys = ["2026-03-02/10-00/_a+%5B1]*", "../2026-03-02/10-00/outside", "2026-03-02/10-00", "a/b/%00", "%zz", None]
+    assert loading.load_from_notices(notices(spark, *keys), f"{tmp_path}/raw", table, day(9)) == [TEN]
+    assert values(table.read_by_name(), "ad_id", "date") == [("_a [1]*", day(9))]
+
+
+def test_resuming_completes_a_batch_that_a_crash_left_half_written(spark, table):
+    sent = [record(spend="1"), record(spend="2")]
+    with crashing(parquet, "append", after_effect=True):
+        loading.append_batches(records(spark, sent[0]), table)
+    assert [loading.resume_batches(records(spark, *sent), table) for _ in range(2)] == [[TEN], []]
+    assert values(table.read_by_name(), "spend") == [1.0, 2.0]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        ingestion.resume_missing_batches,
+        ingestion.replace_reprocessed_batches,
+        ingestion.register_fact_table,
+        ingestion.transform_raw_files,
+    ],
+)
+def test_a_rerun_in_the_same_folder_changes_nothing(spark, odd_dir, tmp_path, query):
+    first = stage(query(spark, odd_dir, str(tmp_path)), "first-run")
+    assert_same_rows(query(spark, odd_dir, str(tmp_path)), first)

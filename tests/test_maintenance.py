@@ -3,8 +3,8 @@
 from funnelmill.jobs import maintenance
 from funnelmill.quality import repairs
 from funnelmill.reports.performance import daily_performance
-from funnelmill.sources import tables
-from tests.support import assert_same_rows, data_files, day, fact, fact_rows, facts, lose_partitions, values
+from funnelmill.sources import parquet, tables
+from tests.support import assert_same_rows, crashing, data_files, day, fact, fact_rows, facts, lose_partitions, values
 
 
 def test_replays_are_undone_and_genuine_repeats_stay(spark, table):
@@ -25,6 +25,21 @@ def test_replays_are_undone_and_genuine_repeats_stay(spark, table):
     assert values(maintenance.undo_replays(table), "loads") == [1, 1]
 
 
+def test_undoing_replays_survives_a_crash_between_removing_and_moving_a_batch(spark, table, tmp_path):
+    once = fact_rows(spark, fact(), fact(ad_id="a2"))
+    table.append(once.union(once))
+    with crashing(parquet, "replace_partitions"):
+        maintenance.undo_replays(table)
+    lose_partitions(tmp_path / "processed")
+    maintenance.undo_replays(table)
+    assert_same_rows(table.read_by_name(), once)
+
+
+def test_compacting_again_drops_the_days_that_left_the_source(spark, tmp_path):
+    maintenance.compact_by_day(facts(spark, fact(), fact(date=day(1)), fact(date=None)), str(tmp_path))
+    assert values(maintenance.compact_by_day(facts(spark, fact(), fact()), str(tmp_path)), "date") == [day(0)] * 2
+
+
 def test_a_row_keeps_any_number_of_genuine_copies(spark):
     twice = facts(spark, *([fact()] * 25_001 + [fact(ad_id="a2")]) * 2)
     restored = repairs.single_load(twice, repairs.batch_loads(twice))

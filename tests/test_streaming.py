@@ -1,13 +1,14 @@
 """Streams across stops, restarts, repeated triggers and late rows."""
 
 import os
+import shutil
 
 import pytest
 
 from funnelmill.session import changed_settings
 from funnelmill.sources import raw_zone, tables
 from funnelmill.streaming import live_reports
-from funnelmill.streaming.ingest import start_flow, start_ingest, start_landing
+from funnelmill.streaming.ingest import start_flow, start_ingest, start_landing, start_notice_ingest
 from funnelmill.streaming.replay import deliver, waves
 from funnelmill.workspace import stage
 from tests.support import (
@@ -18,6 +19,7 @@ from tests.support import (
     facts,
     line,
     lose_partitions,
+    notices,
     payloads,
     values,
     write_lines,
@@ -57,6 +59,22 @@ def test_a_batch_whose_files_arrive_apart_ends_as_if_they_came_together(table, t
     assert untouched < data_files(table.path)
 
 
+def test_a_batch_whose_files_are_announced_apart_ends_as_if_they_came_together(spark, table, tmp_path):
+    def ingest(*keys):
+        stream = deliver(notices(spark, *keys), f"{tmp_path}/inbox")
+        start_notice_ingest(stream, f"{tmp_path}/raw", table, f"{tmp_path}/ingest").awaitTermination()
+        return values(table.read_by_name(), "spend")
+
+    spends = {"2026-03-02/10-00/a": None, "2026-03-02/11-00/a": 3, "partner/2026-03-02/10-00/b": 8}
+    for key, spend in spends.items():
+        write_lines(tmp_path / "raw" / key, line(spend=spend))
+    first, other, late = spends
+    assert ingest(first, other) == [3.0]
+    write_lines(tmp_path / "raw" / other, line(spend=999))
+    forget_last_trigger(tmp_path / "ingest/progress")
+    assert ingest(late, other) == [3.0, 8.0, 8.0]
+
+
 def test_an_old_file_that_is_moved_in_later_is_not_skipped(table, tmp_path):
     recent, old = (tmp_path / "raw/2026-03-02/10-00" / name for name in ("recent.json", "old.json"))
     write_lines(recent, line())
@@ -124,7 +142,10 @@ def test_a_crash_while_folders_are_replaced_loses_no_unchanged_row(spark, tmp_pa
     follow(define, facts(spark, *rows), tmp_path)
     report = follow(define, facts(spark, *rows[:60]), tmp_path)
     before = stage(report.read(), "report")
-    lose_partitions(tmp_path / "report")
+    if define is live_reports.top_creatives:
+        lose_partitions(tmp_path / "report")
+    for written_last in tmp_path.glob("*/slot=1x2"):
+        shutil.rmtree(written_last)
     forget_last_trigger(tmp_path / "progress")
     report.start().awaitTermination()
     assert_same_rows(report.read(), before)
