@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from funnelmill.functions.generators import each_below
 from funnelmill.llm.arrays import bytes_of, offsets_of, owners_of, ranges, runs_of
+from funnelmill.llm.components import LINKS, part_count, roots_of, two_level_links, unite
 from funnelmill.llm.documents import keep_rows, text_hash, texts_of
 from funnelmill.llm.tasks import MEGABYTE, Batches, blocks, map_batches
 from funnelmill.llm.words import lowered_words
-from funnelmill.operators.graph import component_roots
 from funnelmill.operators.joins import join_on_keys
 from funnelmill.workspace import stage
 
@@ -42,8 +42,8 @@ def near_duplicates(
     """
     rows = stage(fingerprints(docs, shingle_words), "fingerprints")
     claim = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
-    distinct = stage(rows.groupBy("fingerprint").agg(F.min(claim).alias("claim")), "distinct-fingerprints")
-    roots = component_roots(close_links(distinct, max_distance, tile_size), "one", "other")
+    distinct = stage(rows.groupBy("fingerprint").agg(F.min(claim).alias("claim")), "distinct-prints", rows.count())
+    roots = fingerprint_roots(distinct, max_distance, tile_size)
 
     rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
@@ -114,45 +114,40 @@ def block_masks(max_distance: int, fingerprint_count: int) -> list[int]:
     return [int(np.uint64(sum(chosen)).view(np.int64)) for chosen in combinations(single, agreeing)]
 
 
-def close_links(distinct: DataFrame, max_distance: int, tile_size: int) -> DataFrame:
-    """Links between ``one`` and an ``other`` of the ``distinct`` fingerprints, which connect all close pairs.
+def fingerprint_roots(distinct: DataFrame, max_distance: int, tile_size: int) -> DataFrame:
+    """Each of the ``distinct`` fingerprints that links lead from to a smaller one, as ``node``, with its ``root``.
 
     A bucket above ``tile_size`` is hashed into tiles, and each two tiles meet under a key of their own. Tasks
     return a spanning forest of the close pairs that they verified, never the pairs.
     """
-    masks = block_masks(max_distance, distinct.count())
+    count = distinct.count()
+    masks = block_masks(max_distance, count)
     buckets = F.array(*(F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks))
     members = distinct.select("fingerprint", F.explode(buckets).alias("bucket"))
-    shared = members.groupBy("bucket").count().filter("count > 1")
-    tiles = F.ceil(F.col("count") / tile_size)
-    copies = join_on_keys(members, shared, ["bucket"]).select(
+    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+    crowded = stage(sizes.filter("tiles > 1"), "crowded-buckets", count)
+
+    tiles = F.coalesce("tiles", F.lit(1))
+    copies = members.join(crowded, "bucket", "left").select(
         "*", F.pmod(F.xxhash64("fingerprint"), tiles).alias("own"), each_below(tiles).alias("visited")
     )
     meeting = F.xxhash64("bucket", F.least("own", "visited"), F.greatest("own", "visited")).alias("meeting")
     guests = copies.filter((tiles == 1) | (F.col("own") != F.col("visited"))).select(meeting, "fingerprint")
-    meetings = guests.groupBy("meeting").agg(F.collect_list("fingerprint").alias("members")).select("members")
-    return map_batches(meetings, partial(_verified_forest, max_distance=max_distance), "one long, other long")
+    meetings = guests.groupBy("meeting").agg(F.collect_list("fingerprint").alias("members")).filter("size(members) > 1")
+    parts = part_count(count, distinct.sparkSession.sparkContext.defaultParallelism)
+    forests = map_batches(meetings, partial(_verified_forest, max_distance=max_distance, parts=parts), LINKS)
+    return roots_of(stage(forests, "close-links", 2 * count), count, parts)
 
 
-def _verified_forest(batches: Batches, max_distance: int) -> Batches:
+def _verified_forest(batches: Batches, max_distance: int, parts: int) -> Batches:
     for batch in batches:
         values, sizes = batch["members"].flatten().to_numpy(), batch["members"].value_lengths().to_numpy()
         nodes, node_of = np.unique(values, return_inverse=True)
-        parents = np.arange(len(nodes))
+        roots = np.arange(len(nodes))
         followers = np.repeat(sizes - 1, sizes) - ranges(0, sizes)
         left = np.arange(len(values))
         for gap in range(1, sizes.max(initial=0)):
             left = left[followers[left] >= gap]
             close = left[np.bitwise_count((values[left] ^ values[left + gap]).view(np.uint64)) <= max_distance]
-            _unite(parents, node_of[close], node_of[close + gap])
-        linked = np.flatnonzero(parents != np.arange(len(nodes)))
-        yield pa.record_batch({"one": nodes[linked], "other": nodes[parents[linked]]})
-
-
-def _unite(parents: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
-    """Join the trees of each pair of nodes, and leave every node pointing straight at its root."""
-    while (apart := parents[one] != parents[other]).any():
-        one, other = parents[one[apart]], parents[other[apart]]
-        np.minimum.at(parents, np.maximum(one, other), np.minimum(one, other))
-        while ((grandparents := parents[parents]) != parents).any():
-            parents[:] = grandparents
+            unite(roots, node_of[close], node_of[close + gap])
+        yield two_level_links(nodes, roots, parts)

@@ -3,7 +3,7 @@ import random
 import pytest
 import xxhash
 
-from funnelmill.llm.simhash import block_masks, close_links, drop_near_copies, near_duplicates
+from funnelmill.llm.simhash import block_masks, drop_near_copies, fingerprint_roots, near_duplicates
 from tests.llm.corpus import ODD_TEXTS, ascii_words, documents, prose
 
 ALL_BITS = (1 << 64) - 1
@@ -42,8 +42,17 @@ def test_crowded_buckets_lose_no_link(spark, tile_size):
     chance = random.Random(1)
     values = list({sum(1 << bit for bit in chance.sample(range(0, 63, 2), 5)) - (1 << 63) for _ in range(150)})
     links = [(a, b) for a in values for b in values if a < b and (a ^ b).bit_count() <= 4]
-    found = close_links(spark.createDataFrame([(value,) for value in values], "fingerprint long"), 4, tile_size)
-    assert smallest_reachable(values, found.collect()) == smallest_reachable(values, links)
+    found = fingerprint_roots(spark.createDataFrame([(value,) for value in values], "fingerprint long"), 4, tile_size)
+    expected = [(node, root) for node, root in smallest_reachable(values, links).items() if node != root]
+    assert sorted(found.collect()) == sorted(expected)
+
+
+def test_a_long_chain_is_one_component(spark):
+    chance, values = random.Random(3), [0]
+    for _ in range(500):
+        values.append(values[-1] ^ sum(1 << bit for bit in chance.sample(range(63), 4)))
+    found = fingerprint_roots(spark.createDataFrame([(value,) for value in values], "fingerprint long"), 4, 1024)
+    assert sorted(found.collect()) == [(value, 0) for value in sorted(values[1:])]
 
 
 @pytest.mark.parametrize("fingerprint_count", [10, 10**9, 10**11])
