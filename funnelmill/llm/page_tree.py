@@ -48,7 +48,7 @@ class _TreeBuilder(HTMLParser):
         self._pending, self._linked_size, self._in_link, self._unseen = [], 0, False, []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _UNSEEN:
+        if tag in _UNSEEN or self._unseen and tag in _BLOCKS:
             self._unseen.append(tag)
         elif self._unseen:
             return
@@ -71,9 +71,11 @@ class _TreeBuilder(HTMLParser):
                 pass
         elif tag == "a":
             self._in_link = False
-        elif tag in _BLOCKS and not self._unseen:
+        elif tag in _BLOCKS:
             depths = (depth for depth in range(len(self.open) - 1, 0, -1) if self.open[depth].tag == tag)
-            self.close_down_to(next(depths, len(self.open)))
+            if depth := next(depths, None):
+                self._unseen.clear()
+            self.close_down_to(depth or len(self.open))
 
     def handle_data(self, data: str) -> None:
         if not self._unseen:

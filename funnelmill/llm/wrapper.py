@@ -23,6 +23,9 @@ _FURNITURE_NAMES = frozenset(
 # A node is template if it has the same text in this share of the pages that have it.
 _CONSTANT_SHARE = 0.8
 
+# More children than this are a list, whose items share a slot per tag in any order. That keeps matching quick.
+_LONGEST_LAYOUT = 24
+
 
 @dataclass(slots=True, eq=False)
 class Slot:
@@ -34,7 +37,7 @@ class Slot:
 
 
 def slots_of(node: Node, page: int) -> Slot:
-    """The wrapper of one page alone."""
+    """The wrapper of one page alone. Bare ``div`` and ``td`` siblings lay a page out, so they stay apart."""
     children = []
     for _, siblings in itertools.groupby((slots_of(child, page) for child in node.children), lambda slot: slot.label):
         children.append(next(siblings))
@@ -43,6 +46,12 @@ def slots_of(node: Node, page: int) -> Slot:
                 children.append(sibling)
             else:
                 absorb(children[-1], sibling)
+    if len(children) > _LONGEST_LAYOUT:
+        by_tag = {}
+        for child in children:
+            if by_tag.setdefault(child.label[0], child) is not child:
+                absorb(by_tag[child.label[0]], child)
+        children = list(by_tag.values())
     return Slot((node.tag, node.names), children, [(page, node)])
 
 

@@ -41,6 +41,11 @@ def test_a_constant_box_inside_the_article_is_template():
     assert main_texts(list(map(parse_page, pages))) == ["Story 0", "Story 1", "Story 2"]
 
 
+def test_very_long_pages_are_aligned_whole():
+    pages = ["".join(f"<h2>{page} {part}</h2><div>text</div>" for part in range(5000 + page)) for page in range(2)]
+    assert [text.count("\n\n") + 1 for text in main_texts(list(map(parse_page, pages)))] == [10_000, 10_002]
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
@@ -49,7 +54,8 @@ def test_a_constant_box_inside_the_article_is_template():
         ("<header>Site</header><article><header><h1>T</h1></header>b<aside>c</aside></article>x", "T\n\nb"),
         ("<main><p>Text</p><div id=userComments><article>First!</article></div><form>Name</form></main>", "Text"),
         ("<form><div class=with-sidebar><h1>Title</h1><div class=sidebar>s</div></div></form>", "Title"),
-        ("<div>" * 5000 + "deep", "deep"),
+        ("<div><button><div>Press</div> me</div>Text", "Text"),
+        pytest.param("<div>" * 5000 + "deep", "deep", id="deeply nested"),
     ],
 )
 def test_a_page_alone_is_judged_by_its_markup(page, text):
