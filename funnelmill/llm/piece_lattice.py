@@ -21,6 +21,7 @@ SPACE = "▁"
 
 # A character that no piece covers scores this much less than the worst piece.
 _UNKNOWN_PENALTY = 10.0
+_FEW_WORDS = 8
 _CODE_POINTS = sys.maxunicode + 1
 
 
@@ -101,9 +102,9 @@ class Lattice:
         self.best, self._steps_back = np.zeros(len(points)), np.zeros(len(points), np.int64)
         margins = np.zeros(len(points))
 
-        # All words advance together, one character at a time.
+        # All words advance together, one character at a time, until only a few very long ones are left.
         at, depth = self.bounds[:-1], 0
-        while len(at):
+        while len(at) > (_FEW_WORDS if depth > model.longest else 0):
             best, second, steps = np.full(len(at), -np.inf), np.full(len(at), -np.inf), np.zeros(len(at), np.int64)
             for back, pieces in enumerate(self._edges[: depth + 1], 1):
                 score = model.scores.take(pieces.take(at)) + (self.best.take(at - back) if back <= depth else 0)
@@ -113,8 +114,19 @@ class Lattice:
             self.best[at], self._steps_back[at] = best, steps
             margins[at] = np.minimum(best - second, np.where(steps <= depth, margins.take(at - steps), np.inf))
             at, depth = at[~begins.take(at + 1)] + 1, depth + 1
+        for position in at.tolist():
+            self._advance_alone(position, margins)
         self.scores, self.margins = self.best[self.bounds[1:] - 1], margins[self.bounds[1:] - 1]
 
+    def _advance_alone(self, at: int, margins: np.ndarray) -> None:
+        """Finish the forward pass of one word, from a position that no piece reaches from the word's start."""
+        while not self._begins[at]:
+            incoming = enumerate(self._edges[:, at].tolist(), 1)
+            ways = [(self.best[at - back] + self.model.scores[piece], back) for back, piece in incoming if piece >= 0]
+            (second, _), (best, back) = sorted([(-np.inf, 0), *ways])[-2:]
+            self.best[at], self._steps_back[at], margins[at] = best, back, min(best - second, margins[at - back])
+            at += 1
+
     def best_paths(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The pieces on the best path of each word in order, the last character of each, and their count per word."""
         ends_piece = np.zeros(len(self.points), bool)

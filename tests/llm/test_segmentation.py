@@ -37,6 +37,13 @@ def test_the_n_best_match_an_enumeration_of_all_paths(spark, n):
         assert [row.rank for row in rows] == list(range(1, len({tuple(row.ids) for row in rows}) + 1))
 
 
+def test_a_very_long_word_is_segmented_alike_alone_and_among_others(spark):
+    words = ["internationalisation" * 20 + letter for letter in "abcdefghijkl"]
+    alone, together = (documents(spark, some, partitions=1) for some in (words[:1], words))
+    found = [n_best_segmentations(docs, MODEL, 6).filter("doc_id = 0").collect() for docs in (alone, together)]
+    assert found[0] == found[1] and len(found[0]) == 6
+
+
 def test_every_segmentation_decodes_to_its_text(spark):
     texts = [*ODD_TEXTS, *map(prose, range(5)), "a ▁ is read as a space"]
     encoded = n_best_segmentations(documents(spark, texts), MODEL)
