@@ -139,7 +139,8 @@ def train_toxicity_model(
     most clearly to the toxic ones, and at most ``max_occurrences`` of those are collected for fitting. Null
     labels and ids are ignored, and conflicting labels count as toxic. Without toxic examples, scores stay near 0.
     """
-    known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
+    is_toxic = F.bool_or(F.col("toxic").cast("boolean")).alias("toxic")
+    known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(is_toxic)
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
     sample = texts_of(docs).join(F.broadcast(chosen), "doc_id")
     features = _telling_features(sample, max_features)
