@@ -135,8 +135,9 @@ def dashboard_cube(facts: DataFrame, filters: Sequence[str] = ("campaign_id", "b
     lowest. It tells a null date from all dates together.
     """
     keys = [*filters, "date"]
-    sums = totals(facts, keys).cube(*keys).agg(F.grouping_id().cast("int").alias("rolled_up"), *measure_sums())
-    parts = sums.unionByName(_ad_counts(facts, filters), allowMissingColumns=True)
+    copies = totals(facts, keys).withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(keys))))))
+    kept = {key: F.when(F.bit_get("rolled_up", F.lit(bit)) == 0, F.col(key)) for bit, key in enumerate(reversed(keys))}
+    parts = copies.withColumns(kept).unionByName(_ad_counts(facts, filters), allowMissingColumns=True)
     return kpi_report(parts, ["rolled_up", *keys], F.sum("ads").alias("ads"))
 
 
