@@ -63,19 +63,20 @@ def run_batch(path: str, table: FactTable, mode: LoadMode = "append", default_da
         _log.info("No records in %s", path)
         return []
     files, listed = records.select(*LOADED_FILES.names).distinct(), ledger.of_batches(list(sizes))
-    new_files = files.join(listed, "path", "left_anti")
-    begun = set(list_batches(listed)) if ledger.exists() else set()
+    begun = list_batches(listed) if ledger.exists() else []
+    # The first files of a batch are listed before it is written, so a repeat after a crash does not append again.
+    ledger.add(files.filter(~in_batches(begun)))
     loaded = _load_measured(records, sizes, table, mode, default_date, skipped=begun)
 
+    new_files = files.filter(in_batches(begun)).join(listed, "path", "left_anti")
     if begun and mode != "replace":
-        begun -= set(table.whole_among(sorted(begun))) - set(list_batches(new_files))
+        begun = sorted(set(begun).difference(table.whole_among(begun)).union(list_batches(new_files)))
     if begun:
-        in_begun = in_batches(sorted(begun))
-        earlier = listed.filter(in_begun).join(files, "path", "left_anti")
+        earlier = listed.filter(in_batches(begun)).join(files, "path", "left_anti")
         lines = objects.read_lines(objects.existing(earlier) if mode == "replace" else earlier)
-        whole = records.filter(in_begun).unionByName(_parsed_once(with_batch_from_path(lines, "path")))
+        whole = records.filter(in_batches(begun)).unionByName(_parsed_once(with_batch_from_path(lines, "path")))
         loaded += replace_batches(whole, table, default_date)
-    ledger.add(new_files)
+        ledger.add(new_files)
     return sorted(loaded)
 
 
