@@ -1,7 +1,8 @@
 """Ready-made queries over a folder of input tables.
 
 Each takes ``(spark, data_dir)`` and returns a DataFrame. Those that write also take a ``work_dir``, which
-should be new and defaults to a fresh folder under ``spark.checkpoint.dir``.
+defaults to a fresh folder under ``spark.checkpoint.dir``. The queries that land or stream their input deliver it
+again each time, so they need a new one.
 
 Beside each module lies one ending in ``_sql``. It states the same results in plain DuckDB SQL, and the
 tests compare the two.
