@@ -22,6 +22,8 @@ from funnelmill.llm.tasks import MEGABYTE, Batches, blocks, byte_sizes, map_batc
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
 
+_LETTER = r"\p{L}"
+
 # So many windows keep the network's state within a core's cache.
 _WINDOWS_AT_ONCE = 1024
 _WINDOWS_PER_STEP = 96
@@ -42,7 +44,7 @@ class LanguageModel:
             probabilities *= filled
             np.add.at(totals, owners, probabilities.sum(1).T)
         names = np.array(self.languages, object)[totals.argmax(1)]
-        has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
+        has_letter = pc.match_substring_regex(texts, _LETTER).fill_null(False).to_numpy(zero_copy_only=False)
         names[~has_letter] = UNDETERMINED
         scores = np.where(names == UNDETERMINED, 0.0, totals.max(1) / np.maximum(totals.sum(1), 1e-9))
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang_pred", "score"])
@@ -108,7 +110,7 @@ def _excerpts(labelled: DataFrame, sizes: dict[str, int], limit: int, length: in
     size = F.create_map(*(F.lit(item) for pair in sizes.items() for item in pair))[F.col("lang")]
     draws = F.explode(F.array(*(F.xxhash64("doc_id", "text", F.lit(draw)) for draw in range(per_text))))
     start = F.pmod("draw", F.greatest(F.length("text") - length + 1, F.lit(1))).cast("int") + 1
-    drawn = labelled.filter(F.col("text").rlike(r"\p{L}")).select("*", draws.alias("draw"))
+    drawn = labelled.filter(F.col("text").rlike(_LETTER)).select("*", draws.alias("draw"))
     excerpts = drawn.select(
         (F.abs(F.col("draw").cast("double")) * size).alias("turn"),
         "lang",
@@ -127,7 +129,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose language is known with at least ``min_score``."""
+    """The rows of ``docs``, with all their columns, whose language is known with at least ``min_score``.
+
+    A model that learned no language has no grounds to reject any, and keeps every text with a letter.
+    """
+    if model.languages == (UNDETERMINED,):
+        return docs.filter(F.col("text").rlike(_LETTER))
     found = _prediction(docs, model)
     return docs.filter((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))
 

@@ -62,6 +62,7 @@ def test_spans_show_where_the_language_changes(spark, model):
 def test_no_rows(spark):
     untrained = train_language_model(documents(spark, [], lang=[]))
     assert identify_languages(documents(spark, [LATIN]), untrained).collect() == [(0, "und", 0.0)]
+    assert [row.text for row in keep_identified(documents(spark, [LATIN, "1", None]), untrained).collect()] == [LATIN]
     assert identify_languages(documents(spark, []), untrained).collect() == []
 
 
