@@ -21,7 +21,8 @@ def reconcile_budgets(facts: DataFrame, bookings: DataFrame, period_days: int =
     its periods is one more row, with a null ``period_start`` and no budget. Incomplete bookings are ignored.
     """
     budgets = bookings.dropna().groupBy(*PERIOD).agg(F.sum(cents("amount")).alias("budget_cents"))
-    days = budgets.withColumn("date", F.explode(F.sequence("period_start", F.date_add("period_start", period_days - 1))))
+    period_end = F.date_add("period_start", period_days - 1)
+    days = budgets.withColumn("date", F.explode(F.sequence("period_start", period_end)))
     # After this sum a campaign has one row per day of delivery and day of arrival, however many facts it has.
     spends = dated(facts).groupBy("campaign_id", "date", "partition_date").agg(F.sum(cents("spend")).alias("cents"))
     charged = spends.join(days, ["campaign_id", "date"], "full").fillna({"budget_cents": 0})

@@ -187,7 +187,8 @@ def test_a_jump_in_the_prices_of_one_zipcode_is_traced_to_it(spark):
 
     history = noisy_history(spark, overpriced)
     causes = root_causes.explain_shifts(history, shifts.find_shifts(history)).filter("rank IS NOT NULL")
-    assert values(causes, "rate", "date", "zipcode", "ad_id") == [(rate, day(-5), "z3", None) for rate in ("cpc", "cpm")]
+    expected = [(rate, day(-5), "z3", None) for rate in ("cpc", "cpm")]
+    assert values(causes, "rate", "date", "zipcode", "ad_id") == expected
 
 
 def test_the_shares_of_each_move_add_up(spark, data_dir):
@@ -198,7 +199,8 @@ def test_the_shares_of_each_move_add_up(spark, data_dir):
 def test_every_gross_incident_of_the_monitored_weeks_is_explained_and_no_quiet_day(spark, data_root):
     departures = """
         WITH days AS (
-            SELECT date, sum(clicks) / sum(impressions) AS ctr FROM monitored_history GROUP BY date HAVING count(*) > 99)
+            SELECT date, sum(clicks) / sum(impressions) AS ctr
+            FROM monitored_history GROUP BY date HAVING count(*) > 99)
         SELECT date, abs(ln(ctr / median(ctr) OVER ())) FROM days WHERE date IS NOT NULL"""
     days = dict(database(f"{data_root}/sf0.1").sql(departures).fetchall())
     found = set(values(modelling.monitored_incidents(spark, f"{data_root}/sf0.1").filter("rate = 'ctr'"), "date"))
