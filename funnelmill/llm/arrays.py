@@ -34,6 +34,13 @@ def runs_of(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(values))
 
 
+def places_by(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each of the 31-bit ``labels`` with the places that have it, in ascending order."""
+    labelled = np.sort(labels.astype(np.int64) << 32 | np.arange(len(labels)))
+    for start, length in zip(*runs_of(labelled >> 32)):
+        yield int(labelled[start] >> 32), labelled[start : start + length] & 0xFFFFFFFF
+
+
 def spans_within(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Start and length of consecutive spans whose sizes add up to at most ``limit``, or that hold one item."""
     offsets = offsets_of(sizes)

@@ -46,7 +46,7 @@ def two_level_links(nodes: np.ndarray, roots: np.ndarray, parts: int) -> pa.Reco
 def roots_of(links: DataFrame, nodes: int, parts: int) -> DataFrame:
     """``node`` and ``root``, the smallest node of its component, for every node of ``links`` but the roots."""
 
-    def contract(key: tuple[pa.Scalar, ...], seen: pa.Table) -> pa.Table:
+    def shorten(key: tuple[pa.Scalar, ...], seen: pa.Table) -> pa.Table:
         known, ends = np.unique(np.stack([seen["node"].to_numpy(), seen["parent"].to_numpy()]), return_inverse=True)
         roots = np.arange(len(known))
         unite(roots, *ends)
@@ -59,7 +59,7 @@ def roots_of(links: DataFrame, nodes: int, parts: int) -> DataFrame:
     ship_library(links.sparkSession)
     while True:
         dealt = links.select("node", "parent", F.explode(F.array("node_part", "parent_part")).alias("part"))
-        trees = dealt.groupBy("part").applyInArrow(contract, f"{LINKS}, root long, settled boolean")
+        trees = dealt.groupBy("part").applyInArrow(shorten, f"{LINKS}, root long, settled boolean")
         links = stage(trees, "components", about_rows=2 * nodes)
         if links.filter("NOT settled").count() == 0:
             return links.select("node", "root").dropna()

@@ -8,6 +8,7 @@ vectors are filled up with zeros. Of rows that share an id, the nearest counts.
 """
 
 from collections.abc import Callable, Iterable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +16,17 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from funnelmill.functions.generators import each_below
-from funnelmill.llm.arrays import owners_of, ranges
+from funnelmill.llm.arrays import owners_of, places_by, ranges
 from funnelmill.llm.multi_index import Coder, MultiIndex
+from funnelmill.llm.sampling import lowest_draws, uniform
 from funnelmill.llm.tasks import ship_library
 
 # Given a shard's vectors and a block's queries, the rows of the shard that each query is compared with.
 Shortlister = Callable[[np.ndarray, np.ndarray], Iterable[np.ndarray]]
 
+# The longest vector of a band is at most this many times as long as the shortest.
+_LENGTHS_PER_BAND = 1.4
+
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -43,17 +48,11 @@ def nearest_neighbours(
     rotations are learned from at most ``max_fitted`` vectors. Without vectors or queries there are no rows.
     """
     vectors, queries = _usable(vectors), _usable(queries)
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "embedding").limit(max_fitted).toArrow()
+    sample = lowest_draws(vectors, uniform(F.xxhash64("vec_id")), max_fitted, vectors.count()).toArrow()
 
     def shortlister_for(dimensions: int) -> Shortlister:
         fitted = _matrix(sample, dimensions) if len(sample) else np.zeros((1, dimensions))
-        coder = Coder.fit(fitted, substrings, substring_bits)
-
-        def shortlists(shard: np.ndarray, block: np.ndarray) -> Iterable[np.ndarray]:
-            index = MultiIndex(coder.encode(shard), substring_bits)
-            return (index.within(code, shortlist_factor * k + 1)[0] for code in coder.encode(block))
-
-        return shortlists
+        return partial(_shortlists, Coder.fit(fitted, substrings, substring_bits), shortlist_factor * k + 1)
 
     return _search(vectors, queries, k, shortlister_for, shard_rows, block_rows)
 
@@ -73,6 +72,15 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return hits.agg(F.coalesce(F.avg(F.zeroifnull("hit")), F.lit(1.0))).first()[0]
 
 
+def _shortlists(coder: Coder, at_least: int, shard: np.ndarray, block: np.ndarray) -> Iterable[np.ndarray]:
+    """Codes know only directions, so vectors at unlike distances from the centre go into separate indexes."""
+    log_lengths = np.log(np.linalg.norm(shard - coder.centre, axis=1).clip(1e-300, 1e300))
+    bands = np.rint((log_lengths - np.median(log_lengths)) / np.log(_LENGTHS_PER_BAND))
+    indexes = [(rows, MultiIndex(coder.encode(shard[rows]), coder.substring_bits)) for _, rows in places_by(bands)]
+    for code in coder.encode(block):
+        yield np.concatenate([rows[index.within(code, at_least)[0]] for rows, index in indexes])
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     usable = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)

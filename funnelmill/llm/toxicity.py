@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from funnelmill.llm.adam import Adam
 from funnelmill.llm.arrays import as_lists, offsets_of, owners_of, runs_of
 from funnelmill.llm.documents import texts_of
+from funnelmill.llm.sampling import lowest_draws, uniform
 from funnelmill.llm.tasks import MEGABYTE, Batches, blocks, map_batches, text_function
 from funnelmill.workspace import stage
 
@@ -141,8 +142,8 @@ def train_toxicity_model(
     """
     is_toxic = F.bool_or(F.col("toxic").cast("boolean")).alias("toxic")
     known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(is_toxic)
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
-    sample = texts_of(docs).join(F.broadcast(chosen), "doc_id")
+    chosen = lowest_draws(known, uniform(F.xxhash64("doc_id")), max_documents, known.count())
+    sample = texts_of(docs).join(F.broadcast(stage(chosen, "chosen-labels")), "doc_id")
     features = _telling_features(sample, max_features)
     schema = "doc_id long, toxic boolean, sentences long, holders array<long>, places array<long>"
     bags = stage(map_batches(sample, partial(_bags, features=features), schema), "sentence-bags")

@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,6 +38,14 @@ def test_ties_odd_vectors_and_few_candidates(spark):
     assert nearest_neighbours(vectors.limit(0), vectors.limit(0)).collect() == []
 
 
+def test_recall_holds_for_vectors_of_very_different_lengths(spark):
+    random = np.random.default_rng(1)
+    points = random.normal(size=(4000, 32)) * random.lognormal(0, 0.7, (4000, 1))
+    vectors = spark.createDataFrame(pa.table({"vec_id": range(len(points)), "embedding": points.tolist()}))
+    asked = vectors.filter("vec_id % 200 = 0")
+    assert recall(nearest_neighbours(vectors, asked), exact_neighbours(vectors, asked)) >= 0.95
+
+
 def test_recall_against_brute_force(spark, data_root):
     vectors = queries.read_table(spark, f"{data_root}/sf0.1", "embeddings")
     asked = vectors.filter(F.col("vec_id") % 20 == 0)

@@ -21,9 +21,8 @@ def all_segmentations(normal):
     steps = [(size, (number,), PROCESSOR.get_score(number)) for size, number in heads]
     if normal[0] not in PIECES:
         steps.append((1, tuple(3 + byte for byte in normal[0].encode()), UNKNOWN_SCORE))
-    return {
-        ids + rest: score + more for size, ids, score in steps for rest, more in all_segmentations(normal[size:]).items()
-    }
+    tails = {size: all_segmentations(normal[size:]) for size, _, _ in steps}
+    return {ids + rest: score + more for size, ids, score in steps for rest, more in tails[size].items()}
 
 
 @pytest.mark.parametrize("n", [1, 3, 12])
