@@ -1,4 +1,4 @@
-"""Elias-Fano coding of non-decreasing integers, searched many at a time and without being unpacked.
+"""Elias-Fano coding of non-decreasing integers, searched in place and many at a time.
 
 Each value is split in two. Its low bits are stored as they are. Its high bits are stored in unary: the i-th
 value sets bit ``high + i``, so the h-th clear bit ends the values whose high part is h. ``n`` values below ``u``
@@ -9,6 +9,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from funnelmill.llm.arrays import offsets_of, ranges
+
 # The directory counts the set bits before every so many bytes of the high bits.
 _DIRECTORY_STEP = 256
 _VALUES_AT_ONCE = 1 << 16
@@ -40,22 +42,18 @@ class EliasFano(NamedTuple):
         return (self._select(places, True) - places) << self.shape[1] | self._low_at(places)
 
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The place of the first value that is at least each target, or else the length, and whether it is equal."""
-        count, width, last = self.shape
-        buckets, wanted = np.minimum(targets, last) >> width, targets & ((1 << width) - 1)
+        """The place of the first value that is at least each target, or else the length, and whether it is equal.
+
+        The high bits lead straight to each target's bucket, and only the low bits of those buckets are read.
+        """
+        _, width, last = self.shape
+        buckets, bucket_of = np.unique(np.minimum(targets, last) >> width, return_inverse=True)
         before, after = self._select(np.stack([np.maximum(buckets - 1, 0), buckets]), False)
-        places, stops = np.where(buckets > 0, before + 1 - buckets, 0), after - buckets
-        open_ones = np.flatnonzero(places < stops)
-        lows, highs = places[open_ones], stops[open_ones]
-        while len(open_ones):
-            middles = (lows + highs) >> 1
-            below = self._low_at(middles) < wanted.take(open_ones)
-            lows, highs = np.where(below, middles + 1, lows), np.where(below, highs, middles)
-            places[open_ones] = lows
-            still = np.flatnonzero(lows < highs)
-            open_ones, lows, highs = open_ones.take(still), lows.take(still), highs.take(still)
-        places[targets > last] = count
-        return places, (places < stops) & (self._low_at(places) == wanted)
+        firsts = np.where(buckets > 0, before + 1 - buckets, 0)
+        sizes = after - buckets - firsts
+        values = np.repeat(buckets << width, sizes) | self._low_at(ranges(firsts, sizes))
+        found = np.searchsorted(values, targets)
+        return found + (firsts - offsets_of(sizes)[:-1]).take(bucket_of), np.append(values, -1).take(found) == targets
 
     def _low_at(self, places: np.ndarray) -> np.ndarray:
         width = self.shape[1]

@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelmill.llm.arrays import offsets_of, owners_of, runs_of
+from funnelmill.llm.arrays import offsets_of, owners_of, places_by, runs_of
 from funnelmill.llm.documents import texts_of
 from funnelmill.llm.ngram_trie import ANY, ID_BITS, ID_MASK, Smoothing, Trie, key_of
 from funnelmill.llm.ngram_vocabulary import (
@@ -31,12 +31,15 @@ from funnelmill.llm.ngram_vocabulary import (
     count_words,
     tokens_of,
 )
-from funnelmill.llm.tasks import MEGABYTE, Batches, blocks, map_batches, map_groups
+from funnelmill.llm.tasks import MEGABYTE, Batches, blocks, map_batches, map_groups, tasks_for
 from funnelmill.workspace import new_folder, stage
 
 _BLOCK_BYTES = 6 * MEGABYTE
 _NO_ID = -(1 << 63)
 
+# Gains travel as whole multiples of this, so that they pack well and add up alike in any order.
+_GAIN_UNIT = 2.0**-36
+
 
 class Routes(NamedTuple):
     """For each id: the first shard with contexts that end in it, and over how many shards they are spread."""
@@ -52,6 +55,11 @@ class Routes(NamedTuple):
         first = offsets_of(load)[:-1] // shard_tokens
         return cls(first.astype(np.int32), np.maximum(load // shard_tokens, 1).astype(np.int32))
 
+    @property
+    def shard_count(self) -> int:
+        """How many shards there are at most."""
+        return int((self.first + self.spread).max())
+
     def shards_of(self, keys: np.ndarray) -> np.ndarray:
         """The shard that holds the context of each n-gram."""
         last, earlier = keys >> 2 * ID_BITS, (keys >> ID_BITS & ID_MASK).astype(np.int32)
@@ -59,9 +67,7 @@ class Routes(NamedTuple):
 
     def split(self, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each shard that ``keys`` go to, with their places in ascending order."""
-        routed = np.sort(self.shards_of(keys).astype(np.int64) << 32 | np.arange(len(keys)))
-        for start, length in zip(*runs_of(routed >> 32)):
-            yield int(routed[start] >> 32), routed[start : start + length] & 0xFFFFFFFF
+        return places_by(self.shards_of(keys))
 
 
 @dataclass(frozen=True)
@@ -102,7 +108,8 @@ def train_trigram_model(
     count = partial(_count_ngrams, vocabulary=vocabulary, routes=routes)
     cells = map_batches(texts.select("text"), count, "shard long, gaps binary, counts binary")
     schema = "shard long, ngrams long, tokens long, bytes long"
-    shards = stage(map_groups(cells, "shard", build, schema, tasks=_task_count(docs, routes)), "trie-shards")
+    tasks = tasks_for(spark, routes.value.shard_count)
+    shards = stage(map_groups(cells, "shard", build, schema, tasks=tasks), "trie-shards")
     return TrigramModel(folder, shards, word_counts, vocabulary, routes, shard_tokens)
 
 
@@ -121,7 +128,7 @@ def score_documents(docs: DataFrame, model: TrigramModel) -> DataFrame:
         F.sum("n_known").alias("n_known"),
         F.lit(vocabulary.total_tokens).cast("long").alias("train_tokens"),
         F.sum("base_score").alias("base_score"),
-        (F.sum("base_score") + F.sum("gain")).alias("score"),
+        (F.sum("base_score") + F.sum("gain") * _GAIN_UNIT).alias("score"),
     )
 
 
@@ -161,7 +168,7 @@ def _look_up_words(batches: Batches, vocabulary: Broadcast) -> Batches:
 
 
 def _trigram_parts(texts: DataFrame, model: TrigramModel) -> DataFrame:
-    """For each document and shard, how much likelier the contexts make its tokens, as a log10 ``gain``."""
+    """For each document, how much likelier the contexts make its tokens, as a log10 ``gain``."""
     folder, vocabulary, routes = model.folder, model.vocabulary, model.routes
     # A shard that predicts more than its share, because one pair of words is very common, gets several tasks.
     crowded = model.shards.select("shard", F.floor(F.col("tokens") / model.shard_tokens).alias("tasks"))
@@ -172,41 +179,58 @@ def _trigram_parts(texts: DataFrame, model: TrigramModel) -> DataFrame:
             tokens = tokens_of(block["text"])
             keys = _trigrams(tokens, vocabulary.value)
             owners = np.repeat(block["doc_id"].fill_null(_NO_ID).to_numpy(), tokens.counts)
-            cells = []
-            for shard, places in routes.value.split(keys):
-                starts, lengths = runs_of(owners[places])
-                turn = int(owners[0] ^ tokens.distinct.sum()) % helpers.value.get(shard, 1)
-                doc_gaps = np.diff(owners[places[starts]], prepend=0)
-                cells.append((shard, turn, _pack_keys(keys[places]), _pack(doc_gaps), _pack(lengths)))
-            yield pa.record_batch(list(map(list, zip(*cells))), ["shard", "turn", "keys", "doc_gaps", "lengths"])
+            cells, sender = [], int(owners[0] ^ tokens.distinct.sum())
+            for shard, in_shard in routes.value.split(keys):
+                for turn, chosen in places_by(owners[in_shard] % helpers.value.get(shard, 1)):
+                    places = in_shard[chosen]
+                    starts, lengths = runs_of(owners[places])
+                    doc_gaps = np.diff(owners[places[starts]], prepend=0)
+                    cells.append((shard, turn, sender, _pack_keys(keys[places]), _pack(doc_gaps), _pack(lengths)))
+            names = ["shard", "turn", "sender", "keys", "doc_gaps", "lengths"]
+            yield pa.record_batch(list(map(list, zip(*cells))), names)
 
     def answer(shard: int, batches: Batches) -> Batches:
         trie_of = cache(partial(_open_trie, folder))
-        for block in blocks(batches, "keys", MEGABYTE):
+        for block in blocks(batches, "keys", 4 * MEGABYTE):
             keys = np.concatenate([_unpack_keys(cell) for cell in block["keys"].to_pylist()])
-            doc_ids = np.concatenate([np.cumsum(_unpack(cell)) for cell in block["doc_gaps"].to_pylist()])
-            lengths = np.concatenate([_unpack(cell) for cell in block["lengths"].to_pylist()])
+            lengths = [_unpack(cell) for cell in block["lengths"].to_pylist()]
             gains = _gains(keys, shard, trie_of, vocabulary.value, routes.value)
-            sums = np.add.reduceat(gains, offsets_of(lengths)[:-1])
-            yield pa.record_batch({"doc_id": pa.array(doc_ids, mask=doc_ids == _NO_ID), "gain": sums})
+            sums = np.add.reduceat(gains, offsets_of(np.concatenate(lengths))[:-1]) / _GAIN_UNIT
+            per_cell = np.split(np.rint(sums), offsets_of(list(map(len, lengths)))[1:-1])
+            yield block.select(["sender", "doc_gaps"]).append_column("gains", pa.array(map(_pack, per_cell)))
+
+    schema = "shard long, turn long, sender long, keys binary, doc_gaps binary, lengths binary"
+    cells = map_batches(texts, ask, schema)
+    tasks = tasks_for(texts.sparkSession, routes.value.shard_count + sum(helpers.value.values()))
+    schema = "sender long, doc_gaps binary, gains binary"
+    answers = map_groups(cells, "shard", answer, schema, tasks=tasks, salt=["turn"])
+    return map_groups(answers, "sender", _add_answers, "doc_id long, gain long", tasks=tasks // 4 + 1)
+
 
-    cells = map_batches(texts, ask, "shard long, turn long, keys binary, doc_gaps binary, lengths binary")
-    tasks = _task_count(texts, routes) + sum(helpers.value.values())
-    return map_groups(cells, "shard", answer, "doc_id long, gain double", tasks=tasks, salt=["turn"])
+def _add_answers(_: int, batches: Batches) -> Batches:
+    for block in blocks(batches, "gains", 4 * MEGABYTE):
+        doc_ids = [np.cumsum(_unpack(cell)) for cell in block["doc_gaps"].to_pylist()]
+        doc_ids, gains = add_counts(doc_ids, [_unpack(cell) for cell in block["gains"].to_pylist()])
+        yield pa.record_batch({"doc_id": pa.array(doc_ids, mask=doc_ids == _NO_ID), "gain": gains})
 
 
 def _gains(
     keys: np.ndarray, shard: int, trie_of: Callable[[int], Trie | None], vocabulary: Vocabulary, routes: Routes
 ) -> np.ndarray:
     """log10 of each trigram's probability over that of its last word alone."""
-    unigram = vocabulary.mass(keys & ID_MASK) / vocabulary.total_mass
-    probabilities, bigrams = unigram.copy(), _bigrams(keys)
+
+    def interpolated(holder: int, ngrams: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        share, weight = trie.look_up(ngrams) if (trie := trie_of(holder)) else (0, 1)
+        return share + weight * lower
+
+    trigrams, trigram_of = np.unique(keys, return_inverse=True)
+    bigrams, bigram_of = np.unique(_bigrams(trigrams), return_inverse=True)
+    unigram = vocabulary.mass(bigrams & ID_MASK) / vocabulary.total_mass
+    probabilities = np.empty(len(bigrams))
     for holder, places in routes.split(bigrams):
-        if trie := trie_of(holder):
-            probabilities[places] = trie.interpolate(bigrams[places], unigram[places])
-    if trie := trie_of(shard):
-        probabilities = trie.interpolate(keys, probabilities)
-    return np.log10(probabilities / unigram)
+        probabilities[places] = interpolated(holder, bigrams[places], unigram[places])
+    probabilities = interpolated(shard, trigrams, probabilities.take(bigram_of))
+    return np.log10(probabilities / unigram.take(bigram_of)).take(trigram_of)
 
 
 def _trigrams(tokens: Tokens, vocabulary: Vocabulary) -> np.ndarray:
@@ -224,6 +248,7 @@ def _bigrams(trigrams: np.ndarray) -> np.ndarray:
 
 
 def _count_ngrams(batches: Batches, vocabulary: Broadcast, routes: Broadcast) -> Batches:
+    """One cell per block and shard. Contexts are sorted, so each is stored as the bits that differ from the last."""
     for block in blocks(batches, "text", _BLOCK_BYTES):
         keys = _trigrams(tokens_of(block["text"]), vocabulary.value)
         keys, counts = np.unique(np.concatenate([keys, _bigrams(keys)]), return_counts=True)
@@ -270,11 +295,6 @@ def _unpack_keys(packed: bytes) -> np.ndarray:
     return key_of(*_unpack(packed, 3).reshape(3, -1))
 
 
-def _task_count(docs: DataFrame, routes: Broadcast) -> int:
-    shards = int(routes.value.first[-1]) + 1
-    return max(shards // 32, min(shards, 8 * docs.sparkSession.sparkContext.defaultParallelism))
-
-
 def _trie_path(folder: str, shard: int) -> str:
     return f"{folder}/{shard // 1000:05}/{shard:08}.trie"
 

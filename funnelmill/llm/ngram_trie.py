@@ -14,13 +14,15 @@ from typing import NamedTuple
 import numpy as np
 
 from funnelmill.llm import files
-from funnelmill.llm.arrays import offsets_of, runs_of
+from funnelmill.llm.arrays import offsets_of, ranges, runs_of
 from funnelmill.llm.elias_fano import EliasFano
 
 ID_BITS = 21
 ID_MASK = (1 << ID_BITS) - 1
 ANY = 0
 
+_KEYS_AT_ONCE = 1 << 14
+
 # Codes are spaced by the square root of -log10(p), so that likely events, which occur most, are the most exact.
 _CODES_PER_UNIT = 255 / 4
 _PROBABILITY_OF_CODE = 10 ** -((np.arange(256) / _CODES_PER_UNIT) ** 2)
@@ -66,18 +68,28 @@ class Trie(NamedTuple):
             _quantised((counts - smoothing.discount) / np.repeat(totals, fan_outs)),
         )
 
-    def interpolate(self, keys: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        """The probability of each n-gram, given its probability under the ``lower`` order."""
-        found = np.arange(len(keys))
-        nodes, known = self.last_words.successor(keys >> 2 * ID_BITS)
-        found, nodes = found[known], nodes[known]
-        nodes, known = _child(self.to_contexts, self.contexts, nodes, keys[found] >> ID_BITS & ID_MASK)
-        found, nodes = found[known], nodes[known]
-        probabilities = lower.copy()
-        probabilities[found] *= _PROBABILITY_OF_CODE[self.weights[nodes]]
-        nodes, known = _child(self.to_words, self.words, nodes, keys[found] & ID_MASK)
-        probabilities[found[known]] += _PROBABILITY_OF_CODE[self.shares[nodes[known]]]
-        return probabilities
+    def look_up(self, keys: np.ndarray) -> np.ndarray:
+        """Two rows: each n-gram's own share, or 0, and the weight of the lower order in its context, or 1.
+
+        Sorted keys are the fastest, because each context is then searched once and each page read once.
+        """
+        return np.hstack([self._look_up(keys[at : at + _KEYS_AT_ONCE]) for at in range(0, len(keys), _KEYS_AT_ONCE)])
+
+    def _look_up(self, keys: np.ndarray) -> np.ndarray:
+        values = np.stack([np.zeros(len(keys)), np.ones(len(keys))])
+        first_keys, key_counts = runs_of(keys >> ID_BITS)
+        contexts = keys[first_keys] >> ID_BITS
+        first_contexts, context_counts = runs_of(contexts >> ID_BITS)
+
+        nodes, known = self.last_words.successor(contexts[first_contexts] >> ID_BITS)
+        asked = ranges(first_contexts[known], context_counts[known])
+        nodes, known = _children(self.to_contexts, self.contexts, nodes[known], context_counts[known], contexts[asked])
+        nodes, key_counts = nodes[known], key_counts[asked[known]]
+        asked = ranges(first_keys[asked[known]], key_counts)
+        values[1, asked] = np.repeat(_PROBABILITY_OF_CODE[self.weights[nodes]], key_counts)
+        nodes, known = _children(self.to_words, self.words, nodes, key_counts, keys[asked])
+        values[0, asked[known]] = _PROBABILITY_OF_CODE[self.shares[nodes[known]]]
+        return values
 
     def save(self, path: str) -> int:
         """Write the sizes of the arrays and then the arrays, each at a multiple of 8 bytes. Returns the file's size."""
@@ -102,12 +114,14 @@ def _level(ids: np.ndarray, firsts: np.ndarray, sizes: np.ndarray) -> EliasFano:
     return EliasFano.encode(ids + np.repeat(offsets_of(ids[firsts + sizes - 1] + 1)[:-1], sizes))
 
 
-def _child(pointers: EliasFano, level: EliasFano, parents: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Search each id relative to the start of its parent's range. Returns its place, and whether it is there."""
+def _children(
+    pointers: EliasFano, level: EliasFano, parents: np.ndarray, counts: np.ndarray, paths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Search the last id of each path relative to its parent's range. Returns its place, and whether it is there."""
     firsts, stops = pointers.at(np.stack([parents, parents + 1]))
     bases = np.where(firsts > 0, level.at(np.maximum(firsts - 1, 0)) + 1, 0)
-    places, equal = level.successor(bases + ids)
-    return places, equal & (places < stops)
+    places, equal = level.successor(np.repeat(bases, counts) + (paths & ID_MASK))
+    return places, equal & (places < np.repeat(stops, counts))
 
 
 def _quantised(probabilities: np.ndarray) -> np.ndarray:

@@ -51,6 +51,11 @@ def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
             yield f"{prefix}/{entry.name}", entry.read_bytes()
 
 
+def tasks_for(spark: SparkSession, shards: int) -> int:
+    """The session's number of shuffle partitions, but enough that a task gets at most about 32 small shards."""
+    return max(shards // 32, min(shards, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+
+
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Apply ``work`` to the stream of Arrow batches of each partition."""
     ship_library(rows.sparkSession)

@@ -33,8 +33,8 @@ def test_a_mapped_trie_is_compact_and_its_probabilities_add_up_to_one(tmp_path):
     keys, counts = np.unique(key_of(*np.random.default_rng(0).integers(1, 40, (3, 50_000))), return_counts=True)
     path = f"{tmp_path}/shard.trie"
     assert Trie.build(keys, counts, Smoothing(0.75, 1.0)).save(path) < 2 * len(keys)
-    probabilities = Trie.open(path).interpolate(key_of(5, 7, np.arange(50)), np.full(50, 1 / 50))
-    assert probabilities.sum() == pytest.approx(1, abs=0.03)
+    shares, weights = Trie.open(path).look_up(key_of(5, 7, np.arange(50)))
+    assert (shares + weights / 50).sum() == pytest.approx(1, abs=0.03)
 
 
 def plain_scores(training, texts, discount=0.9, strength=8.0):
