@@ -25,7 +25,7 @@ def keep_rows(docs: DataFrame, survivors: DataFrame) -> DataFrame:
 
     Repeated rows collapse before the shuffle, and the join reuses that shuffle.
     """
-    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash())
+    key = F.concat_ws("/", F.col("doc_id").cast("long"), text_hash())
     keyed = docs.select(key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
-    wanted = survivors.select(F.struct("doc_id", "text_hash").alias("key"))
+    wanted = survivors.select(F.concat_ws("/", "doc_id", "text_hash").alias("key"))
     return keyed.join(wanted, "key", "left_semi").select("row.*")

@@ -5,8 +5,11 @@ import duckdb
 import pytest
 
 from funnelmill.llm import queries
+from funnelmill.llm.documents import keep_rows
 from funnelmill.llm.exact_dedup import drop_exact_copies, exact_duplicates
+from funnelmill.session import changed_settings
 from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.support import physical_plan
 
 TEXTS = [*ODD_TEXTS, "TWO  words", "Two Words", "É", "é", "Éa", "ÉA", *[prose(seed % 7) for seed in range(40)]]
 
@@ -34,14 +37,20 @@ def test_repeated_rows_and_null_ids_leave_one_row_per_text(spark):
     )
 
 
+def test_dropping_copies_shuffles_the_documents_once(spark, sample_dir):
+    docs = queries.read_table(spark, sample_dir, "documents")
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(keep_rows(docs, spark.createDataFrame([(1, 2)], "doc_id long, text_hash long")))
+    assert plan.count(") Exchange") == 2
+
+
 def test_no_rows_give_no_rows(spark):
     assert exact_duplicates(documents(spark, [])).collect() == []
 
 
-def test_the_query_matches_its_sql_and_runs_no_python(spark, sample_dir, capsys):
+def test_the_query_matches_its_sql_and_runs_no_python(spark, sample_dir):
     found = queries.exact_dedup(spark, sample_dir)
-    found.explain()
-    plan = capsys.readouterr().out
+    plan = physical_plan(found)
     assert "SortAggregate" in plan and not any(word in plan for word in ("Python", "Arrow", "Pandas"))
     connection = duckdb.connect()
     connection.execute(f"CREATE VIEW documents AS FROM '{sample_dir}/documents.parquet'")
