@@ -17,6 +17,7 @@ from funnelmill.llm.adam import Adam
 from funnelmill.llm.arrays import bytes_of, owners_of, ranges, runs_of
 from funnelmill.llm.documents import texts_of
 from funnelmill.llm.gru import PAD, Network
+from funnelmill.llm.sampling import lowest_draws, uniform
 from funnelmill.llm.tasks import MEGABYTE, Batches, blocks, byte_sizes, map_batches, text_function
 
 UNDETERMINED = "und"
@@ -79,7 +80,7 @@ def train_language_model(
     Rows without a language or without a letter teach nothing. If there are no others, the model answers
     ``und``. The sample depends on the rows alone, not on their order or partitioning.
     """
-    labelled = docs.select("doc_id", "lang", "text").filter(F.col("lang").isNotNull())
+    labelled = docs.select("doc_id", "lang", "text").filter(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     sizes = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values.")
@@ -110,13 +111,11 @@ def _excerpts(labelled: DataFrame, sizes: dict[str, int], limit: int, length: in
     size = F.create_map(*(F.lit(item) for pair in sizes.items() for item in pair))[F.col("lang")]
     draws = F.explode(F.array(*(F.xxhash64("doc_id", "text", F.lit(draw)) for draw in range(per_text))))
     start = F.pmod("draw", F.greatest(F.length("text") - length + 1, F.lit(1))).cast("int") + 1
-    drawn = labelled.filter(F.col("text").rlike(_LETTER)).select("*", draws.alias("draw"))
-    excerpts = drawn.select(
-        (F.abs(F.col("draw").cast("double")) * size).alias("turn"),
-        "lang",
-        F.substring("text", start, length).alias("excerpt"),
-    )
-    return excerpts.orderBy(*excerpts.columns).limit(limit).collect()
+    drawn = labelled.select("*", draws.alias("draw"))
+    # Scaled like this, each language has equally many draws below any small number.
+    turn = uniform(F.col("draw")) * size * (len(sizes) / sum(sizes.values()))
+    excerpts = drawn.select(turn.alias("turn"), "lang", F.substring("text", start, length).alias("excerpt"))
+    return lowest_draws(excerpts, F.col("turn"), limit, per_text * sum(sizes.values())).collect()
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
