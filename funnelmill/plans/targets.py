@@ -42,7 +42,8 @@ def seed(table: FactTable, history: DataFrame) -> None:
     """Store the batches of ``history`` that the table lacks, so that seeding again adds nothing."""
     batches = list_batches(history)
     if missing := sorted(set(batches) - set(table.whole_among(batches))):
-        table.put_batches(with_row_rates(history.filter(in_batches(missing))), missing)
+        rows = history if missing == batches else history.filter(in_batches(missing))
+        table.put_batches(with_row_rates(rows), missing)
 
 
 def restored_raw_zone(spark: SparkSession, data_dir: str, root: str) -> str:

@@ -68,7 +68,7 @@ class FactTable:
 
     def stored_among(self, batches: Sequence[Batch]) -> list[Batch]:
         """Those of ``batches`` that have rows."""
-        return list_batches(self.read_batches(batches))
+        return list_batches(self.read_batches(batches)) if self._may_hold(batches) else []
 
     def whole_among(self, batches: Sequence[Batch]) -> list[Batch]:
         """Those of ``batches`` that have rows, and that no stopped job left half written."""
@@ -102,7 +102,8 @@ class FactTable:
             return
         with self._journal.folder() as folder:
             self._journal.note(Entry(folder, batches))
-            parquet.replace_partitions(facts, self.path, BATCH, rebalance)
+            write = parquet.replace_partitions if self._may_hold(batches) else parquet.append
+            write(facts, self.path, BATCH, rebalance)
             self._empty(emptied)
         self._journal.settle(batches)
 
@@ -188,6 +189,12 @@ class FactTable:
     def _feed(self) -> Location:
         return Location(self.spark, self.path) / "_changes"
 
+    def _may_hold(self, batches: Sequence[Batch]) -> bool:
+        """False only if the table has no folder for any day of ``batches``."""
+        present = {name for name in Location(self.spark, self.path).names() if name.startswith("partition_date=")}
+        wanted = {partition_glob({"partition_date": [day]}) for day in days_of(batches)}
+        return bool(present and "partition_date=*" in wanted or present & wanted)
+
     def _finish(self, entry: Entry) -> None:
         """Copy the rows that were set aside into place, and then publish their changes. Both can be repeated."""
         rows, changes = parquet.read(self.spark, (entry.folder / "rows").path, FACTS), entry.folder / "changes"
