@@ -24,6 +24,8 @@ Batches = Iterator[pa.RecordBatch]
 
 MEGABYTE = 1 << 20
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _supplied_contexts = weakref.WeakSet()
 
 
@@ -51,6 +53,15 @@ def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
             yield f"{prefix}/{entry.name}", entry.read_bytes()
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark send small Arrow batches from now on, unless the session has chosen their size.
+
+    The JVM and Python each hold several copies of a batch outside the heap, and texts fill it to any limit.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, 4 * MEGABYTE)
+
+
 def tasks_for(spark: SparkSession, shards: int) -> int:
     """The session's number of shuffle partitions, but enough that a task gets at most about 32 small shards."""
     return max(shards // 32, min(shards, int(spark.conf.get("spark.sql.shuffle.partitions"))))
@@ -59,6 +70,7 @@ def tasks_for(spark: SparkSession, shards: int) -> int:
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Apply ``work`` to the stream of Arrow batches of each partition."""
     ship_library(rows.sparkSession)
+    bound_batches(rows.sparkSession)
     return rows.mapInArrow(work, schema)
 
 
@@ -100,6 +112,7 @@ def text_function(
         return pa.concat_arrays([work(texts.slice(*span)) for span in spans_within(byte_sizes(texts), block_bytes)])
 
     ship_library(spark)
+    bound_batches(spark)
     return F.arrow_udf(in_blocks, result_type)
 
 
