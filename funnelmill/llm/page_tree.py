@@ -16,6 +16,13 @@ _UNSEEN = frozenset("audio button canvas iframe noscript script select style svg
 _CLOSED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 _CLOSED_BY |= {"tr": {"tr"}, "p": _BLOCKS}
 
+# Attributes, and the values by which they hide an element from readers.
+_HIDING = {
+    "hidden": re.compile(""),
+    "aria-hidden": re.compile("true", re.IGNORECASE),
+    "style": re.compile(r"(?<![\w-])(display\s*:\s*none|visibility\s*:\s*hidden)", re.IGNORECASE),
+}
+
 # Deeper elements are merged into their ancestor at this depth, with all their text.
 _MAX_DEPTH = 100
 
@@ -109,5 +116,5 @@ class _TreeBuilder(HTMLParser):
 def _names(attrs: list[tuple[str, str | None]]) -> frozenset[str]:
     """Digits are left out, because they usually number the page and not its parts."""
     values = [value for name, value in attrs if value and name in ("class", "id", "role")]
-    values += [name for name, _ in attrs if name == "hidden"]
+    values += ["hidden" for name, value in attrs if name in _HIDING and _HIDING[name].search(value or "")]
     return frozenset(word.lower() for value in values for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", value))

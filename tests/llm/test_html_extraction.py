@@ -55,6 +55,8 @@ def test_very_long_pages_are_aligned_whole():
         ("<main><p>Text</p><div id=userComments><article>First!</article></div><form>Name</form></main>", "Text"),
         ("<form><div class=with-sidebar><h1>Title</h1><div class=sidebar>s</div></div></form>", "Title"),
         ("<div><button><div>Press</div> me</div>Text", "Text"),
+        ("<p hidden>a<p aria-hidden=true>b<p style='color:red; DISPLAY: none'>c<p aria-hidden=false>d", "d"),
+        ("<p style='visibility:hidden'>a<p style='overflow:hidden;backface-visibility:hidden'>b", "b"),
         pytest.param("<div>" * 5000 + "deep", "deep", id="deeply nested"),
     ],
 )
