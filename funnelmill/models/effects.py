@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelmill.operators.joins import join_on_keys
 from funnelmill.workspace import stage
 
 
@@ -29,7 +30,7 @@ class Effects:
         scored = rows.withColumn("score", F.lit(self.intercept))
         for table in self.tables:
             keys = [name for name in table.columns if name != "effect"]
-            scored = scored.join(table, keys, "left")
+            scored = join_on_keys(scored, table, keys, "left")
             scored = scored.select(*rows.columns, (F.col("score") + F.zeroifnull("effect")).alias("score"))
         return scored
 

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelmill.functions.generators import each_below
 from funnelmill.operators.groupings import Groupings
 from funnelmill.workspace import stage
 
@@ -23,6 +24,9 @@ _SLICES_PER_CORE = 32
 # Sizes are estimated from so many rows that a group at the limit is seen about this often.
 _SIGHTINGS = 1000
 
+# A large group is two integers, so this many take 16 MB.
+_MOST_GROUPS_TO_BROADCAST = 1_000_000
+
 
 class Limits(NamedTuple):
     """The most rows of one group that a task should get, and the size of the slices of a larger group."""
@@ -69,17 +73,52 @@ def size_groups(rows: DataFrame, groupings: Groupings, limits: Limits, at_most:
     """
     if at_most <= limits.group_rows:
         return SizedRows(rows, skewed=[])
-    hashes = {name: F.xxhash64(F.lit(name), *keys) for name, keys in groupings.items()}
-    groups = [F.struct(F.lit(name).alias("grouping"), value.alias("_group")) for name, value in hashes.items()]
+    large = _large_groups(rows, groupings, limits)
+    skewed = sorted(name for (name,) in large.select("grouping").distinct().collect())
+    return _with_sizes(rows, large, {name: groupings[name] for name in skewed})
+
+
+def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], max_group_rows: int | None = None) -> DataFrame:
+    """A left join on ``keys`` in which no task gets all rows of a hot key, whatever the session's settings.
+
+    Those rows are salted into slices, and only their row of ``lookup`` is repeated for each. The keys must have the
+    same types on both sides.
+    """
+    total = rows.count()
+    limits = limits_for(rows.sparkSession, total, max_group_rows)
+    if total <= limits.group_rows:
+        return rows.join(lookup, list(keys), "left")
+    large = _large_groups(rows, {"key": keys}, limits)
+    left, right = (_with_sizes(side, large, {"key": keys}) for side in (rows, lookup))
+    # The salt depends on a row's input partition but not on its place there, so a retried task repeats it.
+    salt = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    salted = left.rows.select(*rows.columns, F.pmod(salt, left.slices("key")).alias("_slice"))
+    repeated = right.rows.select(*lookup.columns, each_below(right.slices("key")).alias("_slice"))
+    return salted.join(repeated, [*keys, "_slice"], "left").drop("_slice")
+
+
+def _large_groups(rows: DataFrame, groupings: Groupings, limits: Limits) -> DataFrame:
+    """The ``slices`` of each group above the limit. There is at most one for every ``limits.group_rows`` rows."""
+    groups = [F.struct(F.lit(name).alias("grouping"), _group(name, keys)) for name, keys in groupings.items()]
     fraction = min(_SIGHTINGS / limits.group_rows, 1.0)
     sightings = rows.sample(fraction, seed=0).select(F.inline(F.array(*groups)))
     sizes = sightings.groupBy("grouping", "_group").agg((F.count("*") / fraction).alias("size"))
-    large = stage(sizes.filter(F.col("size") > limits.group_rows), "large-groups")
-    skewed = sorted(name for (name,) in large.select("grouping").distinct().collect())
-    for name in skewed:
-        slices = large.select("_group", F.ceil(F.col("size") / limits.slice_rows).alias(_slices_column(name)))
-        rows = rows.join(slices, hashes[name] == F.col("_group"), "left").drop("_group")
-    return SizedRows(rows, skewed)
+    large = sizes.filter(F.col("size") > limits.group_rows)
+    return stage(large.withColumn("slices", F.ceil(F.col("size") / limits.slice_rows)), "large-groups")
+
+
+def _with_sizes(rows: DataFrame, large: DataFrame, groupings: Groupings) -> SizedRows:
+    """A shuffle would gather the very groups that are to be split, so ``large`` is broadcast if it is small enough."""
+    if groupings and large.count() <= _MOST_GROUPS_TO_BROADCAST:
+        large = F.broadcast(large)
+    for name, keys in groupings.items():
+        slices = large.select(F.col("_group").alias("_large"), F.col("slices").alias(_slices_column(name)))
+        rows = rows.join(slices, _group(name, keys) == F.col("_large"), "left").drop("_large")
+    return SizedRows(rows, list(groupings))
+
+
+def _group(grouping: str, keys: Sequence[str]) -> Column:
+    return F.xxhash64(F.lit(grouping), *keys).alias("_group")
 
 
 def _slices_column(grouping: str) -> str:

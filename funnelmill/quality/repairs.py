@@ -10,6 +10,7 @@ from funnelmill.functions.numbers import array_gcd
 from funnelmill.functions.text import is_known
 from funnelmill.operators.batches import in_batches, list_batches
 from funnelmill.operators.ranking import top_k
+from funnelmill.operators.skew import look_up
 from funnelmill.schema import BATCH, PLACE
 from funnelmill.workspace import stage
 
@@ -22,8 +23,7 @@ def repair_unknown_brands(facts: DataFrame) -> DataFrame:
     main = top_k(pairs, ["ad_id"], [F.desc("count"), "brand"], 1).select("ad_id", F.col("brand").alias("main"))
     # Only the rows that need a brand go through the join.
     repaired = (
-        facts.filter(~is_known("brand"))
-        .join(stage(main, "main-brands"), "ad_id", "left")
+        look_up(facts.filter(~is_known("brand")), stage(main, "main-brands"), ["ad_id"])
         .withColumns({"brand": F.coalesce("main", "brand"), "brand_repaired": F.isnotnull("main")})
         .drop("main")
     )
@@ -63,8 +63,7 @@ def complete_places(facts: DataFrame, completions: DataFrame) -> DataFrame:
     best = [f"best_{level}" for level in PLACE]
     certain = completions.filter("candidates = 1").select(*PLACE, *best)
     completed = (
-        facts.filter(~is_known(*PLACE))
-        .join(certain, list(PLACE), "left")
+        look_up(facts.filter(~is_known(*PLACE)), certain, PLACE)
         .withColumns({level: F.coalesce(f"best_{level}", level) for level in PLACE})
         .withColumn("place_repaired", F.isnotnull("best_country"))
         .drop(*best)

@@ -4,12 +4,15 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from funnelmill.operators.batches import in_batches, latest_days, list_batches
 from funnelmill.operators.graph import component_roots
 from funnelmill.operators.joins import join_on_keys, pairs_sharing
 from funnelmill.operators.ranking import rank_by_count
-from tests.support import record, records, values
+from funnelmill.operators.skew import look_up
+from funnelmill.session import changed_settings
+from tests.support import assert_same_rows, record, records, values
 
 
 def test_null_keys_match_each_other(spark):
@@ -18,6 +21,17 @@ def test_null_keys_match_each_other(spark):
     assert values(join_on_keys(rows, lookup, ["key"], "left"), "key", "found") == [("a", 1), ("b", None), (None, 2)]
 
 
+@pytest.mark.parametrize("hot", [0, 1, None], ids=["listed", "unlisted", "null"])
+def test_a_look_up_spreads_a_hot_key_without_help_from_the_optimiser(spark, hot):
+    rows = spark.range(30_000).withColumn("key", F.when(F.col("id") % 3 == 0, hot).otherwise(F.col("id") % 500))
+    lookup = spark.range(0, 500, 2).selectExpr("id AS key", "-id AS found")
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        joined = look_up(rows, lookup, ["key"], max_group_rows=2000)
+        assert_same_rows(joined, rows.join(lookup, "key", "left"))
+        tasks = values(joined.withColumn("task", F.spark_partition_id()), "task")
+    assert max(map(tasks.count, set(tasks))) < 6000
+
+
 @pytest.mark.parametrize("tile_size", [3, 256])
 def test_tiles_give_each_pair_once(spark, tile_size):
     groups = {"hot": range(25), "two": [3, 40], "alone": [1]}

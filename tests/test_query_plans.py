@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from funnelmill.jobs.maintenance import compact_by_day
+from funnelmill.models.effects import Effects
 from funnelmill.operators.imputation import impute_hierarchical, missing_with_level
 from funnelmill.plans import reporting, steps
 from funnelmill.session import changed_settings
@@ -51,6 +52,16 @@ def test_a_hot_key_is_split_when_rows_meet_their_donors(spark):
         assert "SortMergeJoin(skew=true)" in physical_plan(matched)
 
 
+def test_a_hot_ad_is_split_when_it_is_scored_and_then_summed(spark):
+    rows = spark.range(60_000).withColumn("ad_id", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 500))
+    model = Effects(tables=(spark.range(500).selectExpr("id AS ad_id", "1.0D AS effect"),))
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}
+    with changed_settings(spark, {**SMALL_TASKS, **shuffled}):
+        sums = model.score(rows).groupBy("ad_id").agg(F.sum(F.col("id") * F.col("score")))
+        assert sums.toArrow().num_rows == 500
+        assert "SortMergeJoin(skew=true)" in physical_plan(sums)
+
+
 def test_a_report_reads_only_its_columns(spark, sample_dir):
     columns = re.findall(r"(\w+):", scan_detail(reporting.campaign_summary(spark, sample_dir), "ReadSchema"))
     assert columns == ["campaign_id", "impressions", "clicks", "spend", "conversions"]
