@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelmill.operators.joins import join_on_keys
+from funnelmill.operators.skew import HotKeys
 from funnelmill.workspace import stage
 
 
@@ -28,9 +28,10 @@ class Effects:
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``score``: the intercept plus the row's effects. An unseen category has no effect."""
         scored = rows.withColumn("score", F.lit(self.intercept))
-        for table in self.tables:
-            keys = [name for name in table.columns if name != "effect"]
-            scored = join_on_keys(scored, table, keys, "left")
+        terms = [[name for name in table.columns if name != "effect"] for table in self.tables]
+        hot_keys = HotKeys.of(rows, terms)
+        for table, keys in zip(self.tables, terms):
+            scored = hot_keys.look_up(scored, table, keys)
             scored = scored.select(*rows.columns, (F.col("score") + F.zeroifnull("effect")).alias("score"))
         return scored
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from funnelmill.functions.conditions import all_of
 from funnelmill.operators.groupings import Groupings, all_keys, once_per_grouping, sort_hash
-from funnelmill.operators.joins import join_on_keys
 from funnelmill.operators.order_statistics import MEDIAN, Statistics, lower_medians, with_order_statistics
+from funnelmill.operators.skew import HotKeys, look_up
 from funnelmill.schema import BATCH
 from funnelmill.workspace import stage
 
@@ -50,7 +50,7 @@ def group_median(rows: DataFrame, value: str, keys: Sequence[str], exact: bool =
 
 def attach_median(rows: DataFrame, medians: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give each row the figures of its group, or nulls. ``medians`` must be unique on ``keys``."""
-    return join_on_keys(rows, medians, keys, "left")
+    return look_up(rows, medians, keys)
 
 
 def spend_lookups(rows: DataFrame, exact: bool = True) -> DataFrame:
@@ -64,9 +64,10 @@ def fill_from_lookups(rows: DataFrame, lookups: DataFrame) -> DataFrame:
     """Fill null spend from the first level that stored :func:`spend_lookups` know, and add its ``spend_source``."""
     rows = rows.withColumn("spend_source", F.when(F.isnotnull("spend"), OBSERVED))
     first_found = {"spend": F.coalesce("spend", "median_spend"), "spend_source": F.coalesce("spend_source", "level")}
+    hot_keys = HotKeys.of(rows, SPEND_LEVELS.values())
     for level, keys in SPEND_LEVELS.items():
         medians = lookups.filter(F.col("level") == level).select(*keys, "level", "median_spend")
-        rows = attach_median(rows, medians, keys).withColumns(first_found).drop("level", "median_spend")
+        rows = hot_keys.look_up(rows, medians, keys).withColumns(first_found).drop("level", "median_spend")
     return rows
 
 
@@ -82,9 +83,10 @@ def missing_with_level(
     mixed = stage(copies.groupBy("_level", *scope, *all_keys(levels)).agg(is_mixed).filter("mixed"), "mixed-groups")
 
     missing = rows.filter(~is_donor).withColumn("level", F.lit(None).cast("string"))
+    hot_keys = HotKeys.of(missing, ([*scope, *keys] for keys in levels.values()))
     for level, keys in levels.items():
         groups = mixed.filter(F.col("_level") == level).select(*scope, *keys, "_level")
-        matched = join_on_keys(missing, groups, [*scope, *keys], "left")
+        matched = hot_keys.look_up(missing, groups, [*scope, *keys])
         missing = matched.withColumn("level", F.coalesce("level", "_level")).drop("_level")
     return missing
 

@@ -1,7 +1,7 @@
 """Finding the groups that are too large for one task, before a shuffle gathers them in one."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from funnelmill.functions.generators import each_below
 from funnelmill.operators.groupings import Groupings
+from funnelmill.operators.joins import join_on_keys
 from funnelmill.workspace import stage
 
 # Splitting a group of fewer rows costs more than it saves.
@@ -74,27 +75,52 @@ def size_groups(rows: DataFrame, groupings: Groupings, limits: Limits, at_most:
     if at_most <= limits.group_rows:
         return SizedRows(rows, skewed=[])
     large = _large_groups(rows, groupings, limits)
-    skewed = sorted(name for (name,) in large.select("grouping").distinct().collect())
-    return _with_sizes(rows, large, {name: groupings[name] for name in skewed})
+    return _with_sizes(rows, large, {name: groupings[name] for name in _skewed(large)})
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys that have too many rows for one task, measured once for a whole chain of joins."""
+
+    large: DataFrame | None = None
+    skewed: Sequence[str] = ()
+
+    @classmethod
+    def of(cls, rows: DataFrame, key_lists: Iterable[Sequence[str]], max_group_rows: int | None = None) -> "HotKeys":
+        """The hot keys of ``rows`` under each of ``key_lists``."""
+        groupings = {"_".join(keys): keys for keys in key_lists}
+        total = rows.count() if groupings else 0
+        limits = limits_for(rows.sparkSession, total, max_group_rows)
+        if total <= limits.group_rows:
+            return cls()
+        large = _large_groups(rows, groupings, limits)
+        return cls(large, _skewed(large))
+
+    def look_up(self, rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """:func:`look_up` for the measured rows, which may have gained columns since."""
+        name = "_".join(keys)
+        if name not in self.skewed:
+            return join_on_keys(rows, lookup, keys, "left")
+        left, right = (_with_sizes(side, self.large, {name: keys}) for side in (rows, lookup))
+        # The salt depends on a row's input partition but not on its place there, so a retried task repeats it.
+        salt = F.xxhash64(F.spark_partition_id(), *rows.columns)
+        salted = left.rows.select(*rows.columns, F.pmod(salt, left.slices(name)).alias("_slice"))
+        repeated = right.rows.select(*lookup.columns, each_below(right.slices(name)).alias("_slice"))
+        # Once staged its size is known, so a small lookup is broadcast and the rows need no shuffle at all.
+        return join_on_keys(salted, stage(repeated, "salted-lookup"), [*keys, "_slice"], "left").drop("_slice")
 
 
 def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], max_group_rows: int | None = None) -> DataFrame:
     """A left join on ``keys`` in which no task gets all rows of a hot key, whatever the session's settings.
 
-    Those rows are salted into slices, and only their row of ``lookup`` is repeated for each. The keys must have the
-    same types on both sides.
+    Those rows are salted into slices, and only their row of ``lookup`` is repeated for each. Null matches null.
+    The keys must have the same types on both sides. ``rows`` are measured when this is called.
     """
-    total = rows.count()
-    limits = limits_for(rows.sparkSession, total, max_group_rows)
-    if total <= limits.group_rows:
-        return rows.join(lookup, list(keys), "left")
-    large = _large_groups(rows, {"key": keys}, limits)
-    left, right = (_with_sizes(side, large, {"key": keys}) for side in (rows, lookup))
-    # The salt depends on a row's input partition but not on its place there, so a retried task repeats it.
-    salt = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    salted = left.rows.select(*rows.columns, F.pmod(salt, left.slices("key")).alias("_slice"))
-    repeated = right.rows.select(*lookup.columns, each_below(right.slices("key")).alias("_slice"))
-    return salted.join(repeated, [*keys, "_slice"], "left").drop("_slice")
+    return HotKeys.of(rows, [keys], max_group_rows).look_up(rows, lookup, keys)
+
+
+def _skewed(large: DataFrame) -> list[str]:
+    return sorted(name for (name,) in large.select("grouping").distinct().collect())
 
 
 def _large_groups(rows: DataFrame, groupings: Groupings, limits: Limits) -> DataFrame:

@@ -8,7 +8,7 @@ from funnelmill.functions.strict_json import element_types, field_types, json_ty
 from funnelmill.functions.text import is_blank
 from funnelmill.functions.times import arrival_minute
 from funnelmill.operators.feed import announcements, file_lines, with_batch_from_path
-from funnelmill.operators.joins import join_on_keys
+from funnelmill.operators.skew import look_up
 from funnelmill.schema import BATCH, FEED_FIELDS
 
 # Responses with these statuses delivered nothing, and the call should be made again.
@@ -56,7 +56,7 @@ def payload_report(inspected: DataFrame) -> DataFrame:
         .filter("copies > 1")
     )
     repeat_of = F.nullif("first.payload_id", "payload_id").alias("repeat_of")
-    marked = join_on_keys(inspected, originals, ["fingerprint"], "left")
+    marked = look_up(inspected, originals, ["fingerprint"])
     return marked.select("payload_id", "status", "records", "other_elements", repeat_of)
 
 

@@ -10,7 +10,7 @@ from funnelmill.operators.batches import in_batches, latest_days, list_batches
 from funnelmill.operators.graph import component_roots
 from funnelmill.operators.joins import join_on_keys, pairs_sharing
 from funnelmill.operators.ranking import rank_by_count
-from funnelmill.operators.skew import look_up
+from funnelmill.operators.skew import HotKeys, look_up
 from funnelmill.session import changed_settings
 from tests.support import assert_same_rows, record, records, values
 
@@ -27,11 +27,25 @@ def test_a_look_up_spreads_a_hot_key_without_help_from_the_optimiser(spark, hot)
     lookup = spark.range(0, 500, 2).selectExpr("id AS key", "-id AS found")
     with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
         joined = look_up(rows, lookup, ["key"], max_group_rows=2000)
-        assert_same_rows(joined, rows.join(lookup, "key", "left"))
+        assert_same_rows(joined, rows.join(lookup, "key", "left").select("id", "key", "found"))
         tasks = values(joined.withColumn("task", F.spark_partition_id()), "task")
     assert max(map(tasks.count, set(tasks))) < 6000
 
 
+def test_one_measurement_serves_a_chain_of_look_ups(spark):
+    rows = spark.range(9000).selectExpr("id", "nullif(id % 3, 0) AS hot", "id % 900 AS even")
+    lookups = {
+        ("hot",): spark.createDataFrame([(None, "none"), (1, "one")], "hot long, name string"),
+        ("even",): spark.range(450).selectExpr("id AS even", "-id AS negated"),
+    }
+    hot_keys = HotKeys.of(rows, lookups, max_group_rows=500)
+    joined = expected = rows
+    for keys, lookup in lookups.items():
+        joined, expected = hot_keys.look_up(joined, lookup, keys), join_on_keys(expected, lookup, keys, "left")
+    assert hot_keys.skewed == ["hot"]
+    assert_same_rows(joined, expected)
+
+
 @pytest.mark.parametrize("tile_size", [3, 256])
 def test_tiles_give_each_pair_once(spark, tile_size):
     groups = {"hot": range(25), "two": [3, 40], "alone": [1]}
