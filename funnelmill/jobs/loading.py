@@ -18,7 +18,7 @@ from funnelmill.sources import objects
 from funnelmill.sources.fact_table import FactTable
 from funnelmill.sources.loaded_files import LoadedFiles
 from funnelmill.sources.raw_zone import land_raw, read_landed, read_lines
-from funnelmill.workspace import stage
+from funnelmill.workspace import releasing_stages, stage
 
 LoadMode = Literal["append", "resume", "replace"]
 
@@ -43,6 +43,7 @@ def replace_batches(records: DataFrame, table: FactTable, default_date: DefaultD
     return load(records, table, "replace", default_date)
 
 
+@releasing_stages()
 def load(
     records: DataFrame, table: FactTable, mode: LoadMode = "append", default_date: DefaultDate = None
 ) -> list[Batch]:
@@ -50,6 +51,7 @@ def load(
     return _load_measured(records, _measure(records), table, mode, default_date)
 
 
+@releasing_stages()
 def run_batch(path: str, table: FactTable, mode: LoadMode = "append", default_date: DefaultDate = None) -> list[Batch]:
     """Load the JSON-lines files of a file, folder or glob. Files without a record are skipped.
 
@@ -103,6 +105,7 @@ def load_from_notices(
     return _add_files(objects.existing(named), objects.read_lines, table, default_date)
 
 
+@releasing_stages()
 def run_flow(payloads: DataFrame, root: str, database: str, default_date: DefaultDate = None) -> FactTable:
     """Land feed responses under ``root``, rebuild the batches that they fall in, and publish the reports.
 
@@ -119,6 +122,7 @@ def run_flow(payloads: DataFrame, root: str, database: str, default_date: Defaul
     return table
 
 
+@releasing_stages()
 def _add_files(
     named: DataFrame, lines_of: Callable[[DataFrame], DataFrame], table: FactTable, default_date: DefaultDate
 ) -> list[Batch]:

@@ -13,6 +13,7 @@ from funnelmill.sources.fact_table import FactTable
 from funnelmill.sources.raw_zone import lines_to_land, stream_raw
 from funnelmill.streaming.epoch_log import EpochLog
 from funnelmill.streaming.triggers import scheduled
+from funnelmill.workspace import releasing_stages
 
 MAX_FILES_PER_TRIGGER = 100_000
 
@@ -47,6 +48,7 @@ def start_ingest(
     """
     received = EpochLog(table.spark, f"{state_dir}/received")
 
+    @releasing_stages()
     def load(records: DataFrame, epoch: int) -> None:
         if changed := received.put(clean(records, default_date), epoch):
             whole_batches, sizes = received.read(changed)

@@ -4,16 +4,20 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelmill.session import changed_settings
+from funnelmill.sources.storage import Scratch
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _ROWS_PER_FILE = 100_000
 
+_to_release: ContextVar[list[Scratch]] = ContextVar("to_release")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors share. Only a single-machine session may fall back to a local one."""
@@ -44,11 +48,28 @@ def stage(rows: DataFrame, label: str, about_rows: int | None = None) -> DataFra
     if about_rows is not None:
         rows = rows.coalesce(spark.sparkContext.defaultParallelism + about_rows // _ROWS_PER_FILE)
     path = new_folder(spark, label)
+    _to_release.get([]).append(Scratch(spark, path))
     with changed_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def releasing_stages() -> Iterator[None]:
+    """Remove the tables that this thread stages within the block, or the decorated function, when that ends.
+
+    For jobs that store their results, so that a stream does not fill the shared folder trigger by trigger.
+    """
+    staged = []
+    outer = _to_release.set(staged)
+    try:
+        yield
+    finally:
+        _to_release.reset(outer)
+        for folder in staged:
+            folder.remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors within the block. Lineage stays, so lost parts are recomputed.

@@ -10,7 +10,7 @@ from funnelmill.operators.transform import process
 from funnelmill.plans import ingestion
 from funnelmill.session import changed_settings
 from funnelmill.sources import parquet
-from funnelmill.workspace import stage
+from funnelmill.workspace import new_folder, stage
 from tests.support import (
     assert_same_rows,
     crashing,
@@ -161,3 +161,13 @@ def test_resuming_completes_a_batch_that_a_crash_left_half_written(spark, table)
 def test_a_rerun_in_the_same_folder_changes_nothing(spark, odd_dir, tmp_path, query):
     first = stage(query(spark, odd_dir, str(tmp_path)), "first-run")
     assert_same_rows(query(spark, odd_dir, str(tmp_path)), first)
+
+
+def test_loads_leave_nothing_in_the_shared_folder(spark, table, tmp_path):
+    shared = Path(new_folder(spark, "any").removeprefix("file:")).parent
+    before = set(shared.glob("*"))
+    write_lines(tmp_path / "raw/2026-03-02/10-00/a.json", line())
+    write_lines(tmp_path / "noticed/2026-03-02/11-00/b.json", line())
+    loading.run_batch(f"{tmp_path}/raw", table)
+    loading.load_from_notices(notices(spark, "2026-03-02/11-00/b.json"), f"{tmp_path}/noticed", table)
+    assert table.read().count() == 2 and set(shared.glob("*")) == before

@@ -1,5 +1,6 @@
 """Where intermediate results go."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -31,6 +32,20 @@ def test_staged_rows_are_read_from_the_shared_folder(spark):
     assert {folder in path for path in staged.inputFiles()} == {True}
 
 
+def test_a_block_releases_only_what_it_staged_even_if_it_fails(spark):
+    def exists(staged):
+        return Path(staged.inputFiles()[0].removeprefix("file://")).exists()
+
+    earlier = workspace.stage(spark.range(1), "earlier")
+    with workspace.releasing_stages():
+        outer = workspace.stage(earlier, "outer")
+        with pytest.raises(KeyError), workspace.releasing_stages():
+            inner = workspace.stage(outer, "inner")
+            raise KeyError
+        assert exists(outer) and not exists(inner)
+    assert exists(earlier) and not exists(outer)
+
+
 def test_a_cache_is_released_only_by_the_block_that_made_it(spark):
     rows = spark.range(4)
     with workspace.cached(rows):
