@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from funnelmill.llm.page_tree import parse_page
 from funnelmill.llm.tasks import MEGABYTE, Batches, blocks, map_groups
 from funnelmill.llm.wrapper import main_texts
+from funnelmill.operators.skew import look_up
 from funnelmill.workspace import stage
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]+)"
@@ -32,7 +33,7 @@ def extract_main_text(pages: DataFrame, group_pages: int = 100) -> DataFrame:
 
     page = F.xxhash64("page_id", "url")
     part = F.when(F.col("host").isNull(), F.xxhash64(page, "html")).otherwise(F.pmod(page, F.col("groups")))
-    grouped = sited.join(large_hosts, "host", "left").select(
+    grouped = look_up(sited, large_hosts, ["host"]).select(
         "page_id", "url", "html", F.xxhash64("host", part).alias("group")
     )
     tasks = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))

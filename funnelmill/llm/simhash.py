@@ -20,7 +20,7 @@ from funnelmill.llm.components import LINKS, part_count, roots_of, two_level_lin
 from funnelmill.llm.documents import keep_rows, text_hash, texts_of
 from funnelmill.llm.tasks import MEGABYTE, Batches, blocks, map_batches
 from funnelmill.llm.words import lowered_words
-from funnelmill.operators.joins import join_on_keys
+from funnelmill.operators.skew import look_up
 from funnelmill.workspace import stage
 
 _SEED = 42
@@ -41,14 +41,15 @@ def near_duplicates(
     Other columns are ignored, and no rows give no rows. ``tile_size`` bounds a task's work, not the result.
     """
     rows = stage(fingerprints(docs, shingle_words), "fingerprints")
+    count = rows.count()
     claim = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
-    distinct = stage(rows.groupBy("fingerprint").agg(F.min(claim).alias("claim")), "distinct-prints", rows.count())
+    distinct = stage(rows.groupBy("fingerprint").agg(F.min(claim).alias("claim")), "distinct-prints", count)
     roots = fingerprint_roots(distinct, max_distance, tile_size)
 
     rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
-    winners = join_on_keys(rooted, rooted.groupBy("root").agg(F.min("claim").alias("winner")), ["root"])
-    return join_on_keys(rows, winners.select("fingerprint", "winner"), ["fingerprint"]).select(
+    rooted = stage(rooted.withColumn("root", F.coalesce("root", "fingerprint")), "rooted-prints", count)
+    winners = look_up(rooted.drop("claim"), rooted.groupBy("root").agg(F.min("claim").alias("winner")), ["root"])
+    return look_up(rows, winners.select("fingerprint", "winner"), ["fingerprint"]).select(
         "doc_id",
         "fingerprint",
         F.col("winner.doc_id").alias("component_id"),
@@ -128,7 +129,7 @@ def fingerprint_roots(distinct: DataFrame, max_distance: int, tile_size: int) ->
     crowded = stage(sizes.filter("tiles > 1"), "crowded-buckets", count)
 
     tiles = F.coalesce("tiles", F.lit(1))
-    copies = members.join(crowded, "bucket", "left").select(
+    copies = look_up(members, crowded, ["bucket"]).select(
         "*", F.pmod(F.xxhash64("fingerprint"), tiles).alias("own"), each_below(tiles).alias("visited")
     )
     meeting = F.xxhash64("bucket", F.least("own", "visited"), F.greatest("own", "visited")).alias("meeting")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from funnelmill.llm import files, warc_format
 from funnelmill.llm.tasks import MEGABYTE, Batches, blocks, map_batches
 from funnelmill.llm.warc_format import END, BrokenArchive
-from funnelmill.operators.joins import join_on_keys
+from funnelmill.operators.skew import look_up
 from funnelmill.workspace import stage
 
 _GZIP = 16 + zlib.MAX_WBITS
@@ -62,7 +62,8 @@ def write_archives(
     )
     digests = stage(digests, "payload-digests")
     firsts = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("copies"))
-    later = join_on_keys(digests, firsts.filter("copies > 1"), ["digest"]).filter("page_id IS DISTINCT FROM refers_to")
+    matched = look_up(digests, firsts.filter("copies > 1"), ["digest"])
+    later = matched.filter("refers_to IS NOT NULL AND page_id IS DISTINCT FROM refers_to")
     revisits = later.groupBy("key").agg(F.min("refers_to").alias("refers_to"))
     records = keyed.join(revisits, "key", "left").drop("key")
 
