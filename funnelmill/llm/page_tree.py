@@ -13,6 +13,7 @@ _BLOCKS = frozenset(
     "thead tr ul".split()
 )
 _UNSEEN = frozenset("audio button canvas iframe noscript script select style svg template textarea title video".split())
+_PHRASES = frozenset("a abbr b code em font i ins label small span strong sub sup time u".split())
 _CLOSED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 _CLOSED_BY |= {"tr": {"tr"}, "p": _BLOCKS}
 
@@ -55,7 +56,8 @@ class _TreeBuilder(HTMLParser):
         self._pending, self._linked_size, self._in_link, self._unseen = [], 0, False, []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _UNSEEN or self._unseen and tag in _BLOCKS:
+        is_nested = self._unseen and (tag in _BLOCKS or tag == self._unseen[0])
+        if tag in _UNSEEN or is_nested or tag in _PHRASES and _is_hidden(attrs):
             self._unseen.append(tag)
         elif self._unseen:
             return
@@ -113,8 +115,12 @@ class _TreeBuilder(HTMLParser):
             parent.linked_size += node.linked_size
 
 
+def _is_hidden(attrs: list[tuple[str, str | None]]) -> bool:
+    return any(name in _HIDING and _HIDING[name].search(value or "") for name, value in attrs)
+
+
 def _names(attrs: list[tuple[str, str | None]]) -> frozenset[str]:
     """Digits are left out, because they usually number the page and not its parts."""
     values = [value for name, value in attrs if value and name in ("class", "id", "role")]
-    values += ["hidden" for name, value in attrs if name in _HIDING and _HIDING[name].search(value or "")]
+    values += ["hidden"] * _is_hidden(attrs)
     return frozenset(word.lower() for value in values for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", value))

@@ -57,6 +57,7 @@ def test_very_long_pages_are_aligned_whole():
         ("<div><button><div>Press</div> me</div>Text", "Text"),
         ("<p hidden>a<p aria-hidden=true>b<p style='color:red; DISPLAY: none'>c<p aria-hidden=false>d", "d"),
         ("<p style='visibility:hidden'>a<p style='overflow:hidden;backface-visibility:hidden'>b", "b"),
+        ("<p>a <span hidden>b <span>c</span> d</span>e <img aria-hidden=true>f <i hidden>g</p><p>h", "a e f\n\nh"),
         pytest.param("<div>" * 5000 + "deep", "deep", id="deeply nested"),
     ],
 )
