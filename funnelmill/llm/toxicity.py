@@ -27,7 +27,9 @@ THRESHOLD = 0.5
 
 # In training, a missed toxic document costs as much as this many wrongly accused ones.
 _MISS_COST = 3.0
-_WEIGHT_PENALTY = 0.3
+
+# A weight's prior is normal around 0, with this much variance for each unit of its feature's evidence.
+_VARIANCE_PER_EVIDENCE = 1 / 3
 
 # A word is also known by its first letters, so that forms which training never saw still count.
 _STEM_LENGTHS = (4, 5, 6, 7)
@@ -144,29 +146,29 @@ def train_toxicity_model(
     known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(is_toxic)
     chosen = lowest_draws(known, uniform(F.xxhash64("doc_id")), max_documents, known.count())
     sample = texts_of(docs).join(F.broadcast(stage(chosen, "chosen-labels")), "doc_id")
-    features = _telling_features(sample, max_features)
+    features, evidence = _telling_features(sample, max_features)
     schema = "doc_id long, toxic boolean, sentences long, holders array<long>, places array<long>"
     bags = stage(map_batches(sample, partial(_bags, features=features), schema), "sentence-bags")
-    return _fit(_collect_within(bags, max_occurrences), features, steps)
+    return _fit(_collect_within(bags, max_occurrences), features, evidence, steps)
 
 
-def _telling_features(sample: DataFrame, limit: int) -> np.ndarray:
-    """The features whose documents are more often toxic than others, by a likelihood-ratio test."""
+def _telling_features(sample: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features whose documents are more often toxic than others, and the log-likelihood ratio that shows it."""
     counts = map_batches(sample, _feature_counts, "feature long, toxic long, documents long")
     counts = counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("documents").alias("documents"))
     counts = stage(counts, "feature-counts")
     usual = counts.agg(F.try_divide(F.sum("toxic"), F.sum("documents"))).first()[0]
     if not usual or usual == 1:
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0)
 
     def surprise(seen: Column, share: float) -> Column:
         return F.when(seen > 0, seen * F.log(seen / (share * F.col("documents")))).otherwise(0)
 
     toxic = F.col("toxic")
     evidence = surprise(toxic, usual) + surprise(F.col("documents") - toxic, 1 - usual)
-    leaning = counts.filter((toxic > usual * F.col("documents")) & (toxic > 1))
-    best = leaning.orderBy(evidence.desc(), "feature").limit(limit).select("feature")
-    return np.array([row.feature for row in best.collect()], np.int64)
+    leaning = counts.filter((toxic > usual * F.col("documents")) & (toxic > 1) & (evidence > 0))
+    best = leaning.select("feature", evidence.alias("evidence")).orderBy(F.desc("evidence"), "feature").take(limit)
+    return np.array([row.feature for row in best], np.int64), np.array([row.evidence for row in best])
 
 
 def _feature_counts(batches: Batches) -> Batches:
@@ -203,8 +205,12 @@ def _collect_within(bags: DataFrame, max_occurrences: int) -> pa.Table:
     return admitted.toArrow().sort_by("doc_id")
 
 
-def _fit(bags: pa.Table, features: np.ndarray, steps: int) -> ToxicityModel:
-    """Maximise the likelihood of the labels. Weights pay a penalty, and none may excuse a sentence."""
+def _fit(bags: pa.Table, features: np.ndarray, evidence: np.ndarray, steps: int) -> ToxicityModel:
+    """Maximise the likelihood of the labels. No weight may excuse a sentence.
+
+    Weights pay for their squares, so insults that come together share the blame and each still counts alone.
+    They pay more the less ``evidence`` they have, so a chance word cannot cheaply explain a wrong label.
+    """
     weights, bias, dilution = np.zeros(len(features)), np.array([-5.0]), np.array([0.5])
     if not len(features) or not len(bags):
         return ToxicityModel(features, weights, bias=-30.0)
@@ -216,7 +222,7 @@ def _fit(bags: pa.Table, features: np.ndarray, steps: int) -> ToxicityModel:
     owners, places = np.searchsorted(offsets_of(sizes), marked, "right") - 1, places.flatten().to_numpy()
     plain = sizes - np.bincount(owners, minlength=len(sizes))
 
-    log_sizes = np.log(np.maximum(sizes, 1))
+    log_sizes, variances = np.log(np.maximum(sizes, 1)), _VARIANCE_PER_EVIDENCE * evidence
     optimiser = Adam([weights, bias, dilution], rate=0.5, steps=steps)
     for _ in range(steps):
         priors = bias - dilution * log_sizes
@@ -226,7 +232,7 @@ def _fit(bags: pa.Table, features: np.ndarray, steps: int) -> ToxicityModel:
         pulls = np.where(toxic, -_MISS_COST / np.expm1(totals.clip(1e-9, 50)), 1.0)
         at_sentences = pulls[owners] * -np.expm1(-hazards)
         at_priors = np.bincount(owners, at_sentences, len(sizes)) + pulls * plain * -np.expm1(-plain_hazards)
-        at_weights = np.bincount(places, at_sentences[holders], len(features)) + _WEIGHT_PENALTY
+        at_weights = np.bincount(places, at_sentences[holders], len(features)) + weights / variances
         optimiser.update([at_weights, at_priors.sum(), -(at_priors * log_sizes).sum()])
         np.maximum(weights, 0, out=weights)
         np.clip(dilution, 0, 1, out=dilution)
