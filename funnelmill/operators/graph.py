@@ -2,22 +2,23 @@
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of
 passes grows with the logarithm of the component size, not with the length of its chains, and the
-number of edges never grows.
+number of edges never grows. The edges of a hub, such as the root of a giant component, are salted over many tasks.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelmill.operators.joins import join_on_keys
+from funnelmill.operators.skew import HotKeys
 from funnelmill.workspace import stage
 
 
-def component_roots(links: DataFrame, one: str, other: str) -> DataFrame:
+def component_roots(links: DataFrame, one: str, other: str, max_group_rows: int | None = None) -> DataFrame:
     """``node`` and ``root``, the smallest node of its component, for every linked node but the roots."""
     edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
     edges = stage(edges.filter("node != root").distinct(), "edges")
     while not _only_stars(edges):
-        edges = stage(_small_star(_large_star(edges)), "edges")
+        hubs = HotKeys.of(edges, [["root"], ["node"]], max_group_rows)
+        edges = stage(_small_star(_large_star(edges, hubs), hubs), "edges")
     return edges
 
 
@@ -25,16 +26,16 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("root").alias("smallest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
     """Move the smaller end of each edge on to that end's own smallest neighbour."""
     onward = _smallest_neighbours(edges).withColumnRenamed("node", "root")
-    moved = join_on_keys(edges, onward, ["root"], "left")
+    moved = hubs.look_up(edges, onward, ["root"])
     return moved.select("node", F.coalesce("smallest", "root").alias("root"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
     """Tie each node, and all of its smaller neighbours, to the smallest of them."""
-    tied = join_on_keys(edges, _smallest_neighbours(edges), ["node"])
+    tied = hubs.look_up(edges, _smallest_neighbours(edges), ["node"])
     node = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
     return tied.select(node.alias("node"), F.col("smallest").alias("root")).distinct()
 

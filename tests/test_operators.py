@@ -61,6 +61,13 @@ def test_ties_share_a_rank(spark):
     assert values(ranked, "week", "won", "rank") == expected
 
 
+def test_components_with_salted_hubs(spark):
+    links = [*((99, leaf) for leaf in range(1, 40)), *((50, leaf) for leaf in range(51, 90)), (39, 89), (95, 96)]
+    roots = component_roots(spark.createDataFrame(links, "a long, b long"), "a", "b", max_group_rows=10)
+    expected = dict.fromkeys([*range(2, 40), *range(50, 90), 99], 1) | {96: 95}
+    assert values(roots, "node", "root") == sorted(expected.items())
+
+
 def test_components_of_a_long_chain_a_star_and_scattered_links(spark):
     draw = random.Random(3)
     chain = list(itertools.pairwise(draw.sample(range(100), 100)))
