@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -70,6 +70,15 @@ def releasing_stages() -> Iterator[None]:
             folder.remove()
 
 
+def stage_result(compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """:func:`stage` what ``compute`` returns, and then remove the tables that it staged on the way."""
+    with releasing_stages():
+        result = stage(compute(), label)
+        kept = _to_release.get().pop()
+    _to_release.get([]).append(kept)
+    return result
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors within the block. Lineage stays, so lost parts are recomputed.
