@@ -36,6 +36,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/funnelmill/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
+def staging_folder(spark: SparkSession, label: str) -> str:
+    """A :func:`new_folder` that :func:`releasing_stages` removes."""
+    path = new_folder(spark, label)
+    _to_release.get([]).append(Scratch(spark, path))
+    return path
+
+
 def stage(rows: DataFrame, label: str, about_rows: int | None = None) -> DataFrame:
     """Compute ``rows`` now, as a Parquet table in the shared folder, and return that table.
 
@@ -47,8 +54,7 @@ def stage(rows: DataFrame, label: str, about_rows: int | None = None) -> DataFra
     spark = rows.sparkSession
     if about_rows is not None:
         rows = rows.coalesce(spark.sparkContext.defaultParallelism + about_rows // _ROWS_PER_FILE)
-    path = new_folder(spark, label)
-    _to_release.get([]).append(Scratch(spark, path))
+    path = staging_folder(spark, label)
     with changed_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -9,8 +9,8 @@ from hypothesis import given, settings, strategies
 from tokenizers import Tokenizer
 
 from funnelmill.llm import queries
-from funnelmill.llm.bm25 import InvertedIndex, corpus_statistics
-from funnelmill.llm.packing import assemble_sequences, pack_by_retrieval
+from funnelmill.llm.bm25 import InvertedIndex, Queries, corpus_statistics
+from funnelmill.llm.packing import assemble_sequences, fill_windows, pack_by_retrieval
 from funnelmill.llm.tokenizing import Encoder, bare_words, vocabulary_path
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
@@ -55,6 +55,45 @@ def test_windows_are_filled_with_documents_on_the_topic_of_their_seed(spark):
     assert all(len(row.ids) == 4 * 32 for row in sequences)
 
 
+def test_neighbours_are_found_in_every_shard(spark):
+    topics = ["cat dog cow", "red blue green", "one two three"]
+    docs = documents(spark, [topics[number % 3] for number in range(24)])
+    sequences = assemble_sequences(pack_by_retrieval(docs, WORD_BPE, end_id=2, window=32, shard_bytes=1000)).collect()
+    assert sorted(row.doc_ids for row in sequences) == [list(range(first, 24, 3)) for first in range(3)]
+
+
+def test_many_shards_give_the_pieces_of_one(spark):
+    docs = documents(spark, [prose(number % 70, 3 + number % 5) for number in range(90)], [None, 7, *range(88)])
+    one, many = (pack_by_retrieval(docs, WORD_BPE, 2, 100, size).collect() for size in (1_000_000, 3000))
+    assert Counter(one) == Counter(many)
+
+
+@settings(deadline=None)
+@given(strategies.lists(strategies.integers(1, 25), max_size=60), strategies.integers(1, 12), strategies.integers(1, 4))
+def test_competing_seeds_each_get_their_best_unused_neighbour(sizes, window, depth):
+    scores = np.random.default_rng(0).random((len(sizes), len(sizes))) + np.array(sizes) / 10
+
+    def neighbours(seeds, unused, _):
+        return np.flatnonzero(unused)[np.argsort(-scores[seeds][:, unused])[:, :depth]]
+
+    left, seeds, filled = np.array(sizes, int), {}, Counter()
+    for document, start, length, sequence, offset in fill_windows(np.array(sizes, int), neighbours, window):
+        seed = seeds.setdefault(sequence, document)
+        assert (start, offset) == (sizes[document] - left[document], filled[sequence])
+        assert offset == 0 or scores[seed, document] == scores[seed, left > 0].max()
+        left[document] -= length
+        filled[sequence] += length
+    assert not left.any() and all(filled[sequence] == window for sequence in range(len(filled) - 1))
+
+
+def test_a_block_of_queries_scores_as_each_does_alone(spark):
+    texts = [f"all w{number % 7} x{number % 290} y{number}" for number in range(600)]
+    index = InvertedIndex(bare_words(pa.array(texts)), corpus_statistics(documents(spark, texts)))
+    seeds, wanted = list(range(0, 600, 5)), np.arange(600) % 3 > 0
+    found = index.search(Queries.of(index.terms_in(seeds)), wanted)
+    assert found.tolist() == [index.scores(seed)[wanted].tolist() for seed in seeds]
+
+
 def test_a_shard_scores_by_the_statistics_of_the_whole_corpus(spark):
     corpus = [[f"w{(number * step) % 53}" for step in range(number % 9)] + ["all"] for number in range(120)]
     statistics = corpus_statistics(documents(spark, [" ".join(words) for words in corpus]))
