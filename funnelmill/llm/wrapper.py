@@ -6,9 +6,13 @@ share one slot, so that the paragraphs of an article vary together even if one o
 """
 
 import itertools
+import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
+
+import numpy as np
 
 from funnelmill.llm.page_tree import TEXT, Node
 
@@ -23,8 +27,8 @@ _FURNITURE_NAMES = frozenset(
 # A node is template if it has the same text in this share of the pages that have it.
 _CONSTANT_SHARE = 0.8
 
-# More children than this are a list, whose items share a slot per tag in any order. That keeps matching quick.
-_LONGEST_LAYOUT = 24
+# Beyond so many pairs of children, arrays find the same matching faster than lists do.
+_MOST_PAIRS_IN_LISTS = 400
 
 
 @dataclass(slots=True, eq=False)
@@ -46,12 +50,6 @@ def slots_of(node: Node, page: int) -> Slot:
                 children.append(sibling)
             else:
                 absorb(children[-1], sibling)
-    if len(children) > _LONGEST_LAYOUT:
-        by_tag = {}
-        for child in children:
-            if by_tag.setdefault(child.label[0], child) is not child:
-                absorb(by_tag[child.label[0]], child)
-        children = list(by_tag.values())
     return Slot((node.tag, node.names), children, [(page, node)])
 
 
@@ -63,11 +61,17 @@ def match(one: Slot, other: Slot) -> tuple[float, list[tuple[int, int, list]]]:
     if one.label[0] != other.label[0]:
         return 0, []
     if one.label[0] == TEXT:
-        return 1 + (one.members[0][1].text == other.members[0][1].text), []
-    below = [[match(left, right) for right in other.children] for left in one.children]
-    best = [[0] * (len(other.children) + 1) for _ in range(len(one.children) + 1)]
-    for i in reversed(range(len(one.children))):
-        for j in reversed(range(len(other.children))):
+        return 1 + bool(one.members and other.members and one.members[0][1].text == other.members[0][1].text), []
+    is_long = len(one.children) * len(other.children) > _MOST_PAIRS_IN_LISTS
+    weight, pairs = (_align_in_arrays if is_long else _align_in_lists)(one.children, other.children)
+    return weight + (4 if one.label == other.label else 1), pairs
+
+
+def _align_in_lists(lefts: list[Slot], rights: list[Slot]) -> tuple[int, list]:
+    below = [[match(left, right) for right in rights] for left in lefts]
+    best = [[0] * (len(rights) + 1) for _ in range(len(lefts) + 1)]
+    for i in reversed(range(len(lefts))):
+        for j in reversed(range(len(rights))):
             best[i][j] = max(best[i + 1][j], best[i][j + 1], best[i + 1][j + 1] + below[i][j][0])
     pairs, i, j = [], 0, 0
     while best[i][j]:
@@ -78,7 +82,79 @@ def match(one: Slot, other: Slot) -> tuple[float, list[tuple[int, int, list]]]:
             i += 1
         else:
             j += 1
-    return best[0][0] + (4 if one.label == other.label else 1), pairs
+    return best[0][0], pairs
+
+
+def _align_in_arrays(lefts: list[Slot], rights: list[Slot]) -> tuple[int, list]:
+    """The same table, a row at a time. Only some rows are kept, and the others are worked out again when needed."""
+    weights_of, stride = _weigher(lefts, rights), math.isqrt(len(lefts))
+    kept = {len(lefts): np.zeros(len(rights) + 1, np.int32)}
+
+    def rows_from(first: int) -> list[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        stop = min(first + stride, len(lefts))
+        rows, after = [], kept[stop]
+        for i in reversed(range(first, stop)):
+            weights, best = weights_of(i), after.copy()
+            best[:-1] = np.maximum.accumulate(np.maximum(after[:-1], after[1:] + weights)[::-1])[::-1]
+            rows.append((i, weights, best, after))
+            after = best
+        kept[first] = after
+        return rows[::-1]
+
+    firsts, pairs, j = range(0, len(lefts), stride), [], 0
+    for first in reversed(firsts):
+        rows_from(first)
+    for i, weights, best, after in itertools.chain.from_iterable(map(rows_from, firsts)):
+        while best[j]:
+            if weights[j] and best[j] == after[j + 1] + weights[j]:
+                pairs.append((i, j, match(lefts[i], rights[j])[1]))
+                j += 1
+                break
+            if best[j] == after[j]:
+                break
+            j += 1
+    return int(kept[0][0]), pairs
+
+
+def _weigher(lefts: list[Slot], rights: list[Slot]) -> Callable[[int], np.ndarray]:
+    """The weights of one of ``lefts`` with all ``rights``.
+
+    A text counts only if both sides have it, so trees that differ in other texts alone are weighed once.
+    """
+    shared, outlines = set(_first_texts(lefts)) & set(_first_texts(rights)), {}
+
+    def outline(slot: Slot, texts: set[str]) -> Slot:
+        """The tree with no other than ``texts``, as one object for all trees that are then alike."""
+        children = [outline(child, texts) for child in slot.children]
+        members = [(page, node) for page, node in slot.members[:1] if node.text in texts]
+        key = slot.label, *children, *(node.text for _, node in members)
+        return outlines.setdefault(key, Slot(slot.label, children, members))
+
+    left_kinds, kinds, shapes, holders = [outline(left, shared) for left in lefts], {}, {}, {}
+    kind_of = np.array([kinds.setdefault(outline(right, shared), len(kinds)) for right in rights])
+    shape_of = np.array([shapes.setdefault(outline(kind, set()), len(shapes)) for kind in kinds])
+    for kind in kinds:
+        for text in _first_texts([kind]):
+            holders.setdefault(text, set()).add(kind)
+
+    @lru_cache(maxsize=256)
+    def by_shape(left: Slot) -> np.ndarray:
+        return np.array([match(left, shape)[0] for shape in shapes], np.int32)
+
+    @lru_cache(maxsize=256)
+    def by_kind(left: Slot) -> np.ndarray:
+        weights = by_shape(outline(left, set())).take(shape_of)
+        for kind in set().union(*(holders[text] for text in _first_texts([left]))):
+            weights[kinds[kind]] = match(left, kind)[0]
+        return weights
+
+    return lambda i: by_kind(left_kinds[i]).take(kind_of)
+
+
+def _first_texts(slots: list[Slot]) -> Iterator[str]:
+    for slot in slots:
+        yield from (node.text for _, node in slot.members[:1] if node.tag == TEXT)
+        yield from _first_texts(slot.children)
 
 
 def absorb(wrapper: Slot, tree: Slot, pairs: list | None = None) -> None:

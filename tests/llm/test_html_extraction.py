@@ -4,12 +4,14 @@ import re
 import pytest
 from hypothesis import given, settings, strategies
 
-from funnelmill.llm import queries
+from funnelmill.llm import queries, wrapper
 from funnelmill.llm.html_extraction import extract_main_text
 from funnelmill.llm.page_tree import parse_page
 from funnelmill.llm.wrapper import main_texts
 
 PAGES = "page_id long, url string, html string, host int, `group` int, text int"
+FRAMES = ["<p>{}</p>", "<div>{}</div>", "<div class=box>{}</div>", "<div><h2>{}</h2><p>x</p></div>"]
+BLOCKS = [frame.format(text) for frame in FRAMES for text in "xyz"]
 
 
 def unmarked_page(number):
@@ -43,7 +45,24 @@ def test_a_constant_box_inside_the_article_is_template():
 
 def test_very_long_pages_are_aligned_whole():
     pages = ["".join(f"<h2>{page} {part}</h2><div>text</div>" for part in range(5000 + page)) for page in range(2)]
-    assert [text.count("\n\n") + 1 for text in main_texts(list(map(parse_page, pages)))] == [10_000, 10_002]
+    first, second = (text.split("\n\n") for text in main_texts(list(map(parse_page, pages))))
+    assert first == [f"0 {part}" for part in range(5000)]
+    # The last block has no partner on the other page, so nothing shows it to be template.
+    assert second == [*(f"1 {part}" for part in range(5001)), "text"]
+
+
+@pytest.mark.parametrize("children", [20, 30, 300])
+def test_a_layout_loses_its_template_at_any_length(children):
+    stories = [[f"Story {page}, part {part}" for part in range(children // 2)] for page in range(4)]
+    pages = ["".join(f"<div>{text}</div><div>Slogan {at}</div>" for at, text in enumerate(story)) for story in stories]
+    assert main_texts(list(map(parse_page, pages))) == ["\n\n".join(story) for story in stories]
+
+
+@settings(max_examples=300, deadline=None)
+@given(strategies.lists(strategies.lists(strategies.sampled_from(BLOCKS), min_size=1), min_size=2, max_size=2))
+def test_arrays_give_the_matching_of_lists(pages):
+    lefts, rights = (wrapper.slots_of(parse_page("".join(blocks)), 0).children for blocks in pages)
+    assert wrapper._align_in_arrays(lefts, rights) == wrapper._align_in_lists(lefts, rights)
 
 
 @pytest.mark.parametrize(
