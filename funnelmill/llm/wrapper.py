@@ -171,16 +171,31 @@ def absorb(wrapper: Slot, tree: Slot, pairs: list | None = None) -> None:
 def main_texts(pages: list[Node]) -> list[str]:
     """The text in the content slots of each of a site's ``pages``, as blocks between empty lines.
 
-    Menus and adverts can vary too, so a slot is content only if the page does not mark it as such a thing.
+    Menus and adverts can vary too, so a slot is content only if the page does not mark it as such a thing. Where
+    the pages do not show whether a slot varies, as for a page alone, its ``article`` or ``main`` element decides.
     """
     wrapper = slots_of(pages[0], 0)
     for number, page in enumerate(pages[1:], 1):
         absorb(wrapper, slots_of(page, number))
-    candidates = [_candidates(page) for page in pages]
+    candidates = [list(_texts_outside_furniture(page, page.size, 0)) for page in pages]
+    marked = list(map(_marked_as_content, candidates))
     # Copies of one article are no evidence of a template, so only one of them is a witness.
-    witnesses = set({tuple(node.text for node in texts): number for number, texts in enumerate(candidates)}.values())
-    template = set(_template_nodes(wrapper, witnesses, in_article=False))
-    return ["\n\n".join(node.text for node in texts if node not in template) for texts in candidates]
+    witnesses = set({tuple(node.text for node in texts): number for number, texts in enumerate(marked)}.values())
+    content = {*itertools.chain.from_iterable(marked), *_varying_nodes(wrapper)}
+    content -= set(_template_nodes(wrapper, witnesses, in_article=False))
+    return ["\n\n".join(node.text for _, node in texts if node in content) for texts in candidates]
+
+
+def _varying_nodes(slot: Slot) -> Iterator[Node]:
+    """The texts of the slots that several pages fill, and not nearly all with the same."""
+    for child in slot.children:
+        yield from _varying_nodes(child)
+    if slot.label[0] == TEXT:
+        by_page, values = _fillings(slot)
+        votes = Counter(values.values())
+        for page, nodes in by_page.items():
+            if votes[values[page]] < _CONSTANT_SHARE * len(values):
+                yield from nodes
 
 
 def _template_nodes(slot: Slot, witnesses: set[int], in_article: bool) -> Iterator[Node]:
@@ -190,10 +205,7 @@ def _template_nodes(slot: Slot, witnesses: set[int], in_article: bool) -> Iterat
         yield from _template_nodes(child, witnesses, in_article)
     if slot.label[0] != TEXT:
         return
-    by_page = {}
-    for page, node in slot.members:
-        by_page.setdefault(page, []).append(node)
-    values = {page: tuple(node.text for node in nodes) for page, nodes in by_page.items()}
+    by_page, values = _fillings(slot)
     votes = Counter(value for page, value in values.items() if page in witnesses)
     needed = max(3 if in_article else 2, _CONSTANT_SHARE * votes.total(), len(witnesses) / 2 if in_article else 0)
     is_menu = not in_article and sum(2 * node.linked_size - node.size for _, node in slot.members) > 0
@@ -202,11 +214,23 @@ def _template_nodes(slot: Slot, witnesses: set[int], in_article: bool) -> Iterat
         yield from (node for node in nodes if is_constant or is_menu and 2 * node.linked_size > node.size)
 
 
-def _candidates(page: Node) -> list[Node]:
-    """The texts outside furniture: those in an ``article`` if there are any, else those in ``main``, else all."""
-    texts = list(_texts_outside_furniture(page, page.size, 0))
-    innermost = max((region for region, _ in texts), default=0)
-    return [node for region, node in texts if region == innermost]
+def _fillings(slot: Slot) -> tuple[dict[int, list[Node]], dict[int, tuple[str, ...]]]:
+    """The nodes that each page has in a slot, and their texts."""
+    by_page = {}
+    for page, node in slot.members:
+        by_page.setdefault(page, []).append(node)
+    return by_page, {page: tuple(node.text for node in nodes) for page, nodes in by_page.items()}
+
+
+def _marked_as_content(texts: list[tuple[int, Node]]) -> list[Node]:
+    """The ``texts`` in an ``article``, else with those in ``main``, else all: the first with half the unlinked text."""
+
+    def unlinked_size(depth: int) -> int:
+        return sum(node.size - node.linked_size for region, node in texts if region >= depth)
+
+    depths = {region for region, _ in texts}
+    innermost = max((depth for depth in depths if 2 * unlinked_size(depth) >= unlinked_size(0)), default=0)
+    return [node for region, node in texts if region >= innermost]
 
 
 def _texts_outside_furniture(node: Node, page_size: int, region: int) -> Iterator[tuple[int, Node]]:

@@ -43,6 +43,25 @@ def test_a_constant_box_inside_the_article_is_template():
     assert main_texts(list(map(parse_page, pages))) == ["Story 0", "Story 1", "Story 2"]
 
 
+@pytest.mark.parametrize("tag", ["main", "div"])
+@pytest.mark.parametrize("count", [1, 4])
+def test_a_teaser_in_an_article_does_not_displace_the_story(tag, count):
+    pages = [f"<{tag}><p>The whole of story {page}</p></{tag}><article>See {page}</article>" for page in range(count)]
+    expected = [f"The whole of story {page}\n\nSee {page}" for page in range(count)]
+    assert main_texts(list(map(parse_page, pages))) == expected
+
+
+def test_a_constant_teaser_beside_the_story_is_template():
+    pages = [f"<div><p>The whole of story {page}</p></div><article>See also</article>" for page in range(4)]
+    assert main_texts(list(map(parse_page, pages))) == [f"The whole of story {page}" for page in range(4)]
+
+
+def test_a_varying_slot_outside_the_article_is_content():
+    pages = [f"<div>Gazette</div><h1>Title {page}</h1><article>The whole of story {page}</article>" for page in "abc"]
+    expected = [f"Title {page}\n\nThe whole of story {page}" for page in "abc"]
+    assert main_texts(list(map(parse_page, pages))) == expected
+
+
 def test_very_long_pages_are_aligned_whole():
     pages = ["".join(f"<h2>{page} {part}</h2><div>text</div>" for part in range(5000 + page)) for page in range(2)]
     first, second = (text.split("\n\n") for text in main_texts(list(map(parse_page, pages))))
