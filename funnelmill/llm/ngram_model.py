@@ -3,6 +3,7 @@
 The model grows with the corpus, so it is a folder of trie shards, and texts travel to the shards that hold their
 contexts. Nothing is pruned. N-grams are summed before they are shuffled, and move as compressed arrays, not as
 rows. The contexts that end in a very frequent word are spread over several shards by the word before it.
+N-grams with a rare word travel with that word's hash, and lie in a table beside the trie.
 """
 
 from collections.abc import Callable, Iterator
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from funnelmill.llm.arrays import offsets_of, owners_of, places_by, runs_of
 from funnelmill.llm.documents import texts_of
+from funnelmill.llm.ngram_rare import RareCounts, RareTable, rare_words
 from funnelmill.llm.ngram_trie import ANY, ID_BITS, ID_MASK, Smoothing, Trie, key_of
 from funnelmill.llm.ngram_vocabulary import (
     MOST_OWN_IDS,
@@ -36,6 +38,7 @@ from funnelmill.workspace import new_folder, stage
 
 _BLOCK_BYTES = 6 * MEGABYTE
 _NO_ID = -(1 << 63)
+_IN_BIGRAM = np.array([1, 0, 1])
 
 # Gains travel as whole multiples of this, so that they pack well and add up alike in any order.
 _GAIN_UNIT = 2.0**-36
@@ -92,21 +95,29 @@ def train_trigram_model(
     """Count all words, bigrams and trigrams of ``docs``, and write the tries to ``folder`` or the shared folder.
 
     Words are the runs between ASCII white space, with A-Z in lower case, and each text ends with an end token.
-    Null text counts as empty, and repeated rows count each time. No score depends on ``shard_tokens``.
+    Null text counts as empty, and repeated rows count each time. No score depends on ``own_ids`` or ``shard_tokens``.
     """
     spark, texts = docs.sparkSession, texts_of(docs)
     folder = folder or new_folder(spark, "trigram-model")
     word_counts, known = count_words(texts, own_ids)
     vocabulary, routes = (spark.sparkContext.broadcast(part) for part in (known, Routes.balanced(known, shard_tokens)))
+    first_shared = known.first_shared
 
     def build(shard: int, batches: Batches) -> Batches:
-        keys, counts = _merged_counts(batches, 2 * shard_tokens)
-        size = Trie.build(keys, counts, smoothing).save(_trie_path(folder, shard))
-        tokens = counts[(keys >> ID_BITS & ID_MASK) != ANY].sum()
-        yield pa.record_batch({"shard": [shard], "ngrams": [len(keys)], "tokens": [tokens], "bytes": [size]})
+        keys, counts, rare, tokens = _merged_counts(batches, 2 * shard_tokens, first_shared)
+        ngrams = len(keys) + len(rare.ngrams)
+        size = RareTable.build(rare, keys, counts, smoothing).save(_path_of(folder, RareTable, shard))
+        keys, counts = np.append(keys, rare.paths[rare.paths != 0]), np.append(counts, rare.counts[rare.paths != 0])
+        del rare
+        counts = counts.take(np.argsort(keys, kind="stable"))
+        keys.sort()
+        if len(keys):
+            size += Trie.build(keys, counts, smoothing).save(_path_of(folder, Trie, shard))
+        yield pa.record_batch({"shard": [shard], "ngrams": [ngrams], "tokens": [tokens], "bytes": [size]})
 
     count = partial(_count_ngrams, vocabulary=vocabulary, routes=routes)
-    cells = map_batches(texts.select("text"), count, "shard long, gaps binary, counts binary")
+    schema = "shard long, gaps binary, counts binary, keys binary, tags binary"
+    cells = map_batches(texts.select("text"), count, schema)
     schema = "shard long, ngrams long, tokens long, bytes long"
     tasks = tasks_for(spark, routes.value.shard_count)
     shards = stage(map_groups(cells, "shard", build, schema, tasks=tasks), "trie-shards")
@@ -122,27 +133,30 @@ def score_documents(docs: DataFrame, model: TrigramModel) -> DataFrame:
     give no rows. A model that was trained on nothing knows only the unknown word, and scores 0.
     """
     texts, vocabulary = texts_of(docs), model.vocabulary.value
-    parts = _unigram_parts(texts, model).unionByName(_trigram_parts(texts, model), allowMissingColumns=True)
-    return parts.groupBy("doc_id").agg(
+    schema = "doc_id long, word long, n_tokens long, n_known long, base_score double"
+    words = map_batches(texts, partial(_look_up_words, vocabulary=model.vocabulary), schema)
+    parts = words.unionByName(_trigram_parts(texts, model), allowMissingColumns=True)
+    return _with_rare_counts(parts, model).groupBy("doc_id").agg(
         F.sum("n_tokens").alias("n_tokens"),
         F.sum("n_known").alias("n_known"),
         F.lit(vocabulary.total_tokens).cast("long").alias("train_tokens"),
         F.sum("base_score").alias("base_score"),
-        (F.sum("base_score") + F.sum("gain") * _GAIN_UNIT).alias("score"),
+        (F.sum("base_score") + F.sum("gain") * _GAIN_UNIT + F.sum("lifted")).alias("score"),
     )
 
 
-def _unigram_parts(texts: DataFrame, model: TrigramModel) -> DataFrame:
-    """Frequent words are scored where they are read. Only the others are joined with the table of counts."""
-    schema = "doc_id long, word long, n_tokens long, n_known long, base_score double"
-    parts = map_batches(texts, partial(_look_up_words, vocabulary=model.vocabulary), schema)
+def _with_rare_counts(parts: DataFrame, model: TrigramModel) -> DataFrame:
+    """Frequent words are scored where they are read. The others are finished here, from the table of counts."""
     counted = parts.join(model.word_counts, "word", "left").fillna({"count": 0})
-    of_word = F.log10((F.col("count") + PSEUDO_COUNT) / model.vocabulary.value.total_mass)
+    of_word = (F.col("count") + PSEUDO_COUNT) / model.vocabulary.value.total_mass
     return counted.select(
         "doc_id",
         "n_tokens",
         F.coalesce("n_known", F.when(F.col("count") > 0, F.col("n_tokens")), F.lit(0)).alias("n_known"),
-        F.coalesce("base_score", F.col("n_tokens") * of_word).alias("base_score"),
+        F.coalesce("base_score", F.col("n_tokens") * F.log10(of_word)).alias("base_score"),
+        "gain",
+        # Decimals add up alike in any order.
+        F.coalesce(F.log10(1 + F.col("lift") / of_word), F.lit(0)).cast("decimal(18, 15)").alias("lifted"),
     )
 
 
@@ -168,7 +182,10 @@ def _look_up_words(batches: Batches, vocabulary: Broadcast) -> Batches:
 
 
 def _trigram_parts(texts: DataFrame, model: TrigramModel) -> DataFrame:
-    """For each document, how much likelier the contexts make its tokens, as a log10 ``gain``."""
+    """For each document, how much likelier the contexts make its tokens, as a log10 ``gain``.
+
+    A rare ``word`` that was seen in its context also gets a row, with the ``lift`` to add to its own probability.
+    """
     folder, vocabulary, routes = model.folder, model.vocabulary, model.routes
     # A shard that predicts more than its share, because one pair of words is very common, gets several tasks.
     crowded = model.shards.select("shard", F.floor(F.col("tokens") / model.shard_tokens).alias("tasks"))
@@ -177,7 +194,7 @@ def _trigram_parts(texts: DataFrame, model: TrigramModel) -> DataFrame:
     def ask(batches: Batches) -> Batches:
         for block in blocks(batches, "text", _BLOCK_BYTES):
             tokens = tokens_of(block["text"])
-            keys = _trigrams(tokens, vocabulary.value)
+            keys, tags = _trigrams(tokens, vocabulary.value)
             owners = np.repeat(block["doc_id"].fill_null(_NO_ID).to_numpy(), tokens.counts)
             cells, sender = [], int(owners[0] ^ tokens.distinct.sum())
             for shard, in_shard in routes.value.split(keys):
@@ -185,62 +202,109 @@ def _trigram_parts(texts: DataFrame, model: TrigramModel) -> DataFrame:
                     places = in_shard[chosen]
                     starts, lengths = runs_of(owners[places])
                     doc_gaps = np.diff(owners[places[starts]], prepend=0)
-                    cells.append((shard, turn, sender, _pack_keys(keys[places]), _pack(doc_gaps), _pack(lengths)))
-            names = ["shard", "turn", "sender", "keys", "doc_gaps", "lengths"]
+                    ngrams = _pack_keys(keys[places]), _pack_tags(tags.take(places, 0))
+                    cells.append((shard, turn, sender, *ngrams, _pack(doc_gaps), _pack(lengths)))
+            names = ["shard", "turn", "sender", "keys", "tags", "doc_gaps", "lengths"]
             yield pa.record_batch(list(map(list, zip(*cells))), names)
 
     def answer(shard: int, batches: Batches) -> Batches:
-        trie_of = cache(partial(_open_trie, folder))
-        for block in blocks(batches, "keys", 4 * MEGABYTE):
+        part_of = cache(partial(_open_part, folder))
+        for block in blocks(batches, "keys", 2 * MEGABYTE):
             keys = np.concatenate([_unpack_keys(cell) for cell in block["keys"].to_pylist()])
+            is_rare, tags = _unpack_tags(b"".join(block["tags"].to_pylist()), keys, vocabulary.value.first_shared)
             lengths = [_unpack(cell) for cell in block["lengths"].to_pylist()]
-            gains = _gains(keys, shard, trie_of, vocabulary.value, routes.value)
-            sums = np.add.reduceat(gains, offsets_of(np.concatenate(lengths))[:-1]) / _GAIN_UNIT
-            per_cell = np.split(np.rint(sums), offsets_of(list(map(len, lengths)))[1:-1])
-            yield block.select(["sender", "doc_gaps"]).append_column("gains", pa.array(map(_pack, per_cell)))
-
-    schema = "shard long, turn long, sender long, keys binary, doc_gaps binary, lengths binary"
+            gains, lifts = _gains(keys, is_rare, tags, shard, part_of, vocabulary.value, routes.value)
+            runs, cells = offsets_of(np.concatenate(lengths)), offsets_of(list(map(len, lengths)))[1:-1]
+            sums = np.rint(np.add.reduceat(gains, runs[:-1]) / _GAIN_UNIT)
+            lifted = np.searchsorted(np.flatnonzero(is_rare)[lifts > 0], runs)
+            found = {
+                "gains": list(map(_pack, np.split(sums, cells))),
+                "lifted": list(map(_pack, np.split(np.diff(lifted), cells))),
+                "words": [part.tobytes() for part in np.split(tags[lifts > 0, 2], lifted[cells])],
+                "lifts": [zstandard.compress(part.tobytes(), 1) for part in np.split(lifts[lifts > 0], lifted[cells])],
+            }
+            yield pa.record_batch({"sender": block["sender"], "doc_gaps": block["doc_gaps"], **found})
+
+    schema = "shard long, turn long, sender long, keys binary, tags binary, doc_gaps binary, lengths binary"
     cells = map_batches(texts, ask, schema)
     tasks = tasks_for(texts.sparkSession, routes.value.shard_count + sum(helpers.value.values()))
-    schema = "sender long, doc_gaps binary, gains binary"
+    schema = "sender long, doc_gaps binary, gains binary, lifted binary, words binary, lifts binary"
     answers = map_groups(cells, "shard", answer, schema, tasks=tasks, salt=["turn"])
-    return map_groups(answers, "sender", _add_answers, "doc_id long, gain long", tasks=tasks // 4 + 1)
+    schema = "doc_id long, word long, gain long, lift double"
+    return map_groups(answers, "sender", _add_answers, schema, tasks=tasks // 4 + 1)
 
 
 def _add_answers(_: int, batches: Batches) -> Batches:
+    def rows(doc_ids: np.ndarray, *others: np.ndarray | pa.Array) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(doc_ids, mask=doc_ids == _NO_ID), *others], ["doc_id", "word", "gain", "lift"])
+
     for block in blocks(batches, "gains", 4 * MEGABYTE):
-        doc_ids = [np.cumsum(_unpack(cell)) for cell in block["doc_gaps"].to_pylist()]
-        doc_ids, gains = add_counts(doc_ids, [_unpack(cell) for cell in block["gains"].to_pylist()])
-        yield pa.record_batch({"doc_id": pa.array(doc_ids, mask=doc_ids == _NO_ID), "gain": gains})
+        owners = [np.cumsum(_unpack(cell)) for cell in block["doc_gaps"].to_pylist()]
+        doc_ids, gains = add_counts(owners, [_unpack(cell) for cell in block["gains"].to_pylist()])
+        # These sums need no count, and their ids spread them over the join.
+        yield rows(doc_ids, doc_ids, gains, pa.nulls(len(gains), pa.float64()))
+
+        lifted = np.concatenate([_unpack(cell) for cell in block["lifted"].to_pylist()])
+        words = np.frombuffer(b"".join(block["words"].to_pylist()), np.int64)
+        lifts = np.frombuffer(b"".join(map(zstandard.decompress, block["lifts"].to_pylist())), np.float64)
+        yield rows(np.repeat(np.concatenate(owners), lifted), words, pa.nulls(len(words), pa.int64()), lifts)
 
 
 def _gains(
-    keys: np.ndarray, shard: int, trie_of: Callable[[int], Trie | None], vocabulary: Vocabulary, routes: Routes
-) -> np.ndarray:
-    """log10 of each trigram's probability over that of its last word alone."""
+    keys: np.ndarray,
+    is_rare: np.ndarray,
+    tags: np.ndarray,
+    shard: int,
+    part_of: Callable[[type, int], Trie | RareTable | None],
+    vocabulary: Vocabulary,
+    routes: Routes,
+) -> tuple[np.ndarray, np.ndarray]:
+    """log10 of each trigram's probability over that of its last word alone, and the lift of each that ``is_rare``.
+
+    The probability of a rare last word is not known here, so its gain leaves out the shares, which make its lift.
+    """
+
+    def from_trie(holder: int, ngrams: np.ndarray) -> np.ndarray:
+        return trie.look_up(ngrams) if (trie := part_of(Trie, holder)) else np.tile([[0.0], [1.0]], len(ngrams))
 
-    def interpolated(holder: int, ngrams: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        share, weight = trie.look_up(ngrams) if (trie := trie_of(holder)) else (0, 1)
-        return share + weight * lower
+    def from_table(holder: int, values: np.ndarray, ngrams: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        return table.fill_in(values, ngrams, hashes) if (table := part_of(RareTable, holder)) else values
+
+    def gain(ngrams: np.ndarray, share: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        return np.log10(weight + share * vocabulary.total_mass / vocabulary.mass(ngrams & ID_MASK))
 
     trigrams, trigram_of = np.unique(keys, return_inverse=True)
     bigrams, bigram_of = np.unique(_bigrams(trigrams), return_inverse=True)
-    unigram = vocabulary.mass(bigrams & ID_MASK) / vocabulary.total_mass
-    probabilities = np.empty(len(bigrams))
+    upper, lower = from_trie(shard, trigrams), np.empty((2, len(bigrams)))
     for holder, places in routes.split(bigrams):
-        probabilities[places] = interpolated(holder, bigrams[places], unigram[places])
-    probabilities = interpolated(shard, trigrams, probabilities.take(bigram_of))
-    return np.log10(probabilities / unigram.take(bigram_of)).take(trigram_of)
+        lower[:, places] = from_trie(holder, bigrams[places])
+    lower = lower.take(bigram_of, 1)
+    gains = gain(trigrams, upper[0] + upper[1] * lower[0], upper[1] * lower[1]).take(trigram_of)
 
+    trigrams, bigrams = keys[is_rare], _bigrams(keys[is_rare])
+    upper = from_table(shard, upper.take(trigram_of[is_rare], 1), trigrams, tags)
+    lower = lower.take(trigram_of[is_rare], 1)
+    for holder, places in routes.split(bigrams):
+        lower[:, places] = from_table(holder, lower[:, places], bigrams[places], tags[places] * _IN_BIGRAM)
+    share, weight, is_open = upper[0] + upper[1] * lower[0], upper[1] * lower[1], tags[:, 2] != 0
+    gains[is_rare] = gain(trigrams, share * ~is_open, weight)
+    return gains, share * is_open / weight
 
-def _trigrams(tokens: Tokens, vocabulary: Vocabulary) -> np.ndarray:
-    """The key of each token in its context. A text begins after two start marks."""
-    words, firsts = vocabulary.ids_of(tokens.distinct).take(tokens.numbers), offsets_of(tokens.counts)[:-1]
-    last = np.roll(words, 1)
-    last[firsts] = START
-    earlier = np.roll(last, 1)
-    earlier[firsts] = START
-    return key_of(last, earlier, words)
+
+def _trigrams(tokens: Tokens, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """The key and the tags of each token in its context. A text begins after two start marks."""
+    ids, firsts = vocabulary.ids_of(tokens.distinct), offsets_of(tokens.counts)[:-1]
+
+    def in_context(values: np.ndarray, start: int) -> list[np.ndarray]:
+        words = values.take(tokens.numbers)
+        last = np.roll(words, 1)
+        last[firsts] = start
+        earlier = np.roll(last, 1)
+        earlier[firsts] = start
+        return [last, earlier, words]
+
+    tags = np.where(ids >= vocabulary.first_shared, tokens.distinct + (tokens.distinct == 0), 0)
+    return key_of(*in_context(ids, START)), np.stack(in_context(tags, 0), 1)
 
 
 def _bigrams(trigrams: np.ndarray) -> np.ndarray:
@@ -248,29 +312,43 @@ def _bigrams(trigrams: np.ndarray) -> np.ndarray:
 
 
 def _count_ngrams(batches: Batches, vocabulary: Broadcast, routes: Broadcast) -> Batches:
-    """One cell per block and shard. Contexts are sorted, so each is stored as the bits that differ from the last."""
+    """One cell per block and shard. Contexts are sorted, so each is stored as the bits that differ from the last.
+
+    N-grams with a rare word hardly repeat within a block, so they are listed one by one.
+    """
     for block in blocks(batches, "text", _BLOCK_BYTES):
-        keys = _trigrams(tokens_of(block["text"]), vocabulary.value)
-        keys, counts = np.unique(np.concatenate([keys, _bigrams(keys)]), return_counts=True)
-        cells = [
-            (shard, _pack_keys(keys[places] ^ np.append(0, keys[places[:-1]] & ~ID_MASK)), _pack(counts[places]))
-            for shard, places in routes.value.split(keys)
-        ]
-        yield pa.record_batch(list(map(list, zip(*cells))), ["shard", "gaps", "counts"])
-
-
-def _merged_counts(batches: Batches, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """Add up the cells of a shard as they stream by, holding about ``limit`` n-grams beyond the distinct ones."""
-    keys, counts, waiting = [], [], 0
+        keys, tags = _trigrams(tokens_of(block["text"]), vocabulary.value)
+        bigrams, is_rare, is_rare_bigram = _bigrams(keys), tags.any(1), (tags[:, 0] | tags[:, 2]) != 0
+        rare = np.concatenate([keys[is_rare], bigrams[is_rare_bigram]])
+        tags = np.concatenate([tags[is_rare], tags[is_rare_bigram] * _IN_BIGRAM])
+        keys, counts = np.unique(np.concatenate([keys[~is_rare], bigrams[~is_rare_bigram]]), return_counts=True)
+        summed, listed, cells = dict(routes.value.split(keys)), dict(routes.value.split(rare)), []
+        for shard in summed | listed:
+            places, others = (part.get(shard, np.zeros(0, int)) for part in (summed, listed))
+            gaps = _pack_keys(keys[places] ^ np.append(0, keys[places[:-1]] & ~ID_MASK))
+            others = others[np.argsort(rare[others])]
+            cells.append((shard, gaps, _pack(counts[places]), _pack_keys(rare[others]), _pack_tags(tags[others])))
+        yield pa.record_batch(list(map(list, zip(*cells))), ["shard", "gaps", "counts", "keys", "tags"])
+
+
+def _merged_counts(batches: Batches, limit: int, first_shared: int) -> tuple[np.ndarray, np.ndarray, RareCounts, int]:
+    """Add up the cells of a shard as they stream by, holding about ``limit`` n-grams beyond the distinct ones.
+
+    Returns the keys and counts of those without a rare word, the others, and how many tokens the shard predicts.
+    """
+    keys, counts, rare, waiting, tokens = [], [], [], 0, 0
     for batch in batches:
-        for gaps, packed in zip(batch["gaps"], batch["counts"]):
-            changes = _unpack_keys(gaps.as_py())
+        for cell in batch.to_pylist():
+            changes, listed = _unpack_keys(cell["gaps"]), _unpack_keys(cell["keys"])
             keys.append(np.bitwise_xor.accumulate(changes & ~ID_MASK) | changes & ID_MASK)
-            counts.append(_unpack(packed.as_py()))
-            if (waiting := waiting + len(changes)) > limit:
+            counts.append(_unpack(cell["counts"]))
+            _, tags = _unpack_tags(cell["tags"], listed, first_shared)
+            rare.append(RareCounts.of(listed, tags, np.ones(len(listed), np.int64)))
+            tokens += int(counts[-1][keys[-1] != _bigrams(keys[-1])].sum() + (listed != _bigrams(listed)).sum())
+            if (waiting := waiting + len(changes) + len(listed)) > limit:
                 keys, counts = ([array] for array in add_counts(keys, counts))
-                waiting = 0
-    return add_counts(keys, counts)
+                rare, waiting = [RareCounts.merged(rare)], 0
+    return *add_counts(keys, counts), RareCounts.merged(rare), tokens
 
 
 def _pack(numbers: np.ndarray, width: int = 8) -> bytes:
@@ -295,13 +373,25 @@ def _unpack_keys(packed: bytes) -> np.ndarray:
     return key_of(*_unpack(packed, 3).reshape(3, -1))
 
 
-def _trie_path(folder: str, shard: int) -> str:
-    return f"{folder}/{shard // 1000:05}/{shard:08}.trie"
+def _pack_tags(tags: np.ndarray) -> bytes:
+    return tags[tags != 0].tobytes()
+
+
+def _unpack_tags(packed: bytes, keys: np.ndarray, first_shared: int) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each of ``keys`` has a rare word, and the tags of those that do."""
+    is_rare, is_tagged = rare_words(keys, first_shared)
+    tags = np.zeros(is_tagged.shape, np.int64)
+    tags[is_tagged] = np.frombuffer(packed, np.int64)
+    return is_rare, tags
+
+
+def _path_of(folder: str, kind: type, shard: int) -> str:
+    return f"{folder}/{shard // 1000:05}/{shard:08}.{'trie' if kind is Trie else 'rare'}"
 
 
-def _open_trie(folder: str, shard: int) -> Trie | None:
-    """The trie of ``shard``, or None if no n-gram fell in it."""
+def _open_part(folder: str, kind: type, shard: int) -> Trie | RareTable | None:
+    """The trie or the table of ``shard``, or None if no n-gram fell in it."""
     try:
-        return Trie.open(_trie_path(folder, shard))
+        return kind.open(_path_of(folder, kind, shard))
     except FileNotFoundError:
         return None

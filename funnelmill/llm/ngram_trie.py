@@ -25,7 +25,7 @@ _KEYS_AT_ONCE = 1 << 14
 
 # Codes are spaced by the square root of -log10(p), so that likely events, which occur most, are the most exact.
 _CODES_PER_UNIT = 255 / 4
-_PROBABILITY_OF_CODE = 10 ** -((np.arange(256) / _CODES_PER_UNIT) ** 2)
+PROBABILITY_OF_CODE = 10 ** -((np.arange(256) / _CODES_PER_UNIT) ** 2)
 
 
 class Smoothing(NamedTuple):
@@ -34,6 +34,14 @@ class Smoothing(NamedTuple):
     discount: float
     strength: float
 
+    def weights(self, fan_outs: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        """The codes of what contexts leave to the lower order, given their distinct followers and their counts."""
+        return _quantised((self.strength + self.discount * fan_outs) / (totals + self.strength))
+
+    def shares(self, counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        """The codes of what n-grams keep, given their counts and those of their contexts."""
+        return _quantised((counts - self.discount) / (totals + self.strength))
+
 
 def key_of(last: np.ndarray, earlier: np.ndarray | int, word: np.ndarray) -> np.ndarray:
     """The three ids of each path in one integer, which sorts in the order of the trie."""
@@ -53,19 +61,24 @@ class Trie(NamedTuple):
 
     @classmethod
     def build(cls, keys: np.ndarray, counts: np.ndarray, smoothing: Smoothing) -> "Trie":
-        """The trie of sorted, distinct ``keys``, which hold every n-gram of each of their contexts."""
+        """The trie of sorted ``keys``, which hold every n-gram of each of their contexts.
+
+        Only keys that predict ``ANY`` may repeat. Each stands for a follower that is stored elsewhere.
+        """
+        firsts, followers = runs_of(keys >> ID_BITS)
+        totals, distinct = np.add.reduceat(counts, firsts), np.append(True, keys[1:] != keys[:-1])
+        keys, counts = keys[distinct], counts[distinct]
         first_words, fan_outs = runs_of(keys >> ID_BITS)
         contexts = keys[first_words] >> ID_BITS
         first_contexts, context_counts = runs_of(contexts >> ID_BITS)
-        totals = np.add.reduceat(counts, first_words) + smoothing.strength
         return cls(
             EliasFano.encode(contexts[first_contexts] >> ID_BITS),
             EliasFano.encode(offsets_of(context_counts)),
             _level(contexts & ID_MASK, first_contexts, context_counts),
             EliasFano.encode(offsets_of(fan_outs)),
             _level(keys & ID_MASK, first_words, fan_outs),
-            _quantised((smoothing.strength + smoothing.discount * fan_outs) / totals),
-            _quantised((counts - smoothing.discount) / np.repeat(totals, fan_outs)),
+            smoothing.weights(followers, totals),
+            smoothing.shares(counts, np.repeat(totals, fan_outs)),
         )
 
     def look_up(self, keys: np.ndarray) -> np.ndarray:
@@ -86,9 +99,9 @@ class Trie(NamedTuple):
         nodes, known = _children(self.to_contexts, self.contexts, nodes[known], context_counts[known], contexts[asked])
         nodes, key_counts = nodes[known], key_counts[asked[known]]
         asked = ranges(first_keys[asked[known]], key_counts)
-        values[1, asked] = np.repeat(_PROBABILITY_OF_CODE[self.weights[nodes]], key_counts)
+        values[1, asked] = np.repeat(PROBABILITY_OF_CODE[self.weights[nodes]], key_counts)
         nodes, known = _children(self.to_words, self.words, nodes, key_counts, keys[asked])
-        values[0, asked[known]] = _PROBABILITY_OF_CODE[self.shares[nodes[known]]]
+        values[0, asked[known]] = PROBABILITY_OF_CODE[self.shares[nodes[known]]]
         return values
 
     def save(self, path: str) -> int:

@@ -2,7 +2,7 @@
 
 Words are told apart by a 64-bit hash. Their counts stay in a table that grows with the corpus. The most frequent
 words have an id of their own, and all others share hashed ids, so that the part which every task needs is bounded.
-A word with a shared id gets the part of that id's probability which its own count earns it.
+A shared id only routes an n-gram to its shard. There a rare word is known by its whole hash.
 """
 
 from dataclasses import dataclass

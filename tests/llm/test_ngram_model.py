@@ -79,6 +79,14 @@ def test_words_that_share_an_id_keep_their_exact_counts(spark):
         assert -math.inf < row.score < 0
 
 
+@pytest.mark.parametrize("own_ids, shard_tokens", [(1, 1_000_000), (5, 300), (30, 3000)])
+def test_rare_words_keep_their_own_contexts(spark, own_ids, shard_tokens):
+    model = train_trigram_model(documents(spark, TRAINING), own_ids=own_ids, shard_tokens=shard_tokens)
+    found = sorted(score_documents(documents(spark, SCORED), model).collect())
+    for row, expected in zip(found, plain_scores(TRAINING, SCORED), strict=True):
+        assert row[1:] == pytest.approx(expected, rel=1e-9)
+
+
 def test_no_training_rows_repeated_rows_and_null_ids(spark):
     model = train_trigram_model(documents(spark, []))
     found = score_documents(documents(spark, ["a b", "a b", None], [1, 1, None]), model).collect()
