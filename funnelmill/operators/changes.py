@@ -8,11 +8,26 @@ from pyspark.sql import functions as F
 from funnelmill.functions.rates import measure_sums
 from funnelmill.schema import MEASURES
 
+# Repeated hashes mark a bitmap of at most 2^20 words. The fuller it gets, the more rows are compared in vain.
+_BITMAP_INDEX_BITS = 20
+
 
 def difference(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Each distinct row whose number of copies differs, with the ``change`` from ``before`` to ``after``."""
-    signed = before.withColumn("change", F.lit(-1)).unionByName(after.withColumn("change", F.lit(1)))
-    return signed.groupBy(*before.columns).agg(F.sum("change").alias("change")).filter("change != 0")
+    """Each distinct row whose number of copies differs, with the ``change`` from ``before`` to ``after``.
+
+    A row whose hash occurs once has no copy on either side, and is a change as it stands. So the hashes are counted
+    first, and only rows that may have a copy are shuffled whole and compared.
+    """
+    one = F.lit(1).cast("long")
+    signed = before.withColumn("change", -one).unionByName(after.withColumn("change", one))
+    hashed = signed.withColumn("_hash", F.xxhash64(*before.columns))
+    word, bit = F.shiftright("_hash", 64 - _BITMAP_INDEX_BITS), F.expr("shiftleft(1L, int(_hash & 63))")
+    repeated = hashed.groupBy("_hash").count().filter("count > 1")
+    bitmap = repeated.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = hashed.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    is_alone = F.coalesce(F.col("_bits").bitwiseAND(bit), F.lit(0)) == 0
+    compared = marked.filter(~is_alone).groupBy(*before.columns).agg(F.sum("change").alias("change"))
+    return marked.filter(is_alone).select(*signed.columns).unionByName(compared.filter("change != 0"))
 
 
 def as_changes(rows: DataFrame) -> DataFrame:

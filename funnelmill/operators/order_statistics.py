@@ -6,6 +6,7 @@ never gathered: their figures come from :mod:`funnelmill.operators.selection`, w
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -60,7 +61,8 @@ def with_order_statistics(
 
     Every group lies within one value of ``scope``, such as a batch. If each of those fits in a task, a single
     shuffle serves all groupings. Otherwise the large ones are cut into slices, and each chain of nested
-    groupings takes one shuffle. Either way the rows come out arranged by ``scope``, ready to be written by it.
+    groupings takes one shuffle, though a few large scopes do not make all others travel again. Either way the
+    rows come out arranged by ``scope``, ready to be written by it.
 
     This measures the scopes when called, unless ``scope_rows`` gives their sizes. ``max_group_rows`` defaults to
     what suits the input and the cluster.
@@ -74,7 +76,9 @@ def with_order_statistics(
     else:
         scoped = {name: [*scope, *keys] for name, keys in groupings.items()}
         sized = size_groups(rows, {_SCOPE: scope, **scoped} if scope else scoped, limits, at_most=largest)
-        result = _read_off_in_slices(sized, scope, groupings, statistics)
+        in_large_scopes = sum(size for size in scope_rows or [largest] if size > limits.group_rows)
+        mostly_small = bool(scope) and 2 * in_large_scopes < total
+        result = _read_off_in_slices(sized, scope, groupings, statistics, mostly_small)
         skewed = {name: keys for name, keys in scoped.items() if name in sized.skewed}
         if skewed:
             result = _correct_large_groups(result, sized, skewed, statistics)
@@ -82,16 +86,31 @@ def with_order_statistics(
 
 
 def _read_off_in_slices(
-    sized: SizedRows, scope: Sequence[str], groupings: Groupings, statistics: Statistics
+    sized: SizedRows, scope: Sequence[str], groupings: Groupings, statistics: Statistics, mostly_small: bool
 ) -> DataFrame:
-    """In each chain, a row travels with the widest of its groups that fits in a task, or else on its own."""
-    # The salt depends on a row's input partition but not on its place there, so a retried task repeats it.
-    rows = sized.rows.withColumn("_salt", F.xxhash64(F.spark_partition_id(), statistics.value))
-    for chain in nested_chains(groupings):
+    """In each chain, a row travels with the widest of its groups that fits in a task, or else on its own.
+
+    If scopes are ``mostly_small``, those that are not cut join only the last shuffle, which serves all their chains.
+    """
+
+    def shuffled_for(rows: DataFrame, chain: Groupings) -> DataFrame:
         route = F.coalesce(*(F.when(~sized.is_large(name), F.xxhash64(*keys)) for name, keys in chain.items()), "_salt")
         rows = rows.withColumn("_slice", F.pmod(route, sized.slices(_SCOPE)) if scope else route)
-        rows = _read_off(rows.repartition(*scope, "_slice"), [*scope, "_slice"], chain, statistics)
-    return rows
+        return _read_off(rows.repartition(*scope, "_slice"), [*scope, "_slice"], chain, statistics)
+
+    # The salt depends on a row's input partition but not on its place there, so a retried task repeats it.
+    rows = sized.rows.withColumn("_salt", F.xxhash64(F.spark_partition_id(), statistics.value))
+    *earlier, last = nested_chains(groupings)
+    if not (mostly_small and earlier):
+        return reduce(shuffled_for, [*earlier, last], rows)
+
+    is_cut = sized.is_large(_SCOPE)
+    figures = [f"{name}_{figure}" for chain in earlier for name in chain for figure in statistics.figures]
+    cut = reduce(shuffled_for, earlier, rows.filter(is_cut)).select(*rows.columns, F.struct(*figures).alias("_known"))
+    rows = shuffled_for(cut.unionByName(rows.filter(~is_cut).drop("_salt"), allowMissingColumns=True), last)
+    for chain in earlier:
+        rows = _read_off(rows, [*scope, "_slice"], chain, statistics)
+    return rows.withColumns({name: F.when(is_cut, F.col("_known")[name]).otherwise(F.col(name)) for name in figures})
 
 
 def _correct_large_groups(rows: DataFrame, sized: SizedRows, groupings: Groupings, statistics: Statistics) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from funnelmill.functions.conditions import sql_text
 from funnelmill.operators.batches import in_batches, list_batches
 from funnelmill.operators.transform import with_row_rates
+from funnelmill.schema import BATCH
 from funnelmill.sources import raw_zone, tables
 from funnelmill.sources.fact_table import FactTable
 from funnelmill.sources.storage import Location
@@ -43,7 +44,8 @@ def seed(table: FactTable, history: DataFrame) -> None:
     batches = list_batches(history)
     if missing := sorted(set(batches) - set(table.whole_among(batches))):
         rows = history if missing == batches else history.filter(in_batches(missing))
-        table.put_batches(with_row_rates(rows), missing)
+        # The rates follow from the other columns, so they need not go through the shuffle.
+        table.put_batches(with_row_rates(rows.hint("rebalance", *BATCH)), missing, rebalance=False)
 
 
 def restored_raw_zone(spark: SparkSession, data_dir: str, root: str) -> str:

@@ -120,6 +120,21 @@ def physical_plan(rows):
     return printed.getvalue()
 
 
+def shuffle_bytes(rows):
+    """Compute ``rows``, and return how many bytes that shuffled, before compression."""
+
+    def below(plan):
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            return below(plan.executedPlan())
+        if plan.nodeName().endswith("QueryStage"):
+            return below(plan.plan())
+        own = plan.metrics().apply("dataSize").value() if plan.nodeName() == "Exchange" else 0
+        return own + sum(below(plan.children().apply(child)) for child in range(plan.children().size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 def write_lines(path, *lines):
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_text("\n".join(lines), encoding="utf-8")

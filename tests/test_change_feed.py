@@ -6,12 +6,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from funnelmill.jobs import loading
+from funnelmill.operators import changes
 from funnelmill.reports import performance
 from funnelmill.sources.delta_log import DeltaLog, live_runs
 from funnelmill.sources.storage import Location
 from funnelmill.streaming import live_reports
 from funnelmill.streaming.ingest import start_ingest
-from tests.support import assert_same_rows, crashing, data_files, day, line, record, records, values, write_lines
+from tests.support import (
+    assert_same_rows,
+    crashing,
+    data_files,
+    day,
+    fact,
+    facts,
+    line,
+    record,
+    records,
+    shuffle_bytes,
+    values,
+    write_lines,
+)
 
 
 def caught_up(table, root, *names):
@@ -54,6 +68,26 @@ def test_a_reload_that_crashed_and_was_repeated_publishes_each_change_once(spark
     assert values(table.read_by_name(), "spend") == [5.0, 7.0]
 
 
+def test_rows_without_a_copy_are_not_shuffled_to_be_compared(spark):
+    sides = range(1000), [*range(990, 2000), 1500]
+    before, after = (facts(spark, *(fact(impressions=number) for number in side)) for side in sides)
+    changed = changes.difference(before, after)
+    added = [(number, 2 if number == 1500 else 1) for number in range(1000, 2000)]
+    assert values(changed, "impressions", "change") == [(number, -1) for number in range(990)] + added
+    assert shuffle_bytes(changed) < shuffle_bytes(before.union(after).repartition("impressions")) / 4
+
+
+@pytest.mark.parametrize("bitmap_bits", [1, 20])
+def test_rows_that_share_a_hash_or_a_bit_are_still_compared_exactly(spark, monkeypatch, bitmap_bits):
+    monkeypatch.setattr(changes, "_BITMAP_INDEX_BITS", bitmap_bits)
+    # Spark's hash skips nulls, so it cannot tell ("x", null) from (null, "x").
+    staying = [("same", None, float(number)) for number in range(300)] + [(None, None, float("nan"))]
+    old, new = [("x", None, 1.0), ("z", "z", 0.0)], [(None, "x", 1.0), ("z", "z", -0.0), ("y", "y", 2.0)]
+    before, after = (spark.createDataFrame(staying + side, "a string, b string, c double") for side in (old, new))
+    expected = [("x", None, 1.0, -1), ("y", "y", 2.0, 1), (None, "x", 1.0, 1)]
+    assert values(changes.difference(before, after), "a", "b", "c", "change") == expected
+
+
 def test_a_trigger_never_overwrites_a_run_that_is_live_and_few_runs_are():
     for triggers in range(1, 5000):
         before, (written, *others) = live_runs(triggers - 1), live_runs(triggers).items()

@@ -14,7 +14,7 @@ from funnelmill.operators.skew import Limits, limits_for, size_groups
 from funnelmill.quality.estimates import leave_one_out_estimates
 from funnelmill.schema import BATCH
 from funnelmill.session import changed_settings
-from tests.support import SMALL_TASKS, fact, facts, values
+from tests.support import SMALL_TASKS, fact, facts, shuffle_bytes, values
 
 # From no large group at all, over a large batch and large wide groups, to large groups at every level.
 LIMITS = [None, 250, 60, 3]
@@ -104,6 +104,16 @@ def test_no_task_gets_a_hot_group_whole(spark, broadcast_limit):
     assert max(rows_per_task) < 7000
 
 
+@pytest.mark.parametrize("limit", [100, 45])
+def test_a_large_batch_does_not_send_the_small_ones_through_a_second_shuffle(spark, rows, limit):
+    large = [row | {"partition_time": "09-00"} for row in rows[:120]]
+    sent = large + [row | {"partition_time": f"1{row['impressions'] % 7}-00"} for row in rows[120:]]
+    spends = [estimate(row, observed(sent))[0] if row["spend"] is None else row["spend"] for row in sent]
+    filled = impute_hierarchical(facts(spark, *sent), max_group_rows=limit)
+    assert values(filled, "impressions", "spend") == [pair for pair in enumerate(spends) if pair[1] is not None]
+    assert shuffle_bytes(filled) < 2 * shuffle_bytes(impute_hierarchical(facts(spark, *sent)))
+
+
 def test_large_groups_are_told_from_ordinary_ones(spark):
     keyed = spark.range(60_000).withColumn("key", F.when(F.col("id") < 20_000, -1).otherwise(F.col("id") % 20))
     sized = size_groups(keyed, {"by_key": ["key"], "by_id": ["id"]}, Limits(group_rows=5000, slice_rows=1000))
