@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 from funnelmill.llm import queries
 from funnelmill.llm.bm25 import InvertedIndex, Queries, corpus_statistics
+from funnelmill.llm.corpus_index import best_hits
 from funnelmill.llm.packing import assemble_sequences, fill_windows, pack_by_retrieval
 from funnelmill.llm.tokenizing import Encoder, bare_words, vocabulary_path
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -94,6 +95,31 @@ def test_a_block_of_queries_scores_as_each_does_alone(spark):
     assert found.tolist() == [index.scores(seed)[wanted].tolist() for seed in seeds]
 
 
+def test_only_scores_that_cannot_reach_their_floor_are_left_unfinished(spark):
+    texts = [prose(number, 2 + number % 40) for number in range(200)]
+    index = InvertedIndex(bare_words(pa.array(texts)), corpus_statistics(documents(spark, texts)))
+    asked, wanted = Queries.of(index.terms_in(list(range(0, 200, 3)))), np.arange(200) % 7 > 0
+    exact = index.search(asked, wanted)
+    floors = np.sort(exact)[:, -5]
+    found, reaching = index.search(asked, wanted, floors), exact >= floors[:, None]
+    assert found[reaching].tolist() == exact[reaching].tolist()
+    assert (found <= exact).all() and (found < exact).any()
+
+
+@pytest.mark.parametrize("depth", [1, 7, 500])
+def test_floors_lose_no_hit_and_no_tie(spark, depth):
+    texts = pa.array([prose(number % 110, number % 110 // 3) for number in range(300)] + [""] * 20)
+    statistics = corpus_statistics(documents(spark, texts.to_pylist()))
+    whole, unused = InvertedIndex(bare_words(texts), statistics), np.arange(320) % 9 > 0
+    asked = Queries.of(whole.terms_in(list(range(0, 320, 4))))
+    best_first = np.argsort(-whole.search(asked, unused).astype(np.float32), kind="stable")
+    # The smallest ranks come last, so they must win their ties against a floor.
+    members = np.split(np.arange(320)[::-1], 16)
+    shards = [(InvertedIndex(bare_words(texts.take(ranks)), statistics), ranks, unused[ranks]) for ranks in members]
+    found = ~np.sort(best_hits(shards, asked, depth))[:, ::-1] & 0xFFFFFFFF
+    assert found.tolist() == np.flatnonzero(unused)[best_first[:, :depth]].tolist()
+
+
 def test_a_shard_scores_by_the_statistics_of_the_whole_corpus(spark):
     corpus = [[f"w{(number * step) % 53}" for step in range(number % 9)] + ["all"] for number in range(120)]
     statistics = corpus_statistics(documents(spark, [" ".join(words) for words in corpus]))
