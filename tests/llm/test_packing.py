@@ -8,9 +8,10 @@ import pytest
 from hypothesis import given, settings, strategies
 from tokenizers import Tokenizer
 
-from funnelmill.llm import queries
+from funnelmill.llm import bm25, queries
 from funnelmill.llm.bm25 import InvertedIndex, Queries, corpus_statistics
-from funnelmill.llm.corpus_index import best_hits
+from funnelmill.llm.corpus_index import best_hits, index_corpus
+from funnelmill.llm.documents import texts_of
 from funnelmill.llm.packing import assemble_sequences, fill_windows, pack_by_retrieval
 from funnelmill.llm.tokenizing import Encoder, bare_words, vocabulary_path
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -120,6 +121,52 @@ def test_floors_lose_no_hit_and_no_tie(spark, depth):
     assert found.tolist() == np.flatnonzero(unused)[best_first[:, :depth]].tolist()
 
 
+def skewed_texts(count):
+    """Made-up texts of many lengths, in which a few words are frequent and most are rare."""
+    random = np.random.default_rng(0)
+    return [" ".join(f"w{word}" for word in random.zipf(1.2, length)) for length in random.integers(1, 400, count)]
+
+
+def test_few_pairs_are_added_up_to_find_the_best_hits(spark, monkeypatch):
+    texts, everything = skewed_texts(3000), np.ones(3000, bool)
+    index = InvertedIndex(bare_words(pa.array(texts)), corpus_statistics(documents(spark, texts)))
+    asked = Queries.of(index.terms_in(list(range(130))))
+    best_first = np.argsort(-index.search(asked, everything).astype(np.float32), kind="stable")
+    added, add_up = [], bm25._exact_scores
+    monkeypatch.setattr(bm25, "_exact_scores", lambda *pairs: added.append(len(pairs[-1])) or add_up(*pairs))
+    found = ~np.sort(best_hits([(index, np.arange(3000), everything)], asked, 5))[:, ::-1] & 0xFFFFFFFF
+    assert found.tolist() == best_first[:, :5].tolist()
+    assert sum(added) < best_first.size / 4
+
+
+def test_a_stored_index_is_small_and_scores_alike(spark):
+    texts = skewed_texts(200)
+    statistics = corpus_statistics(documents(spark, texts))
+    index = InvertedIndex(bare_words(pa.array(texts)), statistics)
+    assert len(index.to_bytes()) < 5 * sum(len(set(text.split())) for text in texts)
+    assert InvertedIndex.from_bytes(index.to_bytes(), statistics.rarity).scores(3).tolist() == index.scores(3).tolist()
+
+
+def test_every_repeat_of_a_very_frequent_word_counts(spark):
+    texts = ["word " * count for count in (4095, 4096, 4097, 70_000)]
+    scores = InvertedIndex(bare_words(pa.array(texts)), corpus_statistics(documents(spark, texts))).scores(0)
+    counts = np.array([len(text.split()) for text in texts])
+    expected = math.log1p(0.5 / 4.5) * counts * 2.2 / (counts + 1.2 * (0.25 + 0.75 * counts / counts.mean()))
+    assert scores == pytest.approx(expected, rel=1e-6)
+
+
+@pytest.mark.parametrize("depth", [10, 450, 5000])
+def test_lists_read_to_their_end_hold_the_best_of_all_that_was_unused(spark, depth):
+    texts, seeds = skewed_texts(500) + ["w1 w2 identical"] * 150 + [""] * 50, [0, 7, 504, 693]
+    docs, unused = texts_of(documents(spark, texts)), np.arange(700) % 7 > 0
+    whole = InvertedIndex(bare_words(pa.array(texts)), corpus_statistics(docs))
+    best_first = np.argsort(-whole.search(Queries.of(whole.terms_in(seeds)), unused).astype(np.float32), kind="stable")
+    expected = np.flatnonzero(unused)[best_first[:, :depth]].tolist()
+    lists = index_corpus(docs, WORD_BPE, end_id=2, shard_bytes=30_000).neighbours(seeds, unused, depth)
+    unused[:400] = False
+    assert [list(hits) for hits in lists] == expected
+
+
 def test_a_shard_scores_by_the_statistics_of_the_whole_corpus(spark):
     corpus = [[f"w{(number * step) % 53}" for step in range(number % 9)] + ["all"] for number in range(120)]
     statistics = corpus_statistics(documents(spark, [" ".join(words) for words in corpus]))
