@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -10,7 +11,7 @@ from tokenizers import Tokenizer
 
 from funnelmill.llm import bm25, queries
 from funnelmill.llm.bm25 import InvertedIndex, Queries, corpus_statistics
-from funnelmill.llm.corpus_index import best_hits, index_corpus
+from funnelmill.llm.corpus_index import CorpusIndex, best_hits, index_corpus
 from funnelmill.llm.documents import texts_of
 from funnelmill.llm.packing import assemble_sequences, fill_windows, pack_by_retrieval
 from funnelmill.llm.tokenizing import Encoder, bare_words, vocabulary_path
@@ -139,6 +140,56 @@ def test_few_pairs_are_added_up_to_find_the_best_hits(spark, monkeypatch):
     assert sum(added) < best_first.size / 4
 
 
+def test_the_likeliest_hits_of_all_shards_are_added_up_first(spark, monkeypatch):
+    texts, everything = pa.array(skewed_texts(3000)), np.ones(3000, bool)
+    statistics = corpus_statistics(documents(spark, texts.to_pylist()))
+    whole, members = InvertedIndex(bare_words(texts), statistics), np.split(np.arange(3000), 40)
+    asked = Queries.of(whole.terms_in(list(range(130))))
+    scores = whole.search(asked, everything)
+    shards = [(InvertedIndex(bare_words(texts.take(ranks)), statistics), ranks, everything[ranks]) for ranks in members]
+    added, add_up = [], bm25._exact_scores
+    monkeypatch.setattr(bm25, "_exact_scores", lambda *pairs: added.append(len(pairs[-1])) or add_up(*pairs))
+    assert (~best_hits(shards, asked, 1)[:, 0] & 0xFFFFFFFF).tolist() == scores.astype(np.float32).argmax(1).tolist()
+    without_floors = sum(added)
+    added.clear()
+    whole.search(asked, everything, scores.max(1))
+    assert without_floors < 2 * sum(added)
+
+
+@pytest.mark.parametrize("depth", [3, 40, 2500, 7000])
+def test_documents_without_a_match_follow_in_order_of_rank(spark, depth):
+    texts = pa.array([f"a{number % 700} b{number % 3}" if number % 2 else f"c{number % 500}" for number in range(6000)])
+    statistics, unused = corpus_statistics(documents(spark, texts.to_pylist())), np.arange(6000) % 1000 > 250
+    whole, members = InvertedIndex(bare_words(texts), statistics), np.split(np.arange(6000)[::-1], 60)
+    asked = Queries.of([*whole.terms_in([0, 1, 252, 253]), np.zeros(0, np.int32)])
+    best_first = np.argsort(-whole.search(asked, unused).astype(np.float32), kind="stable")
+    shards = [(InvertedIndex(bare_words(texts.take(ranks)), statistics), ranks, unused[ranks]) for ranks in members]
+    found = ~np.sort(best_hits(shards, asked, depth))[:, ::-1] & 0xFFFFFFFF
+    assert found.tolist() == np.flatnonzero(unused)[best_first[:, :depth]].tolist()
+
+
+def test_tasks_share_the_work_of_a_deeper_list(spark, monkeypatch):
+    index = index_corpus(texts_of(documents(spark, skewed_texts(1500))), WORD_BPE, end_id=2, shard_bytes=30_000)
+    shares, search = [], CorpusIndex._search
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    monkeypatch.setattr(CorpusIndex, "_search", lambda *request: shares.append(request[-1]) or search(*request))
+    (hits,) = index.neighbours([0], np.ones(1500, bool), 400)
+    assert len(set(hits)) == 400 and max(shares) < 200
+
+
+def test_opening_a_stored_index_copies_no_postings(spark):
+    texts = skewed_texts(1000)
+    statistics = corpus_statistics(documents(spark, texts))
+    stored = InvertedIndex(bare_words(pa.array(texts)), statistics).to_bytes()
+    tracemalloc.start()
+    try:
+        (terms,) = InvertedIndex.from_bytes(stored, statistics.rarity).terms_in([3])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(terms) == len(set(texts[3].split())) and peak < len(stored) / 10
+
+
 def test_a_stored_index_is_small_and_scores_alike(spark):
     texts = skewed_texts(200)
     statistics = corpus_statistics(documents(spark, texts))
